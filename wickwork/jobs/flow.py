@@ -1,0 +1,27 @@
+"""The whole way from the topic to daily candles in one job."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wickwork.jobs.gates import enforce, quarantine_rows
+from wickwork.jobs.gold import build_daily_candles
+from wickwork.jobs.silver import build_silver
+from wickwork.operators.suite import value_checks
+from wickwork.sources.table import Table
+from wickwork.sources.topics import Topic
+from wickwork.streaming.ingest import ingest_bronze
+from wickwork.streaming.runner import StreamRun
+
+
+def run_flow(spark: SparkSession, topic: Topic, listed: DataFrame, output: str) -> DataFrame:
+    """Write `bronze`, `quarantine`, `silver` and `gold` under `output`, and return gold.
+
+    Bronze resumes from its checkpoint and the other tables are replaced whole, so a rerun after a stop
+    at any stage gives the same tables. If silver fails a check, gold is left as it was and
+    `QualityGateError` is raised.
+    """
+    run = StreamRun(f"{output}/checkpoint")
+    bronze = ingest_bronze(spark, topic, f"{output}/bronze", run, keep_record_time=True)
+    quarantine_rows(bronze, listed, Table(spark, f"{output}/quarantine"))
+    silver = build_silver(bronze, listed, f"{output}/silver", fallback="kafka_timestamp").ticks
+    enforce(silver, value_checks(listed))
+    return build_daily_candles(silver, f"{output}/gold")

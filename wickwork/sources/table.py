@@ -1,0 +1,247 @@
+"""Parquet tables whose changes are all or nothing.
+
+A plain overwrite deletes a table before it writes it again, and a plain append doubles rows when it
+is retried. Here every write goes to a folder of its own, and counts only once a small commit file
+names it:
+
+    <table>/data/write=<id>/[<partition column>=<value>/]*.parquet
+    <table>/commits/<number>.json
+
+Stored files are never changed or removed, so readers are safe during a write and a job may stop at
+any point. A table takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wickwork.sources.files import Location, write_parquet
+from wickwork.sources.scratch import cached
+
+# Every so many commits list all live folders, so that opening a table reads few commit files.
+FULL_LISTING_INTERVAL = 100
+
+
+@dataclass(frozen=True)
+class Load:
+    """One unit of a writer's work. A writer's numbers rise, which lets a table recognise a retry."""
+
+    writer: str
+    number: int
+
+    @property
+    def folder_name(self) -> str:
+        return f"load={self.writer}-{self.number:012d}"
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet part of the table."""
+
+    rows: DataFrame
+    folders: tuple[str, ...]
+
+
+class Table:
+    """A stored table, optionally laid out by one date or integer column without nulls."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_by = partition_by
+        self._commits = Location(spark, f"{self.path}/commits")
+        self._schema: StructType | None = None
+        self._folders: list[str] = []
+        self._loads: dict[str, int] = {}
+        latest = max(self._commits.count("*.json") - 1, 0)
+        self._next_commit = latest - latest % FULL_LISTING_INTERVAL
+        self._refresh()
+
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether a path holds a table of this kind, as opposed to plain files."""
+        return Location(spark, f"{path}/commits").exists()
+
+    def exists(self) -> bool:
+        self._refresh()
+        return self._schema is not None
+
+    def last_load(self, writer: str) -> int | None:
+        """The number of the writer's latest committed load."""
+        self._refresh()
+        return self._loads.get(writer)
+
+    def holds(self, load: Load | None) -> bool:
+        """Whether a load was committed already."""
+        last = self.last_load(load.writer) if load else None
+        return last is not None and load.number <= last
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The table as it is now, or some of its partitions. Later commits don't change the result."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self._read(self._folders_of(partitions), self._schema)
+
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The table, or no rows of the given schema if nothing was written yet."""
+        return self.read() if self.exists() else self._read([], schema)
+
+    def partitions_in(self, rows: DataFrame) -> list | None:
+        """The partitions that some rows belong to; None if the table has no partitions."""
+        if self.partition_by is None:
+            return None
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows without publishing them, so that they can be checked or used first."""
+        folder = f"data/write={uuid4().hex}"
+        path = f"{self.path}/{folder}"
+        if self.partition_by is None:
+            write_parquet(rows, path)
+            folders = (folder,)
+        else:
+            # Rebalancing gathers each partition into few files and splits an oversized one over tasks.
+            write_parquet(rows.hint("rebalance", self.partition_by), path, self.partition_by)
+            folders = tuple(f"{folder}/{name}" for name in Location(self.spark, path).names() if "=" in name)
+        return Draft(self._read(folders, rows.schema), folders)
+
+    def append(self, rows: DataFrame | Draft, load: Load | None = None) -> None:
+        """Add rows, unless their load was committed before."""
+        self._write(rows, load, replaced=None)
+
+    def replace(
+        self, rows: DataFrame | Draft, partitions: Iterable | None = None, load: Load | None = None
+    ) -> None:
+        """Put rows in the place of the given partitions, or of the whole table."""
+        self._refresh()
+        self._write(rows, load, replaced=self._folders_of(partitions))
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        load: Load,
+        partitions: Sequence | None = None,
+    ) -> None:
+        """Fold one load's rows into the partitions that they touch and leave the others as they are.
+
+        `changes` has one row per key. `combine` gets them together with the stored rows, and reduces
+        them to one row per key again. Pass `partitions` if they are known, to save a pass.
+        """
+        if self.holds(load):
+            return
+        if not self.exists():
+            self.append(changes, load)
+            return
+        with cached(changes):
+            touched = self.partitions_in(changes) if partitions is None else partitions
+            self.replace(combine(self.read(touched).unionByName(changes)), touched, load)
+
+    def clone(self, source: str) -> Table:
+        """Start a new table as a copy of a stored one. The copy shares the source's files."""
+        if self.exists():
+            raise FileExistsError(f"there is a table at {self.path} already")
+        root = Location(self.spark, source).absolute()
+        if not Table.is_at(self.spark, source):
+            self._commit(self.spark.read.parquet(source).schema, [root], None, None)
+        elif (origin := Table(self.spark, source)).partition_by is None:
+            self._commit(origin._schema, [_resolve(root, folder) for folder in origin._folders], None, None)
+        else:
+            self.append(origin.read())
+        return self
+
+    def stream_appends(self) -> DataFrame:
+        """A stream with one row per append. `read_appends` turns a batch of it into the appended rows."""
+        commits = self.spark.readStream.schema("added array<string>, replaced array<string>")
+        return commits.json(self._commits.path).where("replaced IS NULL").select("added")
+
+    def read_appends(self, appends: DataFrame) -> DataFrame:
+        """The rows that a batch of `stream_appends` stands for."""
+        self._refresh()
+        return self._read([folder for row in appends.collect() for folder in row.added], self._schema)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that were replaced or never committed, for a retention job to clear between writes."""
+        self._refresh()
+        data = Location(self.spark, f"{self.path}/data")
+        live = {folder.split("/")[1] for folder in self._folders}
+        return [f"{data.path}/{name}" for name in data.names() if name not in live] if data.exists() else []
+
+    def _folders_of(self, partitions: Iterable | None) -> list[str]:
+        if partitions is None:
+            return list(self._folders)
+        endings = tuple(f"/{self.partition_by}={value}" for value in partitions)
+        return [folder for folder in self._folders if folder.endswith(endings)]
+
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if self.partition_by and folders:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*[_resolve(self.path, folder) for folder in folders]).select(*schema.names)
+
+    def _write(self, rows: DataFrame | Draft, load: Load | None, replaced: list[str] | None) -> None:
+        if self.holds(load):
+            return
+        schema = (rows.rows if isinstance(rows, Draft) else rows).schema
+        keeps_stored_rows = self.exists() and replaced != self._folders
+        if keeps_stored_rows and _column_types(schema) != _column_types(self._schema):
+            raise ValueError(f"{self.path} holds {self._schema.simpleString()}, not {schema.simpleString()}")
+        draft = rows if isinstance(rows, Draft) else self.draft(rows)
+        self._commit(self._schema if keeps_stored_rows else schema, draft.folders, replaced, load)
+
+    def _commit(
+        self, schema: StructType, added: Sequence[str], replaced: list[str] | None, load: Load | None
+    ) -> None:
+        commit = {
+            "schema": schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "before": self._folders if self._next_commit % FULL_LISTING_INTERVAL == 0 else None,
+            "added": list(added),
+            "replaced": replaced,
+            "loads": {**self._loads, load.writer: load.number} if load else self._loads,
+        }
+        self._next_commit_file().create_text(json.dumps(commit))
+        self._apply(commit)
+
+    def _next_commit_file(self) -> Location:
+        return self._commits / f"{self._next_commit:012d}.json"
+
+    def _refresh(self) -> None:
+        while (commit := self._next_commit_file()).exists():
+            self._apply(json.loads(commit.read_text()))
+
+    def _apply(self, commit: dict) -> None:
+        before = self._folders if commit["before"] is None else commit["before"]
+        replaced = set(commit["replaced"] or ())
+        self._folders = [folder for folder in before if folder not in replaced] + commit["added"]
+        self._schema = StructType.fromJson(commit["schema"])
+        self.partition_by = commit["partition_by"]
+        self._loads = commit["loads"]
+        self._next_commit += 1
+
+
+def _resolve(root: str, folder: str) -> str:
+    """A table's own folders are stored relative to it, and those shared with a source in full."""
+    return f"{root}/{folder}" if folder.startswith("data/") else folder
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
+def is_delta(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds a Delta table. Reading one needs the Delta package on the class path."""
+    return Location(spark, f"{path}/_delta_log").exists()
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a `Table`, a Delta table or plain Parquet. A missing table is an error."""
+    if Table.is_at(spark, path):
+        return Table(spark, path).read()
+    return spark.read.format("delta" if is_delta(spark, path) else "parquet").load(path)
