@@ -33,20 +33,21 @@ def _parse_whole(text: Column, schema: DataType) -> Column:
     return F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))
 
 
-def _decoded(tick: Column, price: Column, volume: Column) -> Column:
+def _decoded(tick: Column, price: Column, volume: Column, has_numbers: Column) -> Column:
     values = (tick["symbol"], price, volume, tick["timestamp"], tick["event_id"])
     fields = [value.alias(name) for name, value in zip(PAYLOAD_FIELDS, values)]
-    has_all_fields = F.least(*[tick[name].isNotNull() for name in TICK_SCHEMA.names])
+    has_all_fields = F.least(has_numbers, *[tick[name].isNotNull() for name in TICK_SCHEMA.names])
     return F.struct(tick.isNotNull().alias("is_object"), has_all_fields.alias("has_all_fields"), *fields)
 
 
 def _decode_strictly(tick: Column) -> Column:
-    """Type the numbers of a tick that was parsed with its JSON types kept."""
+    """Type the numbers of a tick that was parsed with their JSON types kept."""
     price, volume = tick["price"], tick["volume"]
     return _decoded(
         tick,
         F.when(F.schema_of_variant(price).rlike("^(BIGINT|DECIMAL|DOUBLE)"), price.try_cast("double")),
         F.when(F.schema_of_variant(volume) == "BIGINT", volume.try_cast("int")),
+        ~F.is_variant_null(price) & ~F.is_variant_null(volume),
     )
 
 
@@ -66,7 +67,7 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
         & is_finite(quick["price"])
         & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
     )
-    decoded = F.when(settled, _decoded(quick, quick["price"], quick["volume"])).otherwise(
+    decoded = F.when(settled, _decoded(quick, quick["price"], quick["volume"], F.lit(True))).otherwise(
         F.transform(_parse_whole(text, _STRICT_SCHEMA), _decode_strictly)[0]
     )
     return (

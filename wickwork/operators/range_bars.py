@@ -169,7 +169,7 @@ class _BarCutter:
     def pieces(self, ticks: pa.Table, entry: pa.Table) -> pa.Table:
         """Step 3: a slice's part of each bar. A day that wasn't cut has no entry and begins afresh."""
         ticks = _in_order(ticks)
-        prices = ticks["price"].to_numpy()
+        prices, times = ticks["price"].to_numpy(), ticks["event_time"].cast(pa.timestamp("us", "UTC"))
         inherited = [entry[name][0].as_py() for name in ("low", "high", "bars_before")] if len(entry) else None
         low, high, bars_before = inherited or (*_NO_BAR, 0)
         closings = np.fromiter(self.closing_ticks(prices, 0, low, high), np.int64)
@@ -177,8 +177,8 @@ class _BarCutter:
         firsts = np.concatenate([[0], lasts[:-1] + 1])
         columns = {
             "bar_no": bars_before + 1 + np.arange(len(lasts)),
-            "first_time": ticks["event_time"].take(firsts),
-            "last_time": ticks["event_time"].take(lasts),
+            "first_time": times.take(firsts),
+            "last_time": times.take(lasts),
             "open": prices[firsts],
             "high": np.maximum.reduceat(prices, firsts),
             "low": np.minimum.reduceat(prices, firsts),

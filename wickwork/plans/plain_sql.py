@@ -5,10 +5,13 @@ from importlib.resources import files
 from wickwork.plans import Query
 
 
+def with_tick_selections(statement: str) -> str:
+    """Put the shared selections of ticks, such as `usable` and `clean`, in front of a statement."""
+    selections = (files(__package__) / "tick_selections.sql").read_text(encoding="utf-8")
+    return f"{selections}SELECT * FROM (\n{statement}\n)"
+
+
 def plain_sql(query: Query) -> str | None:
-    """A query's result as one DuckDB statement over the input tables; None if SQL can't state it."""
+    """A query's result as one DuckDB statement over the input tables; None if it has no such statement."""
     statement = files(query.__module__) / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
-    selections = (files(__package__) / "tick_selections.sql").read_text(encoding="utf-8")
-    return f"{selections}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return with_tick_selections(statement.read_text(encoding="utf-8")) if statement.is_file() else None
