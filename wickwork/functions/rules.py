@@ -22,16 +22,20 @@ def out_of_range(column: str, bounds: tuple[float, float]) -> Column:
     return F.col(column).isNotNull() & ~in_range(column, bounds)
 
 
-def violations() -> dict[str, Column]:
-    """Each rule's name with the condition that breaks it, for rows that have a `listed` flag."""
+def value_violations() -> dict[str, Column]:
+    """The rules that need no list of symbols: each one's name with the condition that breaks it."""
     return {
         **{f"{column}_null": F.col(column).isNull() for column in REQUIRED_VALUES},
         "price_range": out_of_range("price", PRICE_RANGE),
         "volume_range": out_of_range("volume", VOLUME_RANGE),
-        "symbol_unlisted": F.col("symbol").isNotNull() & ~F.col("listed"),
     }
 
 
+def violations() -> dict[str, Column]:
+    """All rules, for rows that have a `listed` flag."""
+    return {**value_violations(), "symbol_unlisted": F.col("symbol").isNotNull() & ~F.col("listed")}
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold, in order and joined by commas; empty if none does."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])

@@ -13,20 +13,22 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_DATE_AND_TIME = r"^(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_ZONE = r"(?:[+-]\d\d:\d\d|Z)"
+_PUBLISHED_FORM = r"^[1-9]\d{3}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}\+00:00\z"
+_DATE_AND_TIME = r"^(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
+_ZONE = r"(?:[+-]\d{2}:\d{2}|Z)"
 
 
 def parse_iso(text: Column) -> Column:
     """The instant that an ISO-8601 date and time names, or null. Text without a zone is UTC.
 
-    The pattern comes first because a cast also accepts bare years, dates and padded text.
+    The patterns come first because a cast also accepts bare years, dates and padded text.
     """
-    zoned = F.when(
-        # Spark resolves "Z" much faster than a numeric offset.
-        text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"),
-        F.replace(text, F.lit("+00:00"), F.lit("Z")),
-    ).when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")))
+    zoned = (
+        # Spark resolves "Z" much faster than the "+00:00" that nearly every tick ends in.
+        F.when(text.rlike(_PUBLISHED_FORM), F.concat(text.substr(1, len("YYYY-MM-DDTHH:MM:SS.ffffff")), F.lit("Z")))
+        .when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text)
+        .when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")))
+    )
     return zoned.try_cast("timestamp")
 
 

@@ -11,7 +11,7 @@ from wickwork.operators.drift import schema_drift, split_backfill
 from wickwork.operators.payloads import to_bronze
 from wickwork.operators.profiling import HEAD_ROWS, describe_schema, first_rows
 from wickwork.operators.ticks import with_event_time
-from wickwork.sources.table import Table
+from wickwork.sources.tables import AppendTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -22,15 +22,13 @@ def inspect(bronze: DataFrame, rows: int = HEAD_ROWS) -> DataFrame:
     return first_rows(bronze, rows)
 
 
-def catch_up(messages: DataFrame, bronze: Table) -> DataFrame:
+def catch_up(messages: DataFrame, bronze: AppendTable) -> DataFrame:
     """Append the messages whose positions bronze lacks, as after a lost checkpoint, and return them."""
     stored = bronze.read()
-    added = bronze.draft(to_bronze(unlanded(messages, stored), "kafka_timestamp" in stored.columns))
-    bronze.append(added)
-    return added.rows
+    return bronze.append(to_bronze(unlanded(messages, stored), "kafka_timestamp" in stored.columns))
 
 
-def merge_backfill(backfill: DataFrame, bronze: Table, quarantine: Table) -> DataFrame:
+def merge_backfill(backfill: DataFrame, bronze: AppendTable, quarantine: VersionedTable) -> DataFrame:
     """Append the events of a drifted backfill that bronze lacks, and return them.
 
     `quarantine` is given the rows of this backfill that can't be brought into the bronze schema.
@@ -42,36 +40,43 @@ def merge_backfill(backfill: DataFrame, bronze: Table, quarantine: Table) -> Dat
 
     stored = bronze.read()
     missing = events.join(stored.select("event_id").distinct(), "event_id", "left_anti")
-    added = bronze.draft(missing.to(stored.schema))
-    bronze.append(added)
-    return added.rows
+    return bronze.append(missing.to(stored.schema))
 
 
 def compact(bronze: DataFrame, path: str) -> DataFrame:
     """Copy bronze into few large files per event date, and describe each date as read back.
 
-    The copy replaces an earlier one only after its row count has been checked. File size follows
-    `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
+    The copy replaces an earlier one only after its row count has been checked. Rebalancing gathers a
+    small date into one file and splits a large one by `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
     """
-    copy = Table(bronze.sparkSession, path, partition_by="event_date")
-    draft = copy.draft(with_event_time(bronze).select(*bronze.columns, utc_date("event_time").alias("event_date")))
-    expected, written = bronze.count(), draft.rows.count()
-    if written != expected:
-        raise RuntimeError(f"the compacted copy has {written} rows instead of {expected}, and was not published")
-    copy.replace(draft)
-
-    totals = [
-        F.sum("row_count").alias("row_count"),
+
+    def require_all_rows(written: DataFrame) -> None:
+        expected, found = bronze.count(), written.count()
+        if found != expected:
+            raise RuntimeError(f"the compacted copy has {found} rows instead of {expected}, and was not published")
+
+    dated = with_event_time(bronze).select(*bronze.columns, utc_date("event_time").alias("event_date"))
+    copy = VersionedTable(bronze.sparkSession, path, partition_by="event_date")
+    copy.replace(dated.hint("rebalance", "event_date"), check=require_all_rows)
+    return _describe_dates(copy.read())
+
+
+def _describe_dates(compacted: DataFrame) -> DataFrame:
+    by_file = (
+        with_event_time(compacted.withColumn("file", F.input_file_name()))
+        .groupBy("event_date", "symbol", "file")
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("volume").alias("volume"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+    )
+    return by_file.groupBy("event_date").agg(
+        F.sum("rows").alias("row_count"),
+        F.count_distinct("symbol").alias("symbol_count"),
         F.zeroifnull(F.sum("volume")).alias("volume"),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
-    ]
-    return (
-        with_event_time(copy.read().withColumn("file", F.input_file_name()))
-        .withColumns({"row_count": F.lit(1), "first_time": F.col("event_time"), "last_time": F.col("event_time")})
-        .groupBy("event_date", "symbol", "file")
-        .agg(*totals)
-        .groupBy("event_date")
-        .agg(*totals, F.count_distinct("symbol").alias("symbol_count"), F.count_distinct("file").alias("file_count"))
-        .select("event_date", "row_count", "symbol_count", "volume", "first_time", "last_time", "file_count")
+        F.count_distinct("file").alias("file_count"),
     )

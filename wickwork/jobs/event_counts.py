@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import utc_date
-from wickwork.sources.table import Table
+from wickwork.sources.tables import VersionedTable
 
 # A HyperLogLog sketch of 2**16 registers takes 64 KB and has a standard error of 0.4 percent.
 _SKETCH_BITS = 16
 
 
-def update_event_sketches(bronze: DataFrame, table: Table) -> DataFrame:
+def update_event_sketches(bronze: DataFrame, table: VersionedTable) -> DataFrame:
     """Fold the rows ingested since the last run into one stored sketch per date, and return the sketches."""
     rows = bronze.where(F.col("event_id").isNotNull())
     reached = table.read().agg(F.max("reaches")).first()[0] if table.exists() else None

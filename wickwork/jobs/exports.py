@@ -8,9 +8,9 @@ from wickwork.operators.candles import candles
 from wickwork.operators.payloads import dead_letters
 from wickwork.operators.ticks import is_priced, usable_ticks
 from wickwork.schemas import LOG_ORDER, MESSAGE_POSITION, SYMBOL_MINUTE
-from wickwork.sources.files import write_lines
+from wickwork.sources.files import Location, write_lines_once
 from wickwork.sources.scratch import materialize
-from wickwork.sources.table import Table
+from wickwork.sources.tables import AppendTable
 
 
 def export_candle_records(bronze: DataFrame, path: str) -> DataFrame:
@@ -18,19 +18,21 @@ def export_candle_records(bronze: DataFrame, path: str) -> DataFrame:
 
     Returns each candle's record together with its log line.
     """
+    if Location(bronze.sparkSession, path).exists():
+        raise FileExistsError(path)
     in_arrival_order = candles(usable_ticks(bronze.where(is_priced())), order=LOG_ORDER)
     texts = in_arrival_order.withColumn("window_label", window_label("window_start")).select(
         *SYMBOL_MINUTE, candle_record().alias("record_json"), candle_line().alias("log_line")
     )
     texts = materialize(texts, "records")
-    write_lines(texts.select("record_json"), path)
+    write_lines_once(texts.select("record_json"), path)
     return texts
 
 
-def store_dead_letters(messages: DataFrame, table: Table) -> DataFrame:
+def store_dead_letters(messages: DataFrame, table: AppendTable) -> DataFrame:
     """Add the faulty messages that the dead-letter table lacks, bytes unchanged, and return the table."""
     faulty = dead_letters(messages)
     if table.exists():
-        faulty = faulty.join(table.read(), list(MESSAGE_POSITION), "left_anti")
+        faulty = faulty.join(table.read(faulty.schema), list(MESSAGE_POSITION), "left_anti")
     table.append(faulty)
-    return table.read()
+    return table.read(faulty.schema)

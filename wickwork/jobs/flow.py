@@ -6,7 +6,7 @@ from wickwork.jobs.gates import enforce, quarantine_rows
 from wickwork.jobs.gold import build_daily_candles
 from wickwork.jobs.silver import build_silver
 from wickwork.operators.suite import value_checks
-from wickwork.sources.table import Table
+from wickwork.sources.tables import VersionedTable
 from wickwork.sources.topics import Topic
 from wickwork.streaming.ingest import ingest_bronze
 from wickwork.streaming.runner import StreamRun
@@ -21,7 +21,7 @@ def run_flow(spark: SparkSession, topic: Topic, listed: DataFrame, output: str)
     """
     run = StreamRun(f"{output}/checkpoint")
     bronze = ingest_bronze(spark, topic, f"{output}/bronze", run, keep_record_time=True)
-    quarantine_rows(bronze, listed, Table(spark, f"{output}/quarantine"))
+    quarantine_rows(bronze, listed, VersionedTable(spark, f"{output}/quarantine"))
     silver = build_silver(bronze, listed, f"{output}/silver", fallback="kafka_timestamp").ticks
     enforce(silver, value_checks(listed))
     return build_daily_candles(silver, f"{output}/gold")

@@ -10,7 +10,7 @@ from wickwork.operators.drift import require_bronze_schema
 from wickwork.operators.joins import lookup_join
 from wickwork.operators.suite import Check, run_checks, summarise
 from wickwork.operators.validation import batch_verdicts, with_reasons
-from wickwork.sources.table import Table
+from wickwork.sources.tables import AppendTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +38,9 @@ def enforce(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return summary
 
 
-def quarantine_rows(bronze: DataFrame, listed: DataFrame, quarantine: Table, passing: Table | None = None) -> DataFrame:
+def quarantine_rows(
+    bronze: DataFrame, listed: DataFrame, quarantine: VersionedTable, passing: VersionedTable | None = None
+) -> DataFrame:
     """Store the rows that break a rule with their reasons, and the others in `passing`. Return the former.
 
     A missing or retyped column stops the job before anything is written.
@@ -51,7 +53,7 @@ def quarantine_rows(bronze: DataFrame, listed: DataFrame, quarantine: Table, pas
     return quarantine.read()
 
 
-def promote_batches(bronze: DataFrame, listed: DataFrame, promoted: Table, verdicts: Table) -> DataFrame:
+def promote_batches(bronze: DataFrame, listed: DataFrame, promoted: AppendTable, verdicts: AppendTable) -> DataFrame:
     """Judge the batches that have no verdict yet, append the clean ones to `promoted` and return all verdicts.
 
     What is due is worked out from the two tables, so a run that stopped between them is completed and
@@ -59,10 +61,10 @@ def promote_batches(bronze: DataFrame, listed: DataFrame, promoted: Table, verdi
     """
     batch = ["ingestion_timestamp"]
     unjudged = lookup_join(bronze, verdicts.read().select(*batch), batch, "left_anti") if verdicts.exists() else bronze
-    verdicts.append(batch_verdicts(unjudged, listed))
+    judged = verdicts.read(verdicts.append(batch_verdicts(unjudged, listed)).schema)
 
-    due = verdicts.read().where("promoted").select(*batch)
+    due = judged.where("promoted").select(*batch)
     if promoted.exists():
         due = due.join(promoted.read().select(*batch).distinct(), batch, "left_anti")
     promoted.append(lookup_join(bronze, due, batch, "left_semi").select(*bronze.columns))
-    return verdicts.read()
+    return judged

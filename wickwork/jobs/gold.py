@@ -11,10 +11,9 @@ from wickwork.operators.candles import OHLCV, daily_candles, merge_revisable, re
 from wickwork.operators.ticks import usable_ticks
 from wickwork.schemas import SYMBOL_MINUTE
 from wickwork.sources.scratch import materialize
-from wickwork.sources.table import Load, Table
+from wickwork.sources.tables import VersionedTable
 
 _MINUTE_KEYS = ("window_start", "symbol", "trade_date")
-_DAILY_LOADS = "daily-loads"
 
 
 def build_daily_candles(silver: DataFrame, path: str, dates: Sequence[date] | None = None) -> DataFrame:
@@ -23,14 +22,12 @@ def build_daily_candles(silver: DataFrame, path: str, dates: Sequence[date] | No
     With `dates`, only those are read and replaced, and previous closes come from the stored table.
     If a rebuild changes a close, rebuild the following trade date too, which quotes it.
     """
-    table = Table(silver.sparkSession, path, partition_by="trade_date")
-    if dates is None:
-        table.replace(with_previous_close(daily_candles(silver)))
-    else:
-        rebuilt = F.col("trade_date").isin(*dates)
-        fresh = daily_candles(silver.where(rebuilt))
-        others = table.read_or_empty(fresh.schema).where(~rebuilt).select(*fresh.columns)
-        table.replace(with_previous_close(fresh.union(others)).where(rebuilt), dates)
+    table = VersionedTable(silver.sparkSession, path, partition_by="trade_date")
+    rebuilt = F.lit(True) if dates is None else F.col("trade_date").isin(*dates)
+    daily = daily_candles(silver.where(rebuilt))
+    if dates is not None and table.exists():
+        daily = daily.union(table.read().where(~rebuilt).select(*daily.columns))
+    table.replace(with_previous_close(daily).where(rebuilt), dates)
     return table.read()
 
 
@@ -48,10 +45,9 @@ def load_minute_candles(bronze: DataFrame, path: str) -> DataFrame:
     dates that it touches. The table records the ingestion time that it has reached, so a rerun reads
     only newer rows and applies none twice.
     """
-    table = Table(bronze.sparkSession, path, partition_by="trade_date")
-    reached = table.last_load(_DAILY_LOADS)
-    if reached is not None:
-        bronze = bronze.where(F.col("ingestion_timestamp") > F.timestamp_micros(F.lit(reached)))
+    table = VersionedTable(bronze.sparkSession, path, partition_by="trade_date")
+    if table.last_load is not None:
+        bronze = bronze.where(F.col("ingestion_timestamp") > F.timestamp_micros(F.lit(int(table.last_load))))
 
     ticks = usable_ticks(bronze).withColumn("last_load_date", utc_date("ingestion_timestamp"))
     reaches = F.max(F.unix_micros("ingestion_timestamp")).alias("reaches")
@@ -61,5 +57,6 @@ def load_minute_candles(bronze: DataFrame, path: str) -> DataFrame:
     changes = parts.drop("reaches").withColumn("load_count", F.lit(1))
     for load_date, reach, trade_dates in sorted(loads):
         of_load = changes.where(F.col("last_load_date") == load_date)
-        table.upsert(of_load, _merge_loads, Load(_DAILY_LOADS, reach), trade_dates)
-    return table.read_or_empty(changes.schema).select(*SYMBOL_MINUTE, *OHLCV, "load_count", "last_load_date")
+        table.upsert(of_load, _merge_loads, str(reach), trade_dates)
+    stored = table.read() if table.exists() else changes
+    return stored.select(*SYMBOL_MINUTE, *OHLCV, "load_count", "last_load_date")

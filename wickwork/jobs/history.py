@@ -1,39 +1,71 @@
 """A table of events that can say which ids are new without being read whole."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickwork.functions.prices import whole_quotient
 from wickwork.functions.times import DAY, MICROS_PER_SECOND
 from wickwork.operators.ordering import first_per_key
-from wickwork.sources.table import Table
+from wickwork.sources.files import Location, write_parquet
 
 _SHARDS = 1_024
 
 
-def with_id_shard(rows: DataFrame) -> DataFrame:
-    """Add `id_shard`, from the day in the epoch microseconds that end an event id; -1 for other ids."""
+def id_shard() -> Column:
+    """An event's shard, from the day in the epoch microseconds that end its id; -1 for other ids."""
     micros = F.substring_index("event_id", "-", -1).try_cast("long")
     shard = F.pmod(whole_quotient(micros, DAY * MICROS_PER_SECOND), F.lit(_SHARDS))
-    return rows.withColumn("id_shard", F.coalesce(shard, F.lit(-1)).cast("int"))
+    return F.coalesce(shard, F.lit(-1)).alias("id_shard")
 
 
-class EventHistory(Table):
-    """One row per event id, laid out by `id_shard`.
+class EventHistory:
+    """An insert-only table with one row per event id: `<path>/id_shard=<number>/load=<name>/`.
 
     The shard depends on the id alone, so a copy is always found. And as ids carry their time, a load
     of recent ticks touches a few shards however long the history is.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, partition_by="id_shard")
+        self.spark = spark
+        self._folder = Location(spark, path)
 
-    def unseen(self, ticks: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The first tick of each event that the table lacks, ready to be appended. Reads `ticks` twice."""
-        events = with_id_shard(first_per_key(ticks, ["event_id"], order))
-        if not self.exists():
+    def read(self, schema: StructType | None = None, load: str | None = None) -> DataFrame:
+        """All events, or those that one load inserted. If there may be none, pass their `schema`."""
+        folders = [self._folder / shard for shard in self._shards()]
+        if load is not None:
+            folders = [part for shard in folders if (part := shard / f"load={load}").exists()]
+        return self._read(folders, schema)
+
+    def insert(self, ticks: DataFrame, order: Sequence[str], load: str | None = None) -> None:
+        """Store the first tick of each event that the table lacks. `ticks` is read twice.
+
+        Shards are published one by one. After a stop in between, the table is readable and a rerun
+        finds just the events of the other shards missing. A finished load is not run again.
+        """
+        load = load or uuid4().hex
+
+        def write(draft: Location) -> None:
+            write_parquet(self._unseen(ticks, order).select("*", id_shard()), draft.path, "id_shard")
+            for shard in draft.names("id_shard=*"):
+                (draft / shard).publish_as(self._folder / f"{shard}/load={load}")
+
+        (self._folder / f"_finished/{load}").create_once(write)
+
+    def _unseen(self, ticks: DataFrame, order: Sequence[str]) -> DataFrame:
+        events = first_per_key(ticks, ["event_id"], order)
+        if not (stored := self._shards()):
             return events
-        seen = self.read(self.partitions_in(with_id_shard(ticks))).select(F.col("event_id").alias("seen_id"))
-        return events.join(seen, F.col("event_id").eqNullSafe(F.col("seen_id")), "left_anti")
+        touched = {f"id_shard={row.id_shard}" for row in ticks.select(id_shard()).distinct().collect()}
+        seen = self._read([self._folder / shard for shard in stored if shard in touched], ticks.schema)
+        seen_ids = seen.select(F.col("event_id").alias("seen_id"))
+        return events.join(seen_ids, F.col("event_id").eqNullSafe(F.col("seen_id")), "left_anti")
+
+    def _shards(self) -> list[str]:
+        return self._folder.names("id_shard=*")
+
+    def _read(self, folders: Sequence[Location], schema: StructType | None) -> DataFrame:
+        return self.spark.read.load([folder.path for folder in folders], "parquet", schema, recursiveFileLookup=True)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.jobs.gates import enforce
-from wickwork.jobs.history import EventHistory, with_id_shard
+from wickwork.jobs.history import EventHistory
 from wickwork.operators.payloads import to_bronze
 from wickwork.operators.suite import ROW_COUNT_RANGE, bronze_checks
 from wickwork.operators.ticks import clean_ticks, valid_ticks
-from wickwork.schemas import BRONZE_POSITION, LOG_ORDER
+from wickwork.schemas import LOG_ORDER
 from wickwork.sources.scratch import materialize
-from wickwork.sources.table import Table
+from wickwork.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -32,15 +32,18 @@ class SilverBuild:
 
 
 def build_silver(bronze: DataFrame, listed: DataFrame, path: str, fallback: str = "ingestion_timestamp") -> SilverBuild:
-    """Replace the silver table, laid out by trade date, with the clean ticks of bronze."""
-    table = Table(bronze.sparkSession, path, partition_by="trade_date")
-    table.replace(clean_ticks(bronze, listed, fallback).select(*SILVER_COLUMNS))
-    ticks = table.read()
-
-    sizes = [rows.agg(F.count("*")).scalar() for rows in (bronze, valid_ticks(bronze, listed, fallback))]
-    kept, total, valid = ticks.agg(F.count("*").alias("kept")).select("kept", *sizes).first()
-    build = SilverBuild(ticks, kept, rejected=total - valid, duplicates=valid - kept)
-    logger.info("Silver has %d ticks; %d rows were rejected, %d were duplicates", kept, build.rejected, build.duplicates)
+    """Replace the silver table, laid out by trade date, with the clean ticks of bronze.
+
+    The stored table also says in `valid_rows` how often each event came.
+    """
+    table = VersionedTable(bronze.sparkSession, path, partition_by="trade_date")
+    table.replace(clean_ticks(bronze, listed, fallback).select(*SILVER_COLUMNS, "valid_rows"))
+
+    stored = table.read()
+    counts = stored.agg(F.count("*").alias("kept"), F.zeroifnull(F.sum("valid_rows")).alias("valid"))
+    kept, valid, total = counts.select("*", bronze.agg(F.count("*")).scalar()).first()
+    build = SilverBuild(stored.select(*SILVER_COLUMNS), kept, rejected=total - valid, duplicates=valid - kept)
+    logger.info("Silver has %d ticks; %d rows were rejected and %d repeated", kept, build.rejected, build.duplicates)
     return build
 
 
@@ -52,11 +55,13 @@ def promote_to_silver(
     return build_silver(bronze, listed, path)
 
 
+def _history_rows(valid: DataFrame, origin: str) -> DataFrame:
+    return valid.select(*_TICK_COLUMNS, *LOG_ORDER, F.lit(origin).alias("origin"))
+
+
 def start_history(bronze: DataFrame, listed: DataFrame, silver: EventHistory) -> None:
     """Fill an incrementally kept silver table from bronze, unless that was done before."""
-    if not silver.exists():
-        ticks = clean_ticks(bronze, listed).select(*_TICK_COLUMNS, *BRONZE_POSITION, F.lit("bronze").alias("origin"))
-        silver.append(with_id_shard(ticks))
+    silver.insert(_history_rows(valid_ticks(bronze, listed), "bronze"), LOG_ORDER, load="initial")
 
 
 def merge_messages(messages: DataFrame, listed: DataFrame, silver: EventHistory) -> DataFrame:
@@ -65,6 +70,6 @@ def merge_messages(messages: DataFrame, listed: DataFrame, silver: EventHistory)
     Stored rows never change, so merging the same messages again inserts nothing.
     """
     valid = valid_ticks(to_bronze(messages, keep_record_time=True), listed, "kafka_timestamp")
-    arrivals = materialize(valid.select(*_TICK_COLUMNS, *BRONZE_POSITION), "arrivals")
-    silver.append(silver.unseen(arrivals, BRONZE_POSITION).withColumn("origin", F.lit("topic")))
-    return silver.read().drop("id_shard")
+    arrivals = materialize(_history_rows(valid, "topic"), "arrivals")
+    silver.insert(arrivals, LOG_ORDER)
+    return silver.read(arrivals.schema)

@@ -12,9 +12,15 @@ from wickwork.session import shuffle_partitions
 _COPIES_PER_CHUNK = 50_000
 
 
-def first_occurrences(bronze: DataFrame) -> DataFrame:
-    """The first row of each event id in log order. All rows without an id count as one event."""
-    return first_per_key(bronze, ["event_id"], LOG_ORDER)
+def first_occurrences(bronze: DataFrame, keep_unidentified: bool = False) -> DataFrame:
+    """The first row of each event id in log order.
+
+    All rows without an id count as one event, unless `keep_unidentified` lets every one of them through.
+    """
+    if not keep_unidentified:
+        return first_per_key(bronze, ["event_id"], LOG_ORDER)
+    unidentified = F.col("event_id").isNull()
+    return first_occurrences(bronze.where(~unidentified)).union(bronze.where(unidentified))
 
 
 def skipped_copies(bronze: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:

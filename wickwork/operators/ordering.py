@@ -4,7 +4,7 @@ A window over a symbol or a topic partition sends all of its rows to a single ta
 give the same answers from pieces of a group, and pass only summaries from piece to piece.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,16 +18,18 @@ ROWS_PER_SLICE = 2_000
 CUTS_PER_TASK = 64
 MAX_CUTS = 250_000
 _SEED = 7
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in the given order.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """Each key's first row in the given order, followed by any aggregates over all of its rows.
 
     As an aggregate this is reduced before the shuffle, so a hot key costs one row per task.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("first"))
-    return firsts.select(*[name if name in keys else f"first.{name}" for name in rows.columns])
+    named = [total.alias(name) for name, total in totals.items()]
+    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("first"), *named)
+    return firsts.select(*[name if name in keys else f"first.{name}" for name in rows.columns], *totals)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: Column, value: Column) -> DataFrame:
@@ -65,11 +67,12 @@ def min_of(value: Column) -> Fold:
 
 
 class Slices:
-    """Groups cut into consecutive slices of similar size, wherever their rows happen to crowd.
+    """Large groups cut into consecutive slices of similar size, wherever their rows happen to crowd.
 
     The cuts are rows drawn at random, so a busy symbol, minute or single instant gets cuts in
-    proportion to its rows. They decide only which task sees a row, never a result. There are at most
-    `MAX_CUTS`, which bounds everything that is broadcast here.
+    proportion to its rows. A group with less than a quarter of one task's share stays whole. Cuts
+    decide only which task sees a row, never a result. There are at most `MAX_CUTS`, which bounds
+    everything that is broadcast here.
 
     `rows` is the input with two more columns. `slice` rises along the order within a group. `copies`
     is the number of identical input rows that a row stands for: no cut can separate those, so they are
@@ -88,14 +91,16 @@ class Slices:
 
         cuts = self._draw_cuts(rows, rows_per_slice)
         drawn = cuts.toArrow()
-        self._cuts = rows.sparkSession.createDataFrame(drawn, cuts.schema).select(*keys, "cuts")
-        self._search_steps = max(drawn["cut_count"].to_pylist(), default=0).bit_length()
+        self.any_cut = drawn.num_rows > 0
         self.folded = any(drawn["hit_copies"].to_pylist())
         if self.folded:
             self._input = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         else:
             self._input = rows.withColumn("copies", F.lit(1).cast("long"))
-        self.rows = self._with_slice("left")
+        if self.any_cut:
+            self._cuts = rows.sparkSession.createDataFrame(drawn, cuts.schema).select(*keys, "cuts")
+            self._search_steps = max(drawn["cut_count"].to_pylist()).bit_length()
+        self.rows = self._with_slice("left") if self.any_cut else self._input.withColumn("slice", F.lit(0))
 
     def rows_of_cut_groups(self) -> DataFrame:
         """`rows` without the groups that stay in one piece, and so have nothing to pass on."""
@@ -111,25 +116,29 @@ class Slices:
 
     def with_earlier(self, **folds: Fold) -> DataFrame:
         """`rows` with one column per fold: its result over all earlier rows of the group."""
-        earlier = (Window.unboundedPreceding, -1)
+        earlier_rows = self.within().rowsBetween(*_EARLIER)
+        local = {name: fold.aggregate(fold.value).over(earlier_rows) for name, fold in folds.items()}
+        rows = self.rows.withColumns(local)
+        if not self.any_cut:
+            return rows.withColumns({name: fold.combine(F.lit(None), F.col(name)) for name, fold in folds.items()})
+        whole = {name: fold.combine(F.col(f"carried.{name}"), F.col(name)) for name, fold in folds.items()}
+        return rows.join(F.broadcast(self._carries(folds)), self.slice_keys, "left").withColumns(whole).drop("carried")
+
+    def _carries(self, folds: Mapping[str, Fold]) -> DataFrame:
+        """For each slice of a cut group, the folds over all slices before it."""
         totals = (
             self.rows_of_cut_groups()
             .groupBy(*self.slice_keys)
             .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
         )
-        earlier_slices = self.across().rowsBetween(*earlier)
+        earlier_slices = self.across().rowsBetween(*_EARLIER)
         carried = [fold.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, fold in folds.items()]
-        carries = totals.select(*self.slice_keys, F.struct(*carried).alias("carried"))
-
-        earlier_rows = self.within().rowsBetween(*earlier)
-        local = {name: fold.aggregate(fold.value).over(earlier_rows) for name, fold in folds.items()}
-        whole = {name: fold.combine(F.col(f"carried.{name}"), F.col(name)) for name, fold in folds.items()}
-        joined = self.rows.withColumns(local).join(F.broadcast(carries), self.slice_keys, "left")
-        return joined.withColumns(whole).drop("carried")
+        return totals.select(*self.slice_keys, F.struct(*carried).alias("carried"))
 
     def _draw_cuts(self, rows: DataFrame, rows_per_slice: int) -> DataFrame:
         """One row for each group that is cut, with its cuts in order."""
-        limit = min(CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CUTS)
+        tasks = shuffle_partitions(rows.sparkSession)
+        limit = min(CUTS_PER_TASK * tasks, MAX_CUTS)
         candidate = F.struct(*self.keys, F.struct(*self.order).alias("cut"))
         # One candidate wins each of `limit` equal ranges of lots, which needs no count of the rows.
         winners = (
@@ -139,9 +148,11 @@ class Slices:
             .agg(F.min_by("candidate", "lot").alias("winner"))
             .select("winner.*")
         )
-        cuts = F.sort_array(F.collect_set("cut"))
-        return winners.groupBy(*self.keys).agg(
-            cuts.alias("cuts"), F.size(cuts).alias("cut_count"), (F.count("*") > F.size(cuts)).alias("hit_copies")
+        return (
+            winners.groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_set("cut")).alias("cuts"), F.count("*").alias("wins"))
+            .where(F.col("wins") >= max(limit // tasks // 4, 2))
+            .withColumns({"cut_count": F.size("cuts"), "hit_copies": F.col("wins") > F.size("cuts")})
         )
 
     def _with_slice(self, how: str) -> DataFrame:

@@ -2,7 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from wickwork.functions.offsets import offset_count, offset_word
 from wickwork.functions.prices import is_finite
@@ -11,11 +21,21 @@ from wickwork.schemas import MESSAGE_POSITION, TICK_SCHEMA
 
 PAYLOAD_FIELDS = ("symbol", "price", "volume", "source_timestamp", "event_id")
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unparsed"}
-_QUICK_SCHEMA = StructType([*TICK_SCHEMA, StructField("_unparsed", StringType())])
-_STRICT_SCHEMA = StructType(
+# The tick schema with its numbers left as they are written, because a typed parse would take a quoted "NaN"
+# for a number, and keep the first value of a repeated name if the last has another type.
+_WIRE_SCHEMA = StructType(
     [field if field.dataType == StringType() else StructField(field.name, VariantType()) for field in TICK_SCHEMA]
 )
+
+# A payload just as the publisher writes it: the five fields in order, plain numbers and text without escapes.
+_PLAIN_VALUES = {
+    StringType(): r'"[#-\[\]-~ !]*"',
+    DoubleType(): r"[1-9]\d*\.\d+",
+    IntegerType(): r"[1-9]\d*",
+}
+_PUBLISHED_FIELDS = ", ?".join(f'"{field.name}": ?{_PLAIN_VALUES[field.dataType]}' for field in TICK_SCHEMA)
+_PUBLISHED_LAYOUT = rf"^\{{{_PUBLISHED_FIELDS}\}}\z"
+
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -29,53 +49,56 @@ def _parse_whole(text: Column, schema: DataType) -> Column:
 
     `from_json` ignores whatever follows the first value. Inside a list such text is a syntax error.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _JSON_OPTIONS)
+    listed = F.concat(F.lit("["), text, F.lit(",null]"))
+    values = F.from_json(listed, ArrayType(schema), {"allowSingleQuotes": "false"})
     return F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))
 
 
-def _decoded(tick: Column, price: Column, volume: Column, has_numbers: Column) -> Column:
-    values = (tick["symbol"], price, volume, tick["timestamp"], tick["event_id"])
-    fields = [value.alias(name) for name, value in zip(PAYLOAD_FIELDS, values)]
-    has_all_fields = F.least(has_numbers, *[tick[name].isNotNull() for name in TICK_SCHEMA.names])
-    return F.struct(tick.isNotNull().alias("is_object"), has_all_fields.alias("has_all_fields"), *fields)
+def _decoded(is_object: Column, has_all_fields: Column, *values: Column) -> Column:
+    fields = [value.alias(name) for name, value in zip(PAYLOAD_FIELDS, values, strict=True)]
+    return F.struct(is_object.alias("is_object"), has_all_fields.alias("has_all_fields"), *fields)
 
 
-def _decode_strictly(tick: Column) -> Column:
-    """Type the numbers of a tick that was parsed with their JSON types kept."""
+def _decode_parsed(tick: Column) -> Column:
+    """The fields of a payload that was parsed with `_WIRE_SCHEMA`."""
     price, volume = tick["price"], tick["volume"]
+    present = [tick[name].isNotNull() for name in TICK_SCHEMA.names]
     return _decoded(
-        tick,
+        tick.isNotNull(),
+        F.least(*present, ~F.is_variant_null(price), ~F.is_variant_null(volume)),
+        tick["symbol"],
         F.when(F.schema_of_variant(price).rlike("^(BIGINT|DECIMAL|DOUBLE)"), price.try_cast("double")),
         F.when(F.schema_of_variant(volume) == "BIGINT", volume.try_cast("int")),
-        ~F.is_variant_null(price) & ~F.is_variant_null(volume),
+        tick["timestamp"],
+        tick["event_id"],
     )
 
 
+def _decode_published(pieces: Column) -> Column:
+    """The fields of a payload in `_PUBLISHED_LAYOUT` that was split at its quotation marks."""
+    symbol, price, volume, timestamp, event_id = (pieces[place] for place in (3, 6, 8, 11, 15))
+    price, volume = (F.btrim(number, F.lit(":, ")) for number in (price, volume))
+    values = (symbol, price.try_cast("double"), volume.try_cast("int"), timestamp, event_id)
+    return _decoded(F.lit(True), F.lit(True), *values)
+
+
 def decode_payloads(messages: DataFrame) -> DataFrame:
-    """Add the five tick fields to messages, in a batch or a stream. No row is dropped.
+    """Add the fields of `TICK_SCHEMA` to messages, in a batch or a stream. No row is dropped.
 
     A field is null if it is missing or the payload is not exactly one UTF-8 JSON object (`is_object`).
     The price is also null unless it is a number, and the volume unless it is a 32-bit integer;
     `has_all_fields` tells whether all five had a value of any type. Of a repeated name the last counts.
 
-    One typed parse settles nearly all payloads. It is too lenient with a quoted "NaN", with repeated
-    names and with trailing text, so payloads that might have any of these are parsed again, strictly.
+    Nearly all payloads have the publisher's own layout. Splitting those takes half the time that
+    `from_json` does, which parses all the others.
     """
-    text, quick = F.col("payload_text"), F.col("quick_parse")
-    settled = (
-        quick["_unparsed"].isNull()
-        & is_finite(quick["price"])
-        & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
-    )
-    decoded = F.when(settled, _decoded(quick, quick["price"], quick["volume"], F.lit(True))).otherwise(
-        F.transform(_parse_whole(text, _STRICT_SCHEMA), _decode_strictly)[0]
-    )
+    text, pieces = F.col("msg_value").cast("string"), F.col("pieces")
+    parsed = F.transform(_parse_whole(_payload_text(), _WIRE_SCHEMA), _decode_parsed)[0]
     return (
-        messages.withColumn("payload_text", _payload_text())
-        .withColumn("quick_parse", F.from_json(text, _QUICK_SCHEMA, _JSON_OPTIONS))
-        .select(*messages.columns, decoded.alias("decoded"))
-        # Filters can't move below `inline`. Below a projection each of them would parse the payload again.
-        .select(*messages.columns, F.inline(F.array("decoded")))
+        messages.withColumn("pieces", F.when(text.rlike(_PUBLISHED_LAYOUT), F.split(text, '"')))
+        .withColumn("published", F.when(pieces.isNotNull(), _decode_published(pieces)))
+        # Filters can't move below `inline`. Below a projection each of them would decode the payload again.
+        .select(*messages.columns, F.inline(F.array(F.coalesce("published", parsed))))
     )
 
 

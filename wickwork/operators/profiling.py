@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
+from wickwork.functions.offsets import offset_count, offset_word
 from wickwork.functions.prices import is_finite
+from wickwork.operators.joins import lookup_join
 from wickwork.schemas import LOG_ORDER
+from wickwork.sources.scratch import materialize
 
 HEAD_ROWS = 10
 SAMPLE_ROWS_PER_SYMBOL = 20
 
+# With this many contenders beyond twice the sample size, the chance of having too few is below 1e-30.
+_SPARE_CONTENDERS = 100
+
 
 def describe_schema(rows: DataFrame) -> list[str]:
     """One line per column with its name, type and nullability."""
@@ -68,12 +74,19 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def stratified_sample(bronze: DataFrame, per_symbol: int = SAMPLE_ROWS_PER_SYMBOL, seed: int = 0) -> DataFrame:
     """Up to `per_symbol` different rows of every symbol, with the symbol's size as `group_rows`.
 
-    Rows are ranked by a hash of their place in the log, so the draw is uniform and doesn't depend on
-    row order. Spark applies the rank limit in each task before the shuffle by symbol.
+    Each row's lot is a hash of its place in the log, and the lowest lots win, so the draw is uniform and
+    doesn't depend on row order. Only rows whose lot is low enough to stand a chance are shuffled.
     """
+    words = bronze.groupBy("symbol", "ingestion_timestamp", "kafka_partition", offset_word("kafka_offset")).agg(
+        offset_count("kafka_offset").alias("rows")
+    )
+    sizes = materialize(words.groupBy("symbol").agg(F.sum("rows").alias("group_rows")), "strata")
     # The struct lets rows without a symbol find their group in the join.
-    rows = bronze.distinct().withColumn("stratum", F.struct("symbol"))
-    lottery = Window.partitionBy("symbol").orderBy(F.xxhash64(F.lit(seed), *LOG_ORDER), *LOG_ORDER)
-    drawn = rows.withColumn("lot", F.row_number().over(lottery)).where(F.col("lot") <= per_symbol)
-    sizes = rows.groupBy("stratum").agg(F.count("*").alias("group_rows"))
-    return drawn.join(sizes, "stratum").select(*bronze.columns, "group_rows")
+    stratum = F.struct("symbol").alias("stratum")
+    sized = lookup_join(bronze.select("*", stratum), sizes.select(stratum, "group_rows"), ["stratum"])
+
+    lot = F.xxhash64(F.lit(seed), *LOG_ORDER) / 2.0**64 + 0.5
+    contenders = sized.where(lot * F.col("group_rows") <= 2 * per_symbol + _SPARE_CONTENDERS).distinct()
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy(lot, *LOG_ORDER))
+    drawn = contenders.withColumn("place", place).where(F.col("place") <= per_symbol)
+    return drawn.select(*bronze.columns, "group_rows")

@@ -1,18 +1,20 @@
 """Bars that close as soon as their high exceeds their low by a given percentage.
 
-Where a bar begins depends on every bar before it, which seems to tie a symbol's day to one task. But
-all that a slice of the day inherits is the low and high of the bar still open, and those only decide
-at which of a few ticks that bar closes. So there are three steps:
+Spark sorts each symbol's day, and one pass over the sorted prices cuts it into bars. Where a bar begins
+depends on every bar before it, which seems to tie a very busy day to one task. But all that a slice of
+the day inherits is the low and high of the bar still open, and those only decide at which of a few ticks
+that bar closes. So a day that is sliced takes two steps before the pass:
 
 1. Every slice works out how it would end for each tick at which an inherited bar could close.
 2. A walk over these few outcomes, slice after slice, finds what each slice really inherits.
-3. Every slice cuts its own ticks into bars, and the pieces of bars that span slices are merged.
 """
 
 import math
+from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,170 +22,184 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.prices import ALERT_THRESHOLD_PCT
-from wickwork.operators.ordering import ROWS_PER_SLICE
+from wickwork.operators.ordering import ROWS_PER_SLICE, Slices
 from wickwork.operators.tick_series import daily_slices
 from wickwork.schemas import SYMBOL_DAY, TIME_ORDER
 
-_SLICE_KEYS = (*SYMBOL_DAY, "slice")
+_SLICE_KEYS = [*SYMBOL_DAY, "slice"]
 _SLICE = "symbol string, trade_date date, slice int"
 _OUTCOMES = f"{_SLICE}, low double, high double, closed_bars long, exit_low double, exit_high double"
 _ENTRIES = f"{_SLICE}, low double, high double, bars_before long"
 _PIECES = (
-    f"{_SLICE}, bar_no long, first_time timestamp, last_time timestamp, "
+    f"{_SLICE}, bar_no long, batch_no long, first_micros long, last_micros long, "
     "open double, high double, low double, close double, tick_count long, closed boolean"
 )
-_NO_BAR = (math.inf, -math.inf)
+# What a day begins with: a bar without any price, and no bars before it.
+_DAY_START = {"low": math.inf, "high": -math.inf, "bars_before": 0}
 
 
 def range_bars(
     ticks: DataFrame, limit_pct: float = ALERT_THRESHOLD_PCT, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """Cut each symbol's day of positive prices into bars. Repeated rows count once."""
-    cutter = _BarCutter(1 + Fraction(str(limit_pct)) / 100)
+    limit = _SpreadLimit(limit_pct)
     slices = daily_slices(ticks, ["price"], rows_per_slice)
-    outcomes = slices.rows_of_cut_groups().groupBy(*_SLICE_KEYS).applyInArrow(lambda rows: cutter.outcomes(rows), _OUTCOMES)
-    entries = outcomes.groupBy(*SYMBOL_DAY).applyInArrow(lambda rows: cutter.entries(rows), _ENTRIES)
-    pieces = (
-        slices.rows.groupBy(*_SLICE_KEYS)
-        .cogroup(entries.groupBy(*_SLICE_KEYS))
-        .applyInArrow(lambda rows, entry: cutter.pieces(rows, entry), _PIECES)
+    place, before = F.struct(*TIME_ORDER), F.col("place_before")
+    rows = slices.rows.withColumn("place_before", F.lag(place).over(slices.within())).where(~before.eqNullSafe(place))
+    in_order = (
+        _with_entries(rows, slices, limit)
+        .sortWithinPartitions(*_SLICE_KEYS, *TIME_ORDER)
+        .withColumns({"begins_slice": before.isNull(), "micros": F.unix_micros("event_time")})
+        .select(*_SLICE_KEYS, *_DAY_START, "begins_slice", "micros", "price")
     )
-    return pieces.groupBy(*SYMBOL_DAY, "bar_no").agg(
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.min_by("open", "slice").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "slice").alias("close"),
-        F.sum("tick_count").alias("tick_count"),
-        F.bool_or("closed").alias("closed"),
+    piece_order = F.struct("slice", "batch_no")
+    return (
+        in_order.mapInArrow(lambda batches: _cut(batches, limit), _PIECES)
+        .groupBy(*SYMBOL_DAY, "bar_no")
+        .agg(
+            F.timestamp_micros(F.min("first_micros")).alias("first_time"),
+            F.timestamp_micros(F.max("last_micros")).alias("last_time"),
+            F.min_by("open", piece_order).alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", piece_order).alias("close"),
+            F.sum("tick_count").alias("tick_count"),
+            F.bool_or("closed").alias("closed"),
+        )
     )
 
 
-def _in_order(ticks: pa.Table) -> pa.Table:
-    """A slice's ticks in order and without repeated rows."""
-    ticks = ticks.sort_by([(name, "ascending") for name in TIME_ORDER])
-    order = [ticks[name].to_numpy() for name in TIME_ORDER]
-    differs = np.any([values[1:] != values[:-1] for values in order], axis=0)
-    return ticks.filter(np.concatenate([[True], differs]))
-
-
-def _for_slice(ticks: pa.Table, columns: dict) -> pa.Table:
-    """Result columns, preceded by the keys of the slice that they describe."""
-    result = pa.table(columns)
-    keys = {name: pa.repeat(ticks[name][0], result.num_rows) for name in _SLICE_KEYS}
-    return pa.table({**keys, **dict(zip(result.column_names, result.columns))})
-
-
-@dataclass(frozen=True)
-class _BarCutter:
-    """The three steps, for bars that close when their high exceeds `ratio` times their low."""
-
-    ratio: Fraction
-
-    def exceeds(self, low: float, high: float) -> bool:
-        """Whether a bar with these extremes is closed, in exact decimals."""
-        return Fraction(str(high)) > self.ratio * Fraction(str(low))
-
-    def closing_tick(self, prices: np.ndarray, start: int, low: float, high: float) -> int | None:
-        """The first place from `start` on at which a bar that so far spans `low` to `high` closes."""
-        nearly, surely = float(self.ratio) * (1 - 1e-12), float(self.ratio) * (1 + 1e-12)
-        width = 64
-        while start < len(prices):
-            ahead = prices[start : start + width]
-            lows = np.minimum(np.minimum.accumulate(ahead), low)
-            highs = np.maximum(np.maximum.accumulate(ahead), high)
-            ratios = highs / lows
-            place = int(np.searchsorted(ratios, nearly))
-            while place < len(ahead):
-                if ratios[place] > surely or self.exceeds(lows[place], highs[place]):
-                    return start + place
-                place += int(np.count_nonzero((lows == lows[place]) & (highs == highs[place])))
-            start, width, low, high = start + width, width * 2, lows[-1], highs[-1]
-        return None
-
-    def closing_ticks(self, prices: np.ndarray, start: int, low: float, high: float) -> Iterator[int]:
-        """The places at which the open bar and all bars after it close."""
-        while (closing := self.closing_tick(prices, start, low, high)) is not None:
-            yield closing
-            start, (low, high) = closing + 1, _NO_BAR
-
-    def outcomes(self, ticks: pa.Table) -> pa.Table:
-        """Step 1: the slice's range up to each tick that could close an inherited bar, and what follows.
-
-        Such a tick sets a new low or high of the slice, and comes no later than the tick that closes
-        even a fresh bar. Different beginnings soon lead to the same bars, so endings are remembered.
-        """
-        prices = _in_order(ticks)["price"].to_numpy()
-        latest = self.closing_tick(prices, 0, *_NO_BAR)
-        head = prices if latest is None else prices[: latest + 1]
-        lows, highs = np.minimum.accumulate(head), np.maximum.accumulate(head)
-        widens = np.concatenate([[True], (lows[1:] < lows[:-1]) | (highs[1:] > highs[:-1])])
-
-        endings: dict[int, tuple[int, int]] = {}
-        candidates = np.flatnonzero(widens)
-        closed_bars, last_closing = np.array([self._ending(prices, int(tick), endings) for tick in candidates]).T
-        exit_lows = np.minimum.accumulate(np.append(prices, math.inf)[::-1])[::-1][last_closing + 1]
-        exit_highs = np.maximum.accumulate(np.append(prices, -math.inf)[::-1])[::-1][last_closing + 1]
-
-        # Ranges only widen, so of neighbours that end alike the last can stand for all.
-        ends = np.stack([closed_bars, exit_lows, exit_highs])
-        kept = np.append(np.any(ends[:, 1:] != ends[:, :-1], axis=0), True)
-        columns = {
-            "low": lows[candidates],
-            "high": highs[candidates],
-            "closed_bars": closed_bars,
-            "exit_low": exit_lows,
-            "exit_high": exit_highs,
-        }
-        return _for_slice(ticks, columns).filter(kept)
-
-    def _ending(self, prices: np.ndarray, closing: int, known: dict[int, tuple[int, int]]) -> tuple[int, int]:
-        """If a bar closes at `closing`: how many close from there on, and where the last of them does."""
-        chain = [closing]
-        later = self.closing_ticks(prices, closing + 1, *_NO_BAR)
-        while chain[-1] not in known and (following := next(later, None)) is not None:
-            chain.append(following)
-        bars, last = known.get(chain[-1], (1, chain[-1]))
-        for steps, tick in enumerate(reversed(chain)):
-            known[tick] = (bars + steps, last)
-        return known[closing]
-
-    def entries(self, outcomes: pa.Table) -> pa.Table:
-        """Step 2: the open bar and the number of closed bars with which each slice of a day begins."""
-        in_order = outcomes.sort_by([("slice", "ascending"), ("high", "ascending"), ("low", "descending")])
-        entries, (low, high), bars = [], _NO_BAR, 0
-        settled = False
-        for outcome in in_order.to_pylist():
-            if not entries or entries[-1]["slice"] != outcome["slice"]:
-                keys = {name: outcome[name] for name in _SLICE_KEYS}
-                entries.append({**keys, "low": low, "high": high, "bars_before": bars})
-                settled = False
-            if not settled:
-                low, high = min(low, outcome["low"]), max(high, outcome["high"])
-                if settled := self.exceeds(low, high):
-                    low, high, bars = outcome["exit_low"], outcome["exit_high"], bars + outcome["closed_bars"]
-        schema = outcomes.select([*_SLICE_KEYS, "low", "high"]).schema.append(pa.field("bars_before", pa.int64()))
-        return pa.Table.from_pylist(entries, schema)
-
-    def pieces(self, ticks: pa.Table, entry: pa.Table) -> pa.Table:
-        """Step 3: a slice's part of each bar. A day that wasn't cut has no entry and begins afresh."""
-        ticks = _in_order(ticks)
-        prices, times = ticks["price"].to_numpy(), ticks["event_time"].cast(pa.timestamp("us", "UTC"))
-        inherited = [entry[name][0].as_py() for name in ("low", "high", "bars_before")] if len(entry) else None
-        low, high, bars_before = inherited or (*_NO_BAR, 0)
-        closings = np.fromiter(self.closing_ticks(prices, 0, low, high), np.int64)
-        lasts = np.union1d(closings, [len(prices) - 1])
-        firsts = np.concatenate([[0], lasts[:-1] + 1])
-        columns = {
-            "bar_no": bars_before + 1 + np.arange(len(lasts)),
-            "first_time": times.take(firsts),
-            "last_time": times.take(lasts),
+class _SpreadLimit:
+    """The test that closes a bar. Doubles decide it unless it is too close for them to call."""
+
+    def __init__(self, percent: float):
+        self._exact = 1 + Fraction(str(percent)) / 100
+        self._rough = float(self._exact)
+
+    def is_passed(self, low: float, high: float) -> bool:
+        excess = high / low - self._rough
+        return excess > 0 if abs(excess) > 1e-12 else Fraction(str(high)) > self._exact * Fraction(str(low))
+
+
+def _with_entries(rows: DataFrame, slices: Slices, limit: _SpreadLimit) -> DataFrame:
+    """Add what each row's slice begins with: the `low` and `high` of the open bar, and the `bars_before` it."""
+    if not slices.any_cut:
+        return rows.withColumns({name: F.lit(value) for name, value in _DAY_START.items()})
+    entries = (
+        slices.rows_of_cut_groups()
+        .groupBy(*_SLICE_KEYS)
+        .applyInArrow(lambda ticks: _outcomes(ticks, limit), _OUTCOMES)
+        .groupBy(*SYMBOL_DAY)
+        .applyInArrow(lambda outcomes: _entries(outcomes, limit), _ENTRIES)
+    )
+    # There is one entry per slice, and `Slices` bounds their number.
+    return rows.join(F.broadcast(entries), _SLICE_KEYS, "left").fillna(_DAY_START)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], limit: _SpreadLimit) -> Iterator[pa.RecordBatch]:
+    """Walk through sorted ticks, and sum up each batch's part of each bar."""
+    low, high, bars = _DAY_START.values()
+    for batch_no, ticks in enumerate(batches):
+        begins = np.flatnonzero(ticks["begins_slice"].to_numpy(zero_copy_only=False))
+        entries = dict(zip(begins.tolist(), ticks.select(list(_DAY_START)).take(begins).to_pylist()))
+        bar_from, closings = {0: bars + 1}, []
+        for place, price in enumerate(ticks["price"].to_numpy().tolist()):
+            if place in entries:
+                low, high, bars = entries[place].values()
+                bar_from[place] = bars + 1
+            if not low <= price <= high:
+                low, high = min(low, price), max(high, price)
+                if limit.is_passed(low, high):
+                    closings.append(place)
+                    low, high, bars = math.inf, -math.inf, bars + 1
+                    bar_from[place + 1] = bars + 1
+        bar_from.pop(len(ticks), None)
+        yield _pieces(ticks, batch_no, bar_from, closings)
+
+
+def _pieces(ticks: pa.RecordBatch, batch_no: int, bar_from: dict[int, int], closings: list[int]) -> pa.RecordBatch:
+    """One row for each run of ticks in one bar, given the number of the bar that begins at each place."""
+    prices, firsts = ticks["price"].to_numpy(), np.array(list(bar_from))
+    lasts = np.append(firsts[1:], len(ticks)) - 1
+    return pa.record_batch(
+        {
+            **{name: ticks[name].take(firsts) for name in _SLICE_KEYS},
+            "bar_no": list(bar_from.values()),
+            "batch_no": np.full(len(firsts), batch_no),
+            "first_micros": ticks["micros"].take(firsts),
+            "last_micros": ticks["micros"].take(lasts),
             "open": prices[firsts],
             "high": np.maximum.reduceat(prices, firsts),
             "low": np.minimum.reduceat(prices, firsts),
             "close": prices[lasts],
             "tick_count": lasts - firsts + 1,
-            "closed": np.arange(len(lasts)) < len(closings),
+            "closed": np.isin(lasts, closings),
         }
-        return _for_slice(ticks, columns)
+    )
+
+
+def _fresh_closings(prices: list[float], limit: _SpreadLimit) -> list[int]:
+    """For each place, where a bar that begins there closes. The list ends where bars no longer do."""
+    closings, lows, highs = [], deque(), deque()
+    for place, price in enumerate(prices):
+        while lows and prices[lows[-1]] >= price:
+            lows.pop()
+        while highs and prices[highs[-1]] <= price:
+            highs.pop()
+        lows.append(place)
+        highs.append(place)
+        while limit.is_passed(prices[lows[0]], prices[highs[0]]):
+            earlier_extreme = (lows if lows[0] < highs[0] else highs).popleft()
+            closings += [place] * (earlier_extreme + 1 - len(closings))
+    return closings
+
+
+def _outcomes(ticks: pa.Table, limit: _SpreadLimit) -> pa.Table:
+    """Step 1: a slice's range up to each tick that could close an inherited bar, and how it ends after that.
+
+    Such a tick sets a new low or high of the slice, and comes no later than the tick that closes even a
+    fresh bar.
+    """
+    prices = ticks.group_by([*TIME_ORDER, "price"], use_threads=False).aggregate([])
+    prices = prices.sort_by([(name, "ascending") for name in TIME_ORDER])["price"].to_numpy()
+    closings = _fresh_closings(prices.tolist(), limit)
+    head = prices[: closings[0] + 1] if closings else prices
+    lows, highs = np.minimum.accumulate(head), np.maximum.accumulate(head)
+    candidates = np.flatnonzero(np.append(True, (lows[1:] < lows[:-1]) | (highs[1:] > highs[:-1])))
+
+    # If a bar closes at a tick: how many close from there on, and where the bar that stays open begins.
+    endings: dict[int, tuple[int, int]] = {}
+    for tick in sorted({*candidates.tolist(), *closings}, reverse=True):
+        later_bars, open_from = endings[closings[tick + 1]] if tick + 1 < len(closings) else (0, tick + 1)
+        endings[tick] = (later_bars + 1, open_from)
+    closed_bars, open_from = np.array([endings[tick] for tick in candidates]).T
+    exit_lows = np.minimum.accumulate(np.append(prices, math.inf)[::-1])[::-1][open_from]
+    exit_highs = np.maximum.accumulate(np.append(prices, -math.inf)[::-1])[::-1][open_from]
+
+    outcomes = {
+        **{name: pa.repeat(ticks[name][0], len(candidates)) for name in _SLICE_KEYS},
+        "low": lows[candidates],
+        "high": highs[candidates],
+        "closed_bars": closed_bars,
+        "exit_low": exit_lows,
+        "exit_high": exit_highs,
+    }
+    # Ranges only widen, so of neighbours that end alike the last can stand for all.
+    ends = np.stack([closed_bars, exit_lows, exit_highs])
+    return pa.table(outcomes).filter(np.append(np.any(ends[:, 1:] != ends[:, :-1], axis=0), True))
+
+
+def _entries(outcomes: pa.Table, limit: _SpreadLimit) -> pa.Table:
+    """Step 2: the open bar and the number of closed bars with which each slice of a day begins."""
+    widening = outcomes.sort_by([("slice", "ascending"), ("high", "ascending"), ("low", "descending")])
+    low, high, bars = _DAY_START.values()
+    entries = []
+    for keys, of_slice in groupby(widening.to_pylist(), itemgetter(*_SLICE_KEYS)):
+        entries.append({**dict(zip(_SLICE_KEYS, keys)), "low": low, "high": high, "bars_before": bars})
+        for outcome in of_slice:
+            low, high = min(low, outcome["low"]), max(high, outcome["high"])
+            if limit.is_passed(low, high):
+                low, high, bars = outcome["exit_low"], outcome["exit_high"], bars + outcome["closed_bars"]
+                break
+    schema = outcomes.select([*_SLICE_KEYS, "low", "high"]).schema.append(pa.field("bars_before", pa.int64()))
+    return pa.Table.from_pylist(entries, schema)

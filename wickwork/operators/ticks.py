@@ -72,9 +72,13 @@ def valid_ticks(bronze: DataFrame, listed: DataFrame, fallback: str = "ingestion
 
 
 def clean_ticks(bronze: DataFrame, listed: DataFrame, fallback: str = "ingestion_timestamp") -> DataFrame:
-    """Each event's first valid row. The rules come first, so it outlives an earlier broken row with its id."""
+    """Each event's first valid row, with the number of its `valid_rows`.
+
+    The rules come first, so a valid row outlives an earlier broken one with its id.
+    """
     kept = ("event_id", "symbol", "price", "volume", "event_time", "time_estimated", *LOG_ORDER)
-    return with_calendar(first_per_key(valid_ticks(bronze, listed, fallback).select(*kept), ["event_id"], LOG_ORDER))
+    valid = valid_ticks(bronze, listed, fallback).select(*kept)
+    return with_calendar(first_per_key(valid, ["event_id"], LOG_ORDER, valid_rows=F.count("*")))
 
 
 def message_event_times(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from wickwork.operators.ticks import message_event_times
 from wickwork.schemas import MESSAGE_POSITION
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import scratch_folder
-from wickwork.sources.table import Table
+from wickwork.sources.tables import AppendTable, VersionedTable
 from wickwork.sources.topics import FolderTopic
 from wickwork.streaming import consumers
 from wickwork.streaming.ingest import ingest_bronze
@@ -40,7 +40,7 @@ def consume_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the analytics group from its commits, and report what it read and where it now stands."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "resume")
-    commit_log = Table(spark, f"{output}/offsets").clone(data.path("consumer_commits"))
+    commit_log = AppendTable(spark, f"{output}/offsets", base=data.path("consumer_commits"))
     return consumers.resume_group(spark, data.topic, commit_log, output, StreamRun(f"{output}/checkpoint"))
 
 
@@ -52,20 +52,20 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten rows of bronze with its row count, and log its schema."""
-    return bronze.inspect(Dataset(spark, data_dir).bronze)
+    return bronze.inspect(Dataset(spark, data_dir).table("bronze_ticks"))
 
 
 def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the messages that a copy of bronze doesn't hold yet, and list them."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "catch-up")
-    return bronze.catch_up(data.messages, Table(spark, f"{output}/bronze").clone(data.path("bronze_ticks")))
+    return bronze.catch_up(data.messages, AppendTable(spark, f"{output}/bronze", base=data.path("bronze_ticks")))
 
 
 def drifted_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a drifted backfill into the bronze schema, and list the events that it adds to a copy of bronze."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "backfill")
-    copy = Table(spark, f"{output}/bronze").clone(data.path("bronze_ticks"))
-    return bronze.merge_backfill(data.table("drifted_ticks"), copy, Table(spark, f"{output}/quarantine"))
+    copy = AppendTable(spark, f"{output}/bronze", base=data.path("bronze_ticks"))
+    return bronze.merge_backfill(data.table("drifted_ticks"), copy, VersionedTable(spark, f"{output}/quarantine"))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,8 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that are not well-formed ticks, and list them with their faults."""
-    stored = exports.store_dead_letters(Dataset(spark, data_dir).messages, Table(spark, scratch_folder(spark, "dead-letters")))
+    table = AppendTable(spark, scratch_folder(spark, "dead-letters"))
+    stored = exports.store_dead_letters(Dataset(spark, data_dir).messages, table)
     return stored.select(*MESSAGE_POSITION, "reason", "payload_bytes")
 
 

@@ -28,7 +28,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver from bronze, then merge in the topic's events that its whole history lacks."""
     data, table = Dataset(spark, data_dir), EventHistory(spark, scratch_folder(spark, "silver"))
     silver.start_history(data.bronze, data.listed, table)
-    return silver.merge_messages(data.messages, data.listed, table)
+    return silver.merge_messages(data.messages, data.listed, table).drop("ingestion_timestamp")
 
 
 def gold_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:

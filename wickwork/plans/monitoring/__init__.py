@@ -6,7 +6,7 @@ from wickwork.jobs.event_counts import distinct_event_counts, update_event_sketc
 from wickwork.operators import delivery, timeliness
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import scratch_folder
-from wickwork.sources.table import Table
+from wickwork.sources.tables import VersionedTable
 
 
 def ingestion_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +54,5 @@ def topic_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct events per day and to date from small stored sketches."""
-    table = Table(spark, scratch_folder(spark, "sketches"))
+    table = VersionedTable(spark, scratch_folder(spark, "sketches"))
     return distinct_event_counts(update_event_sketches(Dataset(spark, data_dir).bronze, table))

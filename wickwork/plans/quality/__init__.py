@@ -8,20 +8,20 @@ from wickwork.operators.payloads import field_census
 from wickwork.operators.suite import bronze_checks, run_checks
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import scratch_folder
-from wickwork.sources.table import Table
+from wickwork.sources.tables import AppendTable, VersionedTable
 
 
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the twenty checks of bronze in one row that says whether data may go on to silver."""
     data = Dataset(spark, data_dir)
-    _, summary = gates.evaluate(data.bronze, bronze_checks(data.listed))
+    _, summary = gates.evaluate(data.table("bronze_ticks"), bronze_checks(data.listed))
     return summary
 
 
 def quality_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each of the twenty checks of bronze with its verdict and its number of offending rows."""
     data = Dataset(spark, data_dir)
-    return run_checks(data.bronze, bronze_checks(data.listed))
+    return run_checks(data.table("bronze_ticks"), bronze_checks(data.listed))
 
 
 def drifted_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,15 +33,15 @@ def drifted_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_batch_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the ingestion batches that are clean, hold the others back whole, and list the verdicts."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "promotion")
-    promoted, verdicts = Table(spark, f"{output}/promoted"), Table(spark, f"{output}/verdicts")
+    promoted, verdicts = AppendTable(spark, f"{output}/promoted"), AppendTable(spark, f"{output}/verdicts")
     return gates.promote_batches(data.bronze, data.listed, promoted, verdicts)
 
 
 def quarantine_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split bronze into passing and quarantined rows, and list the latter with their reasons."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "quarantine")
-    quarantine, passing = Table(spark, f"{output}/quarantine"), Table(spark, f"{output}/passing")
-    return gates.quarantine_rows(data.bronze, data.listed, quarantine, passing)
+    quarantine, passing = VersionedTable(spark, f"{output}/quarantine"), VersionedTable(spark, f"{output}/passing")
+    return gates.quarantine_rows(data.table("bronze_ticks"), data.listed, quarantine, passing)
 
 
 def tick_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bronze column its nulls, distinct values and extremes, as a basis for quality rules."""
-    return profiling.column_profile(Dataset(spark, data_dir).bronze)
+    return profiling.column_profile(Dataset(spark, data_dir).table("bronze_ticks"))
 
 
 def quality_trend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,9 @@ BRONZE_SCHEMA = StructType(
 )
 BRONZE_COLUMNS = tuple(BRONZE_SCHEMA.names)
 
+# The list of allowed symbols.
+SYMBOL_SCHEMA = StructType([StructField("symbol", StringType())])
+
 # An entry of the commit log. For one group and partition, the highest commit id is in force.
 COMMIT_SCHEMA = StructType(
     [

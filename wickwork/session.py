@@ -16,14 +16,19 @@ PREFERRED_SETTINGS = {
 
 
 def build_session(app_name: str) -> SparkSession:
-    """Return a session that shows times in UTC and keeps stream state off the heap."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """Return a session for unattended jobs: no web page, times in UTC and stream state off the heap."""
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

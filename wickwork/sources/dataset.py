@@ -5,7 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.sources.table import read_table
+from wickwork.schemas import BRONZE_SCHEMA, SYMBOL_SCHEMA
+from wickwork.sources.tables import read_table
 from wickwork.sources.topics import FolderTopic
 
 
@@ -20,6 +21,7 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """A table with whatever columns and types it is stored in."""
         return read_table(self.spark, self.path(name))
 
     @property
@@ -34,10 +36,10 @@ class Dataset:
 
     @cached_property
     def bronze(self) -> DataFrame:
-        """The bronze table."""
-        return self.table("bronze_ticks")
+        """The bronze table in its declared schema."""
+        return read_table(self.spark, self.path("bronze_ticks"), BRONZE_SCHEMA)
 
     @cached_property
     def listed(self) -> DataFrame:
         """The allowed symbols, one per row."""
-        return self.table("listed_symbols")
+        return read_table(self.spark, self.path("listed_symbols"), SYMBOL_SCHEMA)

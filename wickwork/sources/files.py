@@ -1,9 +1,9 @@
-"""Small file operations on any file system that Spark can reach, such as HDFS or S3."""
+"""Writing and reading folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
-from contextlib import suppress
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,23 +24,20 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
-    def absolute(self) -> str:
-        """The full path with its scheme."""
-        return self._files.makeQualified(self._path).toString()
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def names(self) -> list[str]:
-        """The names of a folder's entries."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names(self, pattern: str) -> list[str]:
+        """The names of a folder's entries that match a glob pattern, in order."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
 
-    def count(self, pattern: str) -> int:
-        """The number of a folder's entries that match a glob pattern."""
-        return len(self._files.globStatus((self / pattern)._path) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others; None if there is none."""
+        entries = self._matches(pattern)
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -49,24 +46,29 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make a new file that appears whole or not at all."""
-        draft = self.draft()
-        stream = self._files.create(draft._path, False)
+    def write_text(self, text: str) -> None:
+        """Make a new file."""
+        stream = self._files.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.publish_as(self)
 
-    def draft(self) -> Location:
-        """An unused name beside this one, which Spark's readers skip."""
-        return Location(self.spark, f"{self._path.getParent().toString()}/_draft-{uuid4().hex}")
+    def create_once(self, write: Callable[[Location], None]) -> None:
+        """Make this folder appear whole or not at all, unless an earlier attempt has made it.
+
+        `write` fills a draft that Spark's readers skip, and the draft is then renamed.
+        """
+        if not self.exists():
+            draft = Location(self.spark, f"{self._path.getParent().toString()}/_drafts/{uuid4().hex}")
+            write(draft)
+            draft.publish_as(self)
 
     def publish_as(self, target: Location) -> None:
         """Give a draft its final name, which must be free."""
         if target.exists():
-            raise FileExistsError(f"{target.path} was written by someone else")
+            raise FileExistsError(f"{target.path} was written by another job")
+        self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not publish {target.path}")
 
@@ -77,6 +79,9 @@ class Location:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus((self / pattern)._path) or ()
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new Parquet folder whose timestamps have statistics, so that time filters skip files."""
@@ -84,33 +89,22 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
         rows.write.parquet(path, partitionBy=partition_by)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a new folder of text lines that appears whole or not at all."""
-    target = Location(lines.sparkSession, path)
-    if target.exists():
-        raise FileExistsError(path)
-    draft = target.draft()
-    lines.write.text(draft.path)
-    draft.publish_as(target)
-
-
 def write_lines_once(lines: DataFrame, path: str) -> None:
     """Write a folder of text lines, unless an earlier attempt at the same work already has."""
-    with suppress(FileExistsError):
-        write_lines(lines, path)
+    Location(lines.sparkSession, path).create_once(lambda draft: lines.write.text(draft.path))
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a Parquet folder, or a single Parquet file, as a stream that starts at the oldest file."""
+    """Read the Parquet files below a folder, or a single one, as a stream that starts at the oldest file."""
     source = Location(spark, path)
     if not source.exists():
         raise FileNotFoundError(path)
     if not source.is_folder():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

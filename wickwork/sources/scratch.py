@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickwork.session import is_local
 from wickwork.sources.files import Location, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

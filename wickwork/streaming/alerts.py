@@ -8,10 +8,9 @@ from wickwork.functions.records import candle_line, candle_record
 from wickwork.operators.alerts import spike_ticks
 from wickwork.operators.lateness import WATERMARK_SECONDS
 from wickwork.sources.files import write_lines_once
-from wickwork.sources.scratch import cached
-from wickwork.sources.table import Load, Table
+from wickwork.sources.tables import AppendTable
 from wickwork.sources.topics import Topic
-from wickwork.streaming.runner import StreamRun, discard
+from wickwork.streaming.runner import StreamRun
 from wickwork.streaming.windows import alert_candles, closed_minute_ticks
 
 
@@ -22,42 +21,30 @@ def run_price_alerts(
     run: StreamRun,
     delay_seconds: int = WATERMARK_SECONDS,
     threshold_pct: float = ALERT_THRESHOLD_PCT,
+    by_record_time: bool = False,
 ) -> DataFrame:
     """Emit each minute's candle once, when it closes, and return all candles so far.
 
     Under `output`, `candles` is a table, `records` has each candle as a line of JSON, and `log` has a
     line for each that is marked as an alert or a plain candle.
     """
-    table = Table(spark, f"{output}/candles")
-
-    def emit(batch: DataFrame, load: Load) -> None:
-        if table.holds(load):
-            discard(batch)
-            return
-        closed = table.draft(batch)
-        if not closed.rows.isEmpty():
-            for folder, line in (("records", candle_record()), ("log", candle_line())):
-                write_lines_once(closed.rows.select(line), f"{output}/{folder}/{load.folder_name}")
-        # The table comes last: once it holds a load, so do the text folders.
+    table = AppendTable(spark, f"{output}/candles")
+
+    def emit(closed: DataFrame, load: str) -> None:
         table.append(closed, load)
+        write_lines_once(closed.select(candle_record()), f"{output}/records/load={load}")
+        write_lines_once(closed.select(candle_line()), f"{output}/log/load={load}")
 
-    candles = alert_candles(topic.stream(spark), delay_seconds, threshold_pct)
-    run.for_each_batch(candles, emit)
-    return table.read_or_empty(candles.schema)
+    candles = alert_candles(topic.stream(spark), delay_seconds, threshold_pct, by_record_time)
+    run.for_each_output(candles, emit)
+    return table.read(candles.schema)
 
 
 def run_spike_alerts(
     spark: SparkSession, topic: Topic, output: str, run: StreamRun, delay_seconds: int = WATERMARK_SECONDS
 ) -> DataFrame:
     """Append the ticks far above their minute's mean to a table when the minute closes, and return it."""
-    table = Table(spark, output)
-
-    def emit(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            # The join below may find one side empty and skip the other, so the state is run first.
-            discard(batch)
-            table.append(spike_ticks(batch), load)
-
+    table = AppendTable(spark, output)
     ticks = closed_minute_ticks(topic.stream(spark), delay_seconds)
-    run.for_each_batch(ticks, emit)
-    return table.read_or_empty(StructType([*ticks.schema, StructField("window_avg", DoubleType())]))
+    run.for_each_output(ticks, lambda closed, load: table.append(spike_ticks(closed), load))
+    return table.read(StructType([*ticks.schema, StructField("window_avg", DoubleType())]))

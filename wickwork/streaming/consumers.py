@@ -1,7 +1,12 @@
-"""Consumers of the tick topic. They commit a position only after the work before it is stored."""
+"""Consumers of the tick topic. They commit a position only after the work before it is stored.
+
+Every step of a batch is stored under the batch's load name, so a batch that is run again after a failure
+skips the steps that were done and carries out the rest.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickwork.functions.records import tick_line
 from wickwork.jobs.history import EventHistory
@@ -11,19 +16,20 @@ from wickwork.operators.payloads import decode_payloads, payload_bytes
 from wickwork.schemas import COMMIT_SCHEMA, MESSAGE_POSITION
 from wickwork.sources.files import write_lines_once
 from wickwork.sources.scratch import cached
-from wickwork.sources.table import Load, Table
+from wickwork.sources.tables import AppendTable
 from wickwork.sources.topics import Topic
 from wickwork.streaming.runner import StreamRun
 
 DEFAULT_GROUP = "analytics"
 
 _PROCESSED_COLUMNS = (*MESSAGE_POSITION, "event_id", "symbol", "price", "volume")
-_PROGRESS_SCHEMA = "msg_partition int, first_offset long, messages_read long, empty_messages long, next_offset long"
+_MESSAGE_CONTENT = ("msg_offset", "msg_timestamp", "msg_key", "msg_value")
+_PROGRESS_COLUMNS = "msg_partition int, first_offset long, messages_read long, empty_messages long, next_offset long"
 
 
-def commit_offsets(log: Table, group: str, positions: DataFrame, load: Load) -> None:
+def commit_offsets(log: AppendTable, group: str, positions: DataFrame, load: str) -> None:
     """Append a group's `next_offset` for each `msg_partition` to the commit log, under new commit ids."""
-    last_id = log.read_or_empty(COMMIT_SCHEMA).agg(F.max("commit_id")).scalar()
+    last_id = log.read(COMMIT_SCHEMA).agg(F.max("commit_id")).scalar() if log.exists() else F.lit(0).cast("long")
     commits = positions.select(
         (F.zeroifnull(last_id) + 1 + F.col("msg_partition")).alias("commit_id"),
         F.lit(group).alias("consumer_group"),
@@ -44,47 +50,45 @@ def consume_events(
     is also the memory of ids seen, `duplicates` with every skipped message, and `offsets`.
     """
     processed = EventHistory(spark, f"{output}/processed")
-    duplicates = Table(spark, f"{output}/duplicates")
-    offsets = Table(spark, f"{output}/offsets")
-
-    def process(ticks: DataFrame, load: Load) -> None:
-        fresh = processed.draft(processed.unseen(ticks, MESSAGE_POSITION))
-        write_lines_once(fresh.rows.select(tick_line()), f"{output}/log/{load.folder_name}")
-        messages = ticks.groupBy(*MESSAGE_POSITION).agg(F.max("event_id").alias("event_id"))
-        duplicates.append(messages.join(fresh.rows, list(MESSAGE_POSITION), "left_anti"), load)
-        # The ids are marked as seen last, so that a retry of the steps above finds the same events new.
-        processed.append(fresh, load)
-
-    def handle(batch: DataFrame, load: Load) -> None:
+    duplicates = AppendTable(spark, f"{output}/duplicates")
+    offsets = AppendTable(spark, f"{output}/offsets")
+    decoded = decode_payloads(topic.stream(spark)).select(*_PROCESSED_COLUMNS, "is_object")
+    schema = decoded.drop("is_object").schema
+
+    def handle(batch: DataFrame, load: str) -> None:
         with cached(batch):
-            if not processed.holds(load):
-                process(batch.where("is_object").drop("is_object"), load)
+            ticks = batch.where("is_object").drop("is_object")
+            processed.insert(ticks, MESSAGE_POSITION, load)
+            fresh = processed.read(schema, load)
+            write_lines_once(fresh.select(tick_line()), f"{output}/log/load={load}")
+
+            delivered = ticks.select(*MESSAGE_POSITION, "event_id").distinct()
+            duplicates.append(delivered.join(fresh, list(MESSAGE_POSITION), "left_anti"), load)
+
             ends = batch.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
             commit_offsets(offsets, group, ends, load)
 
-    decoded = decode_payloads(topic.stream(spark)).select(*_PROCESSED_COLUMNS, "is_object")
     run.for_each_batch(decoded, handle)
-    return processed.read_or_empty(decoded.schema).select(*_PROCESSED_COLUMNS)
+    return processed.read(schema)
 
 
 def resume_group(
-    spark: SparkSession, topic: Topic, commit_log: Table, output: str, run: StreamRun, group: str = DEFAULT_GROUP
+    spark: SparkSession, topic: Topic, commit_log: AppendTable, output: str, run: StreamRun, group: str = DEFAULT_GROUP
 ) -> DataFrame:
     """Read what a group has left of each partition, store it, and commit the group's new positions.
 
     The non-empty messages go to the table `messages` under `output`. The result has a row per partition
     that says what was read into this `output` and where the group now stands.
     """
-    stored = Table(spark, f"{output}/messages")
-    progress = Table(spark, f"{output}/progress")
+    stored = AppendTable(spark, f"{output}/messages")
+    progress = AppendTable(spark, f"{output}/progress")
     offset, committed = F.col("msg_offset"), F.col("committed_offset")
-    content = ("msg_offset", "msg_timestamp", "msg_key", "msg_value")
+    # Messages that were read before shrink to one blank row, which keeps their partition in the report.
+    unread = [F.when(committed.isNull() | (offset >= committed), F.col(name)).alias(name) for name in _MESSAGE_CONTENT]
 
-    def handle(batch: DataFrame, load: Load) -> None:
-        own_commits = commit_log.read_or_empty(COMMIT_SCHEMA).where(F.col("consumer_group") == group)
-        placed = lookup_join(batch, committed_offsets(own_commits), ["msg_partition"], "left")
-        # Messages that were read before shrink to one blank row, which keeps their partition in the report.
-        unread = [F.when(committed.isNull() | (offset >= committed), F.col(name)).alias(name) for name in content]
+    def handle(batch: DataFrame, load: str) -> None:
+        positions = _positions(commit_log.read(COMMIT_SCHEMA), group)
+        placed = lookup_join(batch, positions, ["msg_partition"], "left")
         with cached(placed.select("msg_partition", committed, *unread).distinct()) as messages:
             stored.append(messages.where(payload_bytes() > 0).drop("committed_offset"), load)
             summary = messages.groupBy("msg_partition").agg(
@@ -93,15 +97,20 @@ def resume_group(
                 F.count_if(offset.isNotNull() & (payload_bytes() == 0)).alias("empty_messages"),
                 F.coalesce(F.max(offset) + 1, F.max(committed)).alias("next_offset"),
             )
-            report = progress.draft(summary)
-        progress.append(report, load)
-        commit_offsets(commit_log, group, report.rows.where(F.col("messages_read") > 0), load)
+            report = progress.append(summary, load)
+        commit_offsets(commit_log, group, report.where(F.col("messages_read") > 0), load)
 
     run.for_each_batch(topic.stream(spark), handle)
-    reports = progress.read() if progress.exists() else spark.createDataFrame([], _PROGRESS_SCHEMA)
+    reports = progress.read(StructType.fromDDL(_PROGRESS_COLUMNS))
     return reports.groupBy("msg_partition").agg(
         F.min("first_offset").alias("first_offset"),
         F.sum("messages_read").alias("messages_read"),
         F.sum("empty_messages").alias("empty_messages"),
         F.max("next_offset").alias("next_offset"),
     )
+
+
+def _positions(commits: DataFrame, group: str) -> DataFrame:
+    """A group's positions, one row per partition, computed now so that their size is known to a join."""
+    positions = committed_offsets(commits.where(F.col("consumer_group") == group))
+    return commits.sparkSession.createDataFrame(positions.toArrow(), positions.schema)

@@ -1,9 +1,13 @@
-"""The stream from the tick topic into bronze."""
+"""The stream from the tick topic into bronze, and bronze as a stream for those who follow it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wickwork.functions.rules import value_violations
 from wickwork.operators.payloads import to_bronze
-from wickwork.sources.table import Table
+from wickwork.schemas import BRONZE_SCHEMA
+from wickwork.sources.files import stream_parquet
+from wickwork.sources.tables import AppendTable, is_delta
 from wickwork.sources.topics import Topic
 from wickwork.streaming.runner import StreamRun
 
@@ -13,12 +17,21 @@ def ingest_bronze(
 ) -> DataFrame:
     """Append every message to bronze exactly once, parsed but otherwise untouched, and return the table.
 
-    Nothing is filtered or deduplicated here, so that any later layer can be rebuilt from bronze.
+    Nothing is filtered or deduplicated here, so that any later layer can be rebuilt from bronze. Each
+    batch's rule violations appear in the stream's progress as the observed metric `violations`.
     With `delta` the table is a Delta table, which needs the Delta package on the class path.
     """
-    rows = to_bronze(topic.stream(spark), keep_record_time)
+    counts = [F.count_if(broken).alias(rule) for rule, broken in value_violations().items()]
+    rows = to_bronze(topic.stream(spark), keep_record_time).observe("violations", *counts)
     if delta:
         return run.append(rows, path, "delta")
-    bronze = Table(spark, path)
+    bronze = AppendTable(spark, path)
     run.for_each_batch(rows, bronze.append)
-    return bronze.read_or_empty(rows.schema)
+    return bronze.read(rows.schema)
+
+
+def follow_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a bronze table as a stream: first those that it has, and then those that are appended."""
+    if is_delta(spark, path):
+        return spark.readStream.load(path, "delta")
+    return stream_parquet(spark, path, BRONZE_SCHEMA)

@@ -4,6 +4,8 @@ The table itself is the state: each batch is reduced to one row per key and merg
 that it touches. Nothing grows in the stream's memory, and a replayed batch is recognised and skipped.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,22 @@ from wickwork.functions.times import utc_date
 from wickwork.operators.candles import OHLCV, merge_revisable, revisable_candles
 from wickwork.operators.ticks import is_priced, message_ticks, with_calendar, with_event_time
 from wickwork.operators.validation import RULE_METRICS, minute_metrics
-from wickwork.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, MESSAGE_TIME_ORDER, SYMBOL_DAY
-from wickwork.sources.table import Table
+from wickwork.schemas import MESSAGE_TIME_ORDER, SYMBOL_DAY, TIME_ORDER
+from wickwork.sources.tables import VersionedTable, no_rows
 from wickwork.sources.topics import Topic
+from wickwork.streaming.ingest import follow_bronze
 from wickwork.streaming.runner import StreamRun
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def _keep_current(
+    table: VersionedTable, stream: DataFrame, run: StreamRun, summarise: Transform, combine: Transform
+) -> DataFrame:
+    """Upsert each batch's summary into the table, and return the table."""
+    run.for_each_batch(stream, lambda batch, load: table.upsert(summarise(batch), combine, load))
+    return table.read() if table.exists() else summarise(no_rows(table.spark, stream.schema))
+
 
 def _latest_per_symbol(ticks: DataFrame) -> DataFrame:
     latest = ticks.groupBy("symbol").agg(F.max(F.struct(*MESSAGE_TIME_ORDER, "price")).alias("tick"))
@@ -25,42 +38,32 @@ def _latest_per_symbol(ticks: DataFrame) -> DataFrame:
 
 def run_latest_prices(spark: SparkSession, topic: Topic, output: str, run: StreamRun) -> DataFrame:
     """Keep each symbol's latest price by event time, which late or repeated ticks can't set back."""
-    table = Table(spark, output)
-
-    def prices(messages: DataFrame) -> DataFrame:
-        return _latest_per_symbol(message_ticks(messages, is_priced()))
-
-    run.for_each_batch(topic.stream(spark), lambda batch, load: table.upsert(prices(batch), _latest_per_symbol, load))
-    return table.read() if table.exists() else prices(spark.createDataFrame([], MESSAGE_SCHEMA))
+    ticks = message_ticks(topic.stream(spark), is_priced()).select("symbol", "price", *MESSAGE_TIME_ORDER)
+    return _keep_current(VersionedTable(spark, output), ticks, run, _latest_per_symbol, _latest_per_symbol)
 
 
 def run_quality_metrics(spark: SparkSession, topic: Topic, listed: DataFrame, output: str, run: StreamRun) -> DataFrame:
     """Keep the counts of rule violations per minute of record time, without waiting for the batch gate."""
-    table = Table(spark, output, partition_by="record_date")
 
-    def metrics(messages: DataFrame) -> DataFrame:
+    def count(messages: DataFrame) -> DataFrame:
         return minute_metrics(messages, listed).withColumn("record_date", utc_date("minute_start"))
 
     def add_up(parts: DataFrame) -> DataFrame:
         counts = ("message_count", *RULE_METRICS.values())
         return parts.groupBy("minute_start", "record_date").agg(*[F.sum(name).alias(name) for name in counts])
 
-    run.for_each_batch(topic.stream(spark), lambda batch, load: table.upsert(metrics(batch), add_up, load))
-    stored = table.read() if table.exists() else metrics(spark.createDataFrame([], MESSAGE_SCHEMA))
-    return stored.drop("record_date")
+    table = VersionedTable(spark, output, partition_by="record_date")
+    return _keep_current(table, topic.stream(spark), run, count, add_up).drop("record_date")
 
 
 def run_daily_candles(spark: SparkSession, bronze_path: str, output: str, run: StreamRun) -> DataFrame:
     """Follow the bronze table and keep each symbol's daily candles current, the unfinished one included."""
-    table = Table(spark, output, partition_by="trade_date")
-
-    def candles(bronze: DataFrame) -> DataFrame:
-        traded = bronze.where(is_priced() & in_range("volume", VOLUME_RANGE))
-        return revisable_candles(with_calendar(with_event_time(traded)), SYMBOL_DAY)
-
-    def merge(parts: DataFrame) -> DataFrame:
-        return merge_revisable(parts, SYMBOL_DAY)
-
-    run.follow(spark, bronze_path, BRONZE_SCHEMA, lambda batch, load: table.upsert(candles(batch), merge, load))
-    stored = table.read() if table.exists() else candles(spark.createDataFrame([], BRONZE_SCHEMA))
-    return stored.select(*SYMBOL_DAY, *OHLCV, F.col("last_tick.event_time").alias("last_tick_time"))
+    traded = follow_bronze(spark, bronze_path).where(is_priced() & in_range("volume", VOLUME_RANGE))
+    candles = _keep_current(
+        VersionedTable(spark, output, partition_by="trade_date"),
+        with_calendar(with_event_time(traded)).select(*SYMBOL_DAY, *TIME_ORDER, "price", "volume"),
+        run,
+        lambda ticks: revisable_candles(ticks, SYMBOL_DAY),
+        lambda parts: merge_revisable(parts, SYMBOL_DAY),
+    )
+    return candles.select(*SYMBOL_DAY, *OHLCV, F.col("last_tick.event_time").alias("last_tick_time"))

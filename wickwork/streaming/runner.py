@@ -1,24 +1,26 @@
 """Running a stream: its checkpoint, its trigger, its sink and a clean stop."""
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from wickwork.session import session_settings
-from wickwork.sources.files import Location, stream_parquet
-from wickwork.sources.table import Load, Table, is_delta
+from wickwork.session import is_local, session_settings
+from wickwork.sources.files import Location
+from wickwork.sources.scratch import cached
 
-BatchHandler = Callable[[DataFrame, Load], None]
+logger = logging.getLogger(__name__)
 
-_POLL_SECONDS = 0.2
+# Takes a batch and the name of its load, which stays the same when the batch is run again after a failure.
+BatchHandler = Callable[[DataFrame, str], None]
 
-# Without this, session windows send all ticks of a symbol to one task before reducing them.
-_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+TRIGGER_INTERVAL = "10 seconds"
+
+_POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -26,22 +28,22 @@ class StreamRun:
     """How a streaming job runs.
 
     By default it works off what is there and returns. A `continuous` run starts a batch every
-    `interval` until `stop` is set, and then finishes the batch that it is in.
+    `interval` until `stop` is set or `stop_file` appears, and then finishes the batch that it is in.
     """
 
     checkpoint: str
     continuous: bool = False
-    interval: str = "10 seconds"
+    interval: str = TRIGGER_INTERVAL
     stop: Event = field(default_factory=Event)
+    stop_file: str | None = None
 
     def append(self, rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
         """Append a stream to a folder exactly once, through Spark's own sink, and return what it holds."""
         self._run(rows.sparkSession, rows.writeStream.format(file_format).option("path", path))
-        reader = rows.sparkSession.read.format(file_format)
-        return (reader if file_format == "delta" else reader.schema(rows.schema)).load(path)
+        return rows.sparkSession.read.load(path, file_format, None if file_format == "delta" else rows.schema)
 
     def for_each_batch(self, rows: DataFrame, handle: BatchHandler) -> None:
-        """Pass each batch to `handle`. A batch that is run again after a failure has the same `Load`.
+        """Pass each batch to `handle`.
 
         Loads are named after the checkpoint's id, so the batches of a new checkpoint, which count from
         zero again, are not taken for retries.
@@ -49,41 +51,56 @@ class StreamRun:
         identity = Location(rows.sparkSession, f"{self.checkpoint}/metadata")
 
         def handle_batch(batch: DataFrame, number: int) -> None:
-            handle(batch, Load(json.loads(identity.read_text())["id"], number))
+            handle(batch, f"{json.loads(identity.read_text())['id']}-{number:012d}")
 
         self._run(rows.sparkSession, rows.writeStream.foreachBatch(handle_batch))
 
-    def follow(self, spark: SparkSession, path: str, schema: StructType, handle: BatchHandler) -> None:
-        """Pass the rows of an append-only table to `handle` as they are added."""
-        if Table.is_at(spark, path):
-            table = Table(spark, path)
-            self.for_each_batch(table.stream_appends(), lambda appends, load: handle(table.read_appends(appends), load))
-        elif is_delta(spark, path):
-            self.for_each_batch(spark.readStream.format("delta").load(path), handle)
-        else:
-            self.for_each_batch(stream_parquet(spark, path, schema), handle)
+    def for_each_output(self, rows: DataFrame, handle: BatchHandler) -> None:
+        """Pass each batch of a stateful stream to `handle`, cached, unless it is empty.
+
+        Every batch is computed whole, because the state moves on only then, whatever `handle` skips.
+        """
+
+        def handle_output(batch: DataFrame, load: str) -> None:
+            with cached(batch):
+                if batch.count():
+                    handle(batch, load)
+
+        self.for_each_batch(rows, handle_output)
+
+    def _should_stop(self, spark: SparkSession) -> bool:
+        return self.stop.is_set() or (self.stop_file is not None and Location(spark, self.stop_file).exists())
 
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.continuous else {"availableNow": True}
-        with session_settings(spark, _STREAM_SETTINGS):
+        with session_settings(spark, _stream_settings(spark)):
             query = writer.trigger(**trigger).start(outputMode="append", checkpointLocation=self.checkpoint)
         try:
-            while not self.stop.is_set():
-                if query.awaitTermination(_POLL_SECONDS):
-                    return
-            finished = _last_batch(query)
-            while query.status["isTriggerActive"] and _last_batch(query) == finished:
-                if query.awaitTermination(_POLL_SECONDS):
-                    return
+            finished = None
+            while not query.awaitTermination(_POLL_SECONDS) and not self._should_stop(spark):
+                finished = _log_batches(query, finished)
+            finished = _log_batches(query, finished)
+            while query.isActive and query.status["isTriggerActive"] and _log_batches(query, finished) == finished:
+                query.awaitTermination(_POLL_SECONDS)
         finally:
             query.stop()
 
 
-def _last_batch(query: StreamingQuery) -> int | None:
-    progress = query.lastProgress
-    return progress["batchId"] if progress else None
-
-
-def discard(batch: DataFrame) -> None:
-    """Compute a batch whose output is stored already. Stateful operators commit only when they run."""
-    batch.write.format("noop").mode("append").save()
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    # Without this, session windows send all ticks of a symbol to one task before reducing them.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # State is never coalesced, and one machine would spend its time committing the default 200 stores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
+def _log_batches(query: StreamingQuery, after: int | None) -> int | None:
+    """Log the batches that were committed after the given one, and return the number of the latest."""
+    for progress in query.recentProgress:
+        if "commitOffsets" in progress.durationMs and (after is None or progress.batchId > after):
+            after = progress.batchId
+            late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            observed = {name: metrics.asDict() for name, metrics in progress.observedMetrics.items()}
+            logger.info("Batch %d read %d rows and dropped %d as late %s", after, progress.numInputRows, late, observed)
+    return after

@@ -27,8 +27,11 @@ SILENCE_SECONDS = 5 * MINUTE
 SLIDE_SECONDS = 10
 
 
-def _watermarked(messages: DataFrame, condition: Column, delay_seconds: int) -> DataFrame:
-    return message_ticks(messages, condition).withWatermark("event_time", f"{delay_seconds} seconds")
+def _watermarked(messages: DataFrame, condition: Column, delay_seconds: int, by_record_time: bool = False) -> DataFrame:
+    ticks = message_ticks(messages, condition)
+    if by_record_time:
+        ticks = ticks.withColumn("event_time", F.col("msg_timestamp"))
+    return ticks.withWatermark("event_time", f"{delay_seconds} seconds")
 
 
 def _minute() -> Column:
@@ -40,10 +43,16 @@ def _window_start(name: str = "window_start") -> Column:
 
 
 def alert_candles(
-    messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS, threshold_pct: float = ALERT_THRESHOLD_PCT
+    messages: DataFrame,
+    delay_seconds: int = WATERMARK_SECONDS,
+    threshold_pct: float = ALERT_THRESHOLD_PCT,
+    by_record_time: bool = False,
 ) -> DataFrame:
-    """One-minute candles, opened and closed in arrival order, and flagged if their spread is too wide."""
-    ticks = _watermarked(messages, is_usable(), delay_seconds)
+    """One-minute candles, opened and closed in arrival order, and flagged if their spread is too wide.
+
+    `by_record_time` goes by the time of the message instead, for feeds whose own clocks can't be trusted.
+    """
+    ticks = _watermarked(messages, is_usable(), delay_seconds, by_record_time)
     candles = ticks.groupBy(_minute(), "symbol").agg(*ohlcv(MESSAGE_POSITION), avg_price())
     label = window_label("window.start").alias("window_label")
     labelled = candles.select("symbol", _window_start(), label, *OHLC, "avg_price", "volume", "tick_count")
