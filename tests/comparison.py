@@ -14,8 +14,8 @@ from wickwork.plans.plain_sql import plain_sql, with_tick_selections
 # Unrounded results, which may differ in their last bits with the order of summation. All else is exact.
 UNROUNDED = {
     "alpha", "avg_ms", "avg_spread_pct", "beta", "clean_avg", "correlation", "ema_12", "ema_26", "kept_avg_price",
-    "load_ratio", "lower_band", "max_abs_return", "moving_avg", "r_squared", "raw_avg_price", "upper_band",
-    "volatility", "vwap", "window_avg",
+    "load_ratio", "lower_band", "max_abs_return", "moving_avg", "r_squared", "raw_avg_price", "twap",
+    "upper_band", "volatility", "vwap", "window_avg",
 }
 
 
@@ -32,6 +32,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(_tuples(selected.toArrow()), key=lambda row: [_rank(value) for value in row])
 
 
+def values_of(frame: DataFrame, column: str) -> list:
+    """One column's values in sorted order."""
+    return [value for value, in rows_of(frame, column)]
+
+
 def _rank(value: object) -> tuple:
     if value is None:
         return (0,)

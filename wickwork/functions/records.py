@@ -1,29 +1,42 @@
 """The text forms in which ticks and candles leave the system."""
 
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Log line layouts that downstream log searches match on.
-TICK_LINE = "Processing: %s @ $%s | volume = %s | event_id = %s"
-CANDLE_LINE = "%s | %s | Window: %s | O:%s H:%s L:%s C:%s | Avg:%s | Vol:%s | Spread:%s%%"
+# Log line layouts and prefixes that downstream log searches match on. Braces name columns.
+TICK_LINE = "Processing: {symbol} @ ${price} | volume = {volume} | event_id = {event_id}"
+CANDLE_LINE = (
+    " | {symbol} | Window: {window_label} | O:{open} H:{high} L:{low} C:{close}"
+    " | Avg:{avg_price} | Vol:{volume} | Spread:{spread_pct}%"
+)
 ALERT_PREFIX = "🚨 ALERT"
 CANDLE_PREFIX = "📊 CANDLE"
 
-_PRICES = ("open", "high", "low", "close", "avg_price")
+_CANDLE_VALUES = ("open", "high", "low", "close", "avg_price", "volume", "tick_count", "spread_pct", "alert")
+
+
+def _fill(layout: str) -> Column:
+    """A layout with its columns filled in. Unlike `format_string`, this doesn't parse it anew for every row."""
+    pieces = []
+    for text, column, _, _ in Formatter().parse(layout):
+        pieces.append(F.lit(text))
+        if column:
+            pieces.append(F.coalesce(F.col(column).cast("string"), F.lit("null")))
+    return F.concat(*pieces)
 
 
 def tick_line() -> Column:
     """The log line of a processed tick."""
-    return F.format_string(TICK_LINE, "symbol", "price", "volume", "event_id")
+    return _fill(TICK_LINE)
 
 
 def candle_record() -> Column:
     """A labelled candle as a JSON object of eleven fields."""
-    window = F.col("window_label").alias("window")
-    return F.to_json(F.struct("symbol", window, *_PRICES, "volume", "tick_count", "spread_pct", "alert"))
+    return F.to_json(F.struct("symbol", F.col("window_label").alias("window"), *_CANDLE_VALUES))
 
 
 def candle_line() -> Column:
     """The log line of a labelled candle, marked as an alert or as a plain candle."""
-    prefix = F.when(F.col("alert"), ALERT_PREFIX).otherwise(CANDLE_PREFIX)
-    return F.format_string(CANDLE_LINE, prefix, "symbol", "window_label", *_PRICES, "volume", "spread_pct")
+    return F.concat(F.when(F.col("alert"), ALERT_PREFIX).otherwise(CANDLE_PREFIX), _fill(CANDLE_LINE))

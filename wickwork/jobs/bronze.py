@@ -63,7 +63,7 @@ def compact(bronze: DataFrame, path: str) -> DataFrame:
 
 def _describe_dates(compacted: DataFrame) -> DataFrame:
     by_file = (
-        with_event_time(compacted.withColumn("file", F.input_file_name()))
+        with_event_time(compacted.withColumn("file", F.xxhash64(F.input_file_name())))
         .groupBy("event_date", "symbol", "file")
         .agg(
             F.count("*").alias("rows"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.times import MINUTE, period_number, utc_date
 from wickwork.operators.candles import price_range, tick_count
+from wickwork.session import shuffle_partitions
 
 # Added before taking logarithms, so that a minute without a price change has one.
 _RANGE_FLOOR_PCT = 0.1
@@ -42,6 +43,8 @@ def label_regimes(ticks: DataFrame) -> DataFrame:
     window_start = F.timestamp_seconds(F.col("minute") * MINUTE)
     fitted = (
         minutes.withColumn("quarter", F.trunc(utc_date(window_start), "quarter"))
+        # Fitting takes far longer than the few bytes suggest by which Spark would merge tasks.
+        .repartition(shuffle_partitions(ticks.sparkSession), "symbol", "quarter")
         .groupBy("symbol", "quarter")
         .applyInArrow(_fit_quarter, f"{minutes.schema.toDDL()}, {_FITTED}")
     )

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.prices import ALERT_THRESHOLD_PCT, is_finite, mean_price, spread_pct
-from wickwork.functions.times import MINUTE, floor_time, period_number, plus_seconds
+from wickwork.functions.prices import ALERT_THRESHOLD_PCT, is_finite, mean_price, rounded_mean, spread_pct, total_cents
+from wickwork.functions.times import DAY, MINUTE, floor_time, period_number, plus_seconds, utc_date
 from wickwork.schemas import SYMBOL_DAY, SYMBOL_MINUTE, TIME_ORDER
 
 OHLC = ("open", "high", "low", "close")
@@ -62,6 +62,21 @@ def merged_ohlcv(opened: Column | str, closed: Column | str) -> list[Column]:
     ]
 
 
+def price_totals(price: str = "price") -> list[Column]:
+    """Aggregates that let merged candles give an exact mean, where a mean of means would be wrong."""
+    return [F.sum(price).alias("price_sum"), total_cents(F.col(price)).alias("cents")]
+
+
+def merged_price_totals() -> list[Column]:
+    """Aggregates of candles: their `price_totals` added up."""
+    return [F.sum(name).alias(name) for name in ("price_sum", "cents")]
+
+
+def avg_price_from_totals() -> Column:
+    """`avg_price` of a candle that has `price_totals`."""
+    return rounded_mean(F.col("price_sum") * 100, F.col("cents"), F.col("tick_count")).alias("avg_price")
+
+
 def with_alert(candles: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT) -> DataFrame:
     """Add `spread_pct` and `alert`. The rounded spread is compared, so 3.004 percent doesn't exceed 3."""
     return candles.withColumn("spread_pct", spread_pct()).withColumn("alert", F.col("spread_pct") > threshold_pct)
@@ -132,41 +147,63 @@ def _as_candles(fragments: DataFrame) -> DataFrame:
     return fragments.withColumnsRenamed({f"{name}_price": name for name in OHLC})
 
 
-def _fragment_mean() -> Column:
-    return mean_price(F.col("sum_price"), F.sum("tick_count")).alias("avg_price")
-
-
 def merge_fragments(fragments: DataFrame) -> DataFrame:
     """Finish one candle per symbol and minute from partial accumulators. Repeated ones count once.
 
     Empty and broken fragments add nothing. A minute that has only those gets null prices and zeros.
     """
-    usable = _is_usable_fragment()
-    blanked = {name: F.when(usable, F.col(name)) for name in (*_FRAGMENT_PRICES, "fragment_id", "volume", "tick_count")}
+    usable, values = _is_usable_fragment(), (*_FRAGMENT_PRICES, "fragment_id", "volume", "tick_count")
+    mean = mean_price(F.col("sum_price"), F.sum("tick_count"))
     merged = (
-        _as_candles(fragments.distinct().withColumns(blanked))
+        _as_candles(fragments.distinct().withColumns({name: F.when(usable, F.col(name)) for name in values}))
         .groupBy(*SYMBOL_MINUTE)
-        .agg(*merged_ohlcv("fragment_id", "fragment_id"), _fragment_mean())
+        .agg(*merged_ohlcv("fragment_id", "fragment_id"), mean.alias("avg_price"))
     )
     return with_alert(merged.fillna(0, ["volume", "tick_count", "avg_price"]))
 
 
-def roll_up_fragments(fragments: DataFrame, intervals: Sequence[int] = ROLLUP_MINUTES) -> DataFrame:
-    """Candles of several lengths, given in minutes, from one-minute fragments and without any ticks."""
-    order = F.struct("window_start", "fragment_id")
+def minutes_from_fragments(fragments: DataFrame) -> DataFrame:
+    """Minute candles for `roll_up` from the usable fragments. Repeated ones count once."""
+    return (
+        _as_candles(fragments.where(_is_usable_fragment()).distinct())
+        .groupBy("window_start", "symbol")
+        .agg(*merged_ohlcv("fragment_id", "fragment_id"), *price_totals("sum_price"))
+    )
+
+
+def minutes_from_ticks(ticks: DataFrame) -> DataFrame:
+    """Minute candles for `roll_up` from ticks."""
+    return ticks.groupBy("window_start", "symbol").agg(*ohlcv(), *price_totals())
+
+
+def roll_up(minutes: DataFrame, intervals: Sequence[int] = ROLLUP_MINUTES) -> DataFrame:
+    """Candles of several lengths, given in minutes, from one candle per symbol and minute."""
     buckets = [
-        F.struct(F.lit(minutes).alias("interval_minutes"), floor_time("window_start", minutes * MINUTE).alias("bucket_start"))
-        for minutes in intervals
+        F.struct(
+            F.lit(length).alias("interval_minutes"),
+            floor_time("window_start", length * MINUTE).alias("bucket_start"),
+        )
+        for length in intervals
     ]
     return (
-        _as_candles(fragments.where(_is_usable_fragment()).distinct())
-        .select("*", F.inline(F.array(*buckets)))
-        .groupBy("bucket_start", "symbol", "interval_minutes")
-        .agg(*merged_ohlcv(order, order), _fragment_mean())
-        .select("interval_minutes", "symbol", "bucket_start", *OHLCV, "avg_price")
+        minutes.select("*", F.inline(F.array(*buckets)))
+        .groupBy("interval_minutes", "symbol", "bucket_start")
+        .agg(*merged_ohlcv("window_start", "window_start"), *merged_price_totals())
+        .select("interval_minutes", "symbol", "bucket_start", *OHLCV, avg_price_from_totals())
     )
 
 
+def daily_history(fragments: DataFrame, ticks: DataFrame) -> DataFrame:
+    """One daily series through the days that survive only as fragments and those that still have ticks.
+
+    Should both cover a minute, the fragments count, because stray late ticks are only a part of it.
+    """
+    archived = minutes_from_fragments(fragments)
+    recent = minutes_from_ticks(ticks).join(archived, list(SYMBOL_MINUTE), "left_anti")
+    days = roll_up(archived.unionByName(recent), [DAY // MINUTE])
+    return with_previous_close(days.select("symbol", utc_date("bucket_start").alias("trade_date"), *OHLCV, "avg_price"))
+
+
 def gap_filled(ticks: DataFrame) -> DataFrame:
     """An unbroken minute series from each symbol's first to its last tick of a day.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.offsets import WORD_BITS, offset_bit, offset_bits, offset_count, offset_word
 from wickwork.functions.times import DAY, micros_between, period_number
 from wickwork.operators.joins import lookup_join
-from wickwork.operators.ordering import with_previous
+from wickwork.operators.ordering import ROWS_PER_SLICE, Slices, max_of, with_previous
 from wickwork.operators.payloads import decode_payloads, payload_bytes
 from wickwork.schemas import BRONZE_POSITION, MESSAGE_POSITION
 from wickwork.sources.scratch import materialize
@@ -103,6 +103,21 @@ def committed_offsets(commits: DataFrame) -> DataFrame:
     return commits.groupBy("consumer_group", "msg_partition").agg(position)
 
 
+def rewinds(commits: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """The commits that set a group back in a partition, so that it processes messages again."""
+    keys, position, before = ["consumer_group", "msg_partition"], F.col("next_offset"), F.col("previous.next_offset")
+    slices = Slices(commits.where(position.isNotNull()), keys, ["commit_id"], rows_per_slice)
+    paired = slices.with_earlier(previous=max_of(F.struct("commit_id", position)))
+    return paired.where(position < before).select(
+        *keys,
+        "commit_id",
+        "committed_at",
+        before.alias("from_offset"),
+        position.alias("to_offset"),
+        (before - position).alias("rewound_offsets"),
+    )
+
+
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How many messages each consumer group has left in each partition, and how many expired unread.
 

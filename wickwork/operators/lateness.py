@@ -1,60 +1,91 @@
-"""What a watermark costs: replays of the topic that show which ticks a live job would have dropped."""
+"""What a watermark costs: replays of the topic that show which ticks a live job would have dropped.
 
+A tick's watermark is the greatest event time at lower offsets of its partition, less the delay. The tick
+is late if its minute ends at or before that. Redelivered messages count once.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import MINUTE, floor_time, micros_between, plus_seconds
+from wickwork.operators.delivery import count_positions
+from wickwork.operators.joins import lookup_join
 from wickwork.operators.ordering import ROWS_PER_SLICE, Slices, max_of
+from wickwork.operators.ticks import is_usable, message_ticks
 from wickwork.schemas import MESSAGE_POSITION, SYMBOL_MINUTE
+from wickwork.sources.scratch import materialize
 
 WATERMARK_SECONDS = 10
 SWEEP_DELAYS_SECONDS = (0, 5, 10, 30, 60, 300, 3600)
 
 
-def with_latest_seen(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Each message tick once, with `latest_seen`: the greatest event time at lower offsets of its partition.
+def _stored_ticks(messages: DataFrame, *values: str) -> DataFrame:
+    """The topic's ticks with the given value columns, stored so that payloads are decoded only once."""
+    ticks = message_ticks(messages, is_usable()).select(*MESSAGE_POSITION, "symbol", "event_time", *values)
+    return materialize(ticks, "ticks").withColumn("window_start", floor_time("event_time", MINUTE))
 
-    This is the input of `late_ticks`, `on_time_candles` and `delay_sweep`.
-    """
-    slices = Slices(ticks, ["msg_partition"], ["msg_offset"], rows_per_slice)
-    replayed = slices.with_earlier(
-        latest_seen=max_of(F.col("event_time")), previous_offset=max_of(F.col("msg_offset"))
-    )
+
+def late_ticks(
+    messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """The ticks that arrived after the watermark had closed their minute, and by how much."""
+    slices = Slices(_stored_ticks(messages), ["msg_partition"], ["msg_offset"], rows_per_slice)
+    window_end, watermark = plus_seconds("window_start", MINUTE), plus_seconds("latest_seen", -delay_seconds)
+    # A redelivered tick also sees its own time, but that can never close its own minute.
     return (
-        replayed.where(~F.col("previous_offset").eqNullSafe(F.col("msg_offset")))
-        .select(*ticks.columns, "latest_seen")
-        .withColumn("window_start", floor_time("event_time", MINUTE))
+        slices.with_earlier(latest_seen=max_of(F.col("event_time")))
+        .where(window_end <= watermark)
+        .select(
+            *MESSAGE_POSITION,
+            "symbol",
+            "event_time",
+            window_end.alias("window_end"),
+            watermark.alias("watermark_time"),
+            micros_between(window_end, watermark).alias("late_by_us"),
+        )
+        .distinct()
     )
 
 
-def _is_late(delay_seconds: int) -> Column:
-    closes_at = plus_seconds("window_start", MINUTE + delay_seconds)
-    return F.coalesce(closes_at <= F.col("latest_seen"), F.lit(False))
-
+def _with_longest_missed(ticks: DataFrame, delays_seconds: Sequence[int]) -> DataFrame:
+    """Add `longest_missed`: the longest of the delays under which a tick is late; null if there is none.
 
-def late_ticks(replayed: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """The ticks that arrived after the watermark had closed their minute, and by how much."""
-    window_end = plus_seconds("window_start", MINUTE)
-    watermark = plus_seconds("latest_seen", -delay_seconds)
-    return replayed.where(_is_late(delay_seconds)).select(
-        *MESSAGE_POSITION,
-        "symbol",
-        "event_time",
-        window_end.alias("window_end"),
-        watermark.alias("watermark_time"),
-        micros_between(window_end, watermark).alias("late_by_us"),
+    A minute is closed by the first offset whose time is far enough past it. Those offsets are found on
+    one row per partition and few seconds, so the ticks themselves need not be put in order.
+    """
+    step, time = math.gcd(MINUTE, *delays_seconds), F.col("time")
+    first_offsets = (
+        ticks.groupBy("msg_partition", floor_time("event_time", step).alias("time"))
+        .agg(F.min("msg_offset").alias("first_offset"))
+        .withColumn("time", F.explode(F.array(time, floor_time(time, MINUTE))))
+        .groupBy("msg_partition", time)
+        .agg(F.min("first_offset").alias("first_offset"))
     )
+    backwards = Window.partitionBy("msg_partition").orderBy(F.unix_seconds(time).desc())
+    delays = sorted(delays_seconds, reverse=True)
+    far_enough = [backwards.rangeBetween(Window.unboundedPreceding, -MINUTE - delay) for delay in delays]
+    closings = (
+        first_offsets.withColumn("closed_by", F.array(*[F.min("first_offset").over(frame) for frame in far_enough]))
+        .where(time == floor_time(time, MINUTE))
+        .select("msg_partition", time.alias("window_start"), "closed_by")
+    )
+    missed = [F.when(F.col("msg_offset") > F.col("closed_by")[place], delay) for place, delay in enumerate(delays)]
+    joined = lookup_join(ticks, materialize(closings, "closings"), ["msg_partition", "window_start"], "left")
+    return joined.withColumn("longest_missed", F.coalesce(*missed)).drop("closed_by")
 
 
-def on_time_candles(replayed: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+def on_time_candles(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
     """The minute candles that a job dropping late ticks would make, with what each of them lost."""
-    late, volume = F.col("late"), F.col("volume")
+    ticks = _with_longest_missed(_stored_ticks(messages, "price", "volume"), [delay_seconds])
+    late, volume = F.col("longest_missed").isNotNull(), F.col("volume")
     price = F.when(~late, F.col("price"))
     arrival = F.when(~late, F.struct(*MESSAGE_POSITION))
     return (
-        replayed.withColumn("late", _is_late(delay_seconds))
+        ticks.drop("event_time")
+        .distinct()
         .groupBy(*SYMBOL_MINUTE)
         .agg(
             F.min_by(price, arrival).alias("open"),
@@ -69,36 +100,36 @@ def on_time_candles(replayed: DataFrame, delay_seconds: int = WATERMARK_SECONDS)
     )
 
 
-def delay_sweep(replayed: DataFrame, delays_seconds: Sequence[int] = SWEEP_DELAYS_SECONDS) -> DataFrame:
+def delay_sweep(messages: DataFrame, delays_seconds: Sequence[int] = SWEEP_DELAYS_SECONDS) -> DataFrame:
     """The ticks, volume and candles that each candidate watermark delay would lose."""
-    longest_missed = F.coalesce(*[F.when(_is_late(delay), delay) for delay in sorted(delays_seconds, reverse=True)])
-    missed = F.col("longest_missed")
-    losses = [
-        F.struct(
-            F.count_if(missed >= delay).alias("ticks"), F.sum(F.when(missed >= delay, F.col("volume"))).alias("volume")
-        ).alias(f"lost_{delay}")
-        for delay in delays_seconds
-    ]
+    ticks, missed = _stored_ticks(messages, "volume"), F.col("longest_missed")
+    late = _with_longest_missed(ticks, delays_seconds).where(missed.isNotNull()).distinct()
     candles = (
-        replayed.withColumn("longest_missed", longest_missed)
-        .groupBy(*SYMBOL_MINUTE)
-        .agg(F.count("*").alias("ticks"), *losses)
+        late.withColumn("delay", F.explode(F.lit(list(delays_seconds))))
+        .where(F.col("delay") <= missed)
+        .groupBy(*SYMBOL_MINUTE, "delay")
+        .agg(F.count("*").alias("ticks"), F.sum("volume").alias("volume"))
     )
-    results = [
+    # An aggregate without keys has a row even without input, so every delay is always reported.
+    losses = [
         F.struct(
             F.lit(delay).alias("delay_seconds"),
-            F.zeroifnull(F.sum("ticks")).alias("tick_count"),
-            F.zeroifnull(F.sum(f"lost_{delay}.ticks")).alias("late_ticks"),
-            F.zeroifnull(F.sum(f"lost_{delay}.volume")).alias("late_volume"),
-            F.count_if(F.col(f"lost_{delay}.ticks") > 0).alias("candles_affected"),
+            F.zeroifnull(F.sum(F.when(F.col("delay") == delay, F.col("ticks")))).alias("late_ticks"),
+            F.zeroifnull(F.sum(F.when(F.col("delay") == delay, F.col("volume")))).alias("late_volume"),
+            F.count_if(F.col("delay") == delay).alias("candles_affected"),
         )
         for delay in delays_seconds
     ]
-    return candles.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    all_ticks = count_positions(ticks, ["msg_partition"], "msg_offset").agg(F.zeroifnull(F.sum("position_count")))
+    return (
+        candles.agg(F.array(*losses).alias("losses"))
+        .select(F.inline("losses"), all_ticks.scalar().alias("tick_count"))
+        .select("delay_seconds", "tick_count", "late_ticks", "late_volume", "candles_affected")
+    )
 
 
-def record_time_differences(ticks: DataFrame) -> DataFrame:
-    """The minute candles that differ when ticks are windowed by record time instead of event time."""
+def record_time_differences(messages: DataFrame) -> DataFrame:
+    """The minute candles that differ when ticks are windowed by record time. Here repeats count, as they do live."""
     clocks = {"event": "event_time", "record": "msg_timestamp"}
     measures = {"ticks": F.sum, "volume": F.sum, "high": F.max, "low": F.min}
     placements = [
@@ -112,7 +143,8 @@ def record_time_differences(ticks: DataFrame) -> DataFrame:
     ]
     agree = [F.col(f"event_{measure}").eqNullSafe(F.col(f"record_{measure}")) for measure in measures]
     return (
-        ticks.withColumns({"ticks": F.lit(1), "high": F.col("price"), "low": F.col("price")})
+        message_ticks(messages, is_usable())
+        .withColumns({"ticks": F.lit(1), "high": F.col("price"), "low": F.col("price")})
         .select("symbol", *measures, F.inline(F.array(*placements)))
         .groupBy(*SYMBOL_MINUTE)
         .agg(*totals)

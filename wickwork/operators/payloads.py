@@ -77,7 +77,7 @@ def _decode_parsed(tick: Column) -> Column:
 def _decode_published(pieces: Column) -> Column:
     """The fields of a payload in `_PUBLISHED_LAYOUT` that was split at its quotation marks."""
     symbol, price, volume, timestamp, event_id = (pieces[place] for place in (3, 6, 8, 11, 15))
-    price, volume = (F.btrim(number, F.lit(":, ")) for number in (price, volume))
+    price, volume = (F.substring_index(F.substring_index(piece, ",", 1), ":", -1) for piece in (price, volume))
     values = (symbol, price.try_cast("double"), volume.try_cast("int"), timestamp, event_id)
     return _decoded(F.lit(True), F.lit(True), *values)
 
@@ -157,30 +157,46 @@ def _json_type(marked_value: Column) -> Column:
 def field_census(messages: DataFrame) -> DataFrame:
     """Count the messages that have each top-level field with each JSON type, and say since when.
 
-    Payloads are read as maps of text. An "s" put at the start of every string beforehand keeps "1"
-    apart from 1. Messages are counted by layout first, so only the few layouts are split into fields.
+    Messages are counted by layout first, so only the few layouts are split into fields.
     """
-    marked = F.regexp_replace(_payload_text(), _JSON_STRING, '"s$1"')
-    fields = _parse_whole(marked, MapType(StringType(), StringType()))
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     layouts = (
-        messages.select(*MESSAGE_POSITION, "msg_timestamp", F.explode(fields).alias("fields"))
-        .withColumns({"names": F.map_keys("fields"), "types": F.transform(F.map_values("fields"), _json_type)})
-        .withColumns({"first_seen": F.col("msg_timestamp"), "last_seen": F.col("msg_timestamp")})
-        .groupBy("names", "types", "msg_partition", offset_word("msg_offset"))
-        .agg(offset_count("msg_offset").alias("message_count"), *seen)
+        _with_layout(messages)
+        .groupBy("published", "layout", "msg_partition", offset_word("msg_offset"))
+        .agg(
+            offset_count("msg_offset").alias("messages"),
+            F.min("msg_timestamp").alias("earliest"),
+            F.max("msg_timestamp").alias("latest"),
+        )
     )
-    names, place = F.col("names"), F.col("place")
-    comes_again = F.array_contains(F.slice(names, place + 2, F.size(names)), F.col("name"))
-    expected = [
-        (F.col("field_name") == field.name)
-        & (F.col("json_type") == ("string" if field.dataType == StringType() else "number"))
-        for field in TICK_SCHEMA
-    ]
+    types = ["string" if field.dataType == StringType() else "number" for field in TICK_SCHEMA]
+    expected = F.zip_with(F.lit(TICK_SCHEMA.names), F.lit(types), _field)
+    layout = F.col("layout")
+    later_names = F.slice(layout["field_name"], F.col("place") + 2, F.size(layout))
     return (
-        layouts.select("*", F.posexplode(names).alias("place", "name"))
-        .where(~comes_again)
-        .groupBy(F.substr("name", F.lit(2)).alias("field_name"), F.get("types", place).alias("json_type"))
-        .agg(F.sum("message_count").alias("message_count"), *seen)
-        .withColumn("expected", F.greatest(*expected))
+        layouts.withColumn("layout", F.when(F.col("published"), expected).otherwise(layout))
+        .select("*", F.posexplode(layout).alias("place", "field"))
+        .where(~F.array_contains(later_names, F.col("field.field_name")))
+        .groupBy("field.field_name", "field.json_type")
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.min("earliest").alias("first_seen"),
+            F.max("latest").alias("last_seen"),
+        )
+        .withColumn("expected", F.array_contains(expected, F.struct("field_name", "json_type")))
     )
+
+
+def _field(name: Column, json_type: Column) -> Column:
+    return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+
+
+def _with_layout(messages: DataFrame) -> DataFrame:
+    """Add `published` for payloads in the publisher's layout, and the `layout` of the fields of other objects.
+
+    Those are read as maps of text. An "s" put at the start of every string beforehand keeps "1" apart from 1.
+    """
+    marked = F.when(~F.col("published"), F.regexp_replace(_payload_text(), _JSON_STRING, '"s$1"'))
+    entries = F.map_entries(_parse_whole(marked, MapType(StringType(), StringType()))[0])
+    layout = F.transform(entries, lambda entry: _field(F.substr(entry["key"], F.lit(2)), _json_type(entry["value"])))
+    published = F.col("msg_value").cast("string").rlike(_PUBLISHED_LAYOUT)
+    return messages.withColumn("published", published).withColumn("layout", layout)

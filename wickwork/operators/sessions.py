@@ -1,41 +1,40 @@
-"""Runs of activity without a greatest length: trading sessions and alert episodes."""
+"""Runs of activity without a greatest length, such as trading sessions and alert episodes."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.prices import rounded_mean, total_cents
 from wickwork.functions.times import DAY, MINUTE, period_number, plus_seconds
-from wickwork.operators.candles import OHLCV, merged_ohlcv, minute_ranges, ohlcv
+from wickwork.operators import candles
 
 SESSION_GAP_SECONDS = 30
 
 
-def _merge_touching(spans: DataFrame, block: Column, totals: Sequence[Column]) -> DataFrame:
-    """Merge the spans of a symbol that touch or overlap, within each block."""
-    in_order = Window.partitionBy("symbol", "block").orderBy("start")
+def _merge_touching(spans: DataFrame, keys: Sequence[str], block: Column, totals: Sequence[Column]) -> DataFrame:
+    """Merge the spans of a key that touch or overlap, within each block."""
+    in_order = Window.partitionBy(*keys, "block").orderBy("start")
     opens_run = F.col("start") > F.lag("end").over(in_order)
     return (
         spans.withColumn("block", block)
         .withColumn("opens_run", opens_run)
         .withColumn("run", F.count_if("opens_run").over(in_order))
-        .groupBy("symbol", "block", "run")
+        .groupBy(*keys, "block", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), *totals)
     )
 
 
-def merge_spans(spans: DataFrame, totals: Sequence[Column]) -> DataFrame:
-    """Merge each symbol's spans (`start`, `end`) into longest runs. No span may lie inside another.
+def merge_spans(spans: DataFrame, keys: Sequence[str], totals: Sequence[Column]) -> DataFrame:
+    """Merge each key's spans (`start`, `end`) into longest runs. No span may lie inside another.
 
     `totals` are aggregates that can be applied to their own results. Runs are found day by day, and
-    then only the first and last run of each day are compared across days, so no task gets a symbol's
+    then only the first and last run of each day are compared across days, so no task gets a key's
     whole history.
     """
-    daily = _merge_touching(spans, period_number("start", DAY), totals)
-    last_run = F.max("run").over(Window.partitionBy("symbol", "block"))
+    daily = _merge_touching(spans, keys, period_number("start", DAY), totals)
+    last_run = F.max("run").over(Window.partitionBy(*keys, "block"))
     inner_block = F.when((F.col("run") > 0) & (F.col("run") < last_run), F.col("block"))
-    return _merge_touching(daily, inner_block, totals).drop("block", "run")
+    return _merge_touching(daily, keys, inner_block, totals).drop("block", "run")
 
 
 def session_candles(ticks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -46,30 +45,27 @@ def session_candles(ticks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     spans = ticks.groupBy(period_number("event_time", gap_seconds), "symbol").agg(
         F.min("event_time").alias("start"),
         plus_seconds(F.max("event_time"), gap_seconds).alias("end"),
-        *ohlcv(),
-        F.sum("price").alias("price_sum"),
-        total_cents(F.col("price")).alias("cents"),
+        *candles.ohlcv(),
+        *candles.price_totals(),
     )
-    sums = [F.sum(name).alias(name) for name in ("price_sum", "cents")]
-    return merge_spans(spans, [*merged_ohlcv("start", "start"), *sums]).select(
+    totals = [*candles.merged_ohlcv("start", "start"), *candles.merged_price_totals()]
+    return merge_spans(spans, ["symbol"], totals).select(
         "symbol",
         F.col("start").alias("session_start"),
         F.col("end").alias("session_end"),
-        *OHLCV,
-        rounded_mean(F.col("price_sum") * 100, F.col("cents"), F.col("tick_count")).alias("avg_price"),
+        *candles.OHLCV,
+        candles.avg_price_from_totals(),
     )
 
 
 def alert_episodes(ticks: DataFrame) -> DataFrame:
     """One row per longest run of a symbol's alerting minutes, so that a turbulent spell notifies once."""
-    alerts = minute_ranges(ticks).where("alert").withColumns(
-        {
-            "start": F.col("window_start"),
-            "end": plus_seconds("window_start", MINUTE),
-            "minute_count": F.lit(1),
-            "peak_spread_pct": F.col("spread_pct"),
-        }
-    )
+    as_span = {
+        "start": F.col("window_start"),
+        "end": plus_seconds("window_start", MINUTE),
+        "minute_count": F.lit(1),
+        "peak_spread_pct": F.col("spread_pct"),
+    }
     totals = [
         F.sum("minute_count").cast("int").alias("minute_count"),
         F.sum("tick_count").alias("tick_count"),
@@ -77,4 +73,5 @@ def alert_episodes(ticks: DataFrame) -> DataFrame:
         F.min("low").alias("low"),
         F.max("peak_spread_pct").alias("peak_spread_pct"),
     ]
-    return merge_spans(alerts, totals).withColumnsRenamed({"start": "episode_start", "end": "episode_end"})
+    episodes = merge_spans(candles.minute_ranges(ticks).where("alert").withColumns(as_span), ["symbol"], totals)
+    return episodes.withColumnsRenamed({"start": "episode_start", "end": "episode_end"})

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.prices import price_units, whole_quotient
-from wickwork.functions.times import utc_date
+from wickwork.functions.times import micros_between, utc_date
 from wickwork.operators.candles import ohlcv
 from wickwork.operators.ordering import ROWS_PER_SLICE, Slices, max_of, sum_of
 from wickwork.schemas import SYMBOL_DAY, TIME_ORDER
@@ -38,6 +38,24 @@ def running_vwap(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> Data
     )
 
 
+def time_weighted_prices(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Each symbol's daily mean price, in which a price weighs as much as the time until the next tick.
+
+    `twap` is null for a day whose ticks all have the same time.
+    """
+    slices = daily_slices(ticks, ["price"], rows_per_slice)
+    held = micros_between("previous.event_time", "event_time")
+    return (
+        slices.with_earlier(previous=max_of(F.struct(*TIME_ORDER, "price")))
+        .groupBy(*SYMBOL_DAY)
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.try_divide(F.sum(F.col("previous.price") * held), F.sum(held)).alias("twap"),
+        )
+    )
+
+
 def volume_bars(ticks: DataFrame, bar_volume: int = BAR_VOLUME, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Candles of deduplicated ticks by traded volume. Ticks aren't split, so bar numbers can skip."""
     slices = Slices(ticks.select("symbol", *TIME_ORDER, "price", "volume"), ["symbol"], TIME_ORDER, rows_per_slice)

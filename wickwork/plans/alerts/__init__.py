@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.operators import alerts, lateness, sessions
-from wickwork.operators.ticks import is_usable, message_ticks, priced_ticks, usable_ticks
-from wickwork.schemas import MESSAGE_POSITION
+from wickwork.operators.ticks import priced_ticks, usable_ticks
 from wickwork.sources.dataset import Dataset
-from wickwork.sources.scratch import materialize
 
 
 def price_alerts_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,27 +29,21 @@ def post_alert_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.post_alert_returns(priced_ticks(data.bronze, data.listed))
 
 
-def _replay(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    """The topic's ticks with what their partitions had seen before them. Payloads are parsed once."""
-    ticks = message_ticks(Dataset(spark, data_dir).messages, is_usable())
-    return lateness.with_latest_seen(materialize(ticks.select(*MESSAGE_POSITION, "symbol", "event_time", *values), "ticks"))
-
-
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ticks that arrived after the 10-second watermark had closed their minute."""
-    return lateness.late_ticks(_replay(spark, data_dir))
+    return lateness.late_ticks(Dataset(spark, data_dir).messages)
 
 
 def on_time_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the candles of a live job that drops late ticks, with what each candle lost."""
-    return lateness.on_time_candles(_replay(spark, data_dir, "price", "volume"))
+    return lateness.on_time_candles(Dataset(spark, data_dir).messages)
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each candidate watermark delay would lose."""
-    return lateness.delay_sweep(_replay(spark, data_dir, "volume"))
+    return lateness.delay_sweep(Dataset(spark, data_dir).messages)
 
 
 def record_time_candle_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the minute candles that change when ticks are windowed by record time."""
-    return lateness.record_time_differences(message_ticks(Dataset(spark, data_dir).messages, is_usable()))
+    return lateness.record_time_differences(Dataset(spark, data_dir).messages)

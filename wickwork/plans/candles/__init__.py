@@ -28,7 +28,13 @@ def merge_candle_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll one-minute fragments up to five-minute, hourly and daily candles."""
-    return candles.roll_up_fragments(Dataset(spark, data_dir).table("candle_fragments"))
+    return candles.roll_up(candles.minutes_from_fragments(Dataset(spark, data_dir).table("candle_fragments")))
+
+
+def daily_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the archived fragments and the ticks of bronze into one series of daily candles per symbol."""
+    data = Dataset(spark, data_dir)
+    return candles.daily_history(data.table("candle_fragments"), usable_ticks(data.bronze))
 
 
 def session_candles(spark: SparkSession, data_dir: str) -> DataFrame:

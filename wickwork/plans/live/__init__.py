@@ -25,6 +25,11 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.run_price_alerts(spark, Dataset(spark, data_dir).topic, *_new_run(spark))
 
 
+def stream_record_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the price alerts on the time of the messages, for feeds whose own clocks can't be trusted."""
+    return alerts.run_price_alerts(spark, Dataset(spark, data_dir).topic, *_new_run(spark), by_record_time=True)
+
+
 def stream_spike_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the live ticks that lie more than 3 percent above their minute's mean price."""
     return alerts.run_spike_alerts(spark, Dataset(spark, data_dir).topic, *_new_run(spark))

@@ -28,6 +28,11 @@ def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_series.running_vwap(materialize(ticks, "ticks"))
 
 
+def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average each symbol's daily prices by how long they stood, which bursts and repeats can't tilt."""
+    return tick_series.time_weighted_prices(_priced(spark, data_dir))
+
+
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each symbol's daily volatility from its tick-to-tick returns."""
     return tick_series.realized_volatility(_priced(spark, data_dir))

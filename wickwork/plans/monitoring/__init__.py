@@ -41,6 +41,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.consumer_lag(data.table("consumer_commits"), data.messages)
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the commits that set a consumer group back, which explain repeated work downstream."""
+    return delivery.rewinds(Dataset(spark, data_dir).table("consumer_commits"))
+
+
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unevenly keying by symbol loads the topic's partitions."""
     return delivery.partition_load(Dataset(spark, data_dir).messages)

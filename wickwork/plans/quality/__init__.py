@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.jobs import gates
-from wickwork.operators import profiling, validation
+from wickwork.operators import incidents, profiling, validation
 from wickwork.operators.payloads import field_census
 from wickwork.operators.suite import bronze_checks, run_checks
 from wickwork.sources.dataset import Dataset
@@ -66,6 +66,18 @@ def quality_trend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.hourly_trend(data.bronze, data.listed)
 
 
+def feed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spells of minutes in which bad rows crowded, each with its most common fault."""
+    data = Dataset(spark, data_dir)
+    return incidents.feed_incidents(data.bronze, data.listed)
+
+
+def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the symbols that fail the gate, telling misspelt ones that can be repaired from unknown ones."""
+    data = Dataset(spark, data_dir)
+    return incidents.unlisted_symbols(data.bronze, data.listed)
+
+
 def stratified_tick_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw twenty bronze rows of every symbol, at random but repeatably."""
     return profiling.stratified_sample(Dataset(spark, data_dir).bronze)
