@@ -1,12 +1,15 @@
-"""The Spark session and the input tables that the tests share."""
+"""The Spark session, the input tables and the simulated crash that the tests share."""
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
+from wickwork.sources.files import Location
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -19,6 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "2",
+        # The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "3g",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC and not on the hour, so that anything that depends on the session's zone fails.
@@ -48,3 +54,29 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def crash(monkeypatch: pytest.MonkeyPatch):
+    """A block in which a job must die just `before` or `after` it publishes a folder whose path has that text.
+
+    The first `skip` such folders are published as usual.
+    """
+    publish = Location.publish_as
+
+    @contextmanager
+    def crashing(before: str | None = None, after: str | None = None, skip: int = 0) -> Iterator[None]:
+        matches = count()
+
+        def publish_or_die(draft: Location, target: Location) -> None:
+            dies = (before or after) in target.path and next(matches) == skip
+            if after or not dies:
+                publish(draft, target)
+            if dies:
+                raise OSError("simulated crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(Location, "publish_as", publish_or_die)
+            yield
+
+    return crashing

@@ -31,8 +31,9 @@ def symbol_traits(ticks: DataFrame) -> DataFrame:
 def cluster_symbols(ticks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Give each symbol's traits a `cluster_id`, by k-means on their standardised logarithms."""
     traits = materialize(symbol_traits(ticks), "traits")
-    symbols = traits.count()
-    if symbols < 2:
+    symbols, different = traits.agg(F.count("*"), F.count_distinct(*_TRAITS)).first()
+    clusters = min(clusters, different)
+    if clusters < 2:
         return traits.withColumn("cluster_id", F.lit(0))
 
     logs = traits.withColumn("logs", array_to_vector(F.array(*[F.log1p(name) for name in _TRAITS])))

@@ -47,11 +47,13 @@ def _payload_text() -> Column:
 def _parse_whole(text: Column, schema: DataType) -> Column:
     """An array of the one JSON object that `text` consists of, or of null if it is anything else.
 
-    `from_json` ignores whatever follows the first value. Inside a list such text is a syntax error.
+    `from_json` ignores whatever follows the first value. So the text is parsed as the first item of a list,
+    and counts only if the second is a seal made from its hash, which no payload can contain itself.
     """
-    listed = F.concat(F.lit("["), text, F.lit(",null]"))
-    values = F.from_json(listed, ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))
+    seal = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(',{"symbol":"'), seal, F.lit('"}]'))
+    items = F.from_json(listed, ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.transform(F.array(items), lambda parsed: F.when(F.get(parsed, 1)["symbol"] == seal, F.get(parsed, 0)))
 
 
 def _decoded(is_object: Column, has_all_fields: Column, *values: Column) -> Column:
