@@ -4,7 +4,9 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -30,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Far from UTC and not on the hour, so that anything that depends on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[6]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -56,6 +58,15 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory, awkward_dir: str) -> str:
+    """All tables without any row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_table(table).slice(0, 0), folder / table.name)
+    return str(folder)
+
+
 @pytest.fixture
 def crash(monkeypatch: pytest.MonkeyPatch):
     """A block in which a job must die just `before` or `after` it publishes a folder whose path has that text.

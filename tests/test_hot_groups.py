@@ -79,8 +79,8 @@ def bars_by_hand(ticks: list[tuple]) -> list[tuple]:
 @pytest.mark.parametrize("tables, rows_per_slice", [("sample_dir", ROWS_PER_SLICE), ("awkward_dir", 3)])
 def test_range_bars_equal_a_plain_walk(spark, request, tables, rows_per_slice):
     data_dir = request.getfixturevalue(tables)
-    once_each = "SELECT DISTINCT ON (arrival) * FROM priced"
-    ticks = sql_rows(f"SELECT symbol, trade_date, event_time, price FROM ({once_each}) ORDER BY symbol, place", data_dir)
+    statement = "SELECT DISTINCT ON (symbol, place) symbol, trade_date, event_time, price FROM priced"
+    ticks = sql_rows(f"{statement} ORDER BY symbol, place", data_dir)
     assert_rows(range_bars(priced(Dataset(spark, data_dir)), rows_per_slice=rows_per_slice), bars_by_hand(ticks))
 
 
@@ -108,6 +108,8 @@ def test_components_follow_long_chains(spark):
     names = [f"S{number:03d}" for number in range(120)]
     chain = random.Random(5).sample(names[:100], 100)
     links = [*zip(chain, chain[1:]), *[(names[119], name) for name in names[100:119]]]
-    roots = connected_components(spark.createDataFrame(links, "a string, b string"))
+    many_tasks = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_tasks):
+        roots = connected_components(spark.createDataFrame(links, "a string, b string"))
     assert rows_of(roots) == [(name, names[0] if name < names[100] else names[100]) for name in names]
     assert values_of(connected_components(spark.createDataFrame([], "a string, b string")), "node") == []

@@ -76,7 +76,8 @@ def test_a_backfill_is_merged_once_and_its_misfits_are_kept(spark, data, tmp_pat
 
 def test_compaction_describes_each_event_date(spark, sample_dir):
     statement = """
-        SELECT trade_date, count(*), count(DISTINCT symbol), coalesce(sum(volume), 0), min(event_time), max(event_time), 1
+        SELECT trade_date, count(*), count(DISTINCT symbol), coalesce(sum(volume), 0),
+               min(event_time), max(event_time), 1
         FROM bronze GROUP BY trade_date
     """
     assert_rows(ingestion.bronze_compaction(spark, sample_dir), sql_rows(statement, sample_dir))
@@ -93,7 +94,8 @@ def test_a_compacted_copy_is_published_only_if_it_has_every_row(spark, data, tmp
 
 
 def test_silver_accounts_for_every_bronze_row(spark, tmp_path):
-    rows = bronze_of(spark, tick(0, 0.5), tick(0, 101.0), tick(0, 102.0), tick(1, timestamp="soon"), tick(2, symbol="X"))
+    same_event = [tick(0, 0.5), tick(0, 101.0), tick(0, 102.0)]
+    rows = bronze_of(spark, *same_event, tick(1, timestamp="soon"), tick(2, symbol="X"))
     for _ in range(2):
         build = silver.build_silver(rows, symbols(spark, "AAA"), str(tmp_path))
     assert (build.kept, build.rejected, build.duplicates) == (2, 2, 1)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, OPENING, at, bronze_of, bronze_row, frame, tick
+from tests.builders import DAY, OPENING, at, bronze_of, bronze_row, frame, symbols, tick
 from tests.comparison import assert_rows, rows_of, sql_rows, values_of
 from wickwork.models.alert_forecast import minute_examples, score_next_minute_alerts
 from wickwork.models.anomalies import score_ticks
@@ -73,6 +73,14 @@ def test_volume_forecast_beats_yesterday_and_zero(spark, request, tables):
     assert error < sum(actual for *_, actual, _ in found)
 
 
+def test_volume_forecast_repeats_yesterday_where_that_has_been_best(spark):
+    habits = {"AAA": 0, "BBB": 3_600}
+    payloads = [tick(time - age * DAY, symbol=symbol) for symbol, time in habits.items() for age in (0, 1, 4)]
+    ticks = usable_ticks(bronze_of(spark, *payloads * 30))
+    forecast = forecast_hourly_volume(ticks, symbols(spark, *habits), OPENING.date())
+    assert all(actual == expected for actual, expected in rows_of(forecast, "actual_volume", "forecast_volume"))
+
+
 def test_volume_forecast_does_not_see_its_day(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     ticks, day = traded_ticks(data.bronze, data.listed), latest_ingestion_date(data.bronze)
@@ -112,7 +120,8 @@ def test_fewer_symbols_than_clusters_get_one_each(spark):
 def test_planted_faults_get_the_only_high_scores(spark):
     chance, rows = random.Random(4), []
     for offset in range(900):
-        payload = tick(offset * 3, round(200 + offset / 30 + chance.gauss(0, 0.1), 2), volume=chance.randrange(100, 900))
+        price = round(200 + offset / 30 + chance.gauss(0, 0.1), 2)
+        payload = tick(offset * 3, price, volume=chance.randrange(100, 900))
         rows.append(bronze_row(offset, payload, ingested=offset * 3 + chance.uniform(0, 10)))
     rows[100]["price"] *= 1.2
     rows[200]["volume"] = 900_000
@@ -144,7 +153,8 @@ def test_planted_turbulent_spells_are_found(spark):
 
 
 def test_every_traded_minute_gets_a_regime(spark, awkward_dir):
-    labelled = rows_of(learning.volatility_regimes(spark, awkward_dir), "symbol", "window_start", "turbulent_probability")
+    regimes = learning.volatility_regimes(spark, awkward_dir)
+    labelled = rows_of(regimes, "symbol", "window_start", "turbulent_probability")
     minutes = sql_rows("SELECT symbol, window_start FROM priced_minutes", awkward_dir)
     assert [row[:2] for row in labelled] == sorted(minutes)
     assert all(0 <= row[2] <= 1 for row in labelled)

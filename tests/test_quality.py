@@ -88,15 +88,15 @@ def test_a_broken_schema_stops_the_quarantine_before_it_writes(spark, listed, tm
 
 def test_clean_batches_are_promoted_once_even_after_a_stop(spark, listed, tmp_path, crash):
     batches = {10: [tick(0), tick(1)], 20: [tick(2), tick(3, 0.5)], 30: [tick(4), tick(4)], 40: [tick(0)]}
-    rows = [bronze_row(time + place, batch[place], ingested=time) for time, batch in batches.items() for place in (0, -1)]
+    rows = [bronze_row(*entry, ingested=time) for time, batch in batches.items() for entry in enumerate(batch, time)]
     promoted, verdicts = AppendTable(spark, f"{tmp_path}/promoted"), AppendTable(spark, f"{tmp_path}/verdicts")
 
     with crash(before="/promoted/load="):
         promote_batches(frame(spark, rows[:4]), listed, promoted, verdicts)
     for _ in range(2):
-        judged = promote_batches(frame(spark, rows[:-1]), listed, promoted, verdicts)
+        judged = promote_batches(frame(spark, rows), listed, promoted, verdicts)
 
-    assert values_of(promoted.read(), "kafka_offset") == [9, 10, 40]
+    assert values_of(promoted.read(), "kafka_offset") == [10, 11, 40]
     assert rows_of(judged) == [
         (at(10), 2, "", True),
         (at(20), 2, "price_range", False),

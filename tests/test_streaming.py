@@ -5,9 +5,10 @@ import logging
 
 import pytest
 
-from tests.builders import DAY, Feed, at, lines_in, message, symbols, tick
+from tests.builders import DAY, Feed, at, bronze_of, lines_in, message, symbols, tick
 from tests.comparison import rows_of, sql_rows, values_of
 from wickwork.plans import live
+from wickwork.sources.tables import AppendTable
 from wickwork.streaming import alerts, live_tables, windows
 from wickwork.streaming.ingest import ingest_bronze
 from wickwork.streaming.runner import StreamRun
@@ -54,6 +55,13 @@ def test_ingestion_neither_loses_nor_doubles_a_row(spark, feed, run, output, cra
     assert "'price_range': 2" in caplog.text
 
 
+def test_ingestion_goes_on_behind_bronze_with_a_new_checkpoint(spark, feed, run, output):
+    AppendTable(spark, output).append(bronze_of(spark, tick(0), tick(1)))
+    feed.deliver([message(1, tick(1)), message(2, tick(2)), message(0, tick(3), partition=1)])
+    bronze = ingest_bronze(spark, feed.topic, output, run, after_stored=True)
+    assert rows_of(bronze, "kafka_partition", "kafka_offset") == [(0, 0), (0, 1), (0, 2), (1, 0)]
+
+
 def test_a_candle_waits_for_stragglers_and_is_emitted_once(spark, feed, run, output, tmp_path, crash):
     def candles():
         emitted = alerts.run_price_alerts(spark, feed.topic, output, run)

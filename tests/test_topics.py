@@ -50,7 +50,8 @@ def test_kafka_is_read_from_the_earliest_offset_and_written_idempotently():
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "500",
     }
-    assert topic.write_options().items() >= {("topic", "ticks"), ("kafka.acks", "all"), ("kafka.enable.idempotence", "true")}
+    safe_delivery = {"topic": "ticks", "kafka.acks": "all", "kafka.enable.idempotence": "true"}
+    assert topic.write_options().items() >= safe_delivery.items()
     with pytest.raises(ValueError):
         open_topic("kafka://one:9092")
 

@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 # How each parameter of a command is read. Its default comes from the command's signature.
 _OPTIONS = {
+    "after_stored": {"action": "store_true", "help": "skip offsets that bronze has reached, after a lost checkpoint"},
     "bronze": {"help": "the bronze table"},
     "commits": {"help": "the table of committed offsets"},
     "data": {"help": "the folder of the input tables"},

@@ -57,9 +57,11 @@ def resume(
     consumers.resume_group(spark, topic, AppendTable(spark, commits), output, run, group)
 
 
-def ingest(spark: SparkSession, topic: Topic, bronze: str, run: StreamRun, delta: bool = False) -> None:
+def ingest(
+    spark: SparkSession, topic: Topic, bronze: str, run: StreamRun, delta: bool = False, after_stored: bool = False
+) -> None:
     """Append every message of the topic to the bronze table, parsed and with its lineage."""
-    ingest_bronze(spark, topic, bronze, run, delta=delta)
+    ingest_bronze(spark, topic, bronze, run, delta=delta, after_stored=after_stored)
 
 
 def alerts(

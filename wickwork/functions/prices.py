@@ -57,9 +57,14 @@ def percent_change(start: Column, end: Column) -> Column:
     return _from_hundredths((end - start) / start * 10_000, (exact_price(end) - base) * 10_000, base)
 
 
-def spread_pct(low: str = "low", high: str = "high") -> Column:
+def range_pct() -> Column:
+    """A candle's range in percent of its positive low, unrounded."""
+    return (F.col("high") - F.col("low")) / F.col("low") * 100
+
+
+def spread_pct() -> Column:
     """A candle's range in percent of its low, to 2 places; 0 unless the low is positive."""
-    return F.when(F.col(low) > 0, percent_change(F.col(low), F.col(high))).otherwise(0.0)
+    return F.when(F.col("low") > 0, percent_change(F.col("low"), F.col("high"))).otherwise(0.0)
 
 
 def _cent_sums(price: Column) -> tuple[Column, Column]:

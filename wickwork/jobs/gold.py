@@ -51,7 +51,8 @@ def load_minute_candles(bronze: DataFrame, path: str) -> DataFrame:
 
     ticks = usable_ticks(bronze).withColumn("last_load_date", utc_date("ingestion_timestamp"))
     reaches = F.max(F.unix_micros("ingestion_timestamp")).alias("reaches")
-    parts = materialize(revisable_candles(ticks, [*_MINUTE_KEYS, "last_load_date"], reaches), "loads")
+    parts = revisable_candles(ticks, [*_MINUTE_KEYS, "last_load_date"], reaches)
+    parts = materialize(parts, "loads", partition_by="last_load_date")
     loads = parts.groupBy("last_load_date").agg(F.max("reaches"), F.collect_set("trade_date")).collect()
 
     changes = parts.drop("reaches").withColumn("load_count", F.lit(1))

@@ -59,8 +59,8 @@ def _price_norms(ticks: DataFrame) -> DataFrame:
 
 def _symbol_norms(ticks: DataFrame) -> DataFrame:
     """Per symbol, the usual trade size and latency. Symbols with few ticks lean on the whole market's."""
-    own = ticks.groupBy("symbol").agg(F.count("*").alias("ticks"), *_centre_and_spread("volume"), *_centre_and_spread("latency"))
-    own = materialize(own, "norms")
+    usual = [*_centre_and_spread("volume"), *_centre_and_spread("latency")]
+    own = materialize(ticks.groupBy("symbol").agg(F.count("*").alias("ticks"), *usual), "norms")
     names = own.columns[2:]
     market = own.agg(F.struct(*[F.percentile(name, 0.5, F.col("ticks")).alias(name) for name in names])).scalar()
     trust = F.col("ticks") / (F.col("ticks") + _TICKS_FOR_OWN_NORM)
@@ -83,7 +83,8 @@ def score_ticks(ticks: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame
         f"{name}_score": (value - F.col(f"{name}_centre")) / F.greatest(f"{name}_spread", F.lit(_LEAST_SPREAD[name]))
         for name, value in _measures().items()
     }
-    strongest = F.greatest(*[F.struct(F.abs(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in _LEAST_SPREAD])
+    signals = [F.struct(F.abs(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in _LEAST_SPREAD]
+    strongest = F.greatest(*signals)
     return normed.withColumns(scores).select(
         *LOG_ORDER,
         "symbol",

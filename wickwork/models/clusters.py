@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.functions.prices import range_pct
 from wickwork.operators.candles import price_range, tick_count
 from wickwork.schemas import SYMBOL_MINUTE
 from wickwork.sources.scratch import materialize
@@ -24,7 +25,7 @@ def symbol_traits(ticks: DataFrame) -> DataFrame:
     return minutes.groupBy("symbol").agg(
         F.sum("tick_count").alias("tick_count"),
         (F.sum("volume") / F.sum("tick_count")).alias("avg_volume"),
-        F.avg((F.col("high") - F.col("low")) / F.col("low") * 100).alias("avg_spread_pct"),
+        F.avg(range_pct()).alias("avg_spread_pct"),
     )
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.functions.prices import range_pct
 from wickwork.functions.times import MINUTE, period_number, utc_date
 from wickwork.operators.candles import price_range, tick_count
 from wickwork.session import shuffle_partitions
@@ -38,7 +39,7 @@ def label_regimes(ticks: DataFrame) -> DataFrame:
     minutes = (
         ticks.groupBy("symbol", period_number("event_time", MINUTE).alias("minute"))
         .agg(*price_range(), tick_count())
-        .select("symbol", "minute", "tick_count", ((F.col("high") - F.col("low")) / F.col("low") * 100).alias("range_pct"))
+        .select("symbol", "minute", "tick_count", range_pct().alias("range_pct"))
     )
     window_start = F.timestamp_seconds(F.col("minute") * MINUTE)
     fitted = (

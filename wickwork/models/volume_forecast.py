@@ -1,16 +1,18 @@
 """Each symbol's traded volume for every hour of a day, forecast from the days before it.
 
-The forecast is the symbol's median daily volume, spread over the day as the market's volume usually is.
+The forecast mixes two predictors: the symbol's median daily volume, spread over the day as the market's
+volume usually is, and its volume in the same hour of the latest day. The mix is the one that would have
+forecast that latest day best.
+
 It aims at the least absolute error, so at the median of an hour and not its mean. Volume comes in bursts,
-which puts the median lower: at zero where hardly a tick is expected, and elsewhere by a factor that is
-fitted on the past.
+which puts the median lower: at zero where hardly a tick is expected, and elsewhere by a fitted factor.
 """
 
 from collections import defaultdict
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import DAY, HOUR, period_number
@@ -23,7 +25,11 @@ _HOURS = DAY // HOUR
 # A date with less than this share of the usual volume is a holiday, or only holds misdated ticks.
 _TRADING_DAY_SHARE = 0.1
 _TICKS_FOR_ANY_VOLUME = 2
-_FACTORS = tuple(np.linspace(0.5, 1.1, 13).tolist())
+# A symbol whose ticks rise or fall by this factor has started or stopped trading, and its past says nothing.
+_BREAK_FACTOR = 50
+
+_FACTORS = tuple(np.linspace(0.5, 1.0, 21).tolist())
+_LATEST_DAY_WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 def forecast_hourly_volume(ticks: DataFrame, listed: DataFrame, test_date: date | None) -> DataFrame:
@@ -33,25 +39,20 @@ def forecast_hourly_volume(ticks: DataFrame, listed: DataFrame, test_date: date
     hourly = materialize(ticks.groupBy(*SYMBOL_DAY, hour).agg(*totals), "volumes")
 
     dates, shares = _market_pattern(hourly, test_date)
-    past = hourly.where(F.col("trade_date").isin(dates))
-    typical = materialize(_typical_hours(past, listed, len(dates), shares), "volumes")
-    factor = _best_factor(typical, past, len(dates))
+    cells = _cells(hourly, listed, [test_date, *dates], shares)
+    on_typical, on_latest = _best_mix(cells, len(dates)) if len(dates) > 1 else (1.0, 0.0)
 
     test_day = F.lit(test_date).cast("date")
-    return (
-        typical.where(test_day.isNotNull())
-        .join(hourly.where(F.col("trade_date") == test_day), ["symbol", "hour"], "left")
-        .select(
-            "symbol",
-            F.timestamp_seconds(F.unix_date(test_day).cast("long") * DAY + F.col("hour") * HOUR).alias("hour_start"),
-            F.zeroifnull("volume").alias("actual_volume"),
-            (F.col("typical") * factor).alias("forecast_volume"),
-        )
+    return cells.where(test_day.isNotNull()).select(
+        "symbol",
+        F.timestamp_seconds(F.unix_date(test_day).cast("long") * DAY + F.col("hour") * HOUR).alias("hour_start"),
+        _volume(0).alias("actual_volume"),
+        (_typical(0, len(dates)) * on_typical + _volume(1) * on_latest).alias("forecast_volume"),
     )
 
 
 def _market_pattern(hourly: DataFrame, test_date: date | None) -> tuple[list[date], list[float]]:
-    """The recent trading dates that are like `test_date`, and each hour's usual share of their volume."""
+    """The recent trading dates that are like `test_date`, latest first, and each hour's share of their volume."""
     recent = [test_date - timedelta(back) for back in range(1, LOOKBACK_DAYS + 1)] if test_date else []
     alike = [day for day in recent if (day.weekday() < 5) == (test_date.weekday() < 5)]
     market = hourly.where(F.col("trade_date").isin(alike)).groupBy("trade_date", "hour").agg(F.sum("volume"))
@@ -62,38 +63,64 @@ def _market_pattern(hourly: DataFrame, test_date: date | None) -> tuple[list[dat
         return [], [0.0] * _HOURS
 
     usual = np.quantile([hours.sum() for hours in volumes.values()], 0.75)
-    dates = sorted(day for day, hours in volumes.items() if hours.sum() >= _TRADING_DAY_SHARE * usual)
+    dates = sorted((day for day, hours in volumes.items() if hours.sum() >= _TRADING_DAY_SHARE * usual), reverse=True)
     pattern = np.median([volumes[day] for day in dates], axis=0)
     return dates, (pattern / max(pattern.sum(), 1)).tolist()
 
 
-def _typical_hours(past: DataFrame, listed: DataFrame, date_count: int, shares: list[float]) -> DataFrame:
-    """The `typical` volume of every listed symbol and hour, before the fitted factor."""
+def _cells(hourly: DataFrame, listed: DataFrame, dates: list[date | None], shares: list[float]) -> DataFrame:
+    """A row per listed symbol and hour. Its arrays have the hour's or the whole day's total on each of the dates."""
+    on_date = [F.col("trade_date") == F.lit(day).cast("date") for day in dates]
 
-    def daily_median(name: str):
-        # Dates without ticks have no row. They sort last, where `get` finds nothing.
-        descending = F.sort_array(F.collect_list(name), asc=False)
-        return sum(F.zeroifnull(F.get(descending, place)) for place in ((date_count - 1) // 2, date_count // 2)) / 2
+    def by_date(name: str) -> Column:
+        return F.array(*[F.zeroifnull(F.sum(F.when(on, F.col(name)))) for on in on_date])
+
+    def over_day(name: str) -> Column:
+        return F.array(*[F.sum(F.col(name)[age]).over(Window.partitionBy("symbol")) for age in range(len(dates))])
 
-    daily = past.groupBy(*SYMBOL_DAY).agg(F.sum("volume").alias("volume"), F.sum("ticks").alias("ticks"))
-    levels = daily.groupBy("symbol").agg(daily_median("volume").alias("level"), daily_median("ticks").alias("activity"))
-    share = F.col("share")
-    thinning = 1 - _TICKS_FOR_ANY_VOLUME / F.greatest(F.col("activity") * share, F.lit(_TICKS_FOR_ANY_VOLUME))
     return (
-        listed.join(levels, "symbol", "left")
-        .select("*", F.posexplode(F.lit(shares)).alias("hour", "share"))
-        .select("symbol", "hour", (F.zeroifnull("level") * share * thinning).alias("typical"))
+        listed.select("symbol", F.posexplode(F.lit(shares)).alias("hour", "share"))
+        .join(hourly.where(F.col("trade_date").isin(dates)), ["symbol", "hour"], "left")
+        .groupBy("symbol", "hour", "share")
+        .agg(by_date("volume").alias("volumes"), by_date("ticks").alias("ticks"))
+        .withColumns({"daily_volumes": over_day("volumes"), "daily_ticks": over_day("ticks")})
+    )
+
+
+def _volume(age: int) -> Column:
+    """A cell's volume so many trading dates before the test date."""
+    return F.zeroifnull(F.get("volumes", age))
+
+
+def _typical(age: int, days: int) -> Column:
+    """A cell's typical volume, judging by so many `days` before the date of the given age."""
+
+    def median(name: str) -> Column:
+        in_order = F.sort_array(F.slice(name, age + 2, days))
+        return (F.get(in_order, (days - 1) // 2) + F.get(in_order, days // 2)) / 2
+
+    change = (F.get("daily_ticks", age + 1) + 1) / (median("daily_ticks") + 1)
+    steady = change.between(1 / _BREAK_FACTOR, _BREAK_FACTOR)
+    volume, ticks = (
+        F.when(steady, median(name)).otherwise(F.get(name, age + 1)) * F.col("share")
+        for name in ("daily_volumes", "daily_ticks")
     )
+    return F.zeroifnull(volume) * (1 - _TICKS_FOR_ANY_VOLUME / F.greatest(ticks, F.lit(_TICKS_FOR_ANY_VOLUME)))
 
 
-def _best_factor(typical: DataFrame, past: DataFrame, date_count: int) -> float:
-    """The factor on `typical` that would have had the least absolute error over the past dates."""
-    observed = past.groupBy("symbol", "hour").agg(F.collect_list("volume").alias("volumes"))
-    cells = (
-        typical.where(F.col("typical") > 0)
-        .join(observed, ["symbol", "hour"], "left")
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(date_count - 1))))
+def _best_mix(cells: DataFrame, days: int) -> tuple[float, float]:
+    """The weights on the two predictors that would have had the least absolute error on the latest past date."""
+    predictors = cells.select(
+        _volume(1).alias("actual"), _typical(1, days - 1).alias("typical"), _volume(2).alias("latest")
+    )
+    factor, weight = F.col("factor"), F.col("weight")
+    forecast = factor * ((1 - weight) * F.col("typical") + weight * F.col("latest"))
+    best = (
+        predictors.withColumn("factor", F.explode(F.lit(list(_FACTORS))))
+        .withColumn("weight", F.explode(F.lit(list(_LATEST_DAY_WEIGHTS))))
+        .groupBy(factor, weight)
+        .agg(F.sum(F.abs(F.col("actual") - forecast)).alias("error"))
+        .orderBy("error", weight, factor.desc())
+        .first()
     )
-    actual = F.zeroifnull(F.get("volumes", "place"))
-    errors = cells.agg(*[F.zeroifnull(F.sum(F.abs(actual - factor * F.col("typical")))) for factor in _FACTORS]).first()
-    return _FACTORS[int(np.argmin(errors))]
+    return best.factor * (1 - best.weight), best.factor * best.weight

@@ -89,7 +89,10 @@ def post_alert_returns(ticks: DataFrame, horizons: Sequence[int] = HORIZON_MINUT
     )
     in_day = Window.partitionBy("symbol", "day").orderBy("minute")
     outcomes = [
-        F.struct(F.lit(horizon).alias("horizon_minutes"), F.last("last_tick").over(in_day.rangeBetween(0, horizon)).alias("later"))
+        F.struct(
+            F.lit(horizon).alias("horizon_minutes"),
+            F.last("last_tick").over(in_day.rangeBetween(0, horizon)).alias("later"),
+        )
         for horizon in horizons
     ]
     close, later_price = F.col("last_tick.price"), F.col("later.price")

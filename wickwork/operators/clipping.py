@@ -11,10 +11,10 @@ from bisect import bisect_left, bisect_right
 from decimal import Decimal
 from fractions import Fraction
 from functools import reduce
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -49,9 +49,8 @@ def clip_prices(ticks: DataFrame, deviations: float = CLIP_DEVIATIONS) -> DataFr
     prices = ticks.select(*SYMBOL_DAY, "price")
     passes = []
     while True:
-        clipped = _cent_histogram(prices).groupBy(*SYMBOL_DAY).applyInArrow(
-            lambda cents: _clip(cents, reach), from_arrow_schema(_PASS_SCHEMA)
-        )
+        days = _cent_histogram(prices).groupBy(*SYMBOL_DAY)
+        clipped = days.applyInArrow(lambda cents: _clip(cents, reach), from_arrow_schema(_PASS_SCHEMA))
         passes.append(materialize(clipped, "clipping"))
         limits = passes[-1].where(~F.col("settled")).select(*SYMBOL_DAY, "lower_units", "upper_units")
         if limits.isEmpty():
@@ -59,7 +58,7 @@ def clip_prices(ticks: DataFrame, deviations: float = CLIP_DEVIATIONS) -> DataFr
         within = price_units(F.col("price")).between(F.col("lower_units"), F.col("upper_units"))
         prices = materialize(lookup_join(prices, limits, SYMBOL_DAY).where(within).select(*prices.columns), "clipping")
 
-    def final(name: str):
+    def final(name: str) -> Column:
         return F.max(F.when(F.col("settled"), F.col(name)))
 
     return (
@@ -96,17 +95,29 @@ def _units(price: float) -> int:
     return int(Fraction(str(price)) * UNITS_PER_PRICE)
 
 
+def _running_totals(histogram: pa.Table) -> list[np.ndarray]:
+    """Before each cent and after the last: the ticks so far, their summed units and their summed squares.
+
+    The arrays hold Python integers, which don't overflow.
+    """
+    counts, cents = (histogram[name].to_numpy().astype(object) for name in ("ticks", "cent"))
+    offsets, squared_offsets = (
+        np.array([int(value or 0) for value in histogram[name].to_numpy()], object)
+        for name in ("offsets", "squared_offsets")
+    )
+    centres = cents * _UNITS_PER_CENT
+    sums = counts * centres + offsets
+    squares = centres * (sums + offsets) + squared_offsets
+    return [np.insert(values, 0, 0).cumsum() for values in (counts, sums, squares)]
+
+
 def _clip(histogram: pa.Table, reach: Fraction) -> pa.Table:
     """Clip one day's histogram in integer arithmetic, as far as whole cents can decide."""
     histogram = histogram.sort_by("cent")
-    counts, least, greatest = (histogram[name].to_pylist() for name in ("ticks", "least", "greatest"))
-    centres = [cent * _UNITS_PER_CENT for cent in histogram["cent"].to_pylist()]
-    offsets, squared = ([int(value or 0) for value in histogram[name].to_pylist()] for name in ("offsets", "squared_offsets"))
-    sums = [n * centre + offset for n, centre, offset in zip(counts, centres, offsets)]
-    squares = [centre * (total + offset) + extra for centre, total, offset, extra in zip(centres, sums, offsets, squared)]
-    running = [list(accumulate(values, initial=0)) for values in (counts, sums, squares)]
-
-    start, stop, rounds = 0, len(counts), 0
+    least, greatest = (histogram[name].to_numpy().tolist() for name in ("least", "greatest"))
+    running = _running_totals(histogram)
+
+    start, stop, rounds = 0, len(histogram), 0
     while True:
         count, total, square_total = (values[stop] - values[start] for values in running)
         # |price - mean| <= reach * deviation, multiplied by the count.

@@ -18,10 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     length of a chain.
     """
     links = links.toDF("node", "root")
+    both_ways = F.array(F.struct("node", "root"), F.struct(F.col("root").alias("node"), F.col("node").alias("root")))
     while True:
-        ends = F.array(F.struct("node", "root"), F.struct(F.col("root").alias("node"), F.col("node").alias("root")))
-        shortened = links.select(F.inline(ends)).repartition("node").mapInArrow(_link_to_roots, "node string, root string")
-        links = materialize(shortened.distinct(), "links")
+        by_node = links.select(F.inline(both_ways)).repartition("node")
+        links = materialize(by_node.mapInArrow(_link_to_roots, "node string, root string").distinct(), "links")
         if links.groupBy("node").count().where(F.col("count") > 1).isEmpty():
             return links
 

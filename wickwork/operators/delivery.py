@@ -185,7 +185,8 @@ def reconcile(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     topic, bronze = (lookup_join(side, overlaps, ["kafka_partition"], "left") for side in (topic, bronze))
 
     def versions(rows: DataFrame, in_topic: bool) -> DataFrame:
-        return rows.select(*BRONZE_POSITION, F.struct(*_COMPARED_FIELDS).alias("tick"), F.lit(in_topic).alias("in_topic"))
+        tick = F.struct(*_COMPARED_FIELDS).alias("tick")
+        return rows.select(*BRONZE_POSITION, tick, F.lit(in_topic).alias("in_topic"))
 
     status = (
         F.when(F.bool_and("in_topic"), "lost")
@@ -206,9 +207,8 @@ def reconcile(messages: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def unlanded(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     """The messages, once each, at positions that no bronze row has."""
-    landed = bronze.groupBy(F.col("kafka_partition").alias("msg_partition"), offset_word("kafka_offset").alias("word")).agg(
-        offset_bits("kafka_offset").alias("landed_bits")
-    )
+    words = bronze.groupBy(F.col("kafka_partition").alias("msg_partition"), offset_word("kafka_offset").alias("word"))
+    landed = words.agg(offset_bits("kafka_offset").alias("landed_bits"))
     return (
         messages.distinct()
         .withColumn("word", offset_word("msg_offset"))

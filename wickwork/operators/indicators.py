@@ -28,7 +28,9 @@ def _window_start() -> Column:
     return F.timestamp_seconds(F.col("period") * MINUTE).alias("window_start")
 
 
-def moving_average_bands(ticks: DataFrame, length: int = BAND_CANDLES, deviations: float = BAND_DEVIATIONS) -> DataFrame:
+def moving_average_bands(
+    ticks: DataFrame, length: int = BAND_CANDLES, deviations: float = BAND_DEVIATIONS
+) -> DataFrame:
     """The mean of each symbol's last `length` minute closes with bands either side; null until it has them."""
     minutes = closes(ticks).withColumn("day", F.floor(F.col("period") / _MINUTES_PER_DAY))
 
@@ -46,9 +48,10 @@ def moving_average_bands(ticks: DataFrame, length: int = BAND_CANDLES, deviation
     mean = F.when(F.count("*").over(recent) == length, F.avg("close").over(recent))
     margin = F.stddev_pop("close").over(recent) * deviations
     return (
-        minutes.unionByName(lead_ins)
+        minutes.withColumn("is_own", F.lit(True))
+        .unionByName(lead_ins.withColumn("is_own", F.lit(False)))
         .withColumns({"moving_avg": mean, "upper_band": mean + margin, "lower_band": mean - margin})
-        .where(F.col("period") >= F.col("day") * _MINUTES_PER_DAY)
+        .where("is_own")
         .select("symbol", _window_start(), "close", "moving_avg", "upper_band", "lower_band")
     )
 
@@ -70,35 +73,39 @@ def ema_signals(ticks: DataFrame, spans: tuple[int, int] = EMA_SPANS) -> DataFra
         gain = kept * F.sum((1 - decay) * F.col("close") / kept).over(in_block)
         return F.struct(kept.alias("kept"), gain.alias("gain"))
 
-    def advance(start: Column, by: Column) -> Column:
-        return start * by["kept"] + by["gain"]
-
-    def starts(name: str) -> Column:
-        first_close = F.array(F.col("blocks")[0]["first_close"])
-        return F.aggregate(
-            "blocks", first_close, lambda known, block: F.array_append(known, advance(F.element_at(known, -1), block[name]))
-        )
-
     minutes = (
         closes(ticks)
         .withColumn("block", F.floor(F.col("period") / block_minutes))
         .withColumn("step", F.row_number().over(in_block))
         .withColumns({name: course(decay) for name, decay in decays.items()})
     )
-    blocks = minutes.groupBy("symbol", "block").agg(
-        F.min_by("close", step).alias("first_close"), *[F.max_by(name, step).alias(name) for name in decays]
-    )
-    block_starts = (
-        blocks.groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "first_close", *decays))).alias("blocks"))
-        .select("symbol", "blocks.block", *[starts(name).alias(f"{name}_start") for name in decays])
-        .select("symbol", F.inline(F.arrays_zip("block", *[f"{name}_start" for name in decays])))
-    )
-    fast, slow = (advance(F.col(f"{name}_start"), F.col(name)) for name in decays)
+    fast, slow = (_advance(F.col(f"{name}_start"), F.col(name)) for name in decays)
     trend = F.when(fast / slow > TREND_BAND[1], 1).when(fast / slow < TREND_BAND[0], -1).otherwise(0)
     averages = [average.alias(name) for name, average in zip(decays, (fast, slow))]
-    return minutes.join(block_starts, ["symbol", "block"], "left").select(
-        "symbol", _window_start(), "close", *averages, trend.alias("trend")
+    started = minutes.join(_block_starts(minutes, list(decays)), ["symbol", "block"], "left")
+    return started.select("symbol", _window_start(), "close", *averages, trend.alias("trend"))
+
+
+def _advance(start: Column, course: Column) -> Column:
+    return start * course["kept"] + course["gain"]
+
+
+def _block_starts(minutes: DataFrame, averages: list[str]) -> DataFrame:
+    """The value with which each average begins each block, by a fold over the symbol's whole blocks."""
+    whole_courses = [F.max_by(name, "step").alias(name) for name in averages]
+    blocks = minutes.groupBy("symbol", "block").agg(F.min_by("close", "step").alias("first_close"), *whole_courses)
+
+    def starts(name: str) -> Column:
+        def with_next(known: Column, block: Column) -> Column:
+            return F.array_append(known, _advance(F.element_at(known, -1), block[name]))
+
+        return F.aggregate("blocks", F.array(F.col("blocks")[0]["first_close"]), with_next).alias(f"{name}_start")
+
+    return (
+        blocks.groupBy("symbol")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "first_close", *averages))).alias("blocks"))
+        .select("symbol", "blocks.block", *map(starts, averages))
+        .select("symbol", F.inline(F.arrays_zip("block", *[f"{name}_start" for name in averages])))
     )
 
 
@@ -110,7 +117,10 @@ def top_movers(daily: DataFrame, places: int = BOARD_PLACES) -> DataFrame:
         "losers": F.when(change < 0, -change),
         "most_traded": F.col("volume"),
     }
-    entries = [F.struct(F.lit(board).alias("board"), score.cast("decimal(22,2)").alias("score")) for board, score in scores.items()]
+    entries = [
+        F.struct(F.lit(board).alias("board"), score.cast("decimal(22,2)").alias("score"))
+        for board, score in scores.items()
+    ]
     ranking = Window.partitionBy("trade_date", "board").orderBy(F.desc("score"), "symbol")
     return (
         daily.withColumn("change_pct", percent_change(F.col("open"), F.col("close")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.schemas import SYMBOL_DAY
@@ -53,7 +53,7 @@ def approximate_percentiles(
     mass = F.col(weight)
     shards = min(shuffle_partitions(rows.sparkSession), _MAX_SHARDS)
 
-    def share_so_far(*group: str):
+    def share_so_far(*group: str) -> Column:
         whole = Window.partitionBy(*group)
         return F.sum(mass).over(whole.orderBy(value)) / F.sum(mass).over(whole)
 
@@ -66,7 +66,9 @@ def approximate_percentiles(
         .groupBy(*keys, "shard", "point")
         .agg(F.min(value).alias(value), F.sum(mass).alias(weight))
     )
-    found = [F.min(F.when(F.col("share") >= percent / 100, F.col(value))).alias(name) for name, percent in percents.items()]
+    found = [
+        F.min(F.when(F.col("share") >= percent / 100, F.col(value))).alias(name) for name, percent in percents.items()
+    ]
     return points.withColumn("share", share_so_far(*keys)).groupBy(*keys).agg(F.sum(mass).alias(weight), *found)
 
 

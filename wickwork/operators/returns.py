@@ -27,7 +27,7 @@ _ROUNDING_NOISE = 1e-15
 
 _SIDE_MOMENTS = ("mean", "squares", "least", "greatest")
 _MOMENTS = ("products", *[f"{moment}_{side}" for side in "ab" for moment in _SIDE_MOMENTS])
-_PAIR_SCHEMA = ", ".join(["symbol_a string", "symbol_b string", "overlap long", *[f"{name} double" for name in _MOMENTS]])
+_PAIR_SCHEMA = "symbol_a string, symbol_b string, overlap long, " + ", ".join(f"{name} double" for name in _MOMENTS)
 
 
 def period_returns(ticks: DataFrame, seconds: int = RETURN_SECONDS) -> DataFrame:
@@ -48,6 +48,7 @@ def market_betas(returns: DataFrame) -> DataFrame:
     period = Window.partitionBy("period")
     own, market = F.col("log_return"), F.col("market")
     others = F.try_divide(F.sum(own).over(period) - own, F.count("*").over(period) - 1)
+    explained = F.try_divide(F.regr_sxy(own, market) ** 2, F.regr_sxx(own, market) * F.regr_syy(own, market))
     varies = [F.max(side) - F.min(side) > _ROUNDING_NOISE for side in (own, market)]
     return (
         returns.withColumn("market", others)
@@ -57,7 +58,7 @@ def market_betas(returns: DataFrame) -> DataFrame:
             F.count("*").alias("observations"),
             F.regr_slope(own, market).alias("beta"),
             F.regr_intercept(own, market).alias("alpha"),
-            F.try_divide(F.regr_sxy(own, market) ** 2, F.regr_sxx(own, market) * F.regr_syy(own, market)).alias("r_squared"),
+            explained.alias("r_squared"),
             F.least(*varies).alias("both_vary"),
         )
         .where(F.col("both_vary") & (F.col("observations") >= MIN_BETA_OBSERVATIONS))

@@ -17,10 +17,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """The public functions of all areas, by name."""
-    areas = [importlib.import_module(f"{__name__}.{area.name}") for area in pkgutil.iter_modules(__path__) if area.ispkg]
+    packages = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.") if module.ispkg]
     return {
         name: function
-        for area in areas
+        for area in map(importlib.import_module, packages)
         for name, function in inspect.getmembers(area, inspect.isfunction)
         if function.__module__ == area.__name__ and not name.startswith("_")
     }

@@ -21,7 +21,8 @@ def next_minute_alert_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each symbol's volume for every hour of the latest day from the days before it."""
     data = Dataset(spark, data_dir)
-    return forecast_hourly_volume(traded_ticks(data.bronze, data.listed), data.listed, latest_ingestion_date(data.bronze))
+    ticks = traded_ticks(data.bronze, data.listed)
+    return forecast_hourly_volume(ticks, data.listed, latest_ingestion_date(data.bronze))
 
 
 def symbol_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

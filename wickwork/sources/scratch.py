@@ -30,14 +30,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     This cuts the lineage of rows that are read more than once, and gives them a measured size.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    write_parquet(rows, path)
+    write_parquet(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,25 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.rules import value_violations
+from wickwork.operators.joins import lookup_join
 from wickwork.operators.payloads import to_bronze
 from wickwork.schemas import BRONZE_SCHEMA
 from wickwork.sources.files import stream_parquet
-from wickwork.sources.tables import AppendTable, is_delta
+from wickwork.sources.scratch import materialize
+from wickwork.sources.tables import AppendTable, is_delta, read_table
 from wickwork.sources.topics import Topic
 from wickwork.streaming.runner import StreamRun
 
 
 def ingest_bronze(
-    spark: SparkSession, topic: Topic, path: str, run: StreamRun, keep_record_time: bool = False, delta: bool = False
+    spark: SparkSession,
+    topic: Topic,
+    path: str,
+    run: StreamRun,
+    keep_record_time: bool = False,
+    delta: bool = False,
+    after_stored: bool = False,
 ) -> DataFrame:
     """Append every message to bronze exactly once, parsed but otherwise untouched, and return the table.
 
     Nothing is filtered or deduplicated here, so that any later layer can be rebuilt from bronze. Each
     batch's rule violations appear in the stream's progress as the observed metric `violations`.
+
     With `delta` the table is a Delta table, which needs the Delta package on the class path.
+    `after_stored` goes on behind the table's highest offsets, for when its checkpoint was lost.
     """
+    messages = topic.stream(spark)
+    if after_stored:
+        messages = _beyond(messages, read_table(spark, path))
     counts = [F.count_if(broken).alias(rule) for rule, broken in value_violations().items()]
-    rows = to_bronze(topic.stream(spark), keep_record_time).observe("violations", *counts)
+    rows = to_bronze(messages, keep_record_time).observe("violations", *counts)
     if delta:
         return run.append(rows, path, "delta")
     bronze = AppendTable(spark, path)
@@ -30,6 +43,12 @@ def ingest_bronze(
     return bronze.read(rows.schema)
 
 
+def _beyond(messages: DataFrame, bronze: DataFrame) -> DataFrame:
+    ends = bronze.groupBy(F.col("kafka_partition").alias("msg_partition")).agg(F.max("kafka_offset").alias("end"))
+    placed = lookup_join(messages, materialize(ends, "ends"), ["msg_partition"], "left")
+    return placed.where(F.col("end").isNull() | (F.col("msg_offset") > F.col("end"))).drop("end")
+
+
 def follow_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a bronze table as a stream: first those that it has, and then those that are appended."""
     if is_delta(spark, path):

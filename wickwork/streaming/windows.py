@@ -109,10 +109,11 @@ def unique_ticks(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) ->
 def deduplicated_candles(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
     """One-minute candles in which only the first tick of each event counts. Ticks without an id all count."""
     stand_in_id = [F.when(F.col("event_id").isNull(), F.col(name)) for name in MESSAGE_POSITION]
+    tick = F.struct(*MESSAGE_POSITION, F.unix_micros("event_time").alias("micros"), "price", "volume")
     events = (
         _watermarked(messages, is_usable(), delay_seconds)
         .groupBy("event_id", _minute(), "symbol", *stand_in_id)
-        .agg(F.min(F.struct(*MESSAGE_POSITION, F.unix_micros("event_time").alias("micros"), "price", "volume")).alias("first"))
+        .agg(F.min(tick).alias("first"))
         .select("window", "symbol", "first.*")
     )
     candles = events.groupBy("window", "symbol").agg(*ohlcv(("micros", *MESSAGE_POSITION)), avg_price())
