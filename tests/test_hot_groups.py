@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import bronze_of, tick
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows, values_of
-from wickwork.operators import delivery, duplicates, lateness, returns, tick_series
+from wickwork.operators import consumer_groups, drawdown, duplicates, lateness, returns, tick_series
 from wickwork.operators.components import connected_components
+from wickwork.operators.correlations import correlations
 from wickwork.operators.joins import lookup_join
 from wickwork.operators.ordering import ROWS_PER_SLICE, Slices
 from wickwork.operators.range_bars import range_bars
@@ -31,11 +32,11 @@ IN_PIECES = {
     "volume_bars": lambda data: tick_series.volume_bars(clean_ticks(data.bronze, data.listed), **SMALL),
     "realized_volatility": lambda data: tick_series.realized_volatility(priced(data), **SMALL),
     "time_weighted_prices": lambda data: tick_series.time_weighted_prices(priced(data), **SMALL),
-    "max_drawdown": lambda data: tick_series.max_drawdown(priced(data), **SMALL),
+    "max_drawdown": lambda data: drawdown.max_drawdown(priced(data), rows_per_slice=1),
     "duplicate_ticks": lambda data: duplicates.skipped_copies(data.bronze, **SMALL),
     "late_ticks": lambda data: lateness.late_ticks(data.messages, **SMALL),
-    "consumer_rewinds": lambda data: delivery.rewinds(data.table("consumer_commits"), **SMALL),
-    "return_correlations": lambda data: returns.correlations(returns.period_returns(priced(data)), 6, 2, 7),
+    "consumer_rewinds": lambda data: consumer_groups.rewinds(data.table("consumer_commits"), **SMALL),
+    "return_correlations": lambda data: correlations(returns.period_returns(priced(data)), 6, 2, 7),
 }
 
 

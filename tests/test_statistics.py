@@ -7,9 +7,10 @@ from fractions import Fraction
 
 import pytest
 
-from tests.builders import bronze_of, tick
+from tests.builders import at, bronze_of, tick
 from tests.comparison import assert_rows, rows_of, sql_rows
 from wickwork.operators.clipping import clip_prices
+from wickwork.operators.drawdown import max_drawdown
 from wickwork.operators.profiling import stratified_sample
 from wickwork.operators.quantiles import approximate_percentiles
 from wickwork.operators.ticks import usable_ticks
@@ -51,6 +52,30 @@ def test_clipping_is_exact_on_the_limit_and_within_a_cent(spark):
     assert_rows(clip_prices(usable_ticks(bronze)).drop("trade_date"), expected)
 
 
+def drawdown_by_hand(series: list[tuple]) -> tuple:
+    """The peak and trough, each as price and time, of the first deepest fall of (time, price) in order."""
+    falls = []
+    for place, (time, price) in enumerate(series):
+        peak_time, peak = max(series[: place + 1], key=lambda entry: entry[1])
+        falls.append((Fraction(str(price)) / Fraction(str(peak)), place, peak, peak_time, price, time))
+    return min(falls)[2:]
+
+
+def test_drawdown_takes_the_first_of_exactly_equal_falls(spark):
+    # Many of these prices have equal quotients, which come out unequal in doubles.
+    chance, prices = random.Random(8), (1.1, 3.3, 9.9, 1.3, 3.9, 11.7, 2.3, 6.9)
+    series = {
+        f"S{number}": [(step * 1_300, chance.choice(prices)) for step in range(chance.randrange(1, 12))]
+        for number in range(300)
+    }
+    bronze = bronze_of(spark, *[tick(*entry, symbol=symbol) for symbol, entries in series.items() for entry in entries])
+    expected = [
+        (symbol, *drawdown_by_hand([(at(seconds), price) for seconds, price in entries]))
+        for symbol, entries in series.items()
+    ]
+    assert_rows(max_drawdown(usable_ticks(bronze)).drop("drawdown_pct"), expected)
+
+
 def assert_weighted_percentile(value: float, share: float, weighted: list[tuple], slack: float) -> None:
     total = sum(weight for _, weight in weighted)
     assert sum(weight for price, weight in weighted if price < value) <= (share + slack) * total

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import DAY, Feed, at, frame, lines_in, message, messages_of, tick
 from tests.comparison import rows_of, values_of
 from wickwork.jobs.publish import DeliveryError, publish_quotes
-from wickwork.operators.delivery import committed_offsets
+from wickwork.operators.consumer_groups import committed_offsets
 from wickwork.plans import ingestion
 from wickwork.schemas import COMMIT_SCHEMA
 from wickwork.sources.dataset import Dataset

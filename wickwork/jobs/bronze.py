@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from wickwork.functions.times import utc_date
 from wickwork.operators.delivery import unlanded
 from wickwork.operators.drift import schema_drift, split_backfill
+from wickwork.operators.joins import estimated_bytes
 from wickwork.operators.payloads import to_bronze
 from wickwork.operators.profiling import HEAD_ROWS, describe_schema, first_rows
 from wickwork.operators.ticks import with_event_time
+from wickwork.session import session_settings
 from wickwork.sources.tables import AppendTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 
+# The shuffled data that goes into one compacted file. As Parquet it takes about half as much.
+_LEAST_FILE_BYTES = 16 * 2**20
+_MOST_FILE_BYTES = 512 * 2**20
+
 
 def inspect(bronze: DataFrame, rows: int = HEAD_ROWS) -> DataFrame:
     """Log the table's schema, and return its first rows together with its row count."""
@@ -47,7 +53,7 @@ def compact(bronze: DataFrame, path: str) -> DataFrame:
     """Copy bronze into few large files per event date, and describe each date as read back.
 
     The copy replaces an earlier one only after its row count has been checked. Rebalancing gathers a
-    small date into one file and splits a large one by `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
+    small date into one file and splits a large one, into files as large as still keep all cores busy.
     """
 
     def require_all_rows(written: DataFrame) -> None:
@@ -57,7 +63,10 @@ def compact(bronze: DataFrame, path: str) -> DataFrame:
 
     dated = with_event_time(bronze).select(*bronze.columns, utc_date("event_time").alias("event_date"))
     copy = VersionedTable(bronze.sparkSession, path, partition_by="event_date")
-    copy.replace(dated.hint("rebalance", "event_date"), check=require_all_rows)
+    bytes_per_core = estimated_bytes(bronze) // bronze.sparkSession.sparkContext.defaultParallelism
+    bytes_per_file = min(max(bytes_per_core, _LEAST_FILE_BYTES), _MOST_FILE_BYTES)
+    with session_settings(copy.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(bytes_per_file)}):
+        copy.replace(dated.hint("rebalance", "event_date"), check=require_all_rows)
     return _describe_dates(copy.read())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from wickwork.functions.prices import whole_quotient
 from wickwork.functions.times import DAY, MICROS_PER_SECOND
 from wickwork.operators.ordering import first_per_key
-from wickwork.sources.files import Location, write_parquet
+from wickwork.sources.files import Location, read_folders, write_parquet
 
 _SHARDS = 1_024
 
@@ -61,11 +61,13 @@ class EventHistory:
             return events
         touched = {f"id_shard={row.id_shard}" for row in ticks.select(id_shard()).distinct().collect()}
         seen = self._read([self._folder / shard for shard in stored if shard in touched], ticks.schema)
-        seen_ids = seen.select(F.col("event_id").alias("seen_id"))
-        return events.join(seen_ids, F.col("event_id").eqNullSafe(F.col("seen_id")), "left_anti")
+        # A null-safe join would shuffle the events again, so the one event without an id is looked up apart.
+        unidentified = F.col("event_id").isNull()
+        new = events.where(~(unidentified & seen.where(unidentified).exists())).join(seen, "event_id", "left_anti")
+        return new.select(*ticks.columns)
 
     def _shards(self) -> list[str]:
         return self._folder.names("id_shard=*")
 
     def _read(self, folders: Sequence[Location], schema: StructType | None) -> DataFrame:
-        return self.spark.read.load([folder.path for folder in folders], "parquet", schema, recursiveFileLookup=True)
+        return read_folders(self.spark, [folder.path for folder in folders], schema, recursiveFileLookup=True)

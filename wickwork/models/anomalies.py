@@ -17,12 +17,41 @@ ANOMALY_SCORE = 6.0
 _QUANTILES = (0.16, 0.5, 0.84)
 _ACCURACY = 200
 _NEIGHBOURING_MINUTES = 2
+# Sizes and latencies are counted in bins of this width on the logarithmic scale, of which there are few.
+_BIN_WIDTH = 0.05
 # A symbol's own norm counts as much as the market's once it has this many ticks.
 _TICKS_FOR_OWN_NORM = 20
 # The least spread assumed on the logarithmic scale, so that a very even feed doesn't flag every wobble.
 _LEAST_SPREAD = {"price": 0.01, "volume": 0.25, "latency": 0.25}
 
 
+def score_ticks(ticks: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
+    """Score every tick's price, volume and latency by its distance from normal, in robust deviations.
+
+    `anomaly_score` is the largest of the three distances and `strongest_signal` names it. A tick whose
+    own time is unreadable has no latency to judge.
+    """
+    normed = lookup_join(ticks, materialize(_price_norms(ticks), "norms"), SYMBOL_MINUTE, "left")
+    normed = lookup_join(normed, _symbol_norms(ticks), ["symbol"], "left")
+    scores = {
+        f"{name}_score": (value - F.col(f"{name}_centre")) / F.greatest(f"{name}_spread", F.lit(_LEAST_SPREAD[name]))
+        for name, value in _measures().items()
+    }
+    signals = [F.struct(F.abs(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in _LEAST_SPREAD]
+    scored = normed.withColumns(scores).withColumn("strongest", F.greatest(*signals))
+    return scored.select(
+        *LOG_ORDER,
+        "symbol",
+        "event_time",
+        "price",
+        "volume",
+        *scores,
+        F.col("strongest.score").alias("anomaly_score"),
+        F.col("strongest.name").alias("strongest_signal"),
+        (F.col("strongest.score") > threshold).alias("is_anomaly"),
+    )
+
+
 def _measures() -> dict[str, Column]:
     """What is judged of a tick. `asinh` acts like a logarithm but also takes zero and negative values."""
     latency_ms = micros_between("event_time", "ingestion_timestamp") / 1_000
@@ -34,8 +63,8 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def _centre_and_spread(measure: str) -> list[Column]:
-    low, middle, high = (F.percentile_approx(_measures()[measure], _QUANTILES, _ACCURACY)[place] for place in range(3))
+def _centre_and_spread(measure: str, quantiles: Column) -> list[Column]:
+    low, middle, high = (quantiles[place] for place in range(len(_QUANTILES)))
     # Faults tend to lie on one side, so the calmer side gives the spread.
     return [middle.alias(f"{measure}_centre"), F.least(middle - low, high - middle).alias(f"{measure}_spread")]
 
@@ -45,7 +74,8 @@ def _price_norms(ticks: DataFrame) -> DataFrame:
 
     The spread is local, so that a turbulent spell is not mistaken for a run of faults.
     """
-    minutes = ticks.groupBy("window_start", *SYMBOL_DAY).agg(*_centre_and_spread("price"))
+    quantiles = F.percentile_approx(_measures()["price"], _QUANTILES, _ACCURACY)
+    minutes = ticks.groupBy("window_start", *SYMBOL_DAY).agg(*_centre_and_spread("price", quantiles))
     day = Window.partitionBy(*SYMBOL_DAY)
     nearby = day.orderBy("window_start").rowsBetween(-_NEIGHBOURING_MINUTES, _NEIGHBOURING_MINUTES)
     centres = F.sort_array(F.collect_list("price_centre").over(nearby))
@@ -59,8 +89,11 @@ def _price_norms(ticks: DataFrame) -> DataFrame:
 
 def _symbol_norms(ticks: DataFrame) -> DataFrame:
     """Per symbol, the usual trade size and latency. Symbols with few ticks lean on the whole market's."""
-    usual = [*_centre_and_spread("volume"), *_centre_and_spread("latency")]
-    own = materialize(ticks.groupBy("symbol").agg(F.count("*").alias("ticks"), *usual), "norms")
+    bins = {name: F.rint(_measures()[name] / _BIN_WIDTH) * _BIN_WIDTH for name in ("volume", "latency")}
+    counts = ticks.withColumns(bins).groupBy("symbol", *bins).count()
+    norms = [norm for name in bins for norm in _centre_and_spread(name, F.percentile(name, _QUANTILES, F.col("count")))]
+    own = materialize(counts.groupBy("symbol").agg(F.sum("count").alias("ticks"), *norms), "norms")
+
     names = own.columns[2:]
     market = own.agg(F.struct(*[F.percentile(name, 0.5, F.col("ticks")).alias(name) for name in names])).scalar()
     trust = F.col("ticks") / (F.col("ticks") + _TICKS_FOR_OWN_NORM)
@@ -69,30 +102,3 @@ def _symbol_norms(ticks: DataFrame) -> DataFrame:
         for name in names
     ]
     return own.withColumn("market", market).select("symbol", *blended)
-
-
-def score_ticks(ticks: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
-    """Score every tick's price, volume and latency by its distance from normal, in robust deviations.
-
-    `anomaly_score` is the largest of the three distances and `strongest_signal` names it. A tick whose
-    own time is unreadable has no latency to judge.
-    """
-    normed = lookup_join(ticks, materialize(_price_norms(ticks), "norms"), SYMBOL_MINUTE, "left")
-    normed = lookup_join(normed, _symbol_norms(ticks), ["symbol"], "left")
-    scores = {
-        f"{name}_score": (value - F.col(f"{name}_centre")) / F.greatest(f"{name}_spread", F.lit(_LEAST_SPREAD[name]))
-        for name, value in _measures().items()
-    }
-    signals = [F.struct(F.abs(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in _LEAST_SPREAD]
-    strongest = F.greatest(*signals)
-    return normed.withColumns(scores).select(
-        *LOG_ORDER,
-        "symbol",
-        "event_time",
-        "price",
-        "volume",
-        *scores,
-        strongest["score"].alias("anomaly_score"),
-        strongest["name"].alias("strongest_signal"),
-        (strongest["score"] > threshold).alias("is_anomaly"),
-    )

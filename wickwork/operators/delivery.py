@@ -1,4 +1,4 @@
-"""Audits of delivery by lineage: what the topic holds, what reached bronze and what was consumed.
+"""Audits of delivery by lineage: what the topic holds, and what of it reached bronze.
 
 They count positions as bits (see `wickwork.functions.offsets`), so neither a busy partition nor a
 message that was redelivered many times gathers in one task.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.offsets import WORD_BITS, offset_bit, offset_bits, offset_count, offset_word
 from wickwork.functions.times import DAY, micros_between, period_number
 from wickwork.operators.joins import lookup_join
-from wickwork.operators.ordering import ROWS_PER_SLICE, Slices, max_of, with_previous
+from wickwork.operators.ordering import with_previous
 from wickwork.operators.payloads import decode_payloads, payload_bytes
 from wickwork.schemas import BRONZE_POSITION, MESSAGE_POSITION
 from wickwork.sources.scratch import materialize
@@ -97,56 +97,6 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
     )
 
 
-def committed_offsets(commits: DataFrame) -> DataFrame:
-    """Each group's position in each partition: that of its latest commit, even after a rewind."""
-    position = F.max_by("next_offset", "commit_id").alias("committed_offset")
-    return commits.groupBy("consumer_group", "msg_partition").agg(position)
-
-
-def rewinds(commits: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """The commits that set a group back in a partition, so that it processes messages again."""
-    keys, position, before = ["consumer_group", "msg_partition"], F.col("next_offset"), F.col("previous.next_offset")
-    slices = Slices(commits.where(position.isNotNull()), keys, ["commit_id"], rows_per_slice)
-    paired = slices.with_earlier(previous=max_of(F.struct("commit_id", position)))
-    return paired.where(position < before).select(
-        *keys,
-        "commit_id",
-        "committed_at",
-        before.alias("from_offset"),
-        position.alias("to_offset"),
-        (before - position).alias("rewound_offsets"),
-    )
-
-
-def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
-    """How many messages each consumer group has left in each partition, and how many expired unread.
-
-    The groups' positions cut a partition into stretches that each group has either wholly read or not
-    read at all. Messages are counted once per stretch, however many groups there are.
-    """
-    positions = materialize(committed_offsets(commits), "positions")
-    committed = F.col("committed_offset")
-    cuts = positions.groupBy("msg_partition").agg(F.collect_set(committed).alias("cuts"))
-    placed = lookup_join(messages, cuts, ["msg_partition"], "left").withColumn(
-        "stretch", F.size(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
-    )
-    stretches = count_positions(placed, ["msg_partition", "stretch"], "msg_offset", earliest=["msg_timestamp"])
-    groups = positions.agg(F.collect_set("consumer_group")).scalar()
-    unread = committed.isNull() | (F.col("min_offset") >= committed)
-    return (
-        stretches.withColumn("groups", groups)
-        .withColumn("consumer_group", F.explode("groups"))
-        .join(positions, ["consumer_group", "msg_partition"], "left")
-        .groupBy("consumer_group", "msg_partition", committed)
-        .agg(
-            (F.max("max_offset") + 1).alias("end_offset"),
-            F.sum(F.when(unread, F.col("position_count")).otherwise(0)).alias("lag_messages"),
-            F.min(F.when(unread, F.col("msg_timestamp"))).alias("oldest_unread_at"),
-            F.greatest(F.min("min_offset") - committed, F.lit(0)).alias("expired_offsets"),
-        )
-    )
-
-
 def partition_load(messages: DataFrame) -> DataFrame:
     """Messages, bytes and keys of each partition, its dominant key and its load against the average."""
     key, count = F.col("msg_key"), F.col("messages")

@@ -9,9 +9,9 @@ BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 SALTS = 16
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether rows are known to be small. For a stored table this checks the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit_bytes
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a size, from that of the files read. It is huge where Spark can't tell."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def lookup_join(
@@ -22,7 +22,7 @@ def lookup_join(
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """An inner, left, semi or anti join that broadcasts a small lookup and salts against a large one."""
-    if fits_broadcast(lookup, limit_bytes):
+    if estimated_bytes(lookup) <= limit_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     # The task number spreads identical rows too, and is the same when a task is run again.
     salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)

@@ -79,17 +79,24 @@ class Slices:
     folded into one if the draw shows masses of them, and otherwise stay apart with a 1 each.
 
     Keys and order columns must not be null, and rows that agree in them must be identical. The input
-    is read two or three times, so it should be stored or cheap to compute.
+    is read two or three times, so it should be stored or cheap to compute. Keys that are `derived` from
+    its columns are added here, which spares the draw from computing them for every row.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        rows_per_slice: int = ROWS_PER_SLICE,
+        **derived: Column,
     ):
         self.keys = list(keys)
         self.order = list(order)
         self.slice_keys = [*keys, "slice"]
 
-        cuts = self._draw_cuts(rows, rows_per_slice)
+        cuts = self._draw_cuts(rows.sample(1 / rows_per_slice, _SEED).withColumns(derived))
+        rows = rows.withColumns(derived)
         drawn = cuts.toArrow()
         self.any_cut = drawn.num_rows > 0
         self.folded = any(drawn["hit_copies"].to_pylist())
@@ -110,6 +117,10 @@ class Slices:
         """The rows of one slice, in order."""
         return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
 
+    def place(self) -> Column:
+        """A number that rises along a group's order. Unlike a struct, it lets `min_by` run without a sort."""
+        return F.shiftleft(F.col("slice").cast("long"), 32) + F.row_number().over(self.within())
+
     def across(self) -> WindowSpec:
         """The slices of one group in order, for rows that each sum up a slice."""
         return Window.partitionBy(*self.keys).orderBy("slice")
@@ -135,15 +146,14 @@ class Slices:
         carried = [fold.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, fold in folds.items()]
         return totals.select(*self.slice_keys, F.struct(*carried).alias("carried"))
 
-    def _draw_cuts(self, rows: DataFrame, rows_per_slice: int) -> DataFrame:
+    def _draw_cuts(self, sample: DataFrame) -> DataFrame:
         """One row for each group that is cut, with its cuts in order."""
-        tasks = shuffle_partitions(rows.sparkSession)
+        tasks = shuffle_partitions(sample.sparkSession)
         limit = min(CUTS_PER_TASK * tasks, MAX_CUTS)
         candidate = F.struct(*self.keys, F.struct(*self.order).alias("cut"))
         # One candidate wins each of `limit` equal ranges of lots, which needs no count of the rows.
         winners = (
-            rows.sample(1 / rows_per_slice, _SEED)
-            .select(candidate.alias("candidate"), F.rand(_SEED).alias("lot"))
+            sample.select(candidate.alias("candidate"), F.rand(_SEED).alias("lot"))
             .groupBy(F.floor(F.col("lot") * limit))
             .agg(F.min_by("candidate", "lot").alias("winner"))
             .select("winner.*")

@@ -79,7 +79,8 @@ def _decode_parsed(tick: Column) -> Column:
 def _decode_published(pieces: Column) -> Column:
     """The fields of a payload in `_PUBLISHED_LAYOUT` that was split at its quotation marks."""
     symbol, price, volume, timestamp, event_id = (pieces[place] for place in (3, 6, 8, 11, 15))
-    price, volume = (F.substring_index(F.substring_index(piece, ",", 1), ":", -1) for piece in (price, volume))
+    # A number's piece is a colon, the number and a comma. The casts skip any spaces.
+    price, volume = (F.substr(F.substring_index(piece, ",", 1), F.lit(2)) for piece in (price, volume))
     values = (symbol, price.try_cast("double"), volume.try_cast("int"), timestamp, event_id)
     return _decoded(F.lit(True), F.lit(True), *values)
 
@@ -171,12 +172,13 @@ def field_census(messages: DataFrame) -> DataFrame:
         )
     )
     types = ["string" if field.dataType == StringType() else "number" for field in TICK_SCHEMA]
-    expected = F.zip_with(F.lit(TICK_SCHEMA.names), F.lit(types), _field)
+    expected = F.array(*[_field(F.lit(name), F.lit(kind)) for name, kind in zip(TICK_SCHEMA.names, types)])
     layout = F.col("layout")
     later_names = F.slice(layout["field_name"], F.col("place") + 2, F.size(layout))
     return (
         layouts.withColumn("layout", F.when(F.col("published"), expected).otherwise(layout))
-        .select("*", F.posexplode(layout).alias("place", "field"))
+        # For an inner explode, Spark would add a filter that parses every payload again.
+        .select("*", F.posexplode_outer(layout).alias("place", "field"))
         .where(~F.array_contains(later_names, F.col("field.field_name")))
         .groupBy("field.field_name", "field.json_type")
         .agg(
@@ -198,7 +200,7 @@ def _with_layout(messages: DataFrame) -> DataFrame:
     Those are read as maps of text. An "s" put at the start of every string beforehand keeps "1" apart from 1.
     """
     marked = F.when(~F.col("published"), F.regexp_replace(_payload_text(), _JSON_STRING, '"s$1"'))
-    entries = F.map_entries(_parse_whole(marked, MapType(StringType(), StringType()))[0])
+    entries = F.map_entries(_parse_whole(F.col("marked"), MapType(StringType(), StringType()))[0])
     layout = F.transform(entries, lambda entry: _field(F.substr(entry["key"], F.lit(2)), _json_type(entry["value"])))
     published = F.col("msg_value").cast("string").rlike(_PUBLISHED_LAYOUT)
-    return messages.withColumn("published", published).withColumn("layout", layout)
+    return messages.withColumn("published", published).withColumn("marked", marked).withColumn("layout", layout)

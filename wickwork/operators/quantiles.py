@@ -10,7 +10,7 @@ from wickwork.session import shuffle_partitions
 
 VALUE_AREA_PERCENTILES = (15, 50, 85)
 
-_VALUES_PER_BIN_BITS = 16
+_VALUES_PER_BIN_BITS = 10
 _POINTS_PER_SHARD = 400
 _MAX_SHARDS = 1_024
 

@@ -1,34 +1,17 @@
-"""How symbols move together: half-hourly returns, their correlations and each symbol's market beta."""
+"""Half-hourly returns, and how much of them the rest of the market explains."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import MINUTE
 from wickwork.operators.candles import closes
-from wickwork.operators.components import connected_components
 
 RETURN_SECONDS = 30 * MINUTE
-MIN_OVERLAP = 3
-LINK_OVERLAP = 20
-LINK_CORRELATION = 0.6
 MIN_BETA_OBSERVATIONS = 5
 
-# A task correlates two tiles of about this many symbols over at most this many periods.
-SYMBOLS_PER_TILE = 128
-PERIODS_PER_CHUNK = 4_096
-
 # Returns that differ by less than this differ by rounding only.
 _ROUNDING_NOISE = 1e-15
 
-_SIDE_MOMENTS = ("mean", "squares", "least", "greatest")
-_MOMENTS = ("products", *[f"{moment}_{side}" for side in "ab" for moment in _SIDE_MOMENTS])
-_PAIR_SCHEMA = "symbol_a string, symbol_b string, overlap long, " + ", ".join(f"{name} double" for name in _MOMENTS)
-
 
 def period_returns(ticks: DataFrame, seconds: int = RETURN_SECONDS) -> DataFrame:
     """Each symbol's log return from close to close, for periods that directly follow one with ticks."""
@@ -64,96 +47,3 @@ def market_betas(returns: DataFrame) -> DataFrame:
         .where(F.col("both_vary") & (F.col("observations") >= MIN_BETA_OBSERVATIONS))
         .drop("both_vary")
     )
-
-
-def correlations(
-    returns: DataFrame,
-    symbol_count: int,
-    symbols_per_tile: int = SYMBOLS_PER_TILE,
-    periods_per_chunk: int = PERIODS_PER_CHUNK,
-) -> DataFrame:
-    """Pearson's coefficient for every two symbols, over the periods in which both have a return.
-
-    A self-join would shuffle a row for every pair in every period. Here the symbols, of which there
-    are about `symbol_count`, are dealt into tiles. A task takes two tiles and a chunk of time as
-    matrices and returns one row of moments per pair, and the chunks' moments are then pooled.
-    """
-    tiles = max(math.ceil(symbol_count / symbols_per_tile), 1)
-    moments = (
-        returns.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .withColumns(
-            {
-                "first_tile": F.least("tile", "partner"),
-                "second_tile": F.greatest("tile", "partner"),
-                "chunk": F.floor(F.col("period") / periods_per_chunk),
-            }
-        )
-        .groupBy("first_tile", "second_tile", "chunk")
-        .applyInArrow(_pair_moments, _PAIR_SCHEMA)
-    )
-    pair, count = Window.partitionBy("symbol_a", "symbol_b"), F.col("overlap")
-
-    def shift(side: str) -> Column:
-        mean = F.col(f"mean_{side}")
-        return mean - F.sum(mean * count).over(pair) / F.sum(count).over(pair)
-
-    def pooled(moment: str, one: str, other: str) -> Column:
-        return F.sum(F.col(moment) + count * F.col(f"shift_{one}") * F.col(f"shift_{other}"))
-
-    scale = F.sqrt(pooled("squares_a", "a", "a") * pooled("squares_b", "b", "b"))
-    return (
-        moments.withColumns({"shift_a": shift("a"), "shift_b": shift("b")})
-        .groupBy("symbol_a", "symbol_b")
-        .agg(
-            F.sum(count).alias("overlap"),
-            F.try_divide(pooled("products", "a", "b"), scale).alias("correlation"),
-            F.least(*[F.min(f"least_{side}") < F.max(f"greatest_{side}") for side in "ab"]).alias("both_vary"),
-        )
-        .where(F.col("both_vary") & (count >= MIN_OVERLAP))
-        .withColumn("correlation", F.greatest(F.least("correlation", F.lit(1.0)), F.lit(-1.0)))
-        .drop("both_vary")
-    )
-
-
-def _centre(values: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each row's deviations from its mean over the shared periods, and its `_SIDE_MOMENTS`."""
-    mean = values.mean(axis=1, where=shared)
-    deviations = np.where(shared, values - mean[:, None], 0.0)
-    least = values.min(axis=1, where=shared, initial=np.inf)
-    greatest = values.max(axis=1, where=shared, initial=-np.inf)
-    return deviations, [mean, np.einsum("ij,ij->i", deviations, deviations), least, greatest]
-
-
-def _pair_moments(returns: pa.Table) -> pa.Table:
-    """The centred moments of the pairs that have one symbol in each of the task's two tiles."""
-    symbols = returns["symbol"].unique().sort()
-    row = pc.index_in(returns["symbol"], symbols).to_numpy()
-    periods, column = np.unique(returns["period"].to_numpy(), return_inverse=True)
-    values = np.zeros((len(symbols), len(periods)))
-    present = np.zeros(values.shape, bool)
-    values[row, column], present[row, column] = returns["log_return"].to_numpy(), True
-    tile, partner = np.zeros((2, len(symbols)), np.int64)
-    tile[row], partner[row] = returns["tile"].to_numpy(), returns["partner"].to_numpy()
-
-    overlaps = present.astype(float) @ present.T
-    first, second = np.nonzero(np.triu((overlaps > 0) & (partner[:, None] == tile), k=1))
-    moments = np.empty((len(_MOMENTS), len(first)))
-    for start in range(0, len(first), SYMBOLS_PER_TILE):
-        some = slice(start, start + SYMBOLS_PER_TILE)
-        shared = present[first[some]] & present[second[some]]
-        (a, moments_a), (b, moments_b) = (_centre(values[side[some]], shared) for side in (first, second))
-        moments[:, some] = [np.einsum("ij,ij->i", a, b), *moments_a, *moments_b]
-    pairs = {"symbol_a": symbols.take(first), "symbol_b": symbols.take(second)}
-    return pa.table({**pairs, "overlap": overlaps[first, second].astype(np.int64), **dict(zip(_MOMENTS, moments))})
-
-
-def correlated_groups(
-    pairs: DataFrame, listed: DataFrame, min_overlap: int = LINK_OVERLAP, min_correlation: float = LINK_CORRELATION
-) -> DataFrame:
-    """Put every listed symbol in a group with those that chains of strong correlations lead to."""
-    links = pairs.where((F.col("overlap") >= min_overlap) & (F.col("correlation") >= min_correlation))
-    linked = connected_components(links.select("symbol_a", "symbol_b")).withColumnRenamed("node", "symbol")
-    members = listed.join(linked, "symbol", "left").select("symbol", F.coalesce("root", "symbol").alias("group_symbol"))
-    sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")

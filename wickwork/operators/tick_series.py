@@ -1,9 +1,9 @@
 """Measures that follow a symbol from tick to tick. All of them work on `Slices` of its ticks."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.prices import price_units, whole_quotient
+from wickwork.functions.prices import whole_quotient
 from wickwork.functions.times import micros_between, utc_date
 from wickwork.operators.candles import ohlcv
 from wickwork.operators.ordering import ROWS_PER_SLICE, Slices, max_of, sum_of
@@ -11,15 +11,11 @@ from wickwork.schemas import SYMBOL_DAY, TIME_ORDER
 
 BAR_VOLUME = 50_000
 
-# Far more than the rounding error of a quotient of doubles near 1.
-_RATIO_SLACK = 1e-12
-_DIGITS_PER_STEP = 14
-
 
 def daily_slices(ticks: DataFrame, values: list[str], rows_per_slice: int) -> Slices:
     """Each symbol's day in time order, with only the given value columns."""
-    rows = ticks.select("symbol", utc_date("event_time").alias("trade_date"), *TIME_ORDER, *values)
-    return Slices(rows, SYMBOL_DAY, TIME_ORDER, rows_per_slice)
+    rows = ticks.select("symbol", *TIME_ORDER, *values)
+    return Slices(rows, SYMBOL_DAY, TIME_ORDER, rows_per_slice, trade_date=utc_date("event_time"))
 
 
 def running_vwap(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
@@ -61,8 +57,9 @@ def volume_bars(ticks: DataFrame, bar_volume: int = BAR_VOLUME, rows_per_slice:
     slices = Slices(ticks.select("symbol", *TIME_ORDER, "price", "volume"), ["symbol"], TIME_ORDER, rows_per_slice)
     return (
         slices.with_earlier(volume_before=sum_of(F.col("volume")))
+        .withColumn("place", slices.place())
         .groupBy("symbol", whole_quotient(F.col("volume_before"), bar_volume).alias("bar_no"))
-        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), *ohlcv())
+        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), *ohlcv(["place"]))
     )
 
 
@@ -103,39 +100,3 @@ def realized_volatility(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE)
             F.max(F.greatest("largest", F.abs(move))).alias("max_abs_return"),
         )
     )
-
-
-def _exact_ratio(dividend: Column, divisor: Column) -> Column:
-    """The first 42 digits of a quotient of prices, which tell any two different such quotients apart."""
-    remainder, base, digits = price_units(dividend), price_units(divisor), []
-    for _ in range(3):
-        shifted = remainder * 10**_DIGITS_PER_STEP
-        digits.append(whole_quotient(shifted, base))
-        remainder = shifted % base
-    return F.array(*digits)
-
-
-def max_drawdown(ticks: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak; the first one if several are exactly as deep."""
-    slices = Slices(ticks.select("symbol", *TIME_ORDER, "price"), ["symbol"], TIME_ORDER, rows_per_slice)
-    price, peak, left = F.col("price"), F.col("peak.price"), F.col("share_left")
-    # Among equal prices the earliest is the peak.
-    as_peak = F.struct(price, (-F.unix_micros("event_time")).alias("age"))
-    so_far = slices.within().rowsBetween(Window.unboundedPreceding, 0)
-    # Doubles pick out the few ticks that are about the deepest so far. Decimals then decide among those.
-    contenders = (
-        slices.with_earlier(peak=max_of(as_peak))
-        .withColumn("peak", F.greatest("peak", as_peak))
-        .withColumn("share_left", price / peak)
-        .withColumn("least_left", F.min(left).over(so_far))
-        .where(left <= F.col("least_left") + _RATIO_SLACK)
-    )
-    fall = F.struct(
-        ((peak - price) / peak * 100).alias("drawdown_pct"),
-        peak.alias("peak_price"),
-        F.timestamp_micros(-F.col("peak.age")).alias("peak_time"),
-        price.alias("trough_price"),
-        F.col("event_time").alias("trough_time"),
-    )
-    deepest = F.min_by(fall, F.struct(_exact_ratio(price, peak), *TIME_ORDER))
-    return contenders.groupBy("symbol").agg(deepest.alias("fall")).select("symbol", "fall.*")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.operators import indicators, returns, tick_series
+from wickwork.operators import drawdown, indicators, returns, tick_series
 from wickwork.operators.candles import daily_candles
 from wickwork.operators.clipping import clip_prices
+from wickwork.operators.correlations import correlated_groups, correlations
 from wickwork.operators.quantiles import value_area
 from wickwork.operators.ticks import clean_ticks, priced_ticks, traded_ticks
 from wickwork.schemas import TIME_ORDER
@@ -18,7 +19,7 @@ def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _correlations(data: Dataset) -> DataFrame:
-    return returns.correlations(returns.period_returns(priced_ticks(data.bronze, data.listed)), data.listed.count())
+    return correlations(returns.period_returns(priced_ticks(data.bronze, data.listed)), data.listed.count())
 
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each symbol's worst fall from an earlier peak."""
-    return tick_series.max_drawdown(_priced(spark, data_dir))
+    return drawdown.max_drawdown(_priced(spark, data_dir))
 
 
 def moving_average_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the symbols that move together, so that their alerts can be read as one event."""
     data = Dataset(spark, data_dir)
-    return returns.correlated_groups(_correlations(data), data.listed)
+    return correlated_groups(_correlations(data), data.listed)
 
 
 def symbol_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:

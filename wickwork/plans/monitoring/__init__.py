@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.jobs.event_counts import distinct_event_counts, update_event_sketches
-from wickwork.operators import delivery, timeliness
+from wickwork.operators import consumer_groups, delivery, timeliness
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import scratch_folder
 from wickwork.sources.tables import VersionedTable
@@ -38,12 +38,12 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each consumer group is behind in each partition."""
     data = Dataset(spark, data_dir)
-    return delivery.consumer_lag(data.table("consumer_commits"), data.messages)
+    return consumer_groups.consumer_lag(data.table("consumer_commits"), data.messages)
 
 
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the commits that set a consumer group back, which explain repeated work downstream."""
-    return delivery.rewinds(Dataset(spark, data_dir).table("consumer_commits"))
+    return consumer_groups.rewinds(Dataset(spark, data_dir).table("consumer_commits"))
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:

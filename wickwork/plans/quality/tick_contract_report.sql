@@ -9,6 +9,8 @@ WITH judged AS (
            starts_with(event_id, symbol) AS id_prefix,
            if(symbol IS NULL, NULL, symbol IN (SELECT symbol FROM listed_symbols)) AS symbol_listed
     FROM unique_messages
+    -- A row that no rule checks, so that every rule is reported even for an empty topic.
+    UNION ALL SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
 )
 SELECT rule_name, count(kept) AS checked, count(*) FILTER (NOT kept) AS violations
 FROM judged UNPIVOT INCLUDE NULLS (kept FOR rule_name IN (

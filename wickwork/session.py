@@ -5,28 +5,32 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where spark-submit or spark-defaults.conf leave the setting open.
-PREFERRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Keeps stream state on the executors' disks instead of their heaps.
+OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+PREFERRED_SETTINGS = {"spark.sql.session.timeZone": "UTC", **OFF_HEAP_STATE}
 
 
 def build_session(app_name: str) -> SparkSession:
-    """Return a session for unattended jobs: no web page, times in UTC and stream state off the heap."""
+    """Return a session for unattended jobs: no web page, and `PREFERRED_SETTINGS` where none are configured."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    for name, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in left_open(spark, PREFERRED_SETTINGS).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has only Spark's default."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,7 +9,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wickwork.session import session_settings
+from wickwork.session import session_settings, shuffle_partitions
+
+_FEW_WRITERS = 200
 
 
 class Location:
@@ -84,7 +86,13 @@ class Location:
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a new Parquet folder whose timestamps have statistics, so that time filters skip files."""
+    """Write a new Parquet folder whose timestamps have statistics, so that time filters skip files.
+
+    Every task writes a file for each partition that it has rows of. So in a large job, one more shuffle
+    gathers the partitions first, and splits the oversized ones.
+    """
+    if partition_by and shuffle_partitions(rows.sparkSession) > _FEW_WRITERS:
+        rows = rows.hint("rebalance", partition_by)
     with session_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
         rows.write.parquet(path, partitionBy=partition_by)
 
@@ -94,6 +102,16 @@ def write_lines_once(lines: DataFrame, path: str) -> None:
     Location(lines.sparkSession, path).create_once(lambda draft: lines.write.text(draft.path))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table of the given schema. The limit tells Spark that it need not run a task for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def read_folders(spark: SparkSession, paths: list[str], schema: StructType | None, **options: object) -> DataFrame:
+    """The rows of any number of Parquet folders. Without any folder, the schema must be given."""
+    return spark.read.load(paths, "parquet", schema, **options) if paths else no_rows(spark, schema)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

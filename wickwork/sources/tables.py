@@ -13,17 +13,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wickwork.sources.files import Location, write_parquet
+from wickwork.sources.files import Location, no_rows, read_folders, write_parquet
 from wickwork.sources.scratch import cached
 
 _VERSION_FILE = "_version.json"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table of the given schema."""
-    return spark.read.schema(schema).parquet()
-
-
 class AppendTable:
     """An append-only table with one folder per load: `<path>/load=<name>/`.
 
@@ -101,7 +96,7 @@ class VersionedTable:
             raise FileNotFoundError(f"no table at {self._folder.path}")
         schema = StructType.fromJson(self._current.schema)
         paths = [f"{self._folder.path}/{folder}" for folder in self._folders_of(partitions)]
-        return self.spark.read.load(paths, "parquet", schema, basePath=self._folder.path).select(*schema.names)
+        return read_folders(self.spark, paths, schema, basePath=self._folder.path).select(*schema.names)
 
     def replace(
         self,

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from wickwork.functions.records import tick_line
 from wickwork.jobs.history import EventHistory
-from wickwork.operators.delivery import committed_offsets
+from wickwork.operators.consumer_groups import committed_offsets
 from wickwork.operators.joins import lookup_join
 from wickwork.operators.payloads import decode_payloads, payload_bytes
 from wickwork.schemas import COMMIT_SCHEMA, MESSAGE_POSITION

@@ -15,7 +15,8 @@ from wickwork.operators.candles import OHLCV, merge_revisable, revisable_candles
 from wickwork.operators.ticks import is_priced, message_ticks, with_calendar, with_event_time
 from wickwork.operators.validation import RULE_METRICS, minute_metrics
 from wickwork.schemas import MESSAGE_TIME_ORDER, SYMBOL_DAY, TIME_ORDER
-from wickwork.sources.tables import VersionedTable, no_rows
+from wickwork.sources.files import no_rows
+from wickwork.sources.tables import VersionedTable
 from wickwork.sources.topics import Topic
 from wickwork.streaming.ingest import follow_bronze
 from wickwork.streaming.runner import StreamRun

@@ -9,7 +9,7 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wickwork.session import is_local, session_settings
+from wickwork.session import OFF_HEAP_STATE, is_local, left_open, session_settings
 from wickwork.sources.files import Location
 from wickwork.sources.scratch import cached
 
@@ -89,10 +89,12 @@ class StreamRun:
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     # Without this, session windows send all ticks of a symbol to one task before reducing them.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+    if is_local(spark):
         # State is never coalesced, and one machine would spend its time committing the default 200 stores.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
+    else:
+        settings |= OFF_HEAP_STATE
+    return left_open(spark, settings)
 
 
 def _log_batches(query: StreamingQuery, after: int | None) -> int | None:
