@@ -7,7 +7,7 @@ import time
 
 import pytest
 
-from tests.builders import Feed, symbols, tick
+from tests.builders import Feed, lines_in, symbols, tick
 from tests.comparison import rows_of, values_of
 from wickwork.cli import main
 from wickwork.plans import all_queries
@@ -47,6 +47,17 @@ def test_from_the_topic_through_the_gate_to_gold(spark, wickwork, feed, tmp_path
     assert wickwork(gate) == 1
 
 
+def test_maintaining_the_tables_of_a_flow(spark, wickwork, feed, awkward_dir, tmp_path, capsys):
+    assert wickwork("flow --topic ~/topic --symbols ~/symbols --output ~") == 0
+    assert wickwork(f"backfill --delivery {awkward_dir}/drifted_ticks.parquet --bronze ~/bronze --rejected ~/bad") == 0
+    assert wickwork("build-silver --bronze ~/bronze --symbols ~/symbols --silver ~/silver") == 0
+    assert read_table(spark, f"{tmp_path}/silver").count() > 3
+    assert wickwork("export-candles --bronze ~/bronze --output ~/records") == 0
+    assert len(lines_in(tmp_path / "records")) > 2
+    assert wickwork("obsolete --table ~/silver") == 0
+    assert capsys.readouterr().out == f"{tmp_path}/silver/version=000000000001\n"
+
+
 def test_alerts_take_their_options(spark, wickwork, feed, tmp_path):
     assert wickwork("alerts --topic ~/topic --output ~/out --checkpoint ~/checkpoint --threshold 1.5 --delay 30") == 0
     assert rows_of(read_table(spark, f"{tmp_path}/out/candles"), "spread_pct", "alert") == [(2, True)]
@@ -72,11 +83,9 @@ SYMBOLS = "--symbols DATA/listed_symbols.parquet"
         (f"quarantine {BRONZE} {SYMBOLS} --output ~/out", "out/quarantine"),
         (f"dead-letters {TOPIC} --output ~/out", "out"),
         (f"compact {BRONZE} --output ~/out", "out"),
-        (f"build-silver {BRONZE} {SYMBOLS} --silver ~/out", "out"),
         (f"merge-silver {BRONZE} {TOPIC} {SYMBOLS} --output ~/out", "out"),
         (f"load-candles {BRONZE} --output ~/out", "out"),
         (f"count-events {BRONZE} --output ~/out", "out"),
-        (f"flow {TOPIC} {SYMBOLS} --output ~/out", "out/gold"),
         ("query --name offset_gaps --data DATA --output ~/out", "out"),
     ],
     ids=lambda value: value.split()[0],

@@ -115,6 +115,14 @@ def test_a_merge_that_stops_between_shards_is_completed_by_a_rerun(spark, tmp_pa
     assert rows_of(merged, "price", "origin") == [(100, "bronze"), (101, "topic"), (102, "topic")]
 
 
+def test_a_stopped_first_load_is_completed_from_a_bronze_that_has_grown(spark, tmp_path, crash):
+    history, listed = EventHistory(spark, str(tmp_path)), symbols(spark, "AAA")
+    with crash(after="id_shard="):
+        silver.start_history(bronze_of(spark, tick(0), tick(DAY)), listed, history)
+    silver.start_history(bronze_of(spark, tick(0), tick(DAY), tick(1)), listed, history)
+    assert values_of(history.read(), "kafka_offset") == [0, 1, 2]
+
+
 def test_rebuilding_a_gold_date_replaces_only_that_date(spark, tmp_path):
     def ticks(*prices: float):
         return usable_ticks(bronze_of(spark, *[tick(day * DAY, price) for day, price in enumerate(prices)]))

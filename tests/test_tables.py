@@ -7,7 +7,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of, values_of
+from wickwork.session import session_settings
 from wickwork.sources import scratch
+from wickwork.sources.files import write_parquet
 from wickwork.sources.tables import AppendTable, VersionedTable, read_table
 
 
@@ -92,6 +94,13 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
         other.replace(spark.range(2))
 
 
+@pytest.mark.parametrize("adaptive, files", [("true", 3), ("false", 12)])
+def test_a_large_job_gathers_partitions_only_if_spark_can_split_them_again(spark, tmp_path, adaptive, files):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000", "spark.sql.adaptive.enabled": adaptive}):
+        write_parquet(spark.range(0, 100, 1, 4).withColumn("day", F.col("id") % 3), f"{tmp_path}/days", "day")
+    assert len(list(tmp_path.rglob("*.parquet"))) == files
+
+
 def test_scratch_rows_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in scratch.materialize(spark.range(3), "test").inputFiles())

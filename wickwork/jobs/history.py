@@ -23,7 +23,7 @@ def id_shard() -> Column:
 
 
 class EventHistory:
-    """An insert-only table with one row per event id: `<path>/id_shard=<number>/load=<name>/`.
+    """An insert-only table with one row per event id: `<path>/id_shard=<number>/load=<name>/attempt=<id>/`.
 
     The shard depends on the id alone, so a copy is always found. And as ids carry their time, a load
     of recent ticks touches a few shards however long the history is.
@@ -35,10 +35,7 @@ class EventHistory:
 
     def read(self, schema: StructType | None = None, load: str | None = None) -> DataFrame:
         """All events, or those that one load inserted. If there may be none, pass their `schema`."""
-        folders = [self._folder / shard for shard in self._shards()]
-        if load is not None:
-            folders = [part for shard in folders if (part := shard / f"load={load}").exists()]
-        return self._read(folders, schema)
+        return self._read(self._folder.find("id_shard=*" if load is None else f"id_shard=*/load={load}"), schema)
 
     def insert(self, ticks: DataFrame, order: Sequence[str], load: str | None = None) -> None:
         """Store the first tick of each event that the table lacks. `ticks` is read twice.
@@ -46,28 +43,26 @@ class EventHistory:
         Shards are published one by one. After a stop in between, the table is readable and a rerun
         finds just the events of the other shards missing. A finished load is not run again.
         """
-        load = load or uuid4().hex
+        attempt = uuid4().hex
+        load = load or attempt
 
         def write(draft: Location) -> None:
             write_parquet(self._unseen(ticks, order).select("*", id_shard()), draft.path, "id_shard")
             for shard in draft.names("id_shard=*"):
-                (draft / shard).publish_as(self._folder / f"{shard}/load={load}")
+                (draft / shard).publish_as(self._folder / f"{shard}/load={load}/attempt={attempt}")
 
         (self._folder / f"_finished/{load}").create_once(write)
 
     def _unseen(self, ticks: DataFrame, order: Sequence[str]) -> DataFrame:
         events = first_per_key(ticks, ["event_id"], order)
-        if not (stored := self._shards()):
+        if self._folder.last_name("id_shard=*") is None:
             return events
-        touched = {f"id_shard={row.id_shard}" for row in ticks.select(id_shard()).distinct().collect()}
-        seen = self._read([self._folder / shard for shard in stored if shard in touched], ticks.schema)
+        touched = ",".join(str(row.id_shard) for row in ticks.select(id_shard()).distinct().collect())
+        seen = self._read(self._folder.find(f"id_shard={{{touched}}}"), ticks.schema)
         # A null-safe join would shuffle the events again, so the one event without an id is looked up apart.
         unidentified = F.col("event_id").isNull()
         new = events.where(~(unidentified & seen.where(unidentified).exists())).join(seen, "event_id", "left_anti")
         return new.select(*ticks.columns)
 
-    def _shards(self) -> list[str]:
-        return self._folder.names("id_shard=*")
-
-    def _read(self, folders: Sequence[Location], schema: StructType | None) -> DataFrame:
-        return read_folders(self.spark, [folder.path for folder in folders], schema, recursiveFileLookup=True)
+    def _read(self, folders: list[str], schema: StructType | None) -> DataFrame:
+        return read_folders(self.spark, folders, schema, recursiveFileLookup=True)

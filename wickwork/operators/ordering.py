@@ -166,10 +166,10 @@ class Slices:
         )
 
     def _with_slice(self, how: str) -> DataFrame:
-        """Number each row by the cuts at or before it, found by binary search."""
-        rows = self._input.join(F.broadcast(self._cuts), self.keys, how).withColumn("slice", F.lit(0))
-        place, found = F.struct(*self.order), F.col("slice")
-        for step in reversed(range(self._search_steps)):
-            further = found + 2**step
-            rows = rows.withColumn("slice", F.when(F.get("cuts", further - 1) <= place, further).otherwise(found))
-        return rows.drop("cuts")
+        """Number each row by the cuts at or before it. A binary search finds that number bit by bit."""
+        rows = self._input.join(F.broadcast(self._cuts), self.keys, how)
+        rows, found = rows.withColumns({"slice": F.lit(0), "sought": F.struct(*self.order)}), F.col("slice")
+        for bit in (2**step for step in reversed(range(self._search_steps))):
+            reaches_bit = F.get("cuts", found.bitwiseOR(bit - 1)) <= F.col("sought")
+            rows = rows.withColumn("slice", F.when(reaches_bit, found.bitwiseOR(bit)).otherwise(found))
+        return rows.drop("cuts", "sought")

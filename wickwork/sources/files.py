@@ -32,6 +32,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below a folder that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._matches(pattern)]
+
     def names(self, pattern: str) -> list[str]:
         """The names of a folder's entries that match a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]

@@ -76,15 +76,21 @@ class StreamRun:
         with session_settings(spark, _stream_settings(spark)):
             query = writer.trigger(**trigger).start(outputMode="append", checkpointLocation=self.checkpoint)
         try:
-            finished = None
-            while not query.awaitTermination(_POLL_SECONDS) and not self._should_stop(spark):
-                finished = _log_batches(query, finished)
-            finished = _log_batches(query, finished)
-            while query.isActive and query.status["isTriggerActive"] and _log_batches(query, finished) == finished:
-                query.awaitTermination(_POLL_SECONDS)
+            self._await_end(spark, query)
         finally:
             query.stop()
 
+    def _await_end(self, spark: SparkSession, query: StreamingQuery) -> None:
+        """Wait until the stream ends, or is asked to stop and has committed its batch. Raise if it fails."""
+        logged = None
+        while not query.awaitTermination(_POLL_SECONDS) and not self._should_stop(spark):
+            logged = _log_batches(query, logged)
+        logged = _log_batches(query, logged)
+        while query.isActive and query.status["isTriggerActive"] and _log_batches(query, logged) == logged:
+            query.awaitTermination(_POLL_SECONDS)
+        if failure := query.exception():
+            raise failure
+
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     # Without this, session windows send all ticks of a symbol to one task before reducing them.
