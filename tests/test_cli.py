@@ -48,19 +48,24 @@ def test_from_the_topic_through_the_gate_to_gold(spark, wickwork, feed, tmp_path
 
 
 def test_maintaining_the_tables_of_a_flow(spark, wickwork, feed, awkward_dir, tmp_path, capsys):
-    assert wickwork("flow --topic ~/topic --symbols ~/symbols --output ~") == 0
+    assert wickwork("flow --topic ~/topic --symbols ~/symbols --output ~ --checkpoint ~/checkpoint") == 0
+    rebuild = "build-silver --bronze ~/bronze --symbols ~/symbols --silver ~/rebuilt"
+    assert wickwork(rebuild) == 0
     assert wickwork(f"backfill --delivery {awkward_dir}/drifted_ticks.parquet --bronze ~/bronze --rejected ~/bad") == 0
-    assert wickwork("build-silver --bronze ~/bronze --symbols ~/symbols --silver ~/silver") == 0
-    assert read_table(spark, f"{tmp_path}/silver").count() > 3
+    assert wickwork(rebuild) == 0
+    assert read_table(spark, f"{tmp_path}/rebuilt").count() > 3
     assert wickwork("export-candles --bronze ~/bronze --output ~/records") == 0
     assert len(lines_in(tmp_path / "records")) > 2
-    assert wickwork("obsolete --table ~/silver") == 0
-    assert capsys.readouterr().out == f"{tmp_path}/silver/version=000000000001\n"
+    assert wickwork("obsolete --table ~/rebuilt") == 0
+    assert capsys.readouterr().out == f"{tmp_path}/rebuilt/version=000000000001\n"
 
 
 def test_alerts_take_their_options(spark, wickwork, feed, tmp_path):
-    assert wickwork("alerts --topic ~/topic --output ~/out --checkpoint ~/checkpoint --threshold 1.5 --delay 30") == 0
+    options = "--threshold 1.5 --delay 30 --notify ~/alerts"
+    assert wickwork(f"alerts --topic ~/topic --output ~/out --checkpoint ~/checkpoint {options}") == 0
     assert rows_of(read_table(spark, f"{tmp_path}/out/candles"), "spread_pct", "alert") == [(2, True)]
+    notified = rows_of(FolderTopic(f"{tmp_path}/alerts").read(spark), "msg_key", "msg_value")
+    assert notified == [(b"AAA", record.encode()) for record in lines_in(tmp_path / "out" / "records")]
 
 
 STREAM = "--checkpoint ~/checkpoint --output ~/out"

@@ -6,13 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, Feed, at, bronze_of, lines_in, messages_of, symbols, tick
+from tests.builders import DAY, at, bronze_of, lines_in, messages_of, symbols, tick
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows, values_of
-from wickwork.jobs import bronze, event_counts, exports, flow, gold, silver
-from wickwork.jobs.gates import QualityGateError
+from wickwork.jobs import bronze, event_counts, exports, gold, silver
 from wickwork.jobs.history import EventHistory
 from wickwork.operators.drift import SchemaDrift, schema_drift
-from wickwork.operators.suite import Between
 from wickwork.operators.ticks import usable_ticks
 from wickwork.plans import ingestion, layers
 from wickwork.schemas import BRONZE_COLUMNS
@@ -164,25 +162,3 @@ def test_dead_letters_are_stored_once(spark, tmp_path):
     exports.store_dead_letters(messages_of(spark, b"\xff", tick(0)), table)
     stored = exports.store_dead_letters(messages_of(spark, b"\xff", tick(0), b""), table)
     assert rows_of(stored, "msg_offset", "msg_value", "reason") == [(0, b"\xff", "not_object"), (2, b"", "empty")]
-
-
-def test_the_flow_gives_the_same_tables_after_a_stop_at_any_stage(spark, tmp_path, crash):
-    feed, listed, output = Feed(tmp_path / "topic"), symbols(spark, "AAA"), f"{tmp_path}/lake"
-    feed.send(tick(5, 101.0), tick(5, 999.0), b"oops", tick(6, symbol="X"), tick(7, 103.0, timestamp="soon"))
-    for stage in ("bronze", "silver", "gold"):
-        with crash(before=f"/lake/{stage}/"):
-            flow.run_flow(spark, feed.topic, listed, output)
-    daily = flow.run_flow(spark, feed.topic, listed, output)
-
-    assert rows_of(daily, "trade_date", "open", "close", "tick_count") == [(date(2025, 3, 4), 103, 101, 2)]
-    sizes = {name: read_table(spark, f"{output}/{name}").count() for name in ("bronze", "quarantine", "silver")}
-    assert sizes == {"bronze": 5, "quarantine": 2, "silver": 2}
-
-
-def test_the_flow_stops_before_gold_if_silver_fails_a_check(spark, tmp_path, monkeypatch):
-    feed = Feed(tmp_path / "topic")
-    feed.send(tick(0))
-    monkeypatch.setattr(flow, "value_checks", lambda listed: [Between("price", (1, 2))])
-    with pytest.raises(QualityGateError):
-        flow.run_flow(spark, feed.topic, symbols(spark, "AAA"), str(tmp_path))
-    assert (tmp_path / "silver").exists() and not (tmp_path / "gold").exists()

@@ -27,16 +27,18 @@ def area_under_curve(outcomes: np.ndarray, scores: np.ndarray) -> float:
     return beaten.mean() / 2 / len(negatives)
 
 
+NEXT_ALERTS = """
+    SELECT now.symbol, now.window_start, coalesce(next.spread_pct > 3, false)
+    FROM priced_minutes now
+    LEFT JOIN priced_minutes next
+        ON next.symbol = now.symbol AND next.window_start = now.window_start + INTERVAL 1 MINUTE
+"""
+
+
 @pytest.mark.parametrize("tables, least_area", [("sample_dir", 0.6), ("large_dir", 0.8)])
 def test_next_minute_alerts_are_predicted_on_the_held_out_day(spark, request, tables, least_area):
-    statement = """
-        SELECT now.symbol, now.window_start, coalesce(next.spread_pct > 3, false)
-        FROM priced_minutes now
-        LEFT JOIN priced_minutes next
-            ON next.symbol = now.symbol AND next.window_start = now.window_start + INTERVAL 1 MINUTE
-        WHERE now.window_start::DATE = (SELECT max(ingestion_timestamp)::DATE FROM bronze)
-    """
     data_dir = request.getfixturevalue(tables)
+    statement = f"{NEXT_ALERTS} WHERE now.window_start::DATE = (SELECT max(ingestion_timestamp)::DATE FROM bronze)"
     scored = rows_of(learning.next_minute_alert_model(spark, data_dir))
     assert [row[:3] for row in scored] == sorted(sql_rows(statement, data_dir))
     *_, outcomes, probabilities = map(np.array, zip(*scored))
@@ -44,6 +46,12 @@ def test_next_minute_alerts_are_predicted_on_the_held_out_day(spark, request, ta
     assert probabilities.mean() == pytest.approx(outcomes.mean(), rel=0.5)
 
 
+def test_outcomes_cross_midnight_and_empty_minutes_are_calm(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    examples = minute_examples(priced_ticks(data.bronze, data.listed))
+    assert_rows(examples.drop("signals"), sql_rows(NEXT_ALERTS, awkward_dir))
+
+
 def test_alert_signals_use_no_later_tick(spark, awkward_dir):
     data, cut = Dataset(spark, awkward_dir), f"{at(180).isoformat()}Z"
     ticks, columns = priced_ticks(data.bronze, data.listed), ("symbol", "window_start", "signals")
@@ -73,6 +81,12 @@ def test_volume_forecast_beats_yesterday_and_zero(spark, request, tables):
     assert error < sum(actual for *_, actual, _ in found)
 
 
+def test_volume_forecast_is_finite_for_odd_and_idle_symbols(spark, awkward_dir):
+    forecasts = np.array(values_of(learning.hourly_volume_forecast(spark, awkward_dir), "forecast_volume"))
+    assert len(forecasts) == 24 * Dataset(spark, awkward_dir).listed.count()
+    assert np.isfinite(forecasts).all() and forecasts.min() == 0
+
+
 def test_volume_forecast_repeats_yesterday_where_that_has_been_best(spark):
     habits = {"AAA": 0, "BBB": 3_600}
     payloads = [tick(time - age * DAY, symbol=symbol) for symbol, time in habits.items() for age in (0, 1, 4)]
@@ -91,7 +105,9 @@ def test_volume_forecast_does_not_see_its_day(spark, sample_dir):
     assert seeing == blind
 
 
-def test_clusters_are_tight_and_settled(spark, sample_dir):
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_clusters_are_tight_and_settled(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     statement = """
         SELECT symbol, sum(ticks)::BIGINT, sum(volume) / sum(ticks), avg(spread)
         FROM (
@@ -100,8 +116,8 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
         )
         GROUP BY symbol
     """
-    clustered = learning.symbol_behaviour_clusters(spark, sample_dir)
-    assert_rows(clustered.drop("cluster_id"), sql_rows(statement, sample_dir))
+    clustered = learning.symbol_behaviour_clusters(spark, data_dir)
+    assert_rows(clustered.drop("cluster_id"), sql_rows(statement, data_dir))
 
     table = np.array([row[1:] for row in rows_of(clustered)])
     logs, labels = np.log1p(table[:, :3]), table[:, 3].astype(int)

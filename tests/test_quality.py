@@ -27,8 +27,8 @@ def failures(bronze, listed) -> list[tuple]:
 
 
 def test_a_clean_table_passes_all_twenty_checks(spark, listed):
-    passed, summary = evaluate(bronze_of(spark, *ON_THE_BOUNDS), bronze_checks(listed))
-    assert passed and rows_of(summary) == [(20, 20, 0, 100.0, True, "")]
+    report = evaluate(bronze_of(spark, *ON_THE_BOUNDS), bronze_checks(listed))
+    assert report.passed and rows_of(report.summary()) == [(20, 20, 0, 100.0, True, "")]
 
 
 def test_nulls_fail_only_the_null_checks(spark, listed):
@@ -81,8 +81,9 @@ def test_quarantined_and_passing_rows_are_exactly_the_input(spark, awkward_dir,
 
 def test_a_broken_schema_stops_the_quarantine_before_it_writes(spark, listed, tmp_path):
     drifted = bronze_of(spark, tick(0)).withColumn("volume", F.lit(1.5))
+    failing, passing = VersionedTable(spark, f"{tmp_path}/failing"), VersionedTable(spark, f"{tmp_path}/passing")
     with pytest.raises(ValueError, match="volume"):
-        quarantine_rows(drifted, listed, VersionedTable(spark, f"{tmp_path}/failing"))
+        quarantine_rows(drifted, listed, failing, passing)
     assert list(tmp_path.iterdir()) == []
 
 

@@ -104,14 +104,15 @@ def test_weighted_percentiles_keep_their_bound_among_many_and_heavy_values(spark
         assert_weighted_percentile(value, percent / 100, weighted, slack=0.0025)
 
 
-def test_latency_percentiles_are_within_half_a_percent_of_rank(spark, large_dir):
+@pytest.mark.parametrize("data_dir", ["awkward_dir", "large_dir"], indirect=True)
+def test_latency_percentiles_are_within_half_a_percent_of_rank(spark, data_dir):
     statement = """
         SELECT period, list_sort(list(epoch_ms(ingestion_timestamp) - epoch_us(own_time) // 1000))
         FROM (SELECT *, unnest([strftime(ingestion_timestamp, '%Y-%m-%d %H'), 'all']) AS period FROM bronze)
         WHERE own_time IS NOT NULL GROUP BY period
     """
-    latencies = dict(sql_rows(statement, large_dir))
-    found = rows_of(monitoring.approx_latency_percentiles(spark, large_dir))
+    latencies = dict(sql_rows(statement, data_dir))
+    found = rows_of(monitoring.approx_latency_percentiles(spark, data_dir))
     assert [row[:2] for row in found] == sorted((period, len(values)) for period, values in latencies.items())
     for period, count, *values in found:
         for value, share in zip(values, (0.5, 0.95, 0.99), strict=True):

@@ -7,9 +7,11 @@ import pytest
 
 from tests.builders import DAY, Feed, at, bronze_of, lines_in, message, symbols, tick
 from tests.comparison import rows_of, sql_rows, values_of
+from wickwork.jobs.gates import QualityGateError
+from wickwork.operators.suite import Between
 from wickwork.plans import live
-from wickwork.sources.tables import AppendTable
-from wickwork.streaming import alerts, live_tables, windows
+from wickwork.sources.tables import AppendTable, read_table
+from wickwork.streaming import alerts, flow, live_tables, windows
 from wickwork.streaming.ingest import ingest_bronze
 from wickwork.streaming.runner import StreamRun
 
@@ -168,6 +170,29 @@ def test_daily_candles_follow_bronze_and_take_any_late_tick(spark, feed, run, ou
     assert candles(tick(5, 99.0)) == [(at(10), 99, 101, 2), (at(9 * DAY), 50, 50, 1)]
 
 
+def test_the_flow_gives_the_same_tables_after_a_stop_at_any_stage(spark, feed, run, output, crash):
+    def gold():
+        return flow.run_flow(spark, feed.topic, symbols(spark, "AAA"), output, run)
+
+    feed.send(tick(5, 101.0), tick(5, 999.0), b"oops", tick(6, symbol="X"))
+    for stage in ("quarantine", "silver", "gold"):
+        with crash(after=f"/output/{stage}/"):
+            gold()
+    feed.send(tick(5, 999.0), tick(7, 103.01, timestamp="soon"))
+
+    assert rows_of(gold(), "open", "close", "tick_count", "avg_price") == [(103.01, 101, 2, 102.01)]
+    sizes = {name: read_table(spark, f"{output}/{name}").count() for name in ("bronze", "quarantine", "silver")}
+    assert sizes == {"bronze": 6, "quarantine": 2, "silver": 2}
+
+
+def test_the_flow_stops_before_gold_if_silver_fails_a_check(spark, feed, run, tmp_path, monkeypatch):
+    feed.send(tick(0))
+    monkeypatch.setattr(flow, "value_checks", lambda listed: [Between("price", (1, 2))])
+    with pytest.raises(QualityGateError):
+        flow.run_flow(spark, feed.topic, symbols(spark, "AAA"), str(tmp_path), run)
+    assert (tmp_path / "silver").exists() and not (tmp_path / "gold").exists()
+
+
 def test_a_continuous_run_finishes_its_batch_before_it_stops(spark, feed, tmp_path):
     run, handled = StreamRun(f"{tmp_path}/checkpoint", continuous=True, stop_file=f"{tmp_path}/stop"), []
 

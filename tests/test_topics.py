@@ -72,7 +72,8 @@ def test_each_event_is_processed_once_across_stops_and_restarts(spark, tmp_path,
     with crash(before="/out/log/"):
         consume()
     assert not (tmp_path / "out" / "offsets").exists()
-    feed.send(tick(30 * DAY, 102.0, event_id="later"), tick(0, 999.0), tick(2, event_id=None), None)
+    feed.send(tick(30 * DAY, 102.0, event_id="later"), tick(0, 999.0), tick(2, event_id=None))
+    feed.send(None)
 
     assert values_of(consume(), "msg_offset") == [0, 3, 4]
     assert values_of(read_table(spark, f"{output}/duplicates"), "msg_offset") == [2, 5, 6]

@@ -31,6 +31,7 @@ _OPTIONS = {
     "group": {"help": "the consumer group"},
     "max_rows": {"type": int, "help": "the most rows that the table may have"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries that `queries` lists"},
+    "notify": {"type": open_topic, "help": "a topic to publish the alerts to"},
     "operator": {"choices": commands.STREAM_OPERATORS, "help": "what to compute"},
     "output": {"help": "the folder to write to"},
     "quotes": {"help": "the table of feed quotes"},

@@ -10,7 +10,6 @@ from wickwork.jobs import bronze as bronze_jobs
 from wickwork.jobs import silver as silver_jobs
 from wickwork.jobs.event_counts import distinct_event_counts, update_event_sketches
 from wickwork.jobs.exports import export_candle_records, store_dead_letters
-from wickwork.jobs.flow import run_flow
 from wickwork.jobs.gates import enforce, promote_batches, quarantine_rows
 from wickwork.jobs.gold import build_daily_candles, load_minute_candles
 from wickwork.jobs.history import EventHistory
@@ -24,6 +23,7 @@ from wickwork.sources.tables import AppendTable, VersionedTable, read_table
 from wickwork.sources.topics import Topic
 from wickwork.streaming import consumers, live_tables, windows
 from wickwork.streaming.alerts import run_price_alerts, run_spike_alerts
+from wickwork.streaming.flow import run_flow
 from wickwork.streaming.ingest import ingest_bronze
 from wickwork.streaming.runner import StreamRun
 
@@ -72,9 +72,10 @@ def alerts(
     delay: int = WATERMARK_SECONDS,
     threshold: float = ALERT_THRESHOLD_PCT,
     record_time: bool = False,
+    notify: Topic | None = None,
 ) -> None:
     """Turn the topic into one-minute candles, and flag those whose price spread is too wide."""
-    run_price_alerts(spark, topic, output, run, delay, threshold, record_time)
+    run_price_alerts(spark, topic, output, run, delay, threshold, record_time, notify)
 
 
 def spikes(spark: SparkSession, topic: Topic, output: str, run: StreamRun, delay: int = WATERMARK_SECONDS) -> None:
@@ -185,9 +186,9 @@ def count_events(spark: SparkSession, bronze: str, output: str, rows: int = HEAD
     distinct_event_counts(sketches).orderBy("ingestion_date", ascending=False).show(rows)
 
 
-def flow(spark: SparkSession, topic: Topic, symbols: str, output: str) -> None:
+def flow(spark: SparkSession, topic: Topic, symbols: str, output: str, run: StreamRun) -> None:
     """Take the topic through `bronze`, `quarantine` and checked `silver` to `gold` under the output."""
-    run_flow(spark, topic, read_table(spark, symbols), output)
+    run_flow(spark, topic, read_table(spark, symbols), output, run)
 
 
 def obsolete(spark: SparkSession, table: str) -> None:

@@ -46,7 +46,7 @@ def _from_hundredths(estimate: Column, dividend: Column, divisor: Column) -> Col
     """Round `dividend / divisor`, which `estimate` approximates, away from zero and divide by 100."""
     nearest = F.rint(estimate)
     exact = F.signum(estimate) * whole_quotient(F.abs(dividend) * 2 + divisor, divisor * 2)
-    undecided = (F.abs(estimate - nearest) > 0.5 - _TOO_CLOSE_TO_CALL) & (divisor > 0)
+    undecided = F.abs(estimate - nearest).between(0.5 - _TOO_CLOSE_TO_CALL, 0.5) & (divisor > 0)
     # Adding zero turns a negative zero into a plain one.
     return F.coalesce(F.when(undecided, exact), nearest) / 100 + 0.0
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,27 +20,48 @@ class QualityGateError(RuntimeError):
     """A table failed a check, and must not go on to the next layer."""
 
 
-def evaluate(rows: DataFrame, checks: Sequence[Check]) -> tuple[bool, DataFrame]:
-    """Run the checks once and log the outcome. Return whether all passed, and the one-row summary."""
+@dataclass(frozen=True)
+class GateReport:
+    """The outcome of a suite: one row of `results` per check, and a line for each that failed."""
+
+    results: DataFrame
+    failures: list[str]
+
+    @property
+    def passed(self) -> bool:
+        return not self.failures
+
+    def summary(self) -> DataFrame:
+        """One row with the counts, the success rate and the verdict."""
+        return summarise(self.results)
+
+
+def evaluate(rows: DataFrame, checks: Sequence[Check]) -> GateReport:
+    """Run the checks once and log the outcome."""
     pending = run_checks(rows, checks)
     results = pending.toArrow()
-    failures = [result for result in results.to_pylist() if not result["success"]]
+    failures = [_describe_failure(result) for result in results.to_pylist() if not result["success"]]
     for failure in failures:
-        logger.warning("Check %(check_no)d failed: %(kind)s on %(column_name)s, rows: %(unexpected_count)s", failure)
-    logger.info("Quality gate: %d of %d checks passed", len(checks) - len(failures), len(checks))
-    return not failures, summarise(rows.sparkSession.createDataFrame(results, pending.schema))
+        logger.warning("Check failed: %s", failure)
+    passed = len(checks) - len(failures)
+    logger.info("Quality gate: %d of %d checks passed (%.1f%%)", passed, len(checks), 100 * passed / len(checks))
+    return GateReport(rows.sparkSession.createDataFrame(results, pending.schema), failures)
+
+
+def _describe_failure(result: dict) -> str:
+    offenders = f" ({result['unexpected_count']} rows)" if result["unexpected_count"] else ""
+    return f"{result['kind']} on {result['column_name'] or 'the table'}{offenders}"
 
 
-def enforce(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Return the summary if all checks pass, and raise `QualityGateError` otherwise."""
-    passed, summary = evaluate(rows, checks)
-    if not passed:
-        raise QualityGateError(f"the quality gate failed: {summary.first().asDict()}")
-    return summary
+def enforce(rows: DataFrame, checks: Sequence[Check]) -> None:
+    """Raise `QualityGateError` unless all checks pass."""
+    report = evaluate(rows, checks)
+    if not report.passed:
+        raise QualityGateError(f"the quality gate failed: {', '.join(report.failures)}")
 
 
 def quarantine_rows(
-    bronze: DataFrame, listed: DataFrame, quarantine: VersionedTable, passing: VersionedTable | None = None
+    bronze: DataFrame, listed: DataFrame, quarantine: VersionedTable, passing: VersionedTable
 ) -> DataFrame:
     """Store the rows that break a rule with their reasons, and the others in `passing`. Return the former.
 
@@ -48,8 +70,7 @@ def quarantine_rows(
     require_bronze_schema(bronze)
     judged = with_reasons(bronze, listed)
     quarantine.replace(judged.where(F.col("reasons") != ""))
-    if passing is not None:
-        passing.replace(judged.where(F.col("reasons") == "").drop("reasons"))
+    passing.replace(judged.where(F.col("reasons") == "").drop("reasons"))
     return quarantine.read()
 
 

@@ -33,12 +33,12 @@ class EventHistory:
         self.spark = spark
         self._folder = Location(spark, path)
 
-    def read(self, schema: StructType | None = None, load: str | None = None) -> DataFrame:
-        """All events, or those that one load inserted. If there may be none, pass their `schema`."""
-        return self._read(self._folder.find("id_shard=*" if load is None else f"id_shard=*/load={load}"), schema)
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """All events. If there may be none, pass their `schema`."""
+        return self._read("id_shard=*", schema)
 
-    def insert(self, ticks: DataFrame, order: Sequence[str], load: str | None = None) -> None:
-        """Store the first tick of each event that the table lacks. `ticks` is read twice.
+    def insert(self, ticks: DataFrame, order: Sequence[str], load: str | None = None) -> DataFrame:
+        """Store the first tick of each event that the table lacks, and return those. `ticks` is read twice.
 
         Shards are published one by one. After a stop in between, the table is readable and a rerun
         finds just the events of the other shards missing. A finished load is not run again.
@@ -52,17 +52,18 @@ class EventHistory:
                 (draft / shard).publish_as(self._folder / f"{shard}/load={load}/attempt={attempt}")
 
         (self._folder / f"_finished/{load}").create_once(write)
+        return self._read(f"id_shard=*/load={load}", ticks.schema)
 
     def _unseen(self, ticks: DataFrame, order: Sequence[str]) -> DataFrame:
         events = first_per_key(ticks, ["event_id"], order)
         if self._folder.last_name("id_shard=*") is None:
             return events
         touched = ",".join(str(row.id_shard) for row in ticks.select(id_shard()).distinct().collect())
-        seen = self._read(self._folder.find(f"id_shard={{{touched}}}"), ticks.schema)
+        seen = self._read(f"id_shard={{{touched}}}", ticks.schema)
         # A null-safe join would shuffle the events again, so the one event without an id is looked up apart.
         unidentified = F.col("event_id").isNull()
         new = events.where(~(unidentified & seen.where(unidentified).exists())).join(seen, "event_id", "left_anti")
         return new.select(*ticks.columns)
 
-    def _read(self, folders: list[str], schema: StructType | None) -> DataFrame:
-        return read_folders(self.spark, folders, schema, recursiveFileLookup=True)
+    def _read(self, pattern: str, schema: StructType | None) -> DataFrame:
+        return read_folders(self.spark, self._folder.find(pattern), schema, recursiveFileLookup=True)

@@ -31,13 +31,13 @@ class SilverBuild:
     duplicates: int
 
 
-def build_silver(bronze: DataFrame, listed: DataFrame, path: str, fallback: str = "ingestion_timestamp") -> SilverBuild:
+def build_silver(bronze: DataFrame, listed: DataFrame, path: str) -> SilverBuild:
     """Replace the silver table, laid out by trade date, with the clean ticks of bronze.
 
     The stored table also says in `valid_rows` how often each event came.
     """
     table = VersionedTable(bronze.sparkSession, path, partition_by="trade_date")
-    table.replace(clean_ticks(bronze, listed, fallback).select(*SILVER_COLUMNS, "valid_rows"))
+    table.replace(clean_ticks(bronze, listed).select(*SILVER_COLUMNS, "valid_rows"))
 
     stored = table.read()
     counts = stored.agg(F.count("*").alias("kept"), F.zeroifnull(F.sum("valid_rows")).alias("valid"))

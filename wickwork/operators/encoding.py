@@ -1,9 +1,10 @@
-"""From feed quotes to the messages of the tick topic."""
+"""Quotes and alerts as the messages that a topic is sent."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import format_iso
+from wickwork.functions.records import candle_record
+from wickwork.functions.times import MINUTE, format_iso, period_number
 from wickwork.operators.ticks import is_usable
 
 
@@ -29,3 +30,13 @@ def encode_quotes(quotes: DataFrame) -> DataFrame:
         F.col("symbol").cast("binary").alias("msg_key"),
         F.to_json(tick).cast("binary").alias("msg_value"),
     )
+
+
+def encode_alerts(candles: DataFrame) -> DataFrame:
+    """One message per alerting candle of some whole minutes, numbered so that a retry gives the same numbers."""
+    within_minute = F.row_number().over(Window.partitionBy("window_start").orderBy("symbol"))
+    return candles.where("alert").select(
+        (F.shiftleft(period_number("window_start", MINUTE), 32) + within_minute).alias("sequence_no"),
+        F.col("symbol").cast("binary").alias("msg_key"),
+        candle_record().cast("binary").alias("msg_value"),
+    )

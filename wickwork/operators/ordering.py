@@ -55,14 +55,17 @@ class Fold(NamedTuple):
 
 
 def sum_of(value: Column) -> Fold:
+    """The sum, which is 0 over no rows."""
     return Fold(value, F.sum, lambda left, right: F.coalesce(left + right, left, right, F.lit(0)))
 
 
 def max_of(value: Column) -> Fold:
+    """The greatest value. For a struct that begins with the order columns, that is the latest row."""
     return Fold(value, F.max, F.greatest)
 
 
 def min_of(value: Column) -> Fold:
+    """The least value."""
     return Fold(value, F.min, F.least)
 
 

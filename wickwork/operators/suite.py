@@ -45,10 +45,14 @@ class Check:
 
 
 class Exists(Check):
+    """The table has the column."""
+
     kind = "exists"
 
 
 class NotNull(Check):
+    """Every row has a value. NaN and empty text are values."""
+
     kind = "not_null"
 
     def unexpected(self, rows: DataFrame) -> Column:
@@ -57,6 +61,8 @@ class NotNull(Check):
 
 @dataclass(frozen=True)
 class OfType(Check):
+    """The column is declared as one of the types."""
+
     kind = "type"
     types: tuple[type[DataType], ...]
 
@@ -108,6 +114,8 @@ class Unique(Check):
 
 @dataclass(frozen=True)
 class RowCount(Check):
+    """The table's size is within inclusive bounds."""
+
     kind = "row_count"
     bounds: tuple[int, int]
 

@@ -71,13 +71,13 @@ def valid_ticks(bronze: DataFrame, listed: DataFrame, fallback: str = "ingestion
     return traded_ticks(bronze.where(F.col("event_id").isNotNull()), listed, fallback)
 
 
-def clean_ticks(bronze: DataFrame, listed: DataFrame, fallback: str = "ingestion_timestamp") -> DataFrame:
+def clean_ticks(bronze: DataFrame, listed: DataFrame) -> DataFrame:
     """Each event's first valid row, with the number of its `valid_rows`.
 
     The rules come first, so a valid row outlives an earlier broken one with its id.
     """
     kept = ("event_id", "symbol", "price", "volume", "event_time", "time_estimated", *LOG_ORDER)
-    valid = valid_ticks(bronze, listed, fallback).select(*kept)
+    valid = valid_ticks(bronze, listed).select(*kept)
     return with_calendar(first_per_key(valid, ["event_id"], LOG_ORDER, valid_rows=F.count("*")))
 
 

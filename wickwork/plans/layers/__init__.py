@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.jobs import flow, gold, silver
+from wickwork.jobs import gold, silver
 from wickwork.jobs.history import EventHistory
-from wickwork.operators.candles import OHLCV
 from wickwork.operators.ticks import clean_ticks
-from wickwork.schemas import SYMBOL_DAY
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import scratch_folder
+from wickwork.streaming.flow import run_flow
+from wickwork.streaming.runner import StreamRun
 
 
 def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the topic through bronze, quarantine and checked silver to daily gold candles."""
-    data = Dataset(spark, data_dir)
-    daily = flow.run_flow(spark, data.topic, data.listed, scratch_folder(spark, "flow"))
-    return daily.select(*SYMBOL_DAY, *OHLCV, "avg_price")
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "flow")
+    return run_flow(spark, data.topic, data.listed, output, StreamRun(f"{output}/checkpoint"))
 
 
 def silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

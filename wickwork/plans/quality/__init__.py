@@ -14,8 +14,7 @@ from wickwork.sources.tables import AppendTable, VersionedTable
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the twenty checks of bronze in one row that says whether data may go on to silver."""
     data = Dataset(spark, data_dir)
-    _, summary = gates.evaluate(data.table("bronze_ticks"), bronze_checks(data.listed))
-    return summary
+    return gates.evaluate(data.table("bronze_ticks"), bronze_checks(data.listed)).summary()
 
 
 def quality_check_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from wickwork.functions.prices import ALERT_THRESHOLD_PCT
 from wickwork.functions.records import candle_line, candle_record
 from wickwork.operators.alerts import spike_ticks
+from wickwork.operators.encoding import encode_alerts
 from wickwork.operators.lateness import WATERMARK_SECONDS
 from wickwork.sources.files import write_lines_once
 from wickwork.sources.tables import AppendTable
@@ -22,11 +23,12 @@ def run_price_alerts(
     delay_seconds: int = WATERMARK_SECONDS,
     threshold_pct: float = ALERT_THRESHOLD_PCT,
     by_record_time: bool = False,
+    notify: Topic | None = None,
 ) -> DataFrame:
     """Emit each minute's candle once, when it closes, and return all candles so far.
 
     Under `output`, `candles` is a table, `records` has each candle as a line of JSON, and `log` has a
-    line for each that is marked as an alert or a plain candle.
+    line for each that is marked as an alert or a plain candle. The alerts' records also go to `notify`.
     """
     table = AppendTable(spark, f"{output}/candles")
 
@@ -34,6 +36,8 @@ def run_price_alerts(
         table.append(closed, load)
         write_lines_once(closed.select(candle_record()), f"{output}/records/load={load}")
         write_lines_once(closed.select(candle_line()), f"{output}/log/load={load}")
+        if notify is not None:
+            notify.send(encode_alerts(closed))
 
     candles = alert_candles(topic.stream(spark), delay_seconds, threshold_pct, by_record_time)
     run.for_each_output(candles, emit)

@@ -53,13 +53,11 @@ def consume_events(
     duplicates = AppendTable(spark, f"{output}/duplicates")
     offsets = AppendTable(spark, f"{output}/offsets")
     decoded = decode_payloads(topic.stream(spark)).select(*_PROCESSED_COLUMNS, "is_object")
-    schema = decoded.drop("is_object").schema
 
     def handle(batch: DataFrame, load: str) -> None:
         with cached(batch):
             ticks = batch.where("is_object").drop("is_object")
-            processed.insert(ticks, MESSAGE_POSITION, load)
-            fresh = processed.read(schema, load)
+            fresh = processed.insert(ticks, MESSAGE_POSITION, load)
             write_lines_once(fresh.select(tick_line()), f"{output}/log/load={load}")
 
             delivered = ticks.select(*MESSAGE_POSITION, "event_id").distinct()
@@ -69,7 +67,7 @@ def consume_events(
             commit_offsets(offsets, group, ends, load)
 
     run.for_each_batch(decoded, handle)
-    return processed.read(schema)
+    return processed.read(decoded.drop("is_object").schema)
 
 
 def resume_group(

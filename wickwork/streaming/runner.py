@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from threading import Event
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -43,17 +44,26 @@ class StreamRun:
         return rows.sparkSession.read.load(path, file_format, None if file_format == "delta" else rows.schema)
 
     def for_each_batch(self, rows: DataFrame, handle: BatchHandler) -> None:
-        """Pass each batch to `handle`.
+        """Pass each batch to `handle`. What that raises ends the stream and is raised here.
 
         Loads are named after the checkpoint's id, so the batches of a new checkpoint, which count from
         zero again, are not taken for retries.
         """
-        identity = Location(rows.sparkSession, f"{self.checkpoint}/metadata")
+        identity, failures = Location(rows.sparkSession, f"{self.checkpoint}/metadata"), []
 
         def handle_batch(batch: DataFrame, number: int) -> None:
-            handle(batch, f"{json.loads(identity.read_text())['id']}-{number:012d}")
+            try:
+                handle(batch, f"{json.loads(identity.read_text())['id']}-{number:012d}")
+            except Exception as failure:
+                failures.append(failure)
+                raise
 
-        self._run(rows.sparkSession, rows.writeStream.foreachBatch(handle_batch))
+        try:
+            self._run(rows.sparkSession, rows.writeStream.foreachBatch(handle_batch))
+        except StreamingQueryException:
+            if failures:
+                raise failures[0] from None
+            raise
 
     def for_each_output(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Pass each batch of a stateful stream to `handle`, cached, unless it is empty.
@@ -109,6 +119,6 @@ def _log_batches(query: StreamingQuery, after: int | None) -> int | None:
         if "commitOffsets" in progress.durationMs and (after is None or progress.batchId > after):
             after = progress.batchId
             late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            observed = {name: metrics.asDict() for name, metrics in progress.observedMetrics.items()}
-            logger.info("Batch %d read %d rows and dropped %d as late %s", after, progress.numInputRows, late, observed)
+            observed = "".join(f"; {name}: {row.asDict()}" for name, row in progress.observedMetrics.items())
+            logger.info("Batch %d read %d rows and dropped %d as late%s", after, progress.numInputRows, late, observed)
     return after
