@@ -12,7 +12,7 @@ from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows,
 from wickwork.operators import consumer_groups, drawdown, duplicates, lateness, returns, tick_series
 from wickwork.operators.components import connected_components
 from wickwork.operators.correlations import correlations
-from wickwork.operators.joins import lookup_join
+from wickwork.operators.joins import lookup_join, narrowed
 from wickwork.operators.ordering import ROWS_PER_SLICE, Slices
 from wickwork.operators.range_bars import range_bars
 from wickwork.operators.ticks import clean_ticks, priced_ticks, usable_ticks
@@ -105,6 +105,12 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, awkward_dir, how):
     assert rows_of(salted) == rows_of(rows.join(data.listed, "symbol", how))
 
 
+def test_a_stored_table_is_narrowed_only_for_few_keys(spark):
+    stored, wanted = spark.range(1_000), spark.range(3)
+    assert values_of(narrowed(stored, wanted, "id", wanted_rows=3), "id") == [0, 1, 2]
+    assert narrowed(stored, wanted, "id", wanted_rows=500) is stored
+
+
 def test_components_follow_long_chains(spark):
     names = [f"S{number:03d}" for number in range(120)]
     chain = random.Random(5).sample(names[:100], 100)

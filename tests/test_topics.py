@@ -100,3 +100,8 @@ def test_a_group_resumes_and_commits_only_after_writing(spark, tmp_path, crash):
     assert rows_of(resume("first")) == [(0, 1, 2, 1, 3), (1, 7, 1, 0, 8)]
     assert values_of(read_table(spark, f"{tmp_path}/first/messages"), "msg_offset") == [2, 7]
     assert rows_of(resume("second")) == [(0, None, 0, 0, 3), (1, None, 0, 0, 8)]
+
+    feed.deliver([message(3, tick(4))])
+    feed.deliver([message(3, tick(4)), message(4, tick(5))])
+    assert rows_of(resume("second"))[0] == (0, 3, 2, 0, 5)
+    assert rows_of(log.read(), "commit_id", "next_offset")[-2:] == [(5, 4), (6, 5)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.times import utc_date
 from wickwork.operators.delivery import unlanded
 from wickwork.operators.drift import schema_drift, split_backfill
-from wickwork.operators.joins import estimated_bytes
+from wickwork.operators.joins import estimated_bytes, narrowed
 from wickwork.operators.payloads import to_bronze
 from wickwork.operators.profiling import HEAD_ROWS, describe_schema, first_rows
 from wickwork.operators.ticks import with_event_time
@@ -45,8 +45,8 @@ def merge_backfill(backfill: DataFrame, bronze: AppendTable, quarantine: Version
     quarantine.replace(rejected)
 
     stored = bronze.read()
-    missing = events.join(stored.select("event_id").distinct(), "event_id", "left_anti")
-    return bronze.append(missing.to(stored.schema))
+    known = narrowed(stored, backfill, "event_id", backfill.count()).select("event_id").distinct()
+    return bronze.append(events.join(known, "event_id", "left_anti").to(stored.schema))
 
 
 def compact(bronze: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from wickwork.functions.prices import whole_quotient
 from wickwork.functions.times import DAY, MICROS_PER_SECOND
+from wickwork.operators.joins import narrowed
 from wickwork.operators.ordering import first_per_key
 from wickwork.sources.files import Location, read_folders, write_parquet
 
@@ -38,7 +39,7 @@ class EventHistory:
         return self._read("id_shard=*", schema)
 
     def insert(self, ticks: DataFrame, order: Sequence[str], load: str | None = None) -> DataFrame:
-        """Store the first tick of each event that the table lacks, and return those. `ticks` is read twice.
+        """Store the first tick of each event that the table lacks, and return those. `ticks` should be stored.
 
         Shards are published one by one. After a stop in between, the table is readable and a rerun
         finds just the events of the other shards missing. A finished load is not run again.
@@ -58,12 +59,15 @@ class EventHistory:
         events = first_per_key(ticks, ["event_id"], order)
         if self._folder.last_name("id_shard=*") is None:
             return events
-        touched = ",".join(str(row.id_shard) for row in ticks.select(id_shard()).distinct().collect())
-        seen = self._read(f"id_shard={{{touched}}}", ticks.schema)
+        touched = dict(ticks.groupBy(id_shard()).count().collect())
+        seen = self._read(f"id_shard={{{','.join(map(str, touched))}}}", ticks.schema)
         # A null-safe join would shuffle the events again, so the one event without an id is looked up apart.
         unidentified = F.col("event_id").isNull()
-        new = events.where(~(unidentified & seen.where(unidentified).exists())).join(seen, "event_id", "left_anti")
-        return new.select(*ticks.columns)
+        return (
+            events.where(~(unidentified & seen.where(unidentified).exists()))
+            .join(narrowed(seen, ticks, "event_id", sum(touched.values())), "event_id", "left_anti")
+            .select(*ticks.columns)
+        )
 
     def _read(self, pattern: str, schema: StructType | None) -> DataFrame:
         return read_folders(self.spark, self._folder.find(pattern), schema, recursiveFileLookup=True)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 SALTS = 16
 
+_HASH_BYTES = 8
+# Narrowing pays off once the stored side is this many times the size of what is broadcast.
+_NARROWING_RATIO = 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a size, from that of the files read. It is huge where Spark can't tell."""
@@ -28,3 +32,15 @@ def lookup_join(
     salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def narrowed(stored: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
+    """`stored` without most rows whose key `wanted` lacks, so that a join of the two need not shuffle those.
+
+    The hashes of the wanted keys are broadcast, so nothing is left out unless `wanted_rows` says that they
+    are few.
+    """
+    if wanted_rows * _HASH_BYTES > min(BROADCAST_LIMIT_BYTES, estimated_bytes(stored) // _NARROWING_RATIO):
+        return stored
+    hashes = wanted.select(F.xxhash64(key).alias("wanted_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(key) == F.col("wanted_hash"), "left_semi")

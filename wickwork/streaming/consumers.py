@@ -4,8 +4,12 @@ Every step of a batch is stored under the batch's load name, so a batch that is
 skips the steps that were done and carries out the rest.
 """
 
+from datetime import UTC, datetime
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wickwork.functions.records import tick_line
@@ -27,17 +31,36 @@ _MESSAGE_CONTENT = ("msg_offset", "msg_timestamp", "msg_key", "msg_value")
 _PROGRESS_COLUMNS = "msg_partition int, first_offset long, messages_read long, empty_messages long, next_offset long"
 
 
-def commit_offsets(log: AppendTable, group: str, positions: DataFrame, load: str) -> None:
-    """Append a group's `next_offset` for each `msg_partition` to the commit log, under new commit ids."""
-    last_id = log.read(COMMIT_SCHEMA).agg(F.max("commit_id")).scalar() if log.exists() else F.lit(0).cast("long")
-    commits = positions.select(
-        (F.zeroifnull(last_id) + 1 + F.col("msg_partition")).alias("commit_id"),
-        F.lit(group).alias("consumer_group"),
-        "msg_partition",
-        "next_offset",
-        F.current_timestamp().alias("committed_at"),
-    )
-    log.append(commits, load)
+class GroupOffsets:
+    """A consumer group's position in each partition: read from the commit log once, and then kept current."""
+
+    def __init__(self, log: AppendTable, group: str):
+        self._log, self._group = log, group
+        self._positions: dict[int, int | None] = {}
+        self._last_id = 0
+        if log.exists():
+            commits = log.read(COMMIT_SCHEMA)
+            own = committed_offsets(commits.where(F.col("consumer_group") == group))
+            self._positions = dict(own.select("msg_partition", "committed_offset").collect())
+            self._last_id = commits.agg(F.max("commit_id")).first()[0] or 0
+
+    def positions(self) -> DataFrame:
+        """The `committed_offset` of each `msg_partition` that has a commit."""
+        return self._as_frame(self._positions).select("msg_partition", F.col("next_offset").alias("committed_offset"))
+
+    def commit(self, reached: DataFrame, load: str) -> None:
+        """Append the `next_offset` of each `msg_partition` to the commit log, under new commit ids."""
+        positions = dict(reached.select("msg_partition", "next_offset").collect())
+        self._log.append(self._as_frame(positions).coalesce(1), load)
+        self._positions |= positions
+        self._last_id += len(positions)
+
+    def _as_frame(self, positions: dict[int, int | None]) -> DataFrame:
+        commits = [
+            dict(zip(COMMIT_SCHEMA.names, (commit_id, self._group, partition, offset, datetime.now(UTC))))
+            for commit_id, (partition, offset) in enumerate(positions.items(), self._last_id + 1)
+        ]
+        return self._log.spark.createDataFrame(pa.Table.from_pylist(commits, to_arrow_schema(COMMIT_SCHEMA)))
 
 
 def consume_events(
@@ -51,7 +74,7 @@ def consume_events(
     """
     processed = EventHistory(spark, f"{output}/processed")
     duplicates = AppendTable(spark, f"{output}/duplicates")
-    offsets = AppendTable(spark, f"{output}/offsets")
+    offsets = GroupOffsets(AppendTable(spark, f"{output}/offsets"), group)
     decoded = decode_payloads(topic.stream(spark)).select(*_PROCESSED_COLUMNS, "is_object")
 
     def handle(batch: DataFrame, load: str) -> None:
@@ -64,7 +87,7 @@ def consume_events(
             duplicates.append(delivered.join(fresh, list(MESSAGE_POSITION), "left_anti"), load)
 
             ends = batch.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
-            commit_offsets(offsets, group, ends, load)
+            offsets.commit(ends, load)
 
     run.for_each_batch(decoded, handle)
     return processed.read(decoded.drop("is_object").schema)
@@ -80,13 +103,13 @@ def resume_group(
     """
     stored = AppendTable(spark, f"{output}/messages")
     progress = AppendTable(spark, f"{output}/progress")
+    offsets = GroupOffsets(commit_log, group)
     offset, committed = F.col("msg_offset"), F.col("committed_offset")
     # Messages that were read before shrink to one blank row, which keeps their partition in the report.
     unread = [F.when(committed.isNull() | (offset >= committed), F.col(name)).alias(name) for name in _MESSAGE_CONTENT]
 
     def handle(batch: DataFrame, load: str) -> None:
-        positions = _positions(commit_log.read(COMMIT_SCHEMA), group)
-        placed = lookup_join(batch, positions, ["msg_partition"], "left")
+        placed = lookup_join(batch, offsets.positions(), ["msg_partition"], "left")
         with cached(placed.select("msg_partition", committed, *unread).distinct()) as messages:
             stored.append(messages.where(payload_bytes() > 0).drop("committed_offset"), load)
             summary = messages.groupBy("msg_partition").agg(
@@ -96,7 +119,7 @@ def resume_group(
                 F.coalesce(F.max(offset) + 1, F.max(committed)).alias("next_offset"),
             )
             report = progress.append(summary, load)
-        commit_offsets(commit_log, group, report.where(F.col("messages_read") > 0), load)
+        offsets.commit(report.where(F.col("messages_read") > 0), load)
 
     run.for_each_batch(topic.stream(spark), handle)
     reports = progress.read(StructType.fromDDL(_PROGRESS_COLUMNS))
@@ -106,9 +129,3 @@ def resume_group(
         F.sum("empty_messages").alias("empty_messages"),
         F.max("next_offset").alias("next_offset"),
     )
-
-
-def _positions(commits: DataFrame, group: str) -> DataFrame:
-    """A group's positions, one row per partition, computed now so that their size is known to a join."""
-    positions = committed_offsets(commits.where(F.col("consumer_group") == group))
-    return commits.sparkSession.createDataFrame(positions.toArrow(), positions.schema)
