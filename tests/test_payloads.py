@@ -2,10 +2,13 @@
 
 import json
 import math
+import random
+from collections import Counter
 
 from tests.builders import at, messages_of, tick
 from tests.comparison import assert_rows, rows_of
-from wickwork.operators.payloads import PAYLOAD_FIELDS, dead_letters, decode_payloads, field_census
+from wickwork.operators.census import field_census
+from wickwork.operators.payloads import PAYLOAD_FIELDS, dead_letters, decode_payloads
 
 TEXT = json.dumps(tick(0, 101.5))
 TIME, ID = tick(0)["timestamp"], tick(0)["event_id"]
@@ -86,3 +89,56 @@ def test_census_tells_json_types_apart_and_takes_the_last_of_a_name(spark):
         ("volume", "number", 2, True),
     ]
     assert set(rows_of(census, "first_seen", "last_seen")) == {(at(0), at(0))}
+
+
+def mangled_payloads() -> list[bytes]:
+    """The usual payload with a few bytes replaced at random."""
+    chance, payloads = random.Random(1), []
+    pieces = [bytes([byte]) for byte in b'"{}[],:\\ .-+eE019a\t\n\0\xff'] + [b"", b"null", b"NaN", "é".encode()]
+    pieces += [rb"\n", rb"\"", b', "price": 2', b', "volume": [1]', b', "x": {"y": true}', b', "symbol": null']
+    for _ in range(20_000):
+        payload = bytearray(TEXT.encode())
+        for _ in range(chance.randrange(1, 3)):
+            place = chance.randrange(len(payload) + 1)
+            payload[place : place + chance.choice((0, 0, 1, 3, 5))] = chance.choice(pieces)
+        payloads.append(bytes(payload))
+    return payloads
+
+
+def json_object(payload: bytes) -> dict | None:
+    try:
+        value = json.loads(payload.decode())
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def fields_of(found: dict) -> tuple:
+    def text(value: object) -> str | None:
+        return value if value is None or isinstance(value, str) else json.dumps(value)
+
+    price, volume = found.get("price"), found.get("volume")
+    return (
+        text(found.get("symbol")),
+        float(str(price)) if type(price) in (int, float) else None,
+        volume if type(volume) is int and -(2**31) <= volume < 2**31 else None,
+        text(found.get("timestamp")),
+        text(found.get("event_id")),
+    )
+
+
+def test_mangled_payloads_are_decoded_as_another_parser_does(spark):
+    payloads = mangled_payloads()
+    objects = enumerate(map(json_object, payloads))
+    expected = [(offset, found is not None, *fields_of(found or {})) for offset, found in objects]
+    decoded = decode_payloads(messages_of(spark, *payloads))
+    assert_rows(decoded.select("msg_offset", "is_object", *PAYLOAD_FIELDS), expected)
+
+
+def test_mangled_payloads_are_counted_as_another_parser_does(spark):
+    names = {str: "string", int: "number", float: "number", type(None): "null", list: "array", dict: "object"}
+    payloads = mangled_payloads()
+    objects = filter(None, map(json_object, payloads))
+    counts = Counter((name, names[type(value)]) for found in objects for name, value in found.items())
+    census = field_census(messages_of(spark, *payloads)).select("field_name", "json_type", "message_count")
+    assert_rows(census, [(*field, count) for field, count in counts.items()])

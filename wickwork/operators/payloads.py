@@ -7,14 +7,12 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     IntegerType,
-    MapType,
     StringType,
     StructField,
     StructType,
     VariantType,
 )
 
-from wickwork.functions.offsets import offset_count, offset_word
 from wickwork.functions.prices import is_finite
 from wickwork.functions.times import parse_iso
 from wickwork.schemas import MESSAGE_POSITION, TICK_SCHEMA
@@ -36,24 +34,34 @@ _PLAIN_VALUES = {
 _PUBLISHED_FIELDS = ", ?".join(f'"{field.name}": ?{_PLAIN_VALUES[field.dataType]}' for field in TICK_SCHEMA)
 _PUBLISHED_LAYOUT = rf"^\{{{_PUBLISHED_FIELDS}\}}\z"
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
-
-def _payload_text() -> Column:
+def payload_text() -> Column:
     """The payload as text; null unless it is UTF-8."""
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
-def _parse_whole(text: Column, schema: DataType) -> Column:
+def has_published_layout() -> Column:
+    """Whether the payload is a tick written just as the publisher writes it; null if there is none."""
+    return F.col("msg_value").cast("string").rlike(_PUBLISHED_LAYOUT)
+
+
+def parse_whole(text: Column, schema: DataType) -> Column:
     """An array of the one JSON object that `text` consists of, or of null if it is anything else.
 
     `from_json` ignores whatever follows the first value. So the text is parsed as the first item of a list,
-    and counts only if the second is a seal made from its hash, which no payload can contain itself.
+    and counts only if the second is a seal made from its hash, which no payload can contain itself. It also
+    reads on after some syntax errors, which it then reports in `fault`.
     """
     seal = F.xxhash64(text).cast("string")
-    listed = F.concat(F.lit("["), text, F.lit(',{"symbol":"'), seal, F.lit('"}]'))
-    items = F.from_json(listed, ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.transform(F.array(items), lambda parsed: F.when(F.get(parsed, 1)["symbol"] == seal, F.get(parsed, 0)))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"symbol":"'), seal, F.lit('"}]}'))
+    wrapper = StructType([StructField("items", ArrayType(schema)), StructField("fault", StringType())])
+    parsed = F.from_json(wrapped, wrapper, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"})
+
+    def unwrap(whole: Column) -> Column:
+        return F.when(whole["fault"].isNull() & (F.get(whole["items"], 1)["symbol"] == seal), F.get(whole["items"], 0))
+
+    # Passing the result through `transform` lets it be used several times while it is computed once.
+    return F.transform(F.array(parsed), unwrap)
 
 
 def _decoded(is_object: Column, has_all_fields: Column, *values: Column) -> Column:
@@ -92,13 +100,13 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     The price is also null unless it is a number, and the volume unless it is a 32-bit integer;
     `has_all_fields` tells whether all five had a value of any type. Of a repeated name the last counts.
 
-    Nearly all payloads have the publisher's own layout. Splitting those takes half the time that
-    `from_json` does, which parses all the others.
+    Nearly all payloads have the publisher's own layout. Splitting those takes about half the time of
+    parsing and checking them. All others go through `from_json`.
     """
     text, pieces = F.col("msg_value").cast("string"), F.col("pieces")
-    parsed = F.transform(_parse_whole(_payload_text(), _WIRE_SCHEMA), _decode_parsed)[0]
+    parsed = F.transform(parse_whole(payload_text(), _WIRE_SCHEMA), _decode_parsed)[0]
     return (
-        messages.withColumn("pieces", F.when(text.rlike(_PUBLISHED_LAYOUT), F.split(text, '"')))
+        messages.withColumn("pieces", F.when(has_published_layout(), F.split(text, '"')))
         .withColumn("published", F.when(pieces.isNotNull(), _decode_published(pieces)))
         # Filters can't move below `inline`. Below a projection each of them would decode the payload again.
         .select(*messages.columns, F.inline(F.array(F.coalesce("published", parsed))))
@@ -143,64 +151,3 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .distinct()
     )
-
-
-def _json_type(marked_value: Column) -> Column:
-    initial = F.left(marked_value, F.lit(1))
-    return (
-        F.when(initial == "s", "string")
-        .when(initial.isNull(), "null")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
-        .when(initial.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
-
-
-def field_census(messages: DataFrame) -> DataFrame:
-    """Count the messages that have each top-level field with each JSON type, and say since when.
-
-    Messages are counted by layout first, so only the few layouts are split into fields.
-    """
-    layouts = (
-        _with_layout(messages)
-        .groupBy("published", "layout", "msg_partition", offset_word("msg_offset"))
-        .agg(
-            offset_count("msg_offset").alias("messages"),
-            F.min("msg_timestamp").alias("earliest"),
-            F.max("msg_timestamp").alias("latest"),
-        )
-    )
-    types = ["string" if field.dataType == StringType() else "number" for field in TICK_SCHEMA]
-    expected = F.array(*[_field(F.lit(name), F.lit(kind)) for name, kind in zip(TICK_SCHEMA.names, types)])
-    layout = F.col("layout")
-    later_names = F.slice(layout["field_name"], F.col("place") + 2, F.size(layout))
-    return (
-        layouts.withColumn("layout", F.when(F.col("published"), expected).otherwise(layout))
-        # For an inner explode, Spark would add a filter that parses every payload again.
-        .select("*", F.posexplode_outer(layout).alias("place", "field"))
-        .where(~F.array_contains(later_names, F.col("field.field_name")))
-        .groupBy("field.field_name", "field.json_type")
-        .agg(
-            F.sum("messages").alias("message_count"),
-            F.min("earliest").alias("first_seen"),
-            F.max("latest").alias("last_seen"),
-        )
-        .withColumn("expected", F.array_contains(expected, F.struct("field_name", "json_type")))
-    )
-
-
-def _field(name: Column, json_type: Column) -> Column:
-    return F.struct(name.alias("field_name"), json_type.alias("json_type"))
-
-
-def _with_layout(messages: DataFrame) -> DataFrame:
-    """Add `published` for payloads in the publisher's layout, and the `layout` of the fields of other objects.
-
-    Those are read as maps of text. An "s" put at the start of every string beforehand keeps "1" apart from 1.
-    """
-    marked = F.when(~F.col("published"), F.regexp_replace(_payload_text(), _JSON_STRING, '"s$1"'))
-    entries = F.map_entries(_parse_whole(F.col("marked"), MapType(StringType(), StringType()))[0])
-    layout = F.transform(entries, lambda entry: _field(F.substr(entry["key"], F.lit(2)), _json_type(entry["value"])))
-    published = F.col("msg_value").cast("string").rlike(_PUBLISHED_LAYOUT)
-    return messages.withColumn("published", published).withColumn("marked", marked).withColumn("layout", layout)

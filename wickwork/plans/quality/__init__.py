@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.jobs import gates
 from wickwork.operators import incidents, profiling, validation
-from wickwork.operators.payloads import field_census
+from wickwork.operators.census import field_census
 from wickwork.operators.suite import bronze_checks, run_checks
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import scratch_folder

@@ -92,7 +92,7 @@ class StreamRun:
 
     def _await_end(self, spark: SparkSession, query: StreamingQuery) -> None:
         """Wait until the stream ends, or is asked to stop and has committed its batch. Raise if it fails."""
-        logged = None
+        logged = -1
         while not query.awaitTermination(_POLL_SECONDS) and not self._should_stop(spark):
             logged = _log_batches(query, logged)
         logged = _log_batches(query, logged)
@@ -113,10 +113,16 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return left_open(spark, settings)
 
 
-def _log_batches(query: StreamingQuery, after: int | None) -> int | None:
+def _log_batches(query: StreamingQuery, after: int) -> int:
     """Log the batches that were committed after the given one, and return the number of the latest."""
-    for progress in query.recentProgress:
-        if "commitOffsets" in progress.durationMs and (after is None or progress.batchId > after):
+    latest = query.lastProgress
+    if latest is None:
+        return after
+    # Fetching all recent reports is slow, and needed only if several batches ended since the last look.
+    for progress in query.recentProgress if latest.batchId > after + 1 else [latest]:
+        if "commitOffsets" not in progress.durationMs:
+            after = max(after, progress.batchId - 1)
+        elif progress.batchId > after:
             after = progress.batchId
             late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
             observed = "".join(f"; {name}: {row.asDict()}" for name, row in progress.observedMetrics.items())
