@@ -1,7 +1,7 @@
 """Column expressions against Python's own dates and decimals."""
 
 import random
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
@@ -49,6 +49,24 @@ def test_only_real_iso_times_are_read(spark):
     assert_rows(texts.select("text", parse_iso(F.col("text"))), expected)
 
 
+def test_times_with_any_digits_are_read_as_python_does(spark):
+    def read(text: str) -> datetime | None:
+        try:
+            time = datetime.fromisoformat(text)
+        except ValueError:
+            return None
+        return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+    chance, texts = random.Random(2), []
+    for _ in range(5_000):
+        month, day, hour, minute, second = (chance.randrange(limit) for limit in (14, 33, 24, 62, 62))
+        clock = f"{chance.randrange(1900, 2101)}-{month:02d}-{day:02d}T{hour:02d}:{minute:02d}:{second:02d}"
+        fraction = f".{chance.randrange(10**6):06d}"[: chance.choice((0, 2, 4, 7, 7))]
+        texts.append(clock + fraction + chance.choice(("", "Z", "+00:00", "+00:00", "-00:00", "+14:00", "-03:30")))
+    parsed = spark.createDataFrame([(text,) for text in texts], "text string").select("text", parse_iso(F.col("text")))
+    assert_rows(parsed, [(text, read(text)) for text in texts])
+
+
 def test_times_are_written_and_cut_in_utc(spark):
     texts = spark.createDataFrame([("2025-03-04T23:59:59+00:00",), ("1969-12-31T23:58:59.000001+00:00",)], "t string")
     time = parse_iso(F.col("t"))
