@@ -33,7 +33,7 @@ def feed(spark, tmp_path) -> Feed:
 
 def test_from_the_topic_through_the_gate_to_gold(spark, wickwork, feed, tmp_path, capsys):
     ingest = "ingest --topic ~/topic --bronze ~/bronze --checkpoint ~/checkpoint"
-    gate = "gate --bronze ~/bronze --symbols ~/symbols"
+    gate = "gate --bronze ~/bronze --symbols list:AAA,BBB,AAA"
     assert wickwork(gate) == 1
     assert wickwork(ingest) == 0
     assert wickwork("inspect --bronze ~/bronze") == 0

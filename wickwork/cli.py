@@ -39,7 +39,7 @@ _OPTIONS = {
     "rejected": {"help": "the table for rows that don't fit the bronze schema"},
     "rows": {"type": int, "help": "the number of rows to show"},
     "silver": {"help": "the silver table"},
-    "symbols": {"help": "the table of listed symbols"},
+    "symbols": {"help": "the allowed symbols: a table that has each once, or list:AAA,BBB"},
     "table": {"help": "the table's folder"},
     "threshold": {"type": float, "help": "the spread in percent above which a candle alerts"},
 }

@@ -19,6 +19,7 @@ from wickwork.operators.profiling import HEAD_ROWS
 from wickwork.operators.suite import ROW_COUNT_RANGE, bronze_checks
 from wickwork.plans import all_queries
 from wickwork.sources.files import write_parquet
+from wickwork.sources.symbols import read_symbols
 from wickwork.sources.tables import AppendTable, VersionedTable, read_table
 from wickwork.sources.topics import Topic
 from wickwork.streaming import consumers, live_tables, windows
@@ -97,7 +98,7 @@ def live_prices(spark: SparkSession, topic: Topic, output: str, run: StreamRun)
 
 def live_quality(spark: SparkSession, topic: Topic, symbols: str, output: str, run: StreamRun) -> None:
     """Keep a table of rule violations per minute."""
-    live_tables.run_quality_metrics(spark, topic, read_table(spark, symbols), output, run)
+    live_tables.run_quality_metrics(spark, topic, read_symbols(spark, symbols), output, run)
 
 
 def live_candles(spark: SparkSession, bronze: str, output: str, run: StreamRun) -> None:
@@ -114,7 +115,7 @@ def gate(
     spark: SparkSession, bronze: str, symbols: str, silver: str | None = None, max_rows: int = ROW_COUNT_RANGE[1]
 ) -> None:
     """Run the twenty bronze checks. Exit with 1 if any fails; otherwise build silver, if it is named."""
-    rows, listed, size = read_table(spark, bronze), read_table(spark, symbols), (ROW_COUNT_RANGE[0], max_rows)
+    rows, listed, size = read_table(spark, bronze), read_symbols(spark, symbols), (ROW_COUNT_RANGE[0], max_rows)
     if silver is None:
         enforce(rows, bronze_checks(listed, size))
     else:
@@ -124,13 +125,13 @@ def gate(
 def gate_batches(spark: SparkSession, bronze: str, symbols: str, output: str) -> None:
     """Judge each new ingestion batch; keep the tables `verdicts` and `promoted` under the output."""
     promoted, verdicts = AppendTable(spark, f"{output}/promoted"), AppendTable(spark, f"{output}/verdicts")
-    promote_batches(read_table(spark, bronze), read_table(spark, symbols), promoted, verdicts)
+    promote_batches(read_table(spark, bronze), read_symbols(spark, symbols), promoted, verdicts)
 
 
 def quarantine(spark: SparkSession, bronze: str, symbols: str, output: str) -> None:
     """Split bronze into the tables `quarantine`, with reasons, and `passing` under the output."""
     failing, passing = VersionedTable(spark, f"{output}/quarantine"), VersionedTable(spark, f"{output}/passing")
-    quarantine_rows(read_table(spark, bronze), read_table(spark, symbols), failing, passing)
+    quarantine_rows(read_table(spark, bronze), read_symbols(spark, symbols), failing, passing)
 
 
 def dead_letters(spark: SparkSession, topic: Topic, output: str) -> None:
@@ -155,12 +156,12 @@ def compact(spark: SparkSession, bronze: str, output: str) -> None:
 
 def build_silver(spark: SparkSession, bronze: str, symbols: str, silver: str) -> None:
     """Replace the silver table with the valid, deduplicated ticks of bronze."""
-    silver_jobs.build_silver(read_table(spark, bronze), read_table(spark, symbols), silver)
+    silver_jobs.build_silver(read_table(spark, bronze), read_symbols(spark, symbols), silver)
 
 
 def merge_silver(spark: SparkSession, bronze: str, topic: Topic, symbols: str, output: str) -> None:
     """Keep an insert-only silver table: fill it from bronze once, then add the topic's new events."""
-    listed, history = read_table(spark, symbols), EventHistory(spark, output)
+    listed, history = read_symbols(spark, symbols), EventHistory(spark, output)
     silver_jobs.start_history(read_table(spark, bronze), listed, history)
     silver_jobs.merge_messages(topic.read(spark), listed, history)
 
@@ -188,7 +189,7 @@ def count_events(spark: SparkSession, bronze: str, output: str, rows: int = HEAD
 
 def flow(spark: SparkSession, topic: Topic, symbols: str, output: str, run: StreamRun) -> None:
     """Take the topic through `bronze`, `quarantine` and checked `silver` to `gold` under the output."""
-    run_flow(spark, topic, read_table(spark, symbols), output, run)
+    run_flow(spark, topic, read_symbols(spark, symbols), output, run)
 
 
 def obsolete(spark: SparkSession, table: str) -> None:

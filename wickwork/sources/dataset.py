@@ -5,7 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.schemas import BRONZE_SCHEMA, SYMBOL_SCHEMA
+from wickwork.schemas import BRONZE_SCHEMA
+from wickwork.sources.symbols import read_symbols
 from wickwork.sources.tables import read_table
 from wickwork.sources.topics import FolderTopic
 
@@ -42,4 +43,4 @@ class Dataset:
     @cached_property
     def listed(self) -> DataFrame:
         """The allowed symbols, one per row."""
-        return read_table(self.spark, self.path("listed_symbols"), SYMBOL_SCHEMA)
+        return read_symbols(self.spark, self.path("listed_symbols"))

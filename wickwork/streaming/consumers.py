@@ -4,6 +4,7 @@ Every step of a batch is stored under the batch's load name, so a batch that is
 skips the steps that were done and carries out the rest.
 """
 
+import logging
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from wickwork.sources.tables import AppendTable
 from wickwork.sources.topics import Topic
 from wickwork.streaming.runner import StreamRun
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_GROUP = "analytics"
 
 _PROCESSED_COLUMNS = (*MESSAGE_POSITION, "event_id", "symbol", "price", "volume")
@@ -54,6 +57,7 @@ class GroupOffsets:
         self._log.append(self._as_frame(positions).coalesce(1), load)
         self._positions |= positions
         self._last_id += len(positions)
+        logger.info("Group %s committed its next offsets by partition: %s", self._group, positions)
 
     def _as_frame(self, positions: dict[int, int | None]) -> DataFrame:
         commits = [
