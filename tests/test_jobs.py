@@ -81,6 +81,14 @@ def test_compaction_describes_each_event_date(spark, sample_dir):
     assert_rows(ingestion.bronze_compaction(spark, sample_dir), sql_rows(statement, sample_dir))
 
 
+def test_compaction_spreads_a_date_of_identical_rows_over_its_files(spark, tmp_path):
+    row = bronze_of(spark, tick(0)).first().asDict()
+    copies = spark.range(0, 4_000, 1, 8).select(*[F.lit(value).alias(name) for name, value in row.items()])
+    bronze.compact(copies, str(tmp_path), rows_per_file=(1_000, 1_000))
+    files = read_table(spark, str(tmp_path)).groupBy(F.input_file_name()).count()
+    assert values_of(files, "count") == [1_000] * 4
+
+
 def test_a_compacted_copy_is_published_only_if_it_has_every_row(spark, data, tmp_path, monkeypatch):
     for _ in range(2):
         bronze.compact(data.bronze, str(tmp_path))

@@ -2,24 +2,24 @@
 
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import utc_date
 from wickwork.operators.delivery import unlanded
 from wickwork.operators.drift import schema_drift, split_backfill
-from wickwork.operators.joins import estimated_bytes, narrowed
+from wickwork.operators.joins import lookup_join, narrowed
 from wickwork.operators.payloads import to_bronze
 from wickwork.operators.profiling import HEAD_ROWS, describe_schema, first_rows
 from wickwork.operators.ticks import with_event_time
-from wickwork.session import session_settings
 from wickwork.sources.tables import AppendTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 
-# The shuffled data that goes into one compacted file. As Parquet it takes about half as much.
-_LEAST_FILE_BYTES = 16 * 2**20
-_MOST_FILE_BYTES = 512 * 2**20
+# Compacted files are as large as still keeps all cores busy, within these bounds. The upper one is about 250 MB.
+ROWS_PER_FILE = (250_000, 10_000_000)
 
 
 def inspect(bronze: DataFrame, rows: int = HEAD_ROWS) -> DataFrame:
@@ -49,27 +49,39 @@ def merge_backfill(backfill: DataFrame, bronze: AppendTable, quarantine: Version
     return bronze.append(events.join(known, "event_id", "left_anti").to(stored.schema))
 
 
-def compact(bronze: DataFrame, path: str) -> DataFrame:
+def compact(bronze: DataFrame, path: str, rows_per_file: tuple[int, int] = ROWS_PER_FILE) -> DataFrame:
     """Copy bronze into few large files per event date, and describe each date as read back.
 
-    The copy replaces an earlier one only after its row count has been checked. Rebalancing gathers a
-    small date into one file and splits a large one, into files as large as still keep all cores busy.
+    The copy replaces an earlier one only after its row count has been checked.
     """
+    dated = with_event_time(bronze).select(*bronze.columns, utc_date("event_time").alias("event_date"))
+    sizes = dated.groupBy("event_date").count().toArrow()
 
     def require_all_rows(written: DataFrame) -> None:
-        expected, found = bronze.count(), written.count()
+        expected, found = sum(sizes["count"].to_pylist()), written.count()
         if found != expected:
             raise RuntimeError(f"the compacted copy has {found} rows instead of {expected}, and was not published")
 
-    dated = with_event_time(bronze).select(*bronze.columns, utc_date("event_time").alias("event_date"))
     copy = VersionedTable(bronze.sparkSession, path, partition_by="event_date")
-    bytes_per_core = estimated_bytes(bronze) // bronze.sparkSession.sparkContext.defaultParallelism
-    bytes_per_file = min(max(bytes_per_core, _LEAST_FILE_BYTES), _MOST_FILE_BYTES)
-    with session_settings(copy.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(bytes_per_file)}):
-        copy.replace(dated.hint("rebalance", "event_date"), check=require_all_rows)
+    copy.replace(_one_task_per_file(dated, sizes, rows_per_file), check=require_all_rows, gather=False)
     return _describe_dates(copy.read())
 
 
+def _one_task_per_file(dated: DataFrame, sizes: pa.Table, rows_per_file: tuple[int, int]) -> DataFrame:
+    """Deal each date's rows out evenly to as many tasks as its `count` calls for."""
+    spark, counts = dated.sparkSession, sizes["count"].to_numpy()
+    file_rows = np.clip(counts.sum() / spark.sparkContext.defaultParallelism, *rows_per_file)
+    files = np.ceil(counts / file_rows).astype(np.int32)
+    layout = pa.table({"event_date": sizes["event_date"], "files": files, "first_file": files.cumsum() - files})
+    # The number of the reading task spreads identical rows too.
+    lot = F.hash("kafka_offset", "event_id").cast("long") + F.spark_partition_id()
+    return (
+        lookup_join(dated.withColumn("lot", lot), spark.createDataFrame(layout), ["event_date"], "left")
+        .repartitionById(max(int(files.sum()), 1), (F.col("first_file") + F.pmod("lot", "files")).cast("int"))
+        .select(*dated.columns)
+    )
+
+
 def _describe_dates(compacted: DataFrame) -> DataFrame:
     by_file = (
         with_event_time(compacted.withColumn("file", F.xxhash64(F.input_file_name())))

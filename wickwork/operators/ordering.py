@@ -136,7 +136,11 @@ class Slices:
         if not self.any_cut:
             return rows.withColumns({name: fold.combine(F.lit(None), F.col(name)) for name, fold in folds.items()})
         whole = {name: fold.combine(F.col(f"carried.{name}"), F.col(name)) for name, fold in folds.items()}
-        return rows.join(F.broadcast(self._carries(folds)), self.slice_keys, "left").withColumns(whole).drop("carried")
+        return self.attach(rows, self._carries(folds)).withColumns(whole).drop("carried")
+
+    def attach(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
+        """Give rows the columns of `summaries`, which has at most one row for each slice of a cut group."""
+        return _join_bounded(rows, summaries, self.slice_keys, "left")
 
     def _carries(self, folds: Mapping[str, Fold]) -> DataFrame:
         """For each slice of a cut group, the folds over all slices before it."""
@@ -170,9 +174,17 @@ class Slices:
 
     def _with_slice(self, how: str) -> DataFrame:
         """Number each row by the cuts at or before it. A binary search finds that number bit by bit."""
-        rows = self._input.join(F.broadcast(self._cuts), self.keys, how)
+        rows = _join_bounded(self._input, self._cuts, self.keys, how)
         rows, found = rows.withColumns({"slice": F.lit(0), "sought": F.struct(*self.order)}), F.col("slice")
         for bit in (2**step for step in reversed(range(self._search_steps))):
             reaches_bit = F.get("cuts", found.bitwiseOR(bit - 1)) <= F.col("sought")
             rows = rows.withColumn("slice", F.when(reaches_bit, found.bitwiseOR(bit)).otherwise(found))
         return rows.drop("cuts", "sought")
+
+
+def _join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A broadcast join with a side whose size follows from `MAX_CUTS`."""
+    names = {key: f"bounded_{key}" for key in keys}
+    # A plain equality would make Spark add a null filter, which computes derived keys a second time.
+    same_keys = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+    return rows.join(F.broadcast(bounded.withColumnsRenamed(names)), same_keys, how).drop(*names.values())

@@ -92,8 +92,7 @@ def _with_entries(rows: DataFrame, slices: Slices, limit: _SpreadLimit) -> DataF
         .groupBy(*SYMBOL_DAY)
         .applyInArrow(lambda outcomes: _entries(outcomes, limit), _ENTRIES)
     )
-    # There is one entry per slice, and `Slices` bounds their number.
-    return rows.join(F.broadcast(entries), _SLICE_KEYS, "left").fillna(_DAY_START)
+    return slices.attach(rows, entries).fillna(_DAY_START)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], limit: _SpreadLimit) -> Iterator[pa.RecordBatch]:

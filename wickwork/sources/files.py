@@ -89,13 +89,13 @@ class Location:
         return self._files.globStatus((self / pattern)._path) or ()
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, gather: bool = True) -> None:
     """Write a new Parquet folder whose timestamps have statistics, so that time filters skip files.
 
     Every task writes a file for each partition that it has rows of. So in a large job, one more shuffle
-    gathers the partitions first, and splits the oversized ones.
+    gathers the partitions first, and splits the oversized ones. Rows that are laid out already need no `gather`.
     """
-    if partition_by and shuffle_partitions(rows.sparkSession) > _FEW_WRITERS:
+    if partition_by and gather and shuffle_partitions(rows.sparkSession) > _FEW_WRITERS:
         rows = rows.hint("rebalance", partition_by)
     with session_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
         rows.write.parquet(path, partitionBy=partition_by)

@@ -104,17 +104,19 @@ class VersionedTable:
         partitions: Iterable | None = None,
         load: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        gather: bool = True,
     ) -> None:
         """Put rows in the place of the given partitions, or of the whole table.
 
         `check` sees the written rows before they are published, and can prevent that by raising.
+        `gather` is that of `write_parquet`.
         """
         number, partition_by = self._current.number + 1, self._current.partition_by
         name = f"version={number:012d}"
         kept = sorted(set(self._current.folders) - set(self._folders_of(partitions)))
 
         def write(draft: Location) -> None:
-            write_parquet(rows, draft.path, partition_by)
+            write_parquet(rows, draft.path, partition_by, gather)
             if check:
                 check(self.spark.read.schema(rows.schema).parquet(draft.path))
             written = [f"{name}/{part}" for part in draft.names("*=*")] if partition_by else [name]
