@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.session import shuffle_partitions
+
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 SALTS = 16
+# No key beyond the busiest HOT_KEYS can hold more than one part in HOT_KEYS of the rows.
+HOT_KEYS = 50_000
+ROWS_PER_SALT = 200
 
 _HASH_BYTES = 8
 # Narrowing pays off once the stored side is this many times the size of what is broadcast.
@@ -34,6 +39,28 @@ def lookup_join(
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], load: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """A shuffled inner, left, semi or anti join with a lookup whose column `load` counts the rows of each key.
+
+    Only busy keys are salted, by `spread_by` and over as many tasks as their load needs, so the lookup
+    hardly grows. The lookup is read more than once and should be stored.
+    """
+    salts = F.least(F.ceil(F.col(load) / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    busiest = lookup.where(F.col(load) > ROWS_PER_SALT).orderBy(F.desc(load), *keys).limit(HOT_KEYS)
+    hot = F.broadcast(busiest.groupBy(F.xxhash64(*keys).alias("hot_key")).agg(F.max(salts).alias("salts")))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*keys) == F.col("hot_key"), "left")
+        return marked.withColumn("salt", salt).drop("hot_key", "salts")
+
+    ways = F.coalesce("salts", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.xxhash64(spread_by), ways))
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(repeated.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
+
+
 def narrowed(stored: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
     """`stored` without most rows whose key `wanted` lacks, so that a join of the two need not shuffle those.
 

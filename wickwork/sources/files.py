@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,16 @@ class Location:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[None]:
+        """Make a new folder that lasts for the length of a block."""
+        self.create_temporary_folder()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
     def _matches(self, pattern: str):
         return self._files.globStatus((self / pattern)._path) or ()
 

@@ -1,17 +1,22 @@
 """Working space in the folder that the cluster shares, so that losing an executor loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.session import is_local
+from wickwork.session import is_local, session_settings
 from wickwork.sources.files import Location, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Shuffle files otherwise stay on disk until the JVM happens to collect the plans that made them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -25,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared folder. It is removed when the application ends."""
-    folder = Location(spark, f"{shared_folder(spark)}/wickwork-{purpose}-{uuid4().hex}")
+    folder = _unused_folder(spark, purpose)
     folder.create_temporary_folder()
     return folder.path
 
@@ -35,10 +40,18 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
 
     This cuts the lineage of rows that are read more than once, and gives them a measured size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    write_parquet(rows, path, partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _round_trip(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", partition_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function that materializes rows for the length of a block, for jobs of many large steps.
+
+    Each step's shuffle files go as soon as its rows are stored, and the stored rows go at the end of the block.
+    """
+    folder = _unused_folder(spark, purpose)
+    with folder.temporary_folder(), session_settings(spark, _RELEASE_SHUFFLES):
+        yield lambda rows: _round_trip(rows, (folder / uuid4().hex).path)
 
 
 @contextmanager
@@ -48,3 +61,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _unused_folder(spark: SparkSession, purpose: str) -> Location:
+    return Location(spark, f"{shared_folder(spark)}/wickwork-{purpose}-{uuid4().hex}")
+
+
+def _round_trip(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    write_parquet(rows, path, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
