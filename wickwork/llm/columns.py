@@ -22,6 +22,11 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
+def group_key(column: str) -> Column:
+    """A source or language as a join key that is never null, so that null is a group like any other."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
+
+
 def carry(rows: DataFrame, *working: Column | str) -> DataFrame:
     """The working columns, with all input columns folded into one, where their names can't clash with others."""
     return rows.select(F.struct("*").alias(CARRIED), *working)

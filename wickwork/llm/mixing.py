@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.llm.columns import carry, restore, row_key, word_count
+from wickwork.llm.columns import carry, group_key, restore, row_key, word_count
 from wickwork.operators.joins import lookup_join
 from wickwork.sources.scratch import Store, materialize, workspace
 
@@ -70,8 +70,7 @@ def _sizing() -> list[Column]:
 
 
 def _source_key() -> Column:
-    """The source as a join key that is never null."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key")
+    return group_key("source").alias("source_key")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copies: int, store: Store) -> DataFrame:

@@ -4,11 +4,19 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 `benchmark` (item_id, text) and `pages` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickwork.llm.decontamination import find_contamination
+from wickwork.llm.jaccard import Similarity, jaccard_components
+from wickwork.llm.line_quality import bootstrap_line_model, judge_quality
 from wickwork.llm.line_templates import drop_template_lines
 from wickwork.llm.mixing import cyclic_weights, plan_mix
+from wickwork.llm.perplexity import score_quality, trusted_documents
+from wickwork.llm.pii import bootstrap_tagger, find_pii
+from wickwork.llm.pii_patterns import KINDS
+from wickwork.llm.site_templates import extract_main_text
+from wickwork.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic
 from wickwork.llm.url_filter import RULE_SCHEMA, judge_urls
 from wickwork.sources.dataset import Dataset
 
@@ -24,6 +32,11 @@ URL_RULES = (
 )
 
 
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component, where documents link if their 3-word shingles are 90% alike."""
+    return jaccard_components(Dataset(spark, sf_dir).table("documents"), Similarity(words=3, percent=90))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document with the benchmark items found in it, verbatim or with other numbers, names and units."""
     data = Dataset(spark, sf_dir)
@@ -38,10 +51,57 @@ def template_free_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words taken of each document when sources weigh 5, 2 and 1 in turn and share 150% of all words."""
     docs = Dataset(spark, sf_dir).table("documents")
-    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MAX_COPIES)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MAX_COPIES)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of the documents are held out, to measure the scores by."""
+    data = Dataset(spark, sf_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
+    return flag_toxic(data.table("documents"), data.table("labels").where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"
+    )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data as `kind:start:end`, with counts and a digest of those by pattern."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = Dataset(spark, sf_dir).table("documents")
+    base = F.filter("spans", lambda span: span.by_pattern)
+    return find_pii(docs, bootstrap_tagger(docs)).select(
+        "doc_id",
+        *(of_kind(base, kind) for kind in KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page allowed or blocked, by the rule for its URL or else by the rules for its aliases."""
     return judge_urls(Dataset(spark, sf_dir).table("pages"), spark.createDataFrame(URL_RULES, RULE_SCHEMA))
+
+
+def line_quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, its boilerplate lines, and whether it is kept."""
+    data = Dataset(spark, sf_dir)
+    docs = data.table("documents")
+    return judge_quality(docs, bootstrap_line_model(docs, data.table("labels"))).drop("row_key")
+
+
+def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the documents labelled as good, and whether it is kept."""
+    data = Dataset(spark, sf_dir)
+    docs = data.table("documents")
+    return score_quality(docs, trusted_documents(docs, data.table("labels"))).drop("row_key")
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's article as plain text, without its site's template."""
+    return extract_main_text(Dataset(spark, sf_dir).table("pages"))
