@@ -184,7 +184,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = _shingle_sets(batch["text"], similarity.words)
-        parts = [_part_keys(shingles, similarity) for shingles in sets]
+        parts = [part_keys(shingles, similarity) for shingles in sets]
         offsets = bounds_of([len(keys) for keys in parts]).astype(np.int32)
         yield pa.record_batch({
             "doc_id": batch["doc_id"],
@@ -194,7 +194,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         })
 
 
-def _part_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
+def part_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Keys of a set's parts, such that two linked sets share one in the band of the smaller set.
 
     If they differ in d shingles, they differ in at most d parts, so their first d + 1 parts in any common

@@ -27,6 +27,8 @@ LAYOUTS = {
 AT_SIGNS = ["@", "@", " @ ", " [at] ", "[at]", " (at) ", "(at)"]
 DOTS = [".", ".", ".", " [dot] ", "[dot]", "(dot)"]
 TOP_DOMAINS = ["com", "org", "net", "edu", "de", "fr", "es", "io", "co.uk"]
+# What stands between a value and its neighbours. A run of line breaks is how the tagger sees the end of a text.
+SEPARATORS = [" ", " ", " ", " ", ". ", ". ", ", ", ": ", ".\n", "\n" * 20]
 CONTEXT_WORDS = 6
 
 
@@ -39,7 +41,7 @@ def invented_examples(texts: Sequence[str], count: int = 8000, seed: int = 0) ->
     examples = []
     for _ in range(count):
         at = random.randrange(len(words))
-        opening, closing = random.choice([(" ", " ")] * 4 + [(": ", ". "), (" ", ", "), ("\n" * 20, " "), (" ", "\n" * 20)])
+        opening, closing = random.choices(SEPARATORS, k=2)
         before = " ".join(words[max(at - CONTEXT_WORDS, 0) : at]) + opening
         kind = random.choice([*KINDS, "email", "phone", None, None, None])
         value = _address(random, names) if kind == "email" else _filled(random, random.choice(LAYOUTS[kind]))

@@ -31,6 +31,33 @@ URL_RULES = (
     ("net", "/fr/", "block"),
 )
 
+# The result of `near_duplicate_components` in plain DuckDB SQL, for small tables.
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 1, 2)), lambda start: array_to_string(words[start:start + 2], ' ')
+    )) AS shingle
+    FROM texts WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), common AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 90 * (a.n_shingles + b.n_shingles - shared)
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+"""
+
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component, where documents link if their 3-word shingles are 90% alike."""
