@@ -3,8 +3,12 @@
 A stage takes a session, the documents so far and the folder of the input tables. All but the last return the
 columns of `documents`, and leave other columns out. Null ids, texts, languages and sources, repeated rows and
 empty tables are handled as each stage's operator says.
+
+To write the mix to a new folder: `spark-submit corpus_pipeline.py TABLES OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from wickwork.llm.line_templates import drop_template_lines
 from wickwork.llm.mixing import cyclic_weights, mix_sources
 from wickwork.llm.perplexity import keep_fluent, trusted_documents
 from wickwork.llm.queries import MAX_COPIES, MIX_BUDGET, SOURCE_WEIGHTS
+from wickwork.session import build_session
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import materialize, workspace
 
@@ -66,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), "corpus")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and mix a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mixed corpus")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -21,6 +21,7 @@ PAGES = {
     "<form><div class=sidebar><article><header><h1>Title</h1></header><a>text</a><footer>tags</footer>": "Title\n\ntext",
     "<main class=has-sidebar>text<section id=readerComments><article>first!</article></section></main>": "text",
     "<h1>Title</h1><p>teaser<article>text</article>": "Title\n\ntext",
+    "Sale<div><div><h1>Title</h1>by me</div><p>a long text</div><div>first!</div>": "Title\n\nby me\n\na long text",
     "<p>cut off <a href='x": "cut off",
     "<div>" * 20_000 + "deep" + "<b>" * 20_000 + "</i>" * 20_000: "deep",
     "": "",

@@ -26,6 +26,8 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 
+Pieces = list[str | None]
+
 
 @dataclass(slots=True)
 class Element:
@@ -39,7 +41,7 @@ class Element:
     content: list[str] = field(default_factory=list)
 
 
-def parse(html: str) -> tuple[list[str | None], list[Element]]:
+def parse(html: str) -> tuple[Pieces, list[Element]]:
     """A page's decoded pieces of text, with None where a block ends, and its elements with text, inner ones first.
 
     Comments, scripts and styles are skipped. As in a browser, missing end tags are implied and stray ones ignored.

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import or_
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.columns import whole_text
-from wickwork.llm.html_tree import BLOCKS, Element, parse
+from wickwork.llm.html_tree import BLOCKS, Element, Pieces, parse
 from wickwork.llm.url_filter import url_host
 from wickwork.operators.joins import lookup_join
 from wickwork.sources.scratch import materialize, workspace
@@ -60,9 +60,10 @@ def extract_main_text(
     First the `templates` of the page's host are deleted, by default its `site_templates`. Inside the element that
     a page marks as its article, a subtree must be on `article_pages` and `article_share` of the pages, since
     articles quote and repeat each other. Then goes what counting can't find, on small hosts or because it is new
-    on every page: whatever lies outside a marked article, elements marked as menus, adverts, comments and the like,
-    and, without a marked article, blocks that are mostly links. A page of which nothing would be left is a copy
-    of others, and keeps its recurring subtrees.
+    on every page: elements marked as menus, adverts, comments and the like, and whatever lies outside a marked
+    article. A page that marks none loses its blocks of links, and what lies outside the element with its top
+    heading and most of its text. A page of which nothing would be left is a copy of others, and keeps its
+    recurring subtrees.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by an empty
     line. Null html gives an empty text. A page without a host has no templates. Every row counts as a page and
@@ -85,27 +86,58 @@ def extract_main_text(
 def main_text(html: str, common: set[int], constant: set[int]) -> tuple[str, int]:
     """A page's text without its host's subtrees and its marked furniture, and how many subtrees were deleted."""
     pieces, elements = parse(html)
-    unwanted = _covered(_furniture(elements), len(pieces))
+    furniture = _furniture(elements)
+    unwanted = _covered(furniture, len(pieces))
     articles = _articles([element for element in elements if unwanted.find(0, element.start, element.end) >= 0])
     in_article = _covered(articles, len(pieces))
-    linked = _covered((element for element in elements if element.tag == "a" and not articles), len(pieces))
-
-    def text_without(deleted: bytearray) -> str:
-        blocks = []
-        for is_break, run in groupby(range(len(pieces)), lambda at: pieces[at] is None):
-            kept = [at for at in run if not (is_break or deleted[at] or unwanted[at] or articles and not in_article[at])]
-            block = "".join(pieces[at] for at in kept)
-            if 2 * sum(len(pieces[at].strip()) for at in kept if linked[at]) < len(block := " ".join(block.split())):
-                blocks.append(block)
-        return "\n\n".join(blocks)
-
     recurring = [
-        element for element in elements
+        element
+        for element in elements
         if element.digest in constant or element.digest in common and in_article.find(1, element.start, element.end) < 0
     ]
-    if text := text_without(_covered(recurring, len(pieces))):
-        return text, len(recurring)
-    return text_without(bytearray(len(pieces))), 0
+
+    def text_without(subtrees: list[Element]) -> str:
+        left = _blanked(pieces, _covered(subtrees + furniture, len(pieces)))
+        if articles:
+            return _joined(_blanked(left, (not inside for inside in in_article)))
+        return _joined(_around_title(_without_menus(left, elements), elements))
+
+    text = text_without(recurring)
+    return (text, len(recurring)) if text else (text_without([]), 0)
+
+
+def _blanked(pieces: Pieces, marks: Iterable[int]) -> Pieces:
+    """The pieces without the text of the marked ones. Blocks end where they did."""
+    return [piece and "" if marked else piece for piece, marked in zip(pieces, marks)]
+
+
+def _joined(pieces: Pieces) -> str:
+    blocks = ("".join(run).split() for is_break, run in groupby(pieces, lambda piece: piece is None) if not is_break)
+    return "\n\n".join(" ".join(words) for words in blocks if words)
+
+
+def _without_menus(pieces: Pieces, elements: list[Element]) -> Pieces:
+    """The pieces without the blocks of which half or more is links."""
+    linked, marks = _covered((element for element in elements if element.tag == "a"), len(pieces)), []
+    for _, block in groupby(zip(pieces, linked), lambda pair: pair[0] is None):
+        balance = [len((piece or "").strip()) * (1 if is_link else -1) for piece, is_link in block]
+        marks += [sum(balance) >= 0] * len(balance)
+    return _blanked(pieces, marks)
+
+
+def _around_title(pieces: Pieces, elements: list[Element]) -> Pieces:
+    """The smallest element with the top heading and most of the other text, or else the whole page."""
+    sizes = [0, *accumulate(len((piece or "").strip()) for piece in pieces)]
+
+    def size(element: Element) -> int:
+        return sizes[element.end] - sizes[element.start]
+
+    titles = [element for element in elements if element.tag == "h1" and size(element)]
+    if len(titles) == 1:
+        for element in elements:
+            if _holds(element, titles) and 2 * size(element) > sizes[-1] + size(titles[0]):
+                return pieces[element.start : element.end]
+    return pieces
 
 
 def _covered(elements: Iterable[Element], size: int) -> bytearray:
