@@ -100,3 +100,18 @@ def test_offsets_are_counted_once_across_word_edges(spark):
     offsets = [0, 0, 62, 63, 63, 64, 2**32 + 63, 2**62, -1]
     words = spark.createDataFrame([(offset,) for offset in offsets], "offset long").groupBy(offset_word("offset"))
     assert_rows(words.agg(offset_count("offset").alias("count")).agg(F.sum("count")), [(len(set(offsets)),)])
+
+
+def test_large_prices_round_as_decimals_do_and_never_overflow(spark):
+    chance = random.Random(3)
+    groups = [[10000000000.005], [-99999999999.995], [123456789012345.67], [9e12 + 0.01] * 4_000 + [9e12] * 4_000]
+    groups += [[round(10 ** chance.uniform(8, 15), 3) for _ in range(chance.choice((1, 2, 4)))] for _ in range(500)]
+    expected = [to_cents(sum(Decimal(str(price)) for price in group) / len(group)) for group in groups]
+    groups, expected = [*groups, [1e307], [1.5e308, 1.5e308]], [*expected, 1e307, 1.5e308]
+    rows = [(number, price) for number, prices in enumerate(groups) for price in prices]
+    prices = spark.createDataFrame(rows, "number long, price double")
+    assert_rows(prices.groupBy("number").agg(mean_price(F.col("price"), F.count("*"))), enumerate(expected))
+
+    spreads = [(2e10, 2e10 + 1e6 * odd, (odd + 1) / 200) for odd in range(1, 999, 2)]
+    candles = spark.createDataFrame([row[:2] for row in spreads], "low double, high double")
+    assert_rows(candles.select("*", spread_pct()), spreads)

@@ -3,7 +3,8 @@
 A price is stored as a double and stands for the shortest decimal that gives that double. Means of
 such prices often fall exactly on half a cent, where floating point would round either way depending
 on the order of summation. These expressions estimate in doubles and turn to decimals, which are
-several times slower, only where the estimate is too close to call.
+several times slower, only where the estimate is too close to call. From a price of 1e15 on, where
+doubles are an eighth apart and hold no cents, the estimate is the result.
 """
 
 import math
@@ -16,8 +17,15 @@ UNITS_PER_PRICE = 10**16
 
 # Narrow enough that the products below stay within Spark's 38 digits and lose none of them.
 _EXACT_PRICE = "decimal(27,17)"
-_EXACT_CENTS = "decimal(34,15)"
-_TOO_CLOSE_TO_CALL = 1e-4
+_EXACT_LARGE_PRICE = "decimal(27,12)"
+_EXACT_CENTS = "decimal(35,15)"
+_CENTLESS_PRICE = 1e15
+# How far an estimate in hundredths may be off: by a constant, and by a share of its size.
+_TOO_CLOSE_TO_CALL, _RELATIVE_ERROR = 1e-4, 1e-10
+# Whole cents are summed in two digits of this base, as doubles hold the sum of either exactly.
+_CENT_BASE = 10**8
+# Sums in doubles are scaled down by a power of two, which changes no digit and keeps them finite.
+_ROUGH_SCALE = 2.0**-64
 
 
 def is_finite(value: Column) -> Column:
@@ -42,19 +50,23 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _from_hundredths(estimate: Column, dividend: Column, divisor: Column) -> Column:
-    """Round `dividend / divisor`, which `estimate` approximates, away from zero and divide by 100."""
-    nearest = F.rint(estimate)
-    exact = F.signum(estimate) * whole_quotient(F.abs(dividend) * 2 + divisor, divisor * 2)
-    undecided = F.abs(estimate - nearest).between(0.5 - _TOO_CLOSE_TO_CALL, 0.5) & (divisor > 0)
+def _to_two_places(estimate: Column, *ratios: tuple[Column, Column]) -> Column:
+    """Round `estimate` away from zero. The first of the `ratios` without a null is its exact value in hundredths."""
+    hundredths = estimate * 100
+    nearest = F.rint(hundredths)
+    exact = F.coalesce(*[
+        F.when(divisor > 0, whole_quotient(F.abs(dividend) * 2 + divisor, divisor * 2)) for dividend, divisor in ratios
+    ])
+    undecided = F.abs(hundredths - nearest) + F.abs(hundredths) * _RELATIVE_ERROR >= 0.5 - _TOO_CLOSE_TO_CALL
+    decided = F.when(undecided, F.signum(estimate) * (exact.cast("decimal(19,0)") / 100))
     # Adding zero turns a negative zero into a plain one.
-    return F.coalesce(F.when(undecided, exact), nearest) / 100 + 0.0
+    return F.when(F.abs(estimate) < _CENTLESS_PRICE, F.coalesce(decided, nearest / 100) + 0.0).otherwise(estimate)
 
 
 def percent_change(start: Column, end: Column) -> Column:
     """The change from a positive `start` to `end` in percent, to 2 places, halves away from zero."""
-    base = exact_price(start)
-    return _from_hundredths((end - start) / start * 10_000, (exact_price(end) - base) * 10_000, base)
+    decimals = [(start.try_cast(exact), end.try_cast(exact)) for exact in (_EXACT_PRICE, _EXACT_LARGE_PRICE)]
+    return _to_two_places((end - start) / start * 100, *[((last - base) * 10_000, base) for base, last in decimals])
 
 
 def range_pct() -> Column:
@@ -67,25 +79,35 @@ def spread_pct() -> Column:
     return F.when(F.col("low") > 0, percent_change(F.col("low"), F.col("high"))).otherwise(0.0)
 
 
-def _cent_sums(price: Column) -> tuple[Column, Column]:
-    """Aggregates: the sum of whole cents, which doubles hold exactly, and of what is left over."""
+def _cent_sums(price: Column) -> tuple[Column, Column, Column]:
+    """Aggregates: the sums of the two digits of whole cents and of what is left over. NaN if a price has no cents."""
     cents = F.rint(price * 100)
-    left_over = F.when(cents / 100 != price, exact_price(price) * 100 - cents.try_cast("decimal(13,0)"))
-    return F.sum(cents), F.coalesce(F.sum(left_over.cast("decimal(18,15)")), F.lit(0))
+    has_cents = F.abs(price) < _CENTLESS_PRICE
+    # From 15 digits on, a double may equal its whole cents and still stand for another decimal.
+    fractional = ((cents / 100 != price) | (F.abs(cents) >= 1e15)) & has_cents
+    left_over = F.when(fractional, price.try_cast("decimal(32,17)") * 100 - cents.try_cast("long"))
+    low = cents % _CENT_BASE
+    high = F.when(has_cents, F.rint((cents - low) / _CENT_BASE)).when(~has_cents, math.nan)
+    return F.sum(high), F.sum(low), F.coalesce(F.sum(left_over.cast("decimal(18,15)")), F.lit(0))
 
 
 def total_cents(price: Column) -> Column:
-    """Aggregate: the exact sum of prices, in cents."""
-    whole, left_over = _cent_sums(price)
-    return (whole.try_cast("decimal(18,0)") + left_over).cast(_EXACT_CENTS)
+    """Aggregate: the exact sum of prices, in cents; null if a price or the sum is too large to have any."""
+    high, low, left_over = _cent_sums(price)
+    whole = high.try_cast("decimal(12,0)") * _CENT_BASE + low.try_cast("decimal(18,0)")
+    return (whole + left_over).try_cast(_EXACT_CENTS)
 
 
-def rounded_mean(rough_cents: Column, exact_cents: Column, count: Column) -> Column:
-    """A mean price to 2 places, halves away from zero, from the sum in cents as double and as decimal."""
-    return _from_hundredths(F.try_divide(rough_cents, count), exact_cents.try_cast(_EXACT_CENTS), count)
+def rough_total(price: Column) -> Column:
+    """Aggregate: the sum of prices as a double, on a scale where it can't overflow."""
+    return F.sum(price * _ROUGH_SCALE)
+
+
+def rounded_mean(rough: Column, exact_cents: Column, count: Column) -> Column:
+    """A mean price to 2 places, halves away from zero, from its `rough_total` and its `total_cents`."""
+    return _to_two_places(F.try_divide(rough, count) / _ROUGH_SCALE, (exact_cents.try_cast(_EXACT_CENTS), count))
 
 
 def mean_price(price: Column, count: Column) -> Column:
     """Aggregate: the sum of `price` over the aggregate `count`, to 2 places, halves away from zero."""
-    whole, left_over = _cent_sums(price)
-    return rounded_mean(whole + left_over.cast("double"), total_cents(price), count)
+    return rounded_mean(rough_total(price), total_cents(price), count)

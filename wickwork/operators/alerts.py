@@ -121,6 +121,7 @@ def spike_ticks(ticks: DataFrame, above_pct: int = SPIKE_PCT) -> DataFrame:
         cents = (exact_price(F.col(price)) * 100).cast("decimal(22,15)")
         return cents * F.col("tick_count").cast("decimal(11,0)") * 100 > F.col("cents") * (100 + above_pct)
 
-    totals = (total_cents(F.col("price")).alias("cents"), F.avg("price").alias("window_avg"), tick_count())
+    in_cents = total_cents(F.col("price")).cast("decimal(34,15)")
+    totals = (in_cents.alias("cents"), F.avg("price").alias("window_avg"), tick_count())
     minutes = ticks.groupBy(*SYMBOL_MINUTE).agg(F.max("price").alias("high"), *totals).where(is_spike("high"))
     return lookup_join(ticks, minutes, SYMBOL_MINUTE).where(is_spike("price")).select(*ticks.columns, "window_avg")

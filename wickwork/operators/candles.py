@@ -9,7 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.prices import ALERT_THRESHOLD_PCT, is_finite, mean_price, rounded_mean, spread_pct, total_cents
+from wickwork.functions.prices import (
+    ALERT_THRESHOLD_PCT,
+    is_finite,
+    mean_price,
+    rough_total,
+    rounded_mean,
+    spread_pct,
+    total_cents,
+)
 from wickwork.functions.times import DAY, MINUTE, floor_time, period_number, plus_seconds, utc_date
 from wickwork.schemas import SYMBOL_DAY, SYMBOL_MINUTE, TIME_ORDER
 
@@ -64,17 +72,17 @@ def merged_ohlcv(opened: Column | str, closed: Column | str) -> list[Column]:
 
 def price_totals(price: str = "price") -> list[Column]:
     """Aggregates that let merged candles give an exact mean, where a mean of means would be wrong."""
-    return [F.sum(price).alias("price_sum"), total_cents(F.col(price)).alias("cents")]
+    return [rough_total(F.col(price)).alias("rough_total"), total_cents(F.col(price)).alias("cents")]
 
 
 def merged_price_totals() -> list[Column]:
     """Aggregates of candles: their `price_totals` added up."""
-    return [F.sum(name).alias(name) for name in ("price_sum", "cents")]
+    return [F.sum(name).alias(name) for name in ("rough_total", "cents")]
 
 
 def avg_price_from_totals() -> Column:
     """`avg_price` of a candle that has `price_totals`."""
-    return rounded_mean(F.col("price_sum") * 100, F.col("cents"), F.col("tick_count")).alias("avg_price")
+    return rounded_mean(F.col("rough_total"), F.col("cents"), F.col("tick_count")).alias("avg_price")
 
 
 def with_alert(candles: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT) -> DataFrame:
@@ -109,10 +117,10 @@ def minute_ranges(ticks: DataFrame, *more: Column) -> DataFrame:
     return with_alert(ticks.groupBy("window_start", "symbol").agg(*price_range(), tick_count(), *more))
 
 
-def daily_candles(ticks: DataFrame) -> DataFrame:
+def daily_candles(ticks: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
     """One candle per symbol and UTC date, with mean price, spread and volume-weighted price."""
     vwap = F.try_divide(F.sum(F.col("price") * F.col("volume")), F.sum("volume"))
-    grouped = ticks.groupBy(*SYMBOL_DAY).agg(*ohlcv(), avg_price(), vwap.alias("vwap"))
+    grouped = ticks.groupBy(*SYMBOL_DAY).agg(*ohlcv(order), avg_price(), vwap.alias("vwap"))
     return grouped.select(*SYMBOL_DAY, *OHLCV, "avg_price", spread_pct().alias("spread_pct"), "vwap")
 
 
@@ -121,9 +129,11 @@ def with_previous_close(daily: DataFrame) -> DataFrame:
     return daily.withColumn("prev_close", F.lag("close").over(Window.partitionBy("symbol").orderBy("trade_date")))
 
 
-def revisable_candles(ticks: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+def revisable_candles(
+    ticks: DataFrame, keys: Sequence[str], *more: Column, order: Sequence[str] = TIME_ORDER
+) -> DataFrame:
     """Candles that remember where their first and last ticks lie, so that later ticks can be merged in."""
-    tick = F.struct(*TIME_ORDER, "price")
+    tick = F.struct(*order, "price")
     ends = (F.min(tick).alias("first_tick"), F.max(tick).alias("last_tick"))
     return (
         ticks.groupBy(*keys)
