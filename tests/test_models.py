@@ -174,3 +174,22 @@ def test_every_traded_minute_gets_a_regime(spark, awkward_dir):
     minutes = sql_rows("SELECT symbol, window_start FROM priced_minutes", awkward_dir)
     assert [row[:2] for row in labelled] == sorted(minutes)
     assert all(0 <= row[2] <= 1 for row in labelled)
+
+
+@pytest.mark.parametrize("days_later", [4, 35], ids=["on a Saturday", "after a long gap"])
+def test_volume_forecast_learns_from_unlike_and_old_days(spark, sample_dir, days_later):
+    data, date = Dataset(spark, sample_dir), F.col("trade_date")
+    ticks, day = traded_ticks(data.bronze, data.listed), latest_ingestion_date(data.bronze)
+    moved = ticks.withColumn("trade_date", F.when(date >= day, F.date_add(date, days_later)).otherwise(date))
+    forecast = forecast_hourly_volume(moved, data.listed, day + timedelta(days_later))
+    actual, expected = np.array(rows_of(forecast, "actual_volume", "forecast_volume")).T
+    assert np.abs(actual - expected).sum() < actual.sum()
+
+
+def test_regimes_say_what_was_masked_and_whether_they_converged(spark):
+    prices = [150.0 if second in (600, 660) else 100 + second % 7 / 100 for second in range(0, 1_800, 20)]
+    ticks = usable_ticks(bronze_of(spark, *[tick(20 * place, price) for place, price in enumerate(prices)]))
+    crash = F.col("range_pct") > 25
+    assert rows_of(label_regimes(ticks).where(crash | F.col("masked")), "masked", "converged") == [(True, True)] * 2
+    assert rows_of(label_regimes(ticks, np.inf).where(crash), "regime", "masked") == [("turbulent", False)] * 2
+    assert not any(values_of(label_regimes(ticks, max_iterations=1), "converged"))

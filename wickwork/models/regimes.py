@@ -18,24 +18,34 @@ from wickwork.functions.times import MINUTE, period_number, utc_date
 from wickwork.operators.candles import price_range, tick_count
 from wickwork.session import shuffle_partitions
 
+# By default, a wider range than this is taken to come from a wrong price.
+WILD_RANGE_PCT = 25
+MAX_ITERATIONS = 200
+
 # Added before taking logarithms, so that a minute without a price change has one.
 _RANGE_FLOOR_PCT = 0.1
-# A wider range than this comes from a wrong price, and says nothing about the state.
-_WILD_RANGE_PCT = 25
 # Turbulence means a range at least five times the calm one. Without this, a symbol that is never
 # turbulent would have its calm minutes split in two.
 _LEAST_CONTRAST = math.log(5)
 # Imagined moves between calm and turbulent, which steady the estimates for thinly traded symbols.
 _PRIOR_MOVES = np.array([[19.5, 0.5], [1.0, 3.0]])
 _PRIOR_VARIANCE = 0.25
-_MAX_ITERATIONS = 50
 _TOLERANCE = 1e-3
 
-_FITTED = "turbulent_probability double, calm_range_pct double, turbulent_range_pct double"
+_FITTED = (
+    "turbulent_probability double, calm_range_pct double, turbulent_range_pct double, masked boolean, converged boolean"
+)
+
 
+def label_regimes(
+    ticks: DataFrame, wild_range_pct: float = WILD_RANGE_PCT, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Label every symbol and minute with ticks `calm` or `turbulent`, with each state's typical range.
 
-def label_regimes(ticks: DataFrame) -> DataFrame:
-    """Label every symbol and minute with ticks `calm` or `turbulent`, with each state's typical range."""
+    A minute whose range exceeds `wild_range_pct` is `masked`: the model doesn't see it, and its label follows from
+    its neighbours. Pass infinity for cleaned ticks, in which such a minute is a real crash. `converged` is false
+    where the model was still changing after `max_iterations`.
+    """
     minutes = (
         ticks.groupBy("symbol", period_number("event_time", MINUTE).alias("minute"))
         .agg(*price_range(), tick_count())
@@ -47,7 +57,9 @@ def label_regimes(ticks: DataFrame) -> DataFrame:
         # Fitting takes far longer than the few bytes suggest by which Spark would merge tasks.
         .repartition(shuffle_partitions(ticks.sparkSession), "symbol", "quarter")
         .groupBy("symbol", "quarter")
-        .applyInArrow(_fit_quarter, f"{minutes.schema.toDDL()}, {_FITTED}")
+        .applyInArrow(
+            lambda quarter: _fit_quarter(quarter, wild_range_pct, max_iterations), f"{minutes.schema.toDDL()}, {_FITTED}"
+        )
     )
     return fitted.select(
         "symbol",
@@ -58,6 +70,8 @@ def label_regimes(ticks: DataFrame) -> DataFrame:
         "turbulent_probability",
         "calm_range_pct",
         "turbulent_range_pct",
+        "masked",
+        "converged",
     )
 
 
@@ -101,20 +115,22 @@ def _running_products(matrices: np.ndarray) -> np.ndarray:
     return products.transpose(2, 0, 1)
 
 
-def fit_regimes(observed: np.ndarray, gaps: np.ndarray) -> tuple[RegimeModel, np.ndarray]:
-    """Fit a model to one series, and return it with each step's chance of being turbulent."""
+def fit_regimes(
+    observed: np.ndarray, gaps: np.ndarray, max_iterations: int = MAX_ITERATIONS
+) -> tuple[RegimeModel, np.ndarray, bool]:
+    """Fit a model to one series. Return it, each step's chance of being turbulent, and whether it converged."""
     known = ~np.isnan(observed)
     values = observed[known]
     calm = np.quantile(values, 0.25) if known.any() else math.log(_RANGE_FLOOR_PCT)
     prior_means = np.array([calm, calm + 1.5 * _LEAST_CONTRAST])
     model = RegimeModel(prior_means, _PRIOR_VARIANCE, _PRIOR_MOVES / _PRIOR_MOVES.sum(axis=1, keepdims=True))
 
-    turbulent = np.ones(len(observed))
-    for _ in range(_MAX_ITERATIONS):
+    turbulent, converged = np.ones(len(observed)), False
+    for _ in range(max_iterations):
         joint = model.infer(observed, gaps)
         states, previous = joint.sum(axis=1), turbulent
         turbulent = states[:, 1]
-        if np.abs(turbulent - previous).max() < _TOLERANCE:
+        if converged := bool(np.abs(turbulent - previous).max() < _TOLERANCE):
             break
         weights = states[known]
         means = (values @ weights + prior_means) / (weights.sum(axis=0) + 1)
@@ -122,17 +138,19 @@ def fit_regimes(observed: np.ndarray, gaps: np.ndarray) -> tuple[RegimeModel, np
         variance = ((weights * (values[:, None] - means) ** 2).sum() + _PRIOR_VARIANCE) / (len(values) + 1)
         moves = joint[gaps == 1].sum(axis=0) + _PRIOR_MOVES
         model = RegimeModel(means, variance, moves / moves.sum(axis=1, keepdims=True))
-    return model, np.clip(turbulent, 0, 1)
+    return model, np.clip(turbulent, 0, 1), converged
 
 
-def _fit_quarter(minutes: pa.Table) -> pa.Table:
+def _fit_quarter(minutes: pa.Table, wild_range_pct: float, max_iterations: int) -> pa.Table:
     minutes = minutes.drop_columns("quarter").sort_by("minute")
     minute, ticks, ranges = (minutes[name].to_numpy() for name in ("minute", "tick_count", "range_pct"))
-    observed = np.where((ticks > 1) & (ranges <= _WILD_RANGE_PCT), np.log(ranges + _RANGE_FLOOR_PCT), np.nan)
-    model, turbulent = fit_regimes(observed, np.diff(minute, prepend=minute[0]))
+    observed = np.where((ticks > 1) & (ranges <= wild_range_pct), np.log(ranges + _RANGE_FLOOR_PCT), np.nan)
+    model, turbulent, converged = fit_regimes(observed, np.diff(minute, prepend=minute[0]), max_iterations)
     calm_range, turbulent_range = np.maximum(np.exp(model.means) - _RANGE_FLOOR_PCT, 0)
     return (
         minutes.append_column("turbulent_probability", pa.array(turbulent))
         .append_column("calm_range_pct", pa.repeat(calm_range, len(minutes)))
         .append_column("turbulent_range_pct", pa.repeat(turbulent_range, len(minutes)))
+        .append_column("masked", pa.array(ranges > wild_range_pct))
+        .append_column("converged", pa.repeat(converged, len(minutes)))
     )

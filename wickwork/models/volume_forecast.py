@@ -1,34 +1,40 @@
-"""Each symbol's traded volume for every hour of a day, forecast from the days before it.
+"""Each symbol's traded volume for every hour of a day, forecast from all the days before it.
 
 The forecast mixes two predictors: the symbol's median daily volume, spread over the day as the market's
 volume usually is, and its volume in the same hour of the latest day. The mix is the one that would have
-forecast that latest day best.
+forecast that latest day best. The medians are weighted: a date counts the less the older and quieter it is,
+and much less if just one of it and the forecast day is on a weekend. No date is left out.
 
 It aims at the least absolute error, so at the median of an hour and not its mean. Volume comes in bursts,
 which puts the median lower: at zero where hardly a tick is expected, and elsewhere by a fitted factor.
 """
 
-from collections import defaultdict
-from datetime import date, timedelta
+from collections.abc import Mapping
+from datetime import date
+from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import DAY, HOUR, period_number
+from wickwork.operators.joins import lookup_join
 from wickwork.schemas import SYMBOL_DAY
 from wickwork.sources.scratch import materialize
 
-LOOKBACK_DAYS = 28
+# A date's weight is a quarter after this many later days of usual trading, a ninth after twice as many, and so on.
+FADING_DAYS = 10
+UNLIKE_DAY_WEIGHT = 0.01
 
 _HOURS = DAY // HOUR
-# A date with less than this share of the usual volume is a holiday, or only holds misdated ticks.
-_TRADING_DAY_SHARE = 0.1
+# The latest day is the last with this share of the greatest weight, and so no holiday with a few misdated ticks.
+_LATEST_DAY_SHARE = 0.1
 _TICKS_FOR_ANY_VOLUME = 2
 # A symbol whose ticks rise or fall by this factor has started or stopped trading, and its past says nothing.
 _BREAK_FACTOR = 50
 
-_FACTORS = tuple(np.linspace(0.5, 1.0, 21).tolist())
+_FACTORS = tuple(np.linspace(1.0, 0.5, 21).tolist())
 _LATEST_DAY_WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
@@ -37,90 +43,77 @@ def forecast_hourly_volume(ticks: DataFrame, listed: DataFrame, test_date: date
     hour = F.pmod(period_number("event_time", HOUR), F.lit(_HOURS)).cast("int").alias("hour")
     totals = (F.sum("volume").alias("volume"), F.count("*").alias("ticks"))
     hourly = materialize(ticks.groupBy(*SYMBOL_DAY, hour).agg(*totals), "volumes")
+    market = dict(hourly.groupBy("trade_date").agg(F.sum("ticks")).collect())
 
-    dates, shares = _market_pattern(hourly, test_date)
-    cells = _cells(hourly, listed, [test_date, *dates], shares)
-    on_typical, on_latest = _best_mix(cells, len(dates)) if len(dates) > 1 else (1.0, 0.0)
+    weights = date_weights(market, test_date)
+    rehearsal = date_weights(market, _latest(weights))
+    on_typical, on_latest = _best_mix(_predictors(hourly, listed, _latest(weights), rehearsal)) if rehearsal else (1, 0)
 
     test_day = F.lit(test_date).cast("date")
-    return cells.where(test_day.isNotNull()).select(
+    return _predictors(hourly, listed, test_date, weights).where(test_day.isNotNull()).select(
         "symbol",
         F.timestamp_seconds(F.unix_date(test_day).cast("long") * DAY + F.col("hour") * HOUR).alias("hour_start"),
-        _volume(0).alias("actual_volume"),
-        (_typical(0, len(dates)) * on_typical + _volume(1) * on_latest).alias("forecast_volume"),
+        F.col("actual").alias("actual_volume"),
+        (F.col("typical") * on_typical + F.col("latest") * on_latest).alias("forecast_volume"),
     )
 
 
-def _market_pattern(hourly: DataFrame, test_date: date | None) -> tuple[list[date], list[float]]:
-    """The recent trading dates that are like `test_date`, latest first, and each hour's share of their volume."""
-    recent = [test_date - timedelta(back) for back in range(1, LOOKBACK_DAYS + 1)] if test_date else []
-    alike = [day for day in recent if (day.weekday() < 5) == (test_date.weekday() < 5)]
-    market = hourly.where(F.col("trade_date").isin(alike)).groupBy("trade_date", "hour").agg(F.sum("volume"))
-    volumes = defaultdict(lambda: np.zeros(_HOURS))
-    for day, hour, volume in market.collect():
-        volumes[day][hour] = volume
-    if not volumes:
-        return [], [0.0] * _HOURS
+def date_weights(market_ticks: Mapping[date, int], day: date | None) -> dict[date, float]:
+    """Positive weights that add up to 1 for all dates before `day`, given the whole market's ticks on each."""
+    earlier = sorted((other for other in market_ticks if day and other < day), reverse=True)
+    if not earlier:
+        return {}
+    ticks = np.array([market_ticks[other] for other in earlier], float)
+    activity = np.minimum(ticks / np.average(ticks, weights=ticks), 1)
+    likeness = [1 if (other.weekday() < 5) == (day.weekday() < 5) else UNLIKE_DAY_WEIGHT for other in earlier]
+    weights = activity * likeness / (1 + (np.cumsum(activity) - activity) / FADING_DAYS) ** 2
+    return dict(zip(earlier, (weights / weights.sum()).tolist()))
 
-    usual = np.quantile([hours.sum() for hours in volumes.values()], 0.75)
-    dates = sorted((day for day, hours in volumes.items() if hours.sum() >= _TRADING_DAY_SHARE * usual), reverse=True)
-    pattern = np.median([volumes[day] for day in dates], axis=0)
-    return dates, (pattern / max(pattern.sum(), 1)).tolist()
 
+def _latest(weights: Mapping[date, float]) -> date | None:
+    least = _LATEST_DAY_SHARE * max(weights.values(), default=0)
+    return max((day for day, weight in weights.items() if weight >= least), default=None)
 
-def _cells(hourly: DataFrame, listed: DataFrame, dates: list[date | None], shares: list[float]) -> DataFrame:
-    """A row per listed symbol and hour. Its arrays have the hour's or the whole day's total on each of the dates."""
-    on_date = [F.col("trade_date") == F.lit(day).cast("date") for day in dates]
 
-    def by_date(name: str) -> Column:
-        return F.array(*[F.zeroifnull(F.sum(F.when(on, F.col(name)))) for on in on_date])
+def _medians(weighted: DataFrame, key: str) -> DataFrame:
+    """Per key, the weighted medians of its daily `volume` and `ticks`, where dates without rows count as 0."""
+    daily = weighted.groupBy(key, "trade_date", "weight").agg(*[F.sum(name).alias(name) for name in ("volume", "ticks")])
+    halves = {
+        name: F.when(F.sum("weight").over(Window.partitionBy(key).orderBy(F.desc(name), "trade_date")) >= 0.5, F.col(name))
+        for name in ("volume", "ticks")
+    }
+    return daily.withColumns(halves).groupBy(key).agg(*[F.zeroifnull(F.max(name)).alias(name) for name in halves])
 
-    def over_day(name: str) -> Column:
-        return F.array(*[F.sum(F.col(name)[age]).over(Window.partitionBy("symbol")) for age in range(len(dates))])
 
-    return (
-        listed.select("symbol", F.posexplode(F.lit(shares)).alias("hour", "share"))
-        .join(hourly.where(F.col("trade_date").isin(dates)), ["symbol", "hour"], "left")
-        .groupBy("symbol", "hour", "share")
-        .agg(by_date("volume").alias("volumes"), by_date("ticks").alias("ticks"))
-        .withColumns({"daily_volumes": over_day("volumes"), "daily_ticks": over_day("ticks")})
-    )
-
-
-def _volume(age: int) -> Column:
-    """A cell's volume so many trading dates before the test date."""
-    return F.zeroifnull(F.get("volumes", age))
-
-
-def _typical(age: int, days: int) -> Column:
-    """A cell's typical volume, judging by so many `days` before the date of the given age."""
+def _predictors(hourly: DataFrame, listed: DataFrame, day: date | None, weights: Mapping[date, float]) -> DataFrame:
+    """Per listed symbol and hour, the `actual` volume of a day and its `typical` and `latest` one before it."""
+    dates = pa.table([pa.array(list(weights), pa.date32()), pa.array(weights.values(), pa.float64())], ["trade_date", "weight"])
+    weighted = lookup_join(hourly, hourly.sparkSession.createDataFrame(dates), ["trade_date"])
+    pattern = dict(_medians(weighted, "hour").select("hour", "volume").collect())
+    shares = [pattern.get(hour, 0) / max(sum(pattern.values()), 1) for hour in range(_HOURS)]
 
-    def median(name: str) -> Column:
-        in_order = F.sort_array(F.slice(name, age + 2, days))
-        return (F.get(in_order, (days - 1) // 2) + F.get(in_order, days // 2)) / 2
+    def on(other: date | None, name: str):
+        return F.zeroifnull(F.sum(F.when(F.col("trade_date") == F.lit(other).cast("date"), F.col(name))))
 
-    change = (F.get("daily_ticks", age + 1) + 1) / (median("daily_ticks") + 1)
-    steady = change.between(1 / _BREAK_FACTOR, _BREAK_FACTOR)
-    volume, ticks = (
-        F.when(steady, median(name)).otherwise(F.get(name, age + 1)) * F.col("share")
-        for name in ("daily_volumes", "daily_ticks")
-    )
-    return F.zeroifnull(volume) * (1 - _TICKS_FOR_ANY_VOLUME / F.greatest(ticks, F.lit(_TICKS_FOR_ANY_VOLUME)))
-
-
-def _best_mix(cells: DataFrame, days: int) -> tuple[float, float]:
-    """The weights on the two predictors that would have had the least absolute error on the latest past date."""
-    predictors = cells.select(
-        _volume(1).alias("actual"), _typical(1, days - 1).alias("typical"), _volume(2).alias("latest")
-    )
-    factor, weight = F.col("factor"), F.col("weight")
-    forecast = factor * ((1 - weight) * F.col("typical") + weight * F.col("latest"))
-    best = (
-        predictors.withColumn("factor", F.explode(F.lit(list(_FACTORS))))
-        .withColumn("weight", F.explode(F.lit(list(_LATEST_DAY_WEIGHTS))))
-        .groupBy(factor, weight)
-        .agg(F.sum(F.abs(F.col("actual") - forecast)).alias("error"))
-        .orderBy("error", weight, factor.desc())
-        .first()
+    latest = _latest(weights)
+    cells = (
+        listed.select("symbol", F.posexplode(F.lit(shares)).alias("hour", "share"))
+        .join(hourly.where(F.col("trade_date").isin(day, latest)), ["symbol", "hour"], "left")
+        .groupBy("symbol", "hour", "share")
+        .agg(on(day, "volume").alias("actual"), on(latest, "volume").alias("latest"), on(latest, "ticks").alias("recent"))
+        .join(_medians(weighted, "symbol"), "symbol", "left")
+        .fillna(0, ["volume", "ticks"])
     )
-    return best.factor * (1 - best.weight), best.factor * best.weight
+    latest_volume, latest_ticks = (F.sum(name).over(Window.partitionBy("symbol")) for name in ("latest", "recent"))
+    steady = ((latest_ticks + 1) / (F.col("ticks") + 1)).between(1 / _BREAK_FACTOR, _BREAK_FACTOR)
+    volume = F.when(steady, F.col("volume")).otherwise(latest_volume) * F.col("share")
+    ticks = F.when(steady, F.col("ticks")).otherwise(latest_ticks) * F.col("share")
+    typical = volume * (1 - _TICKS_FOR_ANY_VOLUME / F.greatest(ticks, F.lit(_TICKS_FOR_ANY_VOLUME)))
+    return cells.select("symbol", "hour", "actual", "latest", typical.alias("typical"))
+
+
+def _best_mix(predictors: DataFrame) -> tuple[float, float]:
+    """The weights on the two predictors that have the least absolute error, all tried in one aggregate."""
+    mixes = [(factor * (1 - weight), factor * weight) for weight, factor in product(_LATEST_DAY_WEIGHTS, _FACTORS)]
+    errors = [f"coalesce(sum(abs(actual - {typical}D * typical - {latest}D * latest)), 0)" for typical, latest in mixes]
+    return mixes[np.argmin(predictors.selectExpr(*errors).first())]
