@@ -142,3 +142,17 @@ def test_mangled_payloads_are_counted_as_another_parser_does(spark):
     counts = Counter((name, names[type(value)]) for found in objects for name, value in found.items())
     census = field_census(messages_of(spark, *payloads)).select("field_name", "json_type", "message_count")
     assert_rows(census, [(*field, count) for field, count in counts.items()])
+
+
+def test_a_structure_in_a_number_field_spoils_only_that_field(spark):
+    # Deliberately corrupted payloads, made up for the test.
+    payloads = [
+        b'{"symbol":"A","price":{"a":1,"a":2},"volume":5,"timestamp":"t","event_id":"e"}',
+        b'{"symbol":"B","price":1.5,"volume" : [{"a":1,"a":2}],"timestamp":"t","event_id":"e"}',
+        b'{"symbol":{"price":[1]},"price":2}',
+    ]
+    assert rows_of(decode_payloads(messages_of(spark, *payloads)), "symbol", "price", "volume", "has_all_fields") == [
+        ("A", None, 5, True),
+        ("B", 1.5, None, True),
+        ('{"price":[1]}', 2, None, False),
+    ]

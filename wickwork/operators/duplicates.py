@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.prices import is_finite
 from wickwork.functions.times import micros_between
-from wickwork.operators.joins import lookup_join
 from wickwork.operators.ordering import ROWS_PER_SLICE, Slices, first_per_key, max_of, min_of, sum_of
 from wickwork.schemas import BRONZE_POSITION, LOG_ORDER, SYMBOL_MINUTE
 from wickwork.session import shuffle_partitions
-from wickwork.sources.scratch import materialize
 
 _COPIES_PER_CHUNK = 50_000
 
@@ -70,12 +68,10 @@ def _unfold(rows: DataFrame) -> DataFrame:
 def id_conflicts(bronze: DataFrame) -> DataFrame:
     """The event ids that different ticks share, and the volume that deduplicating by id would lose.
 
-    Only the few ids that come more than once are looked at. Counting hashes finds them with a narrow shuffle.
+    Rows are counted by version and then by id, and both counts are reduced before their shuffle.
     """
-    hashed = bronze.where(F.col("event_id").isNotNull()).withColumn("id_hash", F.xxhash64("event_id"))
-    repeated = hashed.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash")
     versions = (
-        lookup_join(hashed, materialize(repeated, "repeats"), ["id_hash"], "left_semi")
+        bronze.where(F.col("event_id").isNotNull())
         .groupBy("event_id", "symbol", "price", "volume", "source_timestamp")
         .agg(F.count("*").alias("rows"), F.min(F.struct(*LOG_ORDER)).alias("first_place"))
     )

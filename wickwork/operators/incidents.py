@@ -17,6 +17,7 @@ TROUBLED_ROWS = 3
 _FULL_WIDTH_SHIFT = 0xFEE0
 _ASCII = "".join(map(chr, range(ord("!"), ord("~") + 1)))
 _FULL_WIDTH = "".join(chr(ord(character) + _FULL_WIDTH_SHIFT) for character in _ASCII)
+_PADDING = r"(?U)^\s+|\s+\z"
 
 
 def feed_incidents(
@@ -54,7 +55,7 @@ def unlisted_symbols(bronze: DataFrame, listed: DataFrame) -> DataFrame:
         F.min("ingestion_timestamp").alias("first_seen"),
         F.max("ingestion_timestamp").alias("last_seen"),
     )
-    tidied = F.upper(F.trim(F.translate("symbol", _FULL_WIDTH, _ASCII)))
+    tidied = F.upper(F.regexp_replace(F.translate("symbol", _FULL_WIDTH, _ASCII), _PADDING, ""))
     unlisted = lookup_join(counted, listed, ["symbol"], "left_anti").withColumn("tidied", tidied)
     known = listed.select(F.col("symbol").alias("tidied"), F.col("symbol").alias("listed_symbol"))
     return lookup_join(unlisted, known, ["tidied"], "left").select("symbol", "listed_symbol", *counted.columns[1:])

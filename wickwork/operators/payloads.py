@@ -64,6 +64,17 @@ def parse_whole(text: Column, schema: DataType) -> Column:
     return F.transform(F.array(parsed), unwrap)
 
 
+def _parse_tick(text: Column) -> Column:
+    """A payload parsed with `_WIRE_SCHEMA`, or null.
+
+    A price or volume that is an object with a repeated name fails the whole parse. So where one is a structure,
+    the text is also tried with that moved to another name and an empty string, which is no number, in its place.
+    """
+    defused = F.regexp_replace(text, r'"(price|volume)"\s*:\s*(?=[\[{])', '"$1":"","":')
+    attempts = F.transform(F.array_distinct(F.array(text, defused)), lambda tried: parse_whole(tried, _WIRE_SCHEMA)[0])
+    return F.get(F.filter(attempts, lambda tick: tick.isNotNull()), 0)
+
+
 def _decoded(is_object: Column, has_all_fields: Column, *values: Column) -> Column:
     fields = [value.alias(name) for name, value in zip(PAYLOAD_FIELDS, values, strict=True)]
     return F.struct(is_object.alias("is_object"), has_all_fields.alias("has_all_fields"), *fields)
@@ -104,7 +115,7 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     parsing and checking them. All others go through `from_json`.
     """
     text, pieces = F.col("msg_value").cast("string"), F.col("pieces")
-    parsed = F.transform(parse_whole(payload_text(), _WIRE_SCHEMA), _decode_parsed)[0]
+    parsed = F.transform(F.array(_parse_tick(payload_text())), _decode_parsed)[0]
     return (
         messages.withColumn("pieces", F.when(has_published_layout(), F.split(text, '"')))
         .withColumn("published", F.when(pieces.isNotNull(), _decode_published(pieces)))

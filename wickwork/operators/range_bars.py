@@ -10,7 +10,6 @@ that bar closes. So a day that is sliced takes two steps before the pass:
 """
 
 import math
-from collections import deque
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import groupby
@@ -36,6 +35,8 @@ _PIECES = (
 )
 # What a day begins with: a bar without any price, and no bars before it.
 _DAY_START = {"low": math.inf, "high": -math.inf, "bars_before": 0}
+# The ticks in which a bar's end is first looked for. Each further block is twice as long.
+_FIRST_BLOCK = 64
 
 
 def range_bars(
@@ -80,6 +81,25 @@ class _SpreadLimit:
         excess = high / low - self._rough
         return excess > 0 if abs(excess) > 1e-12 else Fraction(str(high)) > self._exact * Fraction(str(low))
 
+    def are_passed(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        excess = highs / lows - self._rough
+        passed, close = excess > 0, np.abs(excess) <= 1e-12
+        if close.any():
+            ranges, which = np.unique(np.stack([lows[close], highs[close]], axis=1), axis=0, return_inverse=True)
+            passed[close] = np.array([self.is_passed(*ends) for ends in ranges.tolist()])[which]
+        return passed
+
+    def extend(self, prices: np.ndarray, low: float, high: float) -> tuple[int | None, float, float]:
+        """Add prices to a bar. Return the place of the one that closes it, if any, and the range of the open bar."""
+        start, length = 0, _FIRST_BLOCK
+        while len(block := prices[start : start + length]):
+            lows, highs = np.minimum(np.minimum.accumulate(block), low), np.maximum(np.maximum.accumulate(block), high)
+            low, high = lows.item(-1), highs.item(-1)
+            if self.is_passed(low, high):
+                return start + int(self.are_passed(lows, highs).argmax()), math.inf, -math.inf
+            start, length = start + length, 2 * length
+        return None, low, high
+
 
 def _with_entries(rows: DataFrame, slices: Slices, limit: _SpreadLimit) -> DataFrame:
     """Add what each row's slice begins with: the `low` and `high` of the open bar, and the `bars_before` it."""
@@ -96,23 +116,23 @@ def _with_entries(rows: DataFrame, slices: Slices, limit: _SpreadLimit) -> DataF
 
 
 def _cut(batches: Iterator[pa.RecordBatch], limit: _SpreadLimit) -> Iterator[pa.RecordBatch]:
-    """Walk through sorted ticks, and sum up each batch's part of each bar."""
+    """Walk through sorted ticks a bar at a time, and sum up each batch's part of each bar."""
     low, high, bars = _DAY_START.values()
     for batch_no, ticks in enumerate(batches):
         begins = np.flatnonzero(ticks["begins_slice"].to_numpy(zero_copy_only=False))
         entries = dict(zip(begins.tolist(), ticks.select(list(_DAY_START)).take(begins).to_pylist()))
-        bar_from, closings = {0: bars + 1}, []
-        for place, price in enumerate(ticks["price"].to_numpy().tolist()):
-            if place in entries:
-                low, high, bars = entries[place].values()
-                bar_from[place] = bars + 1
-            if not low <= price <= high:
-                low, high = min(low, price), max(high, price)
-                if limit.is_passed(low, high):
-                    closings.append(place)
-                    low, high, bars = math.inf, -math.inf, bars + 1
-                    bar_from[place + 1] = bars + 1
-        bar_from.pop(len(ticks), None)
+        prices, cuts = ticks["price"].to_numpy(), sorted({0, *entries, len(ticks)})
+        bar_from, closings = {}, []
+        for start, end in zip(cuts, cuts[1:]):
+            if start in entries:
+                low, high, bars = entries[start].values()
+            while start < end:
+                bar_from[start] = bars + 1
+                closing, low, high = limit.extend(prices[start:end], low, high)
+                if closing is None:
+                    break
+                closings.append(start + closing)
+                start, bars = start + closing + 1, bars + 1
         yield _pieces(ticks, batch_no, bar_from, closings)
 
 
@@ -137,20 +157,21 @@ def _pieces(ticks: pa.RecordBatch, batch_no: int, bar_from: dict[int, int], clos
     )
 
 
-def _fresh_closings(prices: list[float], limit: _SpreadLimit) -> list[int]:
-    """For each place, where a bar that begins there closes. The list ends where bars no longer do."""
-    closings, lows, highs = [], deque(), deque()
-    for place, price in enumerate(prices):
-        while lows and prices[lows[-1]] >= price:
-            lows.pop()
-        while highs and prices[highs[-1]] <= price:
-            highs.pop()
-        lows.append(place)
-        highs.append(place)
-        while limit.is_passed(prices[lows[0]], prices[highs[0]]):
-            earlier_extreme = (lows if lows[0] < highs[0] else highs).popleft()
-            closings += [place] * (earlier_extreme + 1 - len(closings))
-    return closings
+def _fresh_closings(prices: np.ndarray, limit: _SpreadLimit) -> np.ndarray:
+    """For each place, where a bar that begins there closes. The array ends where bars no longer do.
+
+    All bars grow together by runs of halving length, whose lows and highs are worked out beforehand.
+    """
+    runs = [(prices, prices)]
+    while 2 * (length := 2 ** (len(runs) - 1)) <= len(prices):
+        lows, highs = runs[-1]
+        runs.append((np.minimum(lows[:-length], lows[length:]), np.maximum(highs[:-length], highs[length:])))
+    ends, low, high = np.arange(len(prices)), prices, prices
+    for power, (lows, highs) in reversed(list(enumerate(runs))):
+        lower, higher = np.minimum(low, lows.take(ends, mode="clip")), np.maximum(high, highs.take(ends, mode="clip"))
+        grows = (ends < len(lows)) & ~limit.are_passed(lower, higher)
+        ends, low, high = ends + grows * 2**power, np.where(grows, lower, low), np.where(grows, higher, high)
+    return ends[ends < len(prices)]
 
 
 def _outcomes(ticks: pa.Table, limit: _SpreadLimit) -> pa.Table:
@@ -161,14 +182,14 @@ def _outcomes(ticks: pa.Table, limit: _SpreadLimit) -> pa.Table:
     """
     prices = ticks.group_by([*TIME_ORDER, "price"], use_threads=False).aggregate([])
     prices = prices.sort_by([(name, "ascending") for name in TIME_ORDER])["price"].to_numpy()
-    closings = _fresh_closings(prices.tolist(), limit)
-    head = prices[: closings[0] + 1] if closings else prices
+    closings = _fresh_closings(prices, limit)
+    head = prices[: closings[0] + 1] if len(closings) else prices
     lows, highs = np.minimum.accumulate(head), np.maximum.accumulate(head)
     candidates = np.flatnonzero(np.append(True, (lows[1:] < lows[:-1]) | (highs[1:] > highs[:-1])))
 
     # If a bar closes at a tick: how many close from there on, and where the bar that stays open begins.
     endings: dict[int, tuple[int, int]] = {}
-    for tick in sorted({*candidates.tolist(), *closings}, reverse=True):
+    for tick in np.union1d(candidates, closings)[::-1].tolist():
         later_bars, open_from = endings[closings[tick + 1]] if tick + 1 < len(closings) else (0, tick + 1)
         endings[tick] = (later_bars + 1, open_from)
     closed_bars, open_from = np.array([endings[tick] for tick in candidates]).T
