@@ -27,8 +27,9 @@ _OPTIONS = {
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "the trade dates to rebuild, as YYYY-MM-DD"},
     "delay": {"type": int, "help": "seconds of event time to wait for ticks that are out of order"},
     "delivery": {"help": "the table of backfilled ticks"},
-    "delta": {"action": "store_true", "help": "write a Delta table instead of Parquet"},
+    "future": {"help": "a table to divert future-stamped ticks to, so that they don't move the watermark"},
     "group": {"help": "the consumer group"},
+    "lead": {"type": int, "help": "seconds that a tick's time may be ahead of its message's"},
     "max_rows": {"type": int, "help": "the most rows that the table may have"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries that `queries` lists"},
     "notify": {"type": open_topic, "help": "a topic to publish the alerts to"},
@@ -41,6 +42,7 @@ _OPTIONS = {
     "silver": {"help": "the silver table"},
     "symbols": {"help": "the allowed symbols: a table that has each once, or list:AAA,BBB"},
     "table": {"help": "the table's folder"},
+    "target": {"type": open_topic, "help": "the topic to publish to"},
     "threshold": {"type": float, "help": "the spread in percent above which a candle alerts"},
 }
 
@@ -53,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
+        subparser.add_argument("--delta", action="store_true", help="work with Delta tables, and ingest into one")
         for parameter in inspect.signature(command).parameters.values():
             _add_option(subparser, parameter)
     subparsers.add_parser("queries", help="List the named queries.").set_defaults(command=None)
@@ -68,7 +71,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument("--interval", default=TRIGGER_INTERVAL, help="time between batches (default: %(default)s)")
         parser.add_argument("--batch-limit", type=int, help="the most Kafka messages, or topic files, in a batch")
         parser.add_argument("--stop-file", help="finish the current batch and stop once this file exists")
-    elif parameter.name != "spark":
+    elif parameter.name not in ("spark", "delta"):
         option = dict(_OPTIONS[parameter.name], required=parameter.default is parameter.empty)
         if not option["required"] and parameter.default:
             option.update(default=parameter.default, help=f"{option['help']} (default: %(default)s)")
@@ -88,7 +91,7 @@ def _stop_on_signals(stop: Event) -> Iterator[None]:
 
 def _execute(command: Callable[..., None], options: argparse.Namespace) -> None:
     parameters, stop = inspect.signature(command).parameters, Event()
-    values = {**vars(options), "spark": build_session(f"wickwork {command.__name__}")}
+    values = {**vars(options), "spark": build_session(f"wickwork {command.__name__}", options.delta)}
     if "topic" in parameters:
         values["topic"] = open_topic(options.topic, values.get("batch_limit"))
     if "run" in parameters:

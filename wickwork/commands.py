@@ -9,9 +9,10 @@ from wickwork.functions.prices import ALERT_THRESHOLD_PCT
 from wickwork.jobs import bronze as bronze_jobs
 from wickwork.jobs import silver as silver_jobs
 from wickwork.jobs.event_counts import distinct_event_counts, update_event_sketches
-from wickwork.jobs.exports import export_candle_records, store_dead_letters
+from wickwork.jobs.exports import export_candle_records, replay_dead_letters, store_dead_letters
 from wickwork.jobs.gates import enforce, promote_batches, quarantine_rows
-from wickwork.jobs.gold import build_daily_candles, load_minute_candles
+from wickwork.jobs.gold import build_daily_candles, load_minute_candles, refresh_daily_candles
+from wickwork.jobs.group_starts import store_start_offsets
 from wickwork.jobs.history import EventHistory
 from wickwork.jobs.publish import publish_quotes
 from wickwork.operators.lateness import WATERMARK_SECONDS
@@ -20,12 +21,15 @@ from wickwork.operators.suite import ROW_COUNT_RANGE, bronze_checks
 from wickwork.plans import all_queries
 from wickwork.sources.files import write_parquet
 from wickwork.sources.symbols import read_symbols
-from wickwork.sources.tables import AppendTable, VersionedTable, read_table
+from wickwork.sources.tables import AppendTable, VersionedTable, open_bronze, read_table
 from wickwork.sources.topics import Topic
 from wickwork.streaming import consumers, live_tables, windows
 from wickwork.streaming.alerts import run_price_alerts, run_spike_alerts
+from wickwork.streaming.dedup import run_unique_ticks
 from wickwork.streaming.flow import run_flow
+from wickwork.streaming.guarded import LEAD_SECONDS, GuardedAlerts, diverting_future_ticks
 from wickwork.streaming.ingest import ingest_bronze
+from wickwork.streaming.recovery import recover_bronze
 from wickwork.streaming.runner import StreamRun
 
 # The stateful operators that the `stream` command appends to a folder.
@@ -74,21 +78,64 @@ def alerts(
     threshold: float = ALERT_THRESHOLD_PCT,
     record_time: bool = False,
     notify: Topic | None = None,
+    future: str | None = None,
 ) -> None:
     """Turn the topic into one-minute candles, and flag those whose price spread is too wide."""
-    run_price_alerts(spark, topic, output, run, delay, threshold, record_time, notify)
+    with diverting_future_ticks(spark, topic, run, future) as screened:
+        run_price_alerts(spark, screened, output, run, delay, threshold, record_time, notify)
 
 
-def spikes(spark: SparkSession, topic: Topic, output: str, run: StreamRun, delay: int = WATERMARK_SECONDS) -> None:
+def guarded_alerts(
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    run: StreamRun,
+    delay: int = WATERMARK_SECONDS,
+    lead: int = LEAD_SECONDS,
+    threshold: float = ALERT_THRESHOLD_PCT,
+) -> None:
+    """Keep the tables `candles`, `future` and `late` under the output, which account for every tick."""
+    GuardedAlerts(spark, output, delay, lead, threshold).run(topic, run)
+
+
+def spikes(
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    run: StreamRun,
+    delay: int = WATERMARK_SECONDS,
+    future: str | None = None,
+) -> None:
     """Append the live ticks that lie more than 3 percent above their minute's mean price."""
-    run_spike_alerts(spark, topic, output, run, delay)
+    with diverting_future_ticks(spark, topic, run, future) as screened:
+        run_spike_alerts(spark, screened, output, run, delay)
+
+
+def dedup(
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    run: StreamRun,
+    delay: int = WATERMARK_SECONDS,
+    future: str | None = None,
+) -> None:
+    """Append one tick per event id to the table `ticks` under the output, remembering ids for the delay."""
+    with diverting_future_ticks(spark, topic, run, future) as screened:
+        run_unique_ticks(spark, screened, output, run, delay)
 
 
 def stream(
-    spark: SparkSession, operator: str, topic: Topic, output: str, run: StreamRun, delay: int = WATERMARK_SECONDS
+    spark: SparkSession,
+    operator: str,
+    topic: Topic,
+    output: str,
+    run: StreamRun,
+    delay: int = WATERMARK_SECONDS,
+    future: str | None = None,
 ) -> None:
     """Append what one of the other stateful operators makes of the topic to a Parquet folder."""
-    run.append(STREAM_OPERATORS[operator](topic.stream(spark), delay), output)
+    with diverting_future_ticks(spark, topic, run, future) as screened:
+        run.append(STREAM_OPERATORS[operator](screened.stream(spark), delay), output)
 
 
 def live_prices(spark: SparkSession, topic: Topic, output: str, run: StreamRun) -> None:
@@ -139,14 +186,30 @@ def dead_letters(spark: SparkSession, topic: Topic, output: str) -> None:
     store_dead_letters(topic.read(spark), AppendTable(spark, output))
 
 
+def replay(spark: SparkSession, topic: Topic, target: Topic, output: str) -> None:
+    """Publish the repairable malformed messages anew; keep the tables `replayed` and `dead-letters` under the output."""
+    tables = AppendTable(spark, f"{output}/replayed"), AppendTable(spark, f"{output}/dead-letters")
+    replay_dead_letters(topic.read(spark), target, *tables)
+
+
+def start_offsets(spark: SparkSession, topic: Topic, commits: str, output: str) -> None:
+    """Store where each consumer group must start, as the JSON that Spark's Kafka source takes."""
+    store_start_offsets(read_table(spark, commits), topic.read(spark), VersionedTable(spark, output))
+
+
 def catch_up(spark: SparkSession, topic: Topic, bronze: str) -> None:
     """After a lost checkpoint, append the messages that bronze doesn't hold yet."""
-    bronze_jobs.catch_up(topic.read(spark), AppendTable(spark, bronze))
+    bronze_jobs.catch_up(topic.read(spark), open_bronze(spark, bronze))
 
 
 def backfill(spark: SparkSession, delivery: str, bronze: str, rejected: str) -> None:
     """Bring a delivery with drifted types into the bronze schema, and append the events that bronze lacks."""
-    bronze_jobs.merge_backfill(read_table(spark, delivery), AppendTable(spark, bronze), VersionedTable(spark, rejected))
+    bronze_jobs.merge_backfill(read_table(spark, delivery), open_bronze(spark, bronze), AppendTable(spark, rejected))
+
+
+def recover(spark: SparkSession, topic: Topic, bronze: str, delivery: str, rejected: str, run: StreamRun) -> None:
+    """After a lost checkpoint, refill bronze's holes, ingest what lies behind them, and merge a backfill."""
+    recover_bronze(spark, topic, bronze, run, read_table(spark, delivery), AppendTable(spark, rejected))
 
 
 def compact(spark: SparkSession, bronze: str, output: str) -> None:
@@ -167,10 +230,15 @@ def merge_silver(spark: SparkSession, bronze: str, topic: Topic, symbols: str, o
 
 
 def build_gold(spark: SparkSession, silver: str, output: str, dates: Sequence[date] | None = None) -> None:
-    """Write daily candles from the table that `build-silver` makes, for all dates or only for some."""
+    """Write daily candles from any silver table, for all dates or only for some."""
     build_daily_candles(read_table(spark, silver), output, dates)
 
 
+def refresh_gold(spark: SparkSession, silver: str, output: str) -> None:
+    """Revise the daily candles that have new ticks in the silver table of `merge-silver` or `flow`."""
+    refresh_daily_candles(EventHistory(spark, silver), output)
+
+
 def load_candles(spark: SparkSession, bronze: str, output: str) -> None:
     """Bring a table of minute candles up to date, revising those that late ticks belong to."""
     load_minute_candles(read_table(spark, bronze), output)
@@ -213,7 +281,9 @@ COMMANDS = (
     resume,
     ingest,
     alerts,
+    guarded_alerts,
     spikes,
+    dedup,
     stream,
     live_prices,
     live_quality,
@@ -223,12 +293,16 @@ COMMANDS = (
     gate_batches,
     quarantine,
     dead_letters,
+    replay,
+    start_offsets,
     catch_up,
     backfill,
+    recover,
     compact,
     build_silver,
     merge_silver,
     build_gold,
+    refresh_gold,
     load_candles,
     export_candles,
     count_events,

@@ -5,6 +5,8 @@ Offsets are dense and stored close together. Grouping by `offset_word` and takin
 `distinct` would.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,9 @@ def offset_bits(offset: str) -> Column:
 def offset_count(offset: str) -> Column:
     """Aggregate over rows of one word: the number of different offsets."""
     return F.bit_count(offset_bits(offset)).cast("long")
+
+
+def from_offsets(starts: Mapping[int, int], partition: str = "msg_partition", offset: str = "msg_offset") -> Column:
+    """Whether a position is at or behind its partition's start, if that has one, in a form that skips Parquet files."""
+    before = [f"{partition} = {int(number)} AND {offset} < {int(start)}" for number, start in starts.items()]
+    return ~F.expr(" OR ".join(before) or "false")

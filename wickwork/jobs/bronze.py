@@ -1,12 +1,14 @@
 """Looking after the bronze table: inspecting, completing and compacting it."""
 
 import logging
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.functions.offsets import from_offsets
 from wickwork.functions.times import utc_date
 from wickwork.operators.delivery import unlanded
 from wickwork.operators.drift import schema_drift, split_backfill
@@ -14,7 +16,8 @@ from wickwork.operators.joins import lookup_join, narrowed
 from wickwork.operators.payloads import to_bronze
 from wickwork.operators.profiling import HEAD_ROWS, describe_schema, first_rows
 from wickwork.operators.ticks import with_event_time
-from wickwork.sources.tables import AppendTable, VersionedTable
+from wickwork.schemas import BRONZE_POSITION
+from wickwork.sources.tables import AppendTable, DeltaTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -28,24 +31,35 @@ def inspect(bronze: DataFrame, rows: int = HEAD_ROWS) -> DataFrame:
     return first_rows(bronze, rows)
 
 
-def catch_up(messages: DataFrame, bronze: AppendTable) -> DataFrame:
-    """Append the messages whose positions bronze lacks, as after a lost checkpoint, and return them."""
-    stored = bronze.read()
+def next_offsets(bronze: DataFrame) -> dict[int, int]:
+    """The offset behind the highest that bronze holds of each partition."""
+    from_topic = bronze.where(F.col("kafka_partition").isNotNull())
+    return dict(from_topic.groupBy("kafka_partition").agg(F.max("kafka_offset") + 1).collect())
+
+
+def catch_up(messages: DataFrame, bronze: AppendTable | DeltaTable, starts: Mapping[int, int] | None = None) -> DataFrame:
+    """Append the messages whose positions bronze lacks, as after a lost checkpoint, and return them.
+
+    If no message lies before its partition's offset in `starts`, the rows of bronze that do are skipped.
+    """
+    stored = bronze.read().where(from_offsets(starts or {}, *BRONZE_POSITION))
     return bronze.append(to_bronze(unlanded(messages, stored), "kafka_timestamp" in stored.columns))
 
 
-def merge_backfill(backfill: DataFrame, bronze: AppendTable, quarantine: VersionedTable) -> DataFrame:
+def merge_backfill(backfill: DataFrame, bronze: AppendTable | DeltaTable, quarantine: AppendTable) -> DataFrame:
     """Append the events of a drifted backfill that bronze lacks, and return them.
 
-    `quarantine` is given the rows of this backfill that can't be brought into the bronze schema.
+    The rows that can't be brought into the bronze schema are appended to `quarantine`. Their load is named after
+    the delivery's content, so merging the same delivery again adds none.
     """
     drift = schema_drift(backfill.schema)
     logger.info("Backfill columns: missing %s, extra %s, retyped %s", drift.missing, drift.extra, drift.retyped)
     events, rejected = split_backfill(backfill)
-    quarantine.replace(rejected)
+    rows, checksum = backfill.agg(F.count("*"), F.sum(F.xxhash64(F.struct("*")).cast("decimal(20,0)"))).first()
+    quarantine.append(rejected, f"{rows}-{int(checksum or 0) % 2**64:016x}")
 
     stored = bronze.read()
-    known = narrowed(stored, backfill, "event_id", backfill.count()).select("event_id").distinct()
+    known = narrowed(stored, backfill, "event_id", rows).select("event_id").distinct()
     return bronze.append(events.join(known, "event_id", "left_anti").to(stored.schema))
 
 

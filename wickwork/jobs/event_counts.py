@@ -1,9 +1,12 @@
 """Distinct events per ingestion date from stored sketches, as a cheap warning of mass duplication."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import utc_date
+from wickwork.jobs.progress import BronzeProgress
 from wickwork.sources.tables import VersionedTable
 
 # A HyperLogLog sketch of 2**16 registers takes 64 KB and has a standard error of 0.4 percent.
@@ -11,25 +14,24 @@ _SKETCH_BITS = 16
 
 
 def update_event_sketches(bronze: DataFrame, table: VersionedTable) -> DataFrame:
-    """Fold the rows ingested since the last run into one stored sketch per date, and return the sketches."""
-    rows = bronze.where(F.col("event_id").isNotNull())
-    reached = table.read().agg(F.max("reaches")).first()[0] if table.exists() else None
-    if reached is not None:
-        rows = rows.where(F.col("ingestion_timestamp") > F.timestamp_micros(F.lit(reached)))
-
-    sketches = rows.groupBy(utc_date("ingestion_timestamp").alias("ingestion_date")).agg(
+    """Fold the rows ingested since the last run into one stored sketch per date, and return the sketches.
+
+    A date that a backfill has added older rows to is sketched anew.
+    """
+    progress, day = BronzeProgress.of(table), utc_date("ingestion_timestamp")
+    backdated, arrivals = progress.compare(bronze)
+    due = progress.is_new() | day.isin(*backdated) if backdated else progress.is_new()
+    sketches = bronze.where(due & F.col("event_id").isNotNull()).groupBy(day.alias("ingestion_date")).agg(
         F.count("*").alias("row_count"),
         # The sketch would skip empty text, which is an id like any other.
         F.hll_sketch_agg(F.xxhash64("event_id"), _SKETCH_BITS).alias("sketch"),
-        F.max(F.unix_micros("ingestion_timestamp")).alias("reaches"),
     )
-    if reached is not None:
-        sketches = sketches.unionByName(table.read()).groupBy("ingestion_date").agg(
-            F.sum("row_count").alias("row_count"),
-            F.hll_union_agg("sketch").alias("sketch"),
-            F.max("reaches").alias("reaches"),
+    if table.exists():
+        kept = table.read().where(~F.col("ingestion_date").isin(list(backdated)))
+        sketches = sketches.unionByName(kept).groupBy("ingestion_date").agg(
+            F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
         )
-    table.replace(sketches)
+    table.replace(sketches, load=reduce(BronzeProgress.after, arrivals, progress.recounted(backdated)).as_load())
     return table.read()
 
 

@@ -1,16 +1,19 @@
-"""Files for other systems and for people: candle records and dead letters."""
+"""Files for other systems and for people: candle records, and dead letters with their replay."""
 
 from pyspark.sql import DataFrame
 
 from wickwork.functions.records import candle_line, candle_record
 from wickwork.functions.times import window_label
 from wickwork.operators.candles import candles
+from wickwork.operators.encoding import encode_repaired
 from wickwork.operators.payloads import dead_letters
+from wickwork.operators.repairs import with_repairs
 from wickwork.operators.ticks import is_priced, usable_ticks
 from wickwork.schemas import LOG_ORDER, MESSAGE_POSITION, SYMBOL_MINUTE
 from wickwork.sources.files import Location, write_lines_once
 from wickwork.sources.scratch import materialize
 from wickwork.sources.tables import AppendTable
+from wickwork.sources.topics import Topic
 
 
 def export_candle_records(bronze: DataFrame, path: str) -> DataFrame:
@@ -32,7 +35,25 @@ def export_candle_records(bronze: DataFrame, path: str) -> DataFrame:
 def store_dead_letters(messages: DataFrame, table: AppendTable) -> DataFrame:
     """Add the faulty messages that the dead-letter table lacks, bytes unchanged, and return the table."""
     faulty = dead_letters(messages)
-    if table.exists():
-        faulty = faulty.join(table.read(faulty.schema), list(MESSAGE_POSITION), "left_anti")
-    table.append(faulty)
+    table.append(_lacking(faulty, table))
     return table.read(faulty.schema)
+
+
+def replay_dead_letters(messages: DataFrame, topic: Topic, replayed: AppendTable, hopeless: AppendTable) -> DataFrame:
+    """Publish the malformed messages that can be repaired as proper ticks, and return all replayed so far.
+
+    `replayed` records each with its repairs, which keeps a rerun from sending it again. The other malformed
+    messages go to the dead-letter table `hopeless` with their bytes unchanged.
+    """
+    faulty = dead_letters(messages)
+    judged = materialize(with_repairs(faulty), "repairs")
+    hopeless.append(_lacking(judged.where("repairs IS NULL").select(*faulty.columns), hopeless))
+    repaired = judged.where("repairs IS NOT NULL").select(*MESSAGE_POSITION, *judged.drop(*faulty.columns).columns)
+    due = _lacking(repaired, replayed)
+    topic.send(encode_repaired(due))
+    replayed.append(due)
+    return replayed.read(repaired.schema)
+
+
+def _lacking(rows: DataFrame, table: AppendTable) -> DataFrame:
+    return rows.join(table.read(rows.schema), list(MESSAGE_POSITION), "left_anti")

@@ -1,19 +1,30 @@
 """The gold layer: stored daily and minute candles."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickwork.functions.times import utc_date
+from wickwork.jobs.history import EventHistory
+from wickwork.jobs.progress import BronzeProgress
 from wickwork.operators.candles import OHLCV, daily_candles, merge_revisable, revisable_candles, with_previous_close
+from wickwork.operators.joins import lookup_join
 from wickwork.operators.ticks import usable_ticks
-from wickwork.schemas import SYMBOL_MINUTE
+from wickwork.schemas import BRONZE_POSITION, SYMBOL_DAY, SYMBOL_MINUTE
 from wickwork.sources.scratch import materialize
 from wickwork.sources.tables import VersionedTable
 
 _MINUTE_KEYS = ("window_start", "symbol", "trade_date")
+# What daily candles need of an incrementally kept silver table, and their order: at one position, bronze comes first.
+_HISTORY_COLUMNS = (
+    "symbol string, trade_date date, price double, volume int, event_time timestamp, "
+    "kafka_partition int, kafka_offset long, origin string, ingestion_timestamp timestamp"
+)
+_HISTORY_ORDER = ("event_time", *BRONZE_POSITION, "origin", "ingestion_timestamp")
 
 
 def build_daily_candles(silver: DataFrame, path: str, dates: Sequence[date] | None = None) -> DataFrame:
@@ -31,6 +42,46 @@ def build_daily_candles(silver: DataFrame, path: str, dates: Sequence[date] | No
     return table.read()
 
 
+def refresh_daily_candles(silver: EventHistory, path: str) -> DataFrame:
+    """Revise the daily candles that silver's new ticks belong to, however old they are, and return the table.
+
+    Only dates on which a row changes are replaced, be it only in its previous close. Each version records how far
+    it has read silver, so ticks that were merged before a stop are still new to the next run.
+    """
+    table = VersionedTable(silver.spark, path, partition_by="trade_date")
+    columns, known = StructType.fromDDL(_HISTORY_COLUMNS), json.loads(table.last_load or "{}")
+    added, position = silver.since(known, columns)
+    if not table.exists():
+        table.replace(with_previous_close(daily_candles(added, _HISTORY_ORDER)), load=json.dumps(position))
+    elif position != known:
+        touched = materialize(added.select(*SYMBOL_DAY).distinct(), "touched")
+        ticks = silver.read(columns).where(F.col("trade_date").isin(_trade_dates(touched)))
+        revised = daily_candles(lookup_join(ticks, touched, SYMBOL_DAY, "left_semi"), _HISTORY_ORDER)
+        others = table.read().join(touched, list(SYMBOL_DAY), "left_anti").select(*revised.columns)
+        candles = materialize(with_previous_close(revised.union(others)), "gold")
+        dates = _trade_dates(candles.subtract(table.read()))
+        table.replace(candles.where(F.col("trade_date").isin(dates)), dates, json.dumps(position))
+    return table.read()
+
+
+def with_status(candles: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add `status`: whether a daily candle was `inserted`, `updated` or left `unchanged` since an earlier table."""
+    before = earlier.select(*SYMBOL_DAY, F.struct(*candles.columns).alias("before"))
+    same = F.col("before") == F.struct(*candles.columns)
+    status = F.when(same, "unchanged").when(~same, "updated").otherwise("inserted")
+    return candles.join(before, list(SYMBOL_DAY), "left").select(*candles.columns, status.alias("status"))
+
+
+def _trade_dates(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select("trade_date").distinct().collect()]
+
+
+def _load_candles(bronze: DataFrame) -> DataFrame:
+    """What each ingestion date brings to each minute's candle."""
+    ticks = usable_ticks(bronze).withColumn("last_load_date", utc_date("ingestion_timestamp"))
+    return revisable_candles(ticks, [*_MINUTE_KEYS, "last_load_date"]).withColumn("load_count", F.lit(1))
+
+
 def _merge_loads(parts: DataFrame) -> DataFrame:
     # A date that is loaded in several goes, because it was still under way, counts as one load.
     same_date_again = (F.count("*") > 1) & (F.min("last_load_date") == F.max("last_load_date"))
@@ -42,22 +93,22 @@ def load_minute_candles(bronze: DataFrame, path: str) -> DataFrame:
     """Bring a table of minute candles up to date, one ingestion date at a time, and return it.
 
     A load inserts new candles and revises those that its late ticks belong to, rewriting only the trade
-    dates that it touches. The table records the ingestion time that it has reached, so a rerun reads
-    only newer rows and applies none twice.
+    dates that it touches. The table records its progress, so a rerun loads only newer rows and applies none
+    twice. Where a backfill has put rows before that point, the trade dates that they touch are built anew.
     """
     table = VersionedTable(bronze.sparkSession, path, partition_by="trade_date")
-    if table.last_load is not None:
-        bronze = bronze.where(F.col("ingestion_timestamp") > F.timestamp_micros(F.lit(int(table.last_load))))
+    progress = BronzeProgress.of(table)
+    backdated, arrivals = progress.compare(bronze)
+    changes = materialize(_load_candles(bronze.where(progress.is_new())), "loads", partition_by="last_load_date")
+    if backdated:
+        loaded, progress = _load_candles(bronze.where(~progress.is_new())), progress.recounted(backdated)
+        dates = _trade_dates(loaded.where(F.col("last_load_date").isin(*backdated)))
+        table.replace(_merge_loads(loaded.where(F.col("trade_date").isin(dates))), dates, progress.as_load())
 
-    ticks = usable_ticks(bronze).withColumn("last_load_date", utc_date("ingestion_timestamp"))
-    reaches = F.max(F.unix_micros("ingestion_timestamp")).alias("reaches")
-    parts = revisable_candles(ticks, [*_MINUTE_KEYS, "last_load_date"], reaches)
-    parts = materialize(parts, "loads", partition_by="last_load_date")
-    loads = parts.groupBy("last_load_date").agg(F.max("reaches"), F.collect_set("trade_date")).collect()
-
-    changes = parts.drop("reaches").withColumn("load_count", F.lit(1))
-    for load_date, reach, trade_dates in sorted(loads):
-        of_load = changes.where(F.col("last_load_date") == load_date)
-        table.upsert(of_load, _merge_loads, str(reach), trade_dates)
+    touched = dict(changes.groupBy("last_load_date").agg(F.collect_set("trade_date")).collect())
+    for arrival in arrivals:
+        progress = progress.after(arrival)
+        of_load = changes.where(F.col("last_load_date") == arrival.day)
+        table.upsert(of_load, _merge_loads, progress.as_load(), touched.get(arrival.day, []))
     stored = table.read() if table.exists() else changes
     return stored.select(*SYMBOL_MINUTE, *OHLCV, "load_count", "last_load_date")

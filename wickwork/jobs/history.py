@@ -1,42 +1,81 @@
 """A table of events that can say which ids are new without being read whole."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wickwork.functions.prices import whole_quotient
 from wickwork.functions.times import DAY, MICROS_PER_SECOND
 from wickwork.operators.joins import narrowed
 from wickwork.operators.ordering import first_per_key
 from wickwork.sources.files import Location, read_folders, write_parquet
+from wickwork.sources.logs import PartitionedLog
 
-_SHARDS = 1_024
+PARTS_PER_MERGE = 16
+
+_DAY_SHARDS = 1_024
+_HASH_SHARDS = 4
+
+
+def _id_micros() -> Column:
+    return F.substring_index("event_id", "-", -1).try_cast("long")
+
+
+def id_place() -> Column:
+    """What stored events are sorted by: the epoch microseconds that end an id, or the hash of any other id."""
+    return F.coalesce(_id_micros(), F.xxhash64("event_id")).alias("id_place")
 
 
 def id_shard() -> Column:
-    """An event's shard, from the day in the epoch microseconds that end its id; -1 for other ids."""
-    micros = F.substring_index("event_id", "-", -1).try_cast("long")
-    shard = F.pmod(whole_quotient(micros, DAY * MICROS_PER_SECOND), F.lit(_SHARDS))
-    return F.coalesce(shard, F.lit(-1)).alias("id_shard")
+    """An event's shard, from the day in its id. Other ids are spread over negative shards by their hash."""
+    day = F.pmod(whole_quotient(_id_micros(), DAY * MICROS_PER_SECOND), F.lit(_DAY_SHARDS))
+    return F.coalesce(day, -1 - F.pmod(F.xxhash64("event_id"), F.lit(_HASH_SHARDS))).alias("id_shard")
 
 
 class EventHistory:
-    """An insert-only table with one row per event id: `<path>/id_shard=<number>/load=<name>/attempt=<id>/`.
+    """An insert-only table with one row per event id: `<path>/id_shard=<number>/part=<number>/`.
 
     The shard depends on the id alone, so a copy is always found. And as ids carry their time, a load
     of recent ticks touches a few shards however long the history is.
+
+    Every `parts_per_merge` parts of a shard are copied into one sorted folder under `_merged`, as many of those
+    into a larger one, and so on. So the folders that a lookup opens grow only with the logarithm of the loads.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parts_per_merge: int = PARTS_PER_MERGE):
         self.spark = spark
-        self._folder = Location(spark, path)
+        self._folder, self._log = Location(spark, path), PartitionedLog(spark, path, "id_shard")
+        self._parts_per_merge = parts_per_merge
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All events. If there may be none, pass their `schema`."""
-        return self._read("id_shard=*", schema)
+        return self._read([path for shard in self._log.values() for path in self.folders(shard)], schema)
+
+    def since(self, position: Mapping[str, int], schema: StructType) -> tuple[DataFrame, dict[str, int]]:
+        """The events inserted after a position that this method gave, or after `{}`, and the position now."""
+        parts, now = self._log.since(position)
+        return self._read(parts, schema) if position else self.read(schema), now
+
+    def folders(self, shard: str, after: int = 0) -> list[str]:
+        """The fewest folders that hold each of a shard's parts beyond `after` once."""
+        number, folders = self._log.length(shard), []
+        while number > after:
+            span = self._span(number)
+            if span > 1 and self._merged(shard, number).exists():
+                folders.append(self._merged(shard, number).path)
+                number -= span
+            else:
+                folders.append(self._log.part(shard, number))
+                number -= 1
+        return folders
+
+    def near(self, ticks: DataFrame) -> DataFrame:
+        """Stored events in the columns of `ticks`, among them all that have the id of one of those."""
+        return self._within(_extent(ticks), ticks.schema)
 
     def insert(self, ticks: DataFrame, order: Sequence[str], load: str | None = None) -> DataFrame:
         """Store the first tick of each event that the table lacks, and return those. `ticks` should be stored.
@@ -44,30 +83,72 @@ class EventHistory:
         Shards are published one by one. After a stop in between, the table is readable and a rerun
         finds just the events of the other shards missing. A finished load is not run again.
         """
-        attempt = uuid4().hex
-        load = load or attempt
-
-        def write(draft: Location) -> None:
-            write_parquet(self._unseen(ticks, order).select("*", id_shard()), draft.path, "id_shard")
-            for shard in draft.names("id_shard=*"):
-                (draft / shard).publish_as(self._folder / f"{shard}/load={load}/attempt={attempt}")
-
-        (self._folder / f"_finished/{load}").create_once(write)
-        return self._read(f"id_shard=*/load={load}", ticks.schema)
-
-    def _unseen(self, ticks: DataFrame, order: Sequence[str]) -> DataFrame:
+        name = load or uuid4().hex
+
+        def write(record: Location) -> None:
+            extent = _extent(ticks) if self._log.values() else {}
+            earlier = self._log.stored_parts(name, extent if load else ())
+            events = self._unseen(ticks, order, extent).select("*", id_place(), id_shard())
+            written = self._log.append(events, name, once=False)
+            for shard in written:
+                self._merge(shard)
+            parts = ["/".join(part.split("/")[-2:]) for part in (*earlier, *written.values())]
+            (record / "parts.json").write_text(json.dumps(parts))
+
+        finished = self._folder / f"_finished/{name}"
+        finished.create_once(write)
+        parts = json.loads((finished / "parts.json").read_text())
+        return self._read([f"{self._folder.path}/{part}" for part in parts], ticks.schema)
+
+    def _unseen(self, ticks: DataFrame, order: Sequence[str], extent: Mapping[str, Row]) -> DataFrame:
         events = first_per_key(ticks, ["event_id"], order)
-        if self._folder.last_name("id_shard=*") is None:
+        if not extent:
             return events
-        touched = dict(ticks.groupBy(id_shard()).count().collect())
-        seen = self._read(f"id_shard={{{','.join(map(str, touched))}}}", ticks.schema)
+        seen = self._within(extent, ticks.schema)
         # A null-safe join would shuffle the events again, so the one event without an id is looked up apart.
         unidentified = F.col("event_id").isNull()
+        wanted_rows = sum(shard.ticks for shard in extent.values())
         return (
             events.where(~(unidentified & seen.where(unidentified).exists()))
-            .join(narrowed(seen, ticks, "event_id", sum(touched.values())), "event_id", "left_anti")
+            .join(narrowed(seen, ticks, "event_id", wanted_rows), "event_id", "left_anti")
             .select(*ticks.columns)
         )
 
-    def _read(self, pattern: str, schema: StructType | None) -> DataFrame:
-        return read_folders(self.spark, self._folder.find(pattern), schema, recursiveFileLookup=True)
+    def _within(self, extent: Mapping[str, Row], schema: StructType) -> DataFrame:
+        """The events of some shards. Those of days are cut to the places asked for, which skips sorted files."""
+        days = {shard: places for shard, places in extent.items() if int(shard) >= 0}
+        timed, hashed = (
+            [path for shard in shards for path in self.folders(shard)] for shards in (days, extent.keys() - days)
+        )
+        asked = " OR ".join(f"id_place BETWEEN {places.first} AND {places.last}" for places in days.values())
+        placed = StructType([*schema, StructField("id_place", LongType())])
+        in_range = read_folders(self.spark, timed, placed, recursiveFileLookup=True).where(asked or "false")
+        return in_range.drop("id_place").union(self._read(hashed, schema))
+
+    def _span(self, number: int) -> int:
+        """How many parts, up to that of this number, are merged once it is there."""
+        span = 1
+        while number % (span * self._parts_per_merge) == 0:
+            span *= self._parts_per_merge
+        return span
+
+    def _merged(self, shard: str, number: int) -> Location:
+        return self._log.partition(shard) / f"_merged/{number}"
+
+    def _merge(self, shard: str) -> None:
+        number = self._log.length(shard)
+        if (span := self._span(number)) > 1:
+            rows = read_folders(self.spark, self.folders(shard, number - span), None, recursiveFileLookup=True)
+            ordered = rows.orderBy("id_place", "event_id")
+            self._merged(shard, number).create_once(lambda draft: write_parquet(ordered, draft.path))
+
+    def _read(self, folders: list[str], schema: StructType | None) -> DataFrame:
+        return read_folders(self.spark, folders, schema, recursiveFileLookup=True).drop("id_place")
+
+
+def _extent(ticks: DataFrame) -> dict[str, Row]:
+    """For each shard that ticks belong to, their number and their `first` and `last` place."""
+    shards = ticks.groupBy(id_shard()).agg(
+        F.count("*").alias("ticks"), F.min(id_place()).alias("first"), F.max(id_place()).alias("last")
+    )
+    return {str(shard.id_shard): shard for shard in shards.collect()}

@@ -18,20 +18,21 @@ class DeliveryError(RuntimeError):
 
 @dataclass(frozen=True)
 class PublishReport:
-    """Quotes that are now on the topic, and those that lack a value and were left out."""
+    """Quotes that are now on the topic, those that lack a value and were left out, and those stored by this run."""
 
     published: int
     unpublished: int
+    stored: int
 
 
 def publish_quotes(quotes: DataFrame, topic: Topic) -> PublishReport:
     """Send every publishable quote as a message, and return only when none is pending."""
     total, publishable = quotes.agg(F.count("*"), F.count_if(is_publishable())).first()
-    report = PublishReport(publishable, total - publishable)
     try:
-        topic.send(encode_quotes(quotes))
+        stored = topic.send(encode_quotes(quotes))
     except Exception as error:
         logger.error("Delivery to %s failed: up to %d messages are unconfirmed", topic, publishable)
         raise DeliveryError(f"up to {publishable} messages did not reach {topic}") from error
-    logger.info("Published %d quotes; %d were not fit to publish", report.published, report.unpublished)
+    report = PublishReport(publishable, total - publishable, publishable if stored is None else stored)
+    logger.info("Published %d quotes, %d of them new; %d were unfit", publishable, report.stored, report.unpublished)
     return report

@@ -17,8 +17,8 @@ from wickwork.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-_TICK_COLUMNS = ("event_id", "symbol", "price", "volume", "event_time")
-SILVER_COLUMNS = (*_TICK_COLUMNS, "time_estimated", "trade_date", *LOG_ORDER)
+# What every silver table has, whether it is rebuilt, merged into or streamed into.
+SILVER_COLUMNS = ("event_id", "symbol", "price", "volume", "event_time", "time_estimated", "trade_date", *LOG_ORDER)
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ def promote_to_silver(
 
 
 def _history_rows(valid: DataFrame, origin: str) -> DataFrame:
-    return valid.select(*_TICK_COLUMNS, *LOG_ORDER, F.lit(origin).alias("origin"))
+    return valid.select(*SILVER_COLUMNS, F.lit(origin).alias("origin"))
 
 
 def start_history(bronze: DataFrame, listed: DataFrame, silver: EventHistory) -> None:

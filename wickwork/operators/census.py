@@ -48,13 +48,25 @@ def _field(name: Column, json_type: Column) -> Column:
     return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
 
-def _with_layout(messages: DataFrame) -> DataFrame:
-    """Add `published` for payloads in the publisher's layout, and the `layout` of the fields of other objects.
+def marked_payload() -> Column:
+    """The payload with an "s" at the start of every string, which keeps "1" apart from 1 once both are text."""
+    return F.regexp_replace(payload_text(), _JSON_STRING, '"s$1"')
 
-    Those are read as maps of text. An "s" put at the start of every string beforehand keeps "1" apart from 1.
-    """
-    marked = F.when(~F.col("published"), F.regexp_replace(payload_text(), _JSON_STRING, '"s$1"'))
-    entries = F.map_entries(parse_whole(F.col("marked"), MapType(StringType(), StringType()))[0])
+
+def marked_entries(marked: Column) -> Column:
+    """The `key` and `value` of each field of a marked payload, as marked text; null unless it is one object."""
+    return F.map_entries(parse_whole(marked, MapType(StringType(), StringType()))[0])
+
+
+def unmarked(value: Column) -> Column:
+    """The text of a marked string, or the JSON text of any other marked value."""
+    without_marks = F.regexp_replace(value, _JSON_STRING.replace('"', '"s', 1), '"$1"')
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2))).otherwise(without_marks)
+
+
+def _with_layout(messages: DataFrame) -> DataFrame:
+    """Add `published` for payloads in the publisher's layout, and the `layout` of the fields of other objects."""
+    marked, entries = F.when(~F.col("published"), marked_payload()), marked_entries(F.col("marked"))
     layout = F.transform(entries, lambda entry: _field(F.substr(entry["key"], F.lit(2)), _json_type(entry["value"])))
     flagged = messages.withColumn("published", has_published_layout())
     return flagged.withColumn("marked", marked).withColumn("layout", layout)

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.functions.times import HOUR, floor_time
 from wickwork.operators.delivery import count_positions
 from wickwork.operators.joins import lookup_join
-from wickwork.operators.ordering import ROWS_PER_SLICE, Slices, max_of
+from wickwork.operators.ordering import ROWS_PER_SLICE, Slices, max_of, min_of
+from wickwork.operators.quantiles import exact_percentiles
+from wickwork.schemas import MESSAGE_POSITION
 from wickwork.sources.scratch import materialize
 
 
@@ -30,25 +33,32 @@ def rewinds(commits: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFra
     )
 
 
-def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
-    """How many messages each consumer group has left in each partition, and how many expired unread.
+def _for_each_group(rows: DataFrame, commits: DataFrame) -> DataFrame:
+    groups = commits.agg(F.collect_set("consumer_group")).scalar()
+    return rows.withColumn("groups", groups).withColumn("consumer_group", F.explode("groups")).drop("groups")
+
 
-    The groups' positions cut a partition into stretches that each group has either wholly read or not
-    read at all. Messages are counted once per stretch, however many groups there are.
+def _stretches(messages: DataFrame, positions: DataFrame, cuts: list[str], earliest: list[str]) -> DataFrame:
+    """Each group's positions beside the stretches that all groups' `cuts` divide their partition into.
+
+    A stretch lies wholly on one side of every cut. Its messages are counted once, however many groups there are.
     """
-    positions = materialize(committed_offsets(commits), "positions")
-    committed = F.col("committed_offset")
-    cuts = positions.groupBy("msg_partition").agg(F.collect_set(committed).alias("cuts"))
-    placed = lookup_join(messages, cuts, ["msg_partition"], "left").withColumn(
+    offsets = positions.select("msg_partition", F.explode(F.array(*cuts)).alias("cut"))
+    by_partition = offsets.groupBy("msg_partition").agg(F.collect_set("cut").alias("cuts"))
+    placed = lookup_join(messages, by_partition, ["msg_partition"], "left").withColumn(
         "stretch", F.size(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
     )
-    stretches = count_positions(placed, ["msg_partition", "stretch"], "msg_offset", earliest=["msg_timestamp"])
-    groups = positions.agg(F.collect_set("consumer_group")).scalar()
+    stretches = count_positions(placed, ["msg_partition", "stretch"], "msg_offset", earliest)
+    return _for_each_group(stretches, positions).join(positions, ["consumer_group", "msg_partition"], "left")
+
+
+def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """How many messages each consumer group has left in each partition, and how many expired unread."""
+    positions = materialize(committed_offsets(commits), "positions")
+    committed = F.col("committed_offset")
     unread = committed.isNull() | (F.col("min_offset") >= committed)
     return (
-        stretches.withColumn("groups", groups)
-        .withColumn("consumer_group", F.explode("groups"))
-        .join(positions, ["consumer_group", "msg_partition"], "left")
+        _stretches(messages, positions, ["committed_offset"], ["msg_timestamp"])
         .groupBy("consumer_group", "msg_partition", committed)
         .agg(
             (F.max("max_offset") + 1).alias("end_offset"),
@@ -57,3 +67,64 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
             F.greatest(F.min("min_offset") - committed, F.lit(0)).alias("expired_offsets"),
         )
     )
+
+
+def start_offsets(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Where each group must start in each partition and why, with the messages that it skips and reads again.
+
+    A group starts at its committed position if the partition still reaches there, and else at the earliest offset.
+    """
+    keys, committed = ["consumer_group", "msg_partition"], F.col("committed")
+    positions = commits.groupBy(*keys).agg(
+        F.max_by("next_offset", "commit_id").alias("committed"), F.max("next_offset").alias("furthest")
+    )
+    stretches = _stretches(messages, materialize(positions, "positions"), ["committed", "furthest"], ["topic"])
+
+    def below(cut: str):
+        return F.sum(F.when(F.col("max_offset") < F.col(cut), F.col("position_count")).otherwise(0))
+
+    in_range = committed.between(F.min("min_offset"), F.max("max_offset") + 1)
+    skipped = F.when(in_range, below("committed")).otherwise(0)
+    return stretches.groupBy(*keys, committed).agg(
+        F.when(in_range, committed).otherwise(F.min("min_offset")).alias("start_offset"),
+        F.when(in_range, "committed").when(~in_range, "out_of_range").otherwise("no_commit").alias("start_reason"),
+        skipped.alias("skipped_messages"),
+        (below("furthest") - skipped).alias("reread_messages"),
+        F.min("topic").alias("topic"),
+    ).drop("committed")
+
+
+def commit_delays(commits: DataFrame, messages: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Per group and hour of record time, how long messages waited for the first commit that went past them.
+
+    Messages and commits are walked together from the highest offset down, in slices. The earliest commit met
+    so far is then the one that acknowledged a message, so no message is paired with all commits behind it.
+    """
+    sent = materialize(messages.select(*MESSAGE_POSITION, "msg_timestamp").distinct(), "sent")
+    keys, commit = ["consumer_group", "msg_partition"], F.col("is_commit")
+    waiting = _for_each_group(sent, commits).select(
+        *keys,
+        (-F.col("msg_offset")).alias("depth"),
+        F.lit(False).alias("is_commit"),
+        F.lit(0).cast("long").alias("commit_id"),
+        F.col("msg_timestamp").alias("time"),
+    )
+    made = commits.where(F.col("next_offset").isNotNull())
+    both = waiting.union(made.select(*keys, -F.col("next_offset"), F.lit(True), "commit_id", "committed_at"))
+    walked = Slices(both, keys, ["depth", "is_commit", "commit_id"], rows_per_slice).with_earlier(
+        first=min_of(F.when(commit, F.struct("commit_id", "time")))
+    )
+    period = F.struct("consumer_group", floor_time("time", HOUR).alias("hour_start")).alias("period")
+    waited = (F.unix_millis("first.time") - F.unix_millis("time")).alias("delay")
+    histogram = materialize(walked.where(~commit).groupBy(period, waited).agg(F.count("*").alias("weight")), "delays")
+
+    delay, weight = F.col("delay"), F.col("weight")
+    acknowledged = F.sum(F.when(delay.isNotNull(), weight).otherwise(0))
+    totals = histogram.groupBy("period").agg(
+        acknowledged.alias("acknowledged"),
+        (F.sum(weight) - acknowledged).alias("pending"),
+        F.try_divide(F.sum(delay.cast("double") * weight), acknowledged).alias("avg_ms"),
+        F.max(delay).alias("max_ms"),
+    )
+    tails = exact_percentiles(histogram.where(delay.isNotNull()), "period", "delay", {"p95_ms": 95})
+    return totals.join(tails, "period", "left").select("period.*", "acknowledged", "pending", "avg_ms", "p95_ms", "max_ms")

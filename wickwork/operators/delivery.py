@@ -155,14 +155,46 @@ def reconcile(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     return count_positions(compared.union(pending).union(expired), ["kafka_partition", "status"], "kafka_offset")
 
 
+def _with_known_flag(rows: DataFrame, position: Sequence[str], known: DataFrame, known_position: Sequence[str]) -> DataFrame:
+    """Add `known`: whether a row's partition and offset are those of a known row. Those are joined as bits."""
+    (partition, offset), (known_partition, known_offset) = position, known_position
+    words = known.groupBy(F.col(known_partition).alias(partition), offset_word(known_offset).alias("word"))
+    bits = words.agg(offset_bits(known_offset).alias("known_bits"))
+    is_known = F.zeroifnull("known_bits").bitwiseAND(offset_bit(offset)) != 0
+    placed = rows.withColumn("word", offset_word(offset)).join(bits, [partition, "word"], "left")
+    return placed.select(*rows.columns, is_known.alias("known"))
+
+
+def other_positions(messages: DataFrame, known: DataFrame, position: Sequence[str]) -> DataFrame:
+    """The messages, once each, whose partition and offset no known row has in its `position` columns."""
+    return _with_known_flag(messages.distinct(), MESSAGE_POSITION, known, position).where("NOT known").drop("known")
+
+
 def unlanded(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     """The messages, once each, at positions that no bronze row has."""
-    words = bronze.groupBy(F.col("kafka_partition").alias("msg_partition"), offset_word("kafka_offset").alias("word"))
-    landed = words.agg(offset_bits("kafka_offset").alias("landed_bits"))
+    return other_positions(messages, bronze, BRONZE_POSITION)
+
+
+def recovery_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of a recovered bronze table by partition and by how they came, compared with the table `before`.
+
+    Rows that it had are `stored`. New ones are `refilled` below its highest offset, `resumed` behind that, and
+    `backfill` without a position.
+    """
+    ends = before.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("end"))
+    rows = after.select(*BRONZE_POSITION, "event_id")
+    from_topic = F.col("kafka_partition").isNotNull()
+    flagged = _with_known_flag(rows.where(from_topic).groupBy(rows.columns).count(), BRONZE_POSITION, before, BRONZE_POSITION)
+    origin = F.when(F.col("known"), "stored").when(F.col("kafka_offset") < F.col("end"), "refilled").otherwise("resumed")
     return (
-        messages.distinct()
-        .withColumn("word", offset_word("msg_offset"))
-        .join(landed, ["msg_partition", "word"], "left")
-        .where(F.zeroifnull("landed_bits").bitwiseAND(offset_bit("msg_offset")) == 0)
-        .select(*messages.columns)
+        lookup_join(flagged, materialize(ends, "ends"), ["kafka_partition"], "left")
+        .select(origin.alias("origin"), *rows.columns, "count")
+        .union(rows.where(~from_topic).select(F.lit("backfill"), *rows.columns, F.lit(1)))
+        .groupBy("origin", "kafka_partition")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count_distinct("event_id").alias("event_count"),
+            F.min("kafka_offset").alias("min_offset"),
+            F.max("kafka_offset").alias("max_offset"),
+        )
     )

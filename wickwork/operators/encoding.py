@@ -40,3 +40,13 @@ def encode_alerts(candles: DataFrame) -> DataFrame:
         F.col("symbol").cast("binary").alias("msg_key"),
         candle_record().cast("binary").alias("msg_value"),
     )
+
+
+def encode_repaired(ticks: DataFrame) -> DataFrame:
+    """One message per repaired tick, numbered by the position of the malformed one so that a retry is recognised."""
+    tick = F.struct("symbol", "price", "volume", format_iso("event_time").alias("timestamp"), "event_id")
+    return ticks.select(
+        F.shiftleft("msg_offset", 16).bitwiseXOR(F.col("msg_partition")).alias("sequence_no"),
+        F.col("symbol").cast("binary").alias("msg_key"),
+        F.to_json(tick).cast("binary").alias("msg_value"),
+    )

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.jobs import bronze, exports, publish
+from wickwork.operators.delivery import recovery_report
 from wickwork.operators.payloads import decode_payloads
 from wickwork.operators.ticks import message_event_times
 from wickwork.schemas import MESSAGE_POSITION
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import scratch_folder
-from wickwork.sources.tables import AppendTable, VersionedTable
+from wickwork.sources.tables import AppendTable, BronzeTable, read_table
 from wickwork.sources.topics import FolderTopic
 from wickwork.streaming import consumers
 from wickwork.streaming.ingest import ingest_bronze
+from wickwork.streaming.recovery import recover_bronze
 from wickwork.streaming.runner import StreamRun
 
 
@@ -20,8 +22,8 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's quotes as JSON ticks keyed by symbol, and show them as a consumer reads them."""
     topic = FolderTopic(f"{scratch_folder(spark, 'publish')}/ticks")
     publish.publish_quotes(Dataset(spark, data_dir).table("feed_quotes"), topic)
-    return decode_payloads(topic.read(spark)).select(
-        F.col("msg_offset").alias("quote_id"),
+    return decode_payloads(topic.read_numbered(spark)).select(
+        F.col("sequence_no").alias("quote_id"),
         F.col("msg_key").cast("string"),
         F.col("msg_value").cast("string"),
         "price",
@@ -58,14 +60,23 @@ def bronze_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the messages that a copy of bronze doesn't hold yet, and list them."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "catch-up")
-    return bronze.catch_up(data.messages, AppendTable(spark, f"{output}/bronze", base=data.path("bronze_ticks")))
+    return bronze.catch_up(data.messages, BronzeTable(spark, f"{output}/bronze", base=data.path("bronze_ticks")))
 
 
 def drifted_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a drifted backfill into the bronze schema, and list the events that it adds to a copy of bronze."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "backfill")
-    copy = AppendTable(spark, f"{output}/bronze", base=data.path("bronze_ticks"))
-    return bronze.merge_backfill(data.table("drifted_ticks"), copy, VersionedTable(spark, f"{output}/quarantine"))
+    copy = BronzeTable(spark, f"{output}/bronze", base=data.path("bronze_ticks"))
+    return bronze.merge_backfill(data.table("drifted_ticks"), copy, AppendTable(spark, f"{output}/quarantine"))
+
+
+def bronze_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refill, resume and backfill a copy of bronze, and count its rows by how they came."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "recovery")
+    path, run = f"{output}/bronze", StreamRun(f"{output}/checkpoint")
+    before = BronzeTable(spark, path, base=data.path("bronze_ticks")).read()
+    recover_bronze(spark, data.topic, path, run, data.table("drifted_ticks"), AppendTable(spark, f"{output}/rejected"))
+    return recovery_report(before, read_table(spark, path))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +91,13 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*MESSAGE_POSITION, "reason", "payload_bytes")
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the malformed messages whose meaning is clear, publish them again, and list them with their repairs."""
+    output = scratch_folder(spark, "replay")
+    tables = AppendTable(spark, f"{output}/replayed"), AppendTable(spark, f"{output}/dead-letters")
+    return exports.replay_dead_letters(Dataset(spark, data_dir).messages, FolderTopic(f"{output}/ticks"), *tables)
+
+
 def tick_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every message its event time, from the tick itself or else from the record."""
     return message_event_times(Dataset(spark, data_dir).messages)

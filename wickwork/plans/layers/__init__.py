@@ -27,7 +27,19 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver from bronze, then merge in the topic's events that its whole history lacks."""
     data, table = Dataset(spark, data_dir), EventHistory(spark, scratch_folder(spark, "silver"))
     silver.start_history(data.bronze, data.listed, table)
-    return silver.merge_messages(data.messages, data.listed, table).drop("ingestion_timestamp")
+    merged = silver.merge_messages(data.messages, data.listed, table)
+    return merged.drop("time_estimated", "trade_date", "ingestion_timestamp")
+
+
+def incremental_silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold from bronze, merge in the topic, and show which daily candles that has revised."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "layers")
+    history = EventHistory(spark, f"{output}/silver")
+    silver.start_history(data.bronze, data.listed, history)
+    initial = gold.refresh_daily_candles(history, f"{output}/gold")
+    silver.merge_messages(data.messages, data.listed, history)
+    revised = gold.refresh_daily_candles(history, f"{output}/gold")
+    return gold.with_status(revised, initial).drop("avg_price", "spread_pct")
 
 
 def gold_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:

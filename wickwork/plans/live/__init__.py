@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import scratch_folder
-from wickwork.streaming import alerts, live_tables, windows
+from wickwork.streaming import alerts, dedup, live_tables, windows
+from wickwork.streaming.guarded import GuardedAlerts
 from wickwork.streaming.runner import StreamRun
 
 
@@ -30,6 +31,11 @@ def stream_record_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.run_price_alerts(spark, Dataset(spark, data_dir).topic, *_new_run(spark), by_record_time=True)
 
 
+def stream_guarded_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the price alerts an hour of messages at a time, with future-stamped and late ticks set aside."""
+    return GuardedAlerts(spark, scratch_folder(spark, "guarded")).replay(Dataset(spark, data_dir).messages)
+
+
 def stream_spike_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the live ticks that lie more than 3 percent above their minute's mean price."""
     return alerts.run_spike_alerts(spark, Dataset(spark, data_dir).topic, *_new_run(spark))
@@ -47,7 +53,7 @@ def stream_silent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeated events from the stream in bounded memory."""
-    return _append(spark, data_dir, windows.unique_ticks)
+    return dedup.run_unique_ticks(spark, Dataset(spark, data_dir).topic, *_new_run(spark))
 
 
 def stream_dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.operators import drawdown, indicators, returns, tick_series
+from wickwork.operators import breadth, drawdown, indicators, returns, tick_series
 from wickwork.operators.candles import daily_candles
 from wickwork.operators.clipping import clip_prices
 from wickwork.operators.correlations import correlated_groups, correlations
@@ -85,3 +85,8 @@ def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress each symbol's returns on the rest of the market, to separate market moves from its own."""
     return returns.market_betas(returns.period_returns(_priced(spark, data_dir)))
+
+
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a median price index per minute, and how many symbols stand above and below their day's open."""
+    return breadth.market_breadth(_priced(spark, data_dir))

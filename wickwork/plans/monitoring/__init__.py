@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.jobs.event_counts import distinct_event_counts, update_event_sketches
-from wickwork.operators import consumer_groups, delivery, timeliness
+from wickwork.jobs.group_starts import store_start_offsets
+from wickwork.operators import consumer_groups, delivery, shifts, timeliness
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import scratch_folder
 from wickwork.sources.tables import VersionedTable
@@ -46,6 +47,24 @@ def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer_groups.rewinds(Dataset(spark, data_dir).table("consumer_commits"))
 
 
+def group_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out and store where each consumer group's stream must start in each partition."""
+    data, table = Dataset(spark, data_dir), VersionedTable(spark, scratch_folder(spark, "starts"))
+    return store_start_offsets(data.table("consumer_commits"), data.messages, table)
+
+
+def consumer_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per hour how long messages wait until each consumer group has committed them."""
+    data = Dataset(spark, data_dir)
+    return consumer_groups.commit_delays(data.table("consumer_commits"), data.messages)
+
+
+def feed_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each symbol's trade sizes and latencies with those of its previous ingestion day."""
+    data = Dataset(spark, data_dir)
+    return shifts.distribution_shifts(data.bronze, data.listed)
+
+
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unevenly keying by symbol loads the topic's partitions."""
     return delivery.partition_load(Dataset(spark, data_dir).messages)

@@ -13,11 +13,21 @@ OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 PREFERRED_SETTINGS = {"spark.sql.session.timeZone": "UTC", **OFF_HEAP_STATE}
+# What Delta tables need. Unlike other settings, these can be given only when a session starts.
+DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
+
+def start_settings(delta: bool = False) -> dict[str, str]:
+    """The settings that an unattended job's session starts with: no web page, and Delta's if they are asked for."""
+    return {"spark.ui.enabled": "false", **(DELTA_SETTINGS if delta else {})}
 
 
-def build_session(app_name: str) -> SparkSession:
-    """Return a session for unattended jobs: no web page, and `PREFERRED_SETTINGS` where none are configured."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+def build_session(app_name: str, delta: bool = False) -> SparkSession:
+    """Return a session with the `start_settings`, and with `PREFERRED_SETTINGS` where none are configured."""
+    spark = SparkSession.builder.appName(app_name).config(map=start_settings(delta)).getOrCreate()
     for name, value in left_open(spark, PREFERRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark

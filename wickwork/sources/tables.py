@@ -13,27 +13,34 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wickwork.functions.times import utc_date
 from wickwork.sources.files import Location, no_rows, read_folders, write_parquet
-from wickwork.sources.scratch import cached
+from wickwork.sources.logs import PartitionedLog
+from wickwork.sources.scratch import cached, materialize
 
 _VERSION_FILE = "_version.json"
+_BASE_LINK = "_base"
 
 
 class AppendTable:
     """An append-only table with one folder per load: `<path>/load=<name>/`.
 
-    With `base` it starts as a copy of that stored table, whose files it shares and never changes.
+    With `base` it starts as a copy of that stored table, whose files it shares and never changes. The link
+    is stored, so the copy is whole when it is opened again by its path alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: str | None = None):
         self.spark = spark
         self._folder = Location(spark, path)
-        self._base = base
         if self._folder.last_name("{_delta_log,_spark_metadata,version=*}"):
             raise ValueError(f"{path} is another kind of table, whose readers would not see appended rows")
+        if base is not None:
+            source = Location(spark, base).full_path()
+            (self._folder / _BASE_LINK).create_once(lambda draft: (draft / "path").write_text(source))
+        self.base = linked_base(self._folder)
 
     def exists(self) -> bool:
-        return self._base is not None or self._has_files()
+        return self.base is not None or self._has_files()
 
     def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Add rows as one load, unless a load of that name is there already. Return the load as stored."""
@@ -45,9 +52,9 @@ class AppendTable:
         """The rows stored now. A missing table is an error, unless its `schema` is given."""
         if schema is None and not self.exists():
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        if self._base is None:
+        if self.base is None:
             return self._own_rows(schema)
-        shared = read_table(self.spark, self._base, schema)
+        shared = read_table(self.spark, self.base, schema)
         return shared.unionByName(self._own_rows(shared.schema))
 
     def _own_rows(self, schema: StructType | None) -> DataFrame:
@@ -59,6 +66,53 @@ class AppendTable:
         return self._folder.last_name("[^_.]*") is not None
 
 
+class BronzeTable(AppendTable):
+    """An append-only table of ingested rows: `<path>/ingestion_date=<date>/part=<number>/`.
+
+    Read without a schema it has the column `ingestion_date`, and a filter on that opens no file of another date.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
+        super().__init__(spark, path, base)
+        self.log = PartitionedLog(spark, path, "ingestion_date")
+
+    def is_all_dated(self) -> bool:
+        """Whether all rows are in the log, and none in a base or in files that were there before it."""
+        return self.base is None and all(name.startswith("ingestion_date=") for name in self._folder.names("[^_.]*"))
+
+    def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+        """Add rows as one load, date by date, but to no date that has a load of that name. Return it as stored."""
+        rows = rows.drop("ingestion_date")
+        dated = rows.withColumn("ingestion_date", utc_date("ingestion_timestamp"))
+        parts = self.log.append(dated, load or uuid4().hex, once=load is not None)
+        return read_folders(self.spark, list(parts.values()), rows.schema, recursiveFileLookup=True)
+
+    def _own_rows(self, schema: StructType | None) -> DataFrame:
+        if schema is None and self.is_all_dated():
+            return self.spark.read.parquet(self._folder.path).drop("part")
+        return super()._own_rows(schema)
+
+
+class DeltaTable:
+    """A Delta table with the methods of an `AppendTable`. It needs the Delta package on the class path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self._path = spark, path
+
+    def exists(self) -> bool:
+        return is_delta(self.spark, self._path)
+
+    def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+        """Add rows in one transaction, unless one of that name was committed before, and return them."""
+        # Rows that were worked out from this table would be others if they were computed again after the write.
+        rows = materialize(rows, "load")
+        rows.write.save(self._path, "delta", "append", **({"txnAppId": load, "txnVersion": 0} if load else {}))
+        return rows
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.load(self._path, "delta").select(schema.names if schema else "*")
+
+
 class _Version(NamedTuple):
     number: int
     schema: dict
@@ -168,11 +222,22 @@ class VersionedTable:
         return [folder for folder in self._current.folders if folder.endswith(endings)]
 
 
+def linked_base(table: Location) -> str | None:
+    """The table that an `AppendTable` began as a copy of, if any."""
+    link = table / f"{_BASE_LINK}/path"
+    return link.read_text() if table.is_folder() and link.exists() else None
+
+
 def is_delta(spark: SparkSession, path: str) -> bool:
     """Whether a path holds a Delta table. Reading one needs the Delta package on the class path."""
     return Location(spark, f"{path}/_delta_log").exists()
 
 
+def open_bronze(spark: SparkSession, path: str) -> BronzeTable | DeltaTable:
+    """A bronze table to append to, in whichever format ingestion has written it."""
+    return DeltaTable(spark, path) if is_delta(spark, path) else BronzeTable(spark, path)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table of this module, a Delta table or plain Parquet. A missing table is an error.
 
@@ -184,6 +249,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
             return spark.read.load(path, "delta")
         if folder.last_name("version=*"):
             return VersionedTable(spark, path).read()
-        if folder.last_name("load=*"):
+        if folder.last_name(f"{{load=*,{_BASE_LINK}}}"):
             return AppendTable(spark, path).read(schema)
+        if folder.last_name("ingestion_date=*/part=1"):
+            return BronzeTable(spark, path).read(schema)
     return spark.read.load(path, "parquet", schema)

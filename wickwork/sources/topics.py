@@ -1,13 +1,18 @@
 """The tick topic: on Kafka, or as a folder of Parquet files for replays and work without a broker."""
 
+import json
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from wickwork.functions.offsets import from_offsets
 from wickwork.schemas import MESSAGE_SCHEMA
-from wickwork.sources.files import Location, stream_parquet
+from wickwork.sources.files import Location, read_folders, stream_parquet, write_parquet
 
 # The columns of Spark's Kafka source, in the order of MESSAGE_SCHEMA.
 KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
@@ -22,6 +27,9 @@ PRODUCER_SETTINGS = {
     "batch.size": "16384",
     "compression.type": "snappy",
 }
+# What stands for a partition's earliest offset in the Kafka source's options.
+_EARLIEST = -2
+_SENT_SCHEMA = StructType([*MESSAGE_SCHEMA, StructField("sequence_no", LongType())])
 
 
 class Topic(Protocol):
@@ -30,11 +38,20 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream from the earliest offset, going on where offsets are missing."""
+    def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
+        """The messages as a stream, going on where offsets are missing.
 
-    def send(self, messages: DataFrame) -> None:
-        """Deliver rows of `sequence_no`, `msg_key` and `msg_value`; return once all are stored."""
+        It begins at each partition's offset in `starts`, or else at the earliest, and fetches nothing before that.
+        """
+
+    def partition_numbers(self, spark: SparkSession) -> list[int]:
+        """The partitions that the topic has."""
+
+    def send(self, messages: DataFrame) -> int | None:
+        """Deliver rows of `sequence_no`, `msg_key` and `msg_value`; return once all are stored.
+
+        A topic that recognises messages sent before stores them only once, and says how many others it stored.
+        """
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
@@ -54,11 +71,13 @@ class KafkaTopic:
     name: str
     messages_per_batch: int | None = None
 
-    def read_options(self) -> dict[str, str]:
+    def read_options(self, starts: Mapping[int, int] | None = None, partitions: Iterable[int] = ()) -> dict[str, str]:
+        """The source's options. With `starts`, it must be given an offset for each of the topic's `partitions`."""
+        offsets = {self.name: {partition: (starts or {}).get(partition, _EARLIEST) for partition in partitions}}
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "startingOffsets": json.dumps(offsets) if starts else "earliest",
             "failOnDataLoss": "false",
         }
         if self.messages_per_batch:
@@ -70,49 +89,95 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **producer}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.read)
+        return self._load(spark, spark.read, self.read_options())
+
+    def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
+        options = self.read_options(starts, self.partition_numbers(spark) if starts else ())
+        # A checkpoint overrules the option, and may be behind the starts.
+        return self._load(spark, spark.readStream, options).where(from_offsets(starts or {}))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.readStream)
+    def partition_numbers(self, spark: SparkSession) -> list[int]:
+        admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create({"bootstrap.servers": self.servers})
+        try:
+            return list(range(len(admin.describeTopics([self.name]).allTopicNames().get()[self.name].partitions())))
+        finally:
+            admin.close()
 
     def send(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self.write_options()).save()
 
-    def _load(self, spark: SparkSession, reader) -> DataFrame:
+    def _load(self, spark: SparkSession, reader, options: Mapping[str, str]) -> DataFrame:
         # Without minPartitions a busy partition of the topic would be read by a single task.
         tasks = spark.sparkContext.defaultParallelism
-        return from_kafka_columns(reader.format("kafka").load(minPartitions=tasks, **self.read_options()))
+        return from_kafka_columns(reader.format("kafka").load(minPartitions=tasks, **options))
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files that stand in for a topic. A sent message's sequence number becomes its offset."""
+    """Parquet files that stand in for a topic.
+
+    Each delivery appears whole, as a folder `sent_<next offset>_<least sequence number>_<greatest one>`. Its
+    offsets lie behind all earlier ones, with gaps between those of different tasks. A message counts as sent
+    before if its sequence number, key and value were, which only deliveries of overlapping numbers are read for.
+    """
 
     path: str
     files_per_batch: int | None = None
     partitions: int = 12
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return self.read_numbered(spark).drop("sequence_no")
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+    def read_numbered(self, spark: SparkSession) -> DataFrame:
+        """All messages with the `sequence_no` that they were sent under; null for files that others put here."""
+        return read_folders(spark, [self.path], _SENT_SCHEMA, recursiveFileLookup=True)
 
-    def send(self, messages: DataFrame) -> None:
-        spark = messages.sparkSession
-        records = messages.select(
+    def stream(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
+        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch).where(from_offsets(starts or {}))
+
+    def partition_numbers(self, spark: SparkSession) -> list[int]:
+        return sorted(number for (number,) in self.read(spark).select("msg_partition").distinct().collect())
+
+    def send(self, messages: DataFrame) -> int:
+        folder = Location(messages.sparkSession, self.path)
+        entries = folder.names("[^_.]*")
+        sent = {name: [int(part) for part in name.split("_")[1:]] for name in entries if name.startswith("sent_")}
+        records = self._unsent(messages, sent).select(
             "msg_key",
             "msg_value",
-            F.lit(self.path.rstrip("/").rpartition("/")[2]).alias("topic"),
+            F.lit(folder.path.rpartition("/")[2]).alias("topic"),
             F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
-            F.col("sequence_no").alias("msg_offset"),
+            (self._next_offset(folder, entries, sent) + F.monotonically_increasing_id()).alias("msg_offset"),
             F.current_timestamp().alias("msg_timestamp"),
             F.lit(0).alias("msg_timestamp_type"),
+            F.col("sequence_no").cast("long"),
         )
-        if Location(spark, self.path).exists():
-            records = records.join(self.read(spark), "msg_offset", "left_anti")
-        records.select(*MESSAGE_SCHEMA.names).write.mode("append").parquet(self.path)
+        draft = folder / f"_drafts/{uuid4().hex}"
+        with draft.temporary_folder():
+            write_parquet(records, (draft / "rows").path)
+            written = read_folders(folder.spark, [(draft / "rows").path], _SENT_SCHEMA)
+            extent = (F.max("msg_offset") + 1, F.min("sequence_no"), F.max("sequence_no"))
+            stored, *numbers = written.agg(F.count("*"), *extent).first()
+            if stored:
+                (draft / "rows").publish_as(folder / "sent_{}_{}_{}".format(*numbers))
+        return stored
+
+    def _unsent(self, messages: DataFrame, sent: Mapping[str, list[int]]) -> DataFrame:
+        first, last = messages.agg(F.min("sequence_no"), F.max("sequence_no")).first() if sent else (None, None)
+        if first is None:
+            return messages
+        overlapping = [f"{self.path}/{name}" for name, (_, low, high) in sent.items() if low <= last and first <= high]
+        earlier = read_folders(messages.sparkSession, overlapping, _SENT_SCHEMA).alias("earlier")
+        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"earlier.{name}")) for name in ("sequence_no", "msg_key", "msg_value")]
+        return messages.alias("new").join(earlier.where(F.col("sequence_no").between(first, last)), same, "left_anti")
+
+    def _next_offset(self, folder: Location, entries: list[str], sent: Mapping[str, list[int]]) -> int:
+        ends = [end for end, *_ in sent.values()]
+        if foreign := [f"{folder.path}/{name}" for name in entries if name not in sent]:
+            others = read_folders(folder.spark, foreign, MESSAGE_SCHEMA, recursiveFileLookup=True)
+            ends.append(others.agg(F.max("msg_offset") + 1).first()[0] or 0)
+        return max(ends, default=0)
 
 
 def open_topic(address: str, batch_limit: int | None = None) -> Topic:

@@ -5,6 +5,7 @@ skips the steps that were done and carries out the rest.
 """
 
 import logging
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wickwork.functions.offsets import from_offsets
 from wickwork.functions.records import tick_line
 from wickwork.jobs.history import EventHistory
 from wickwork.operators.consumer_groups import committed_offsets
-from wickwork.operators.joins import lookup_join
+from wickwork.operators.delivery import other_positions
 from wickwork.operators.payloads import decode_payloads, payload_bytes
 from wickwork.schemas import COMMIT_SCHEMA, MESSAGE_POSITION
 from wickwork.sources.files import write_lines_once
@@ -51,13 +53,19 @@ class GroupOffsets:
         """The `committed_offset` of each `msg_partition` that has a commit."""
         return self._as_frame(self._positions).select("msg_partition", F.col("next_offset").alias("committed_offset"))
 
-    def commit(self, reached: DataFrame, load: str) -> None:
-        """Append the `next_offset` of each `msg_partition` to the commit log, under new commit ids."""
-        positions = dict(reached.select("msg_partition", "next_offset").collect())
-        self._log.append(self._as_frame(positions).coalesce(1), load)
-        self._positions |= positions
-        self._last_id += len(positions)
-        logger.info("Group %s committed its next offsets by partition: %s", self._group, positions)
+    def starts(self) -> dict[int, int]:
+        """The offset at which each partition goes on, where there is one."""
+        return {partition: offset for partition, offset in self._positions.items() if offset is not None}
+
+    def commit(self, reached: Mapping[int, int], load: str) -> None:
+        """Append the next offsets of the partitions that have moved on to the commit log. None is ever set back."""
+        starts = self.starts()
+        positions = {number: offset for number, offset in reached.items() if offset > starts.get(number, offset - 1)}
+        if positions:
+            self._log.append(self._as_frame(positions).coalesce(1), load)
+            self._positions |= positions
+            self._last_id += len(positions)
+            logger.info("Group %s committed its next offsets by partition: %s", self._group, positions)
 
     def _as_frame(self, positions: dict[int, int | None]) -> DataFrame:
         commits = [
@@ -74,7 +82,8 @@ def consume_events(
 
     Payloads that are no JSON object are passed over, and all messages without an id count as one event.
     Under `output`, `log` gets a line per processed tick, and three tables are kept: `processed`, which
-    is also the memory of ids seen, `duplicates` with every skipped message, and `offsets`.
+    is also the memory of ids seen, `duplicates` with every skipped message, and `offsets`. A position that is
+    delivered again changes none of them.
     """
     processed = EventHistory(spark, f"{output}/processed")
     duplicates = AppendTable(spark, f"{output}/duplicates")
@@ -87,11 +96,15 @@ def consume_events(
             fresh = processed.insert(ticks, MESSAGE_POSITION, load)
             write_lines_once(fresh.select(tick_line()), f"{output}/log/load={load}")
 
-            delivered = ticks.select(*MESSAGE_POSITION, "event_id").distinct()
-            duplicates.append(delivered.join(fresh, list(MESSAGE_POSITION), "left_anti"), load)
-
-            ends = batch.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
-            offsets.commit(ends, load)
+            spans = batch.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+            starts = offsets.starts()
+            skipped = other_positions(ticks.select(*MESSAGE_POSITION, "event_id"), fresh, MESSAGE_POSITION)
+            if any(first < starts.get(partition, first) for partition, first, _ in spans):
+                listed = duplicates.read(skipped.schema).where(from_offsets({span[0]: span[1] for span in spans}))
+                known = processed.near(ticks).select(*skipped.columns).union(listed)
+                skipped = other_positions(skipped, known, MESSAGE_POSITION)
+            duplicates.append(skipped, load)
+            offsets.commit({partition: last + 1 for partition, _, last in spans}, load)
 
     run.for_each_batch(decoded, handle)
     return processed.read(decoded.drop("is_object").schema)
@@ -108,25 +121,25 @@ def resume_group(
     stored = AppendTable(spark, f"{output}/messages")
     progress = AppendTable(spark, f"{output}/progress")
     offsets = GroupOffsets(commit_log, group)
-    offset, committed = F.col("msg_offset"), F.col("committed_offset")
-    # Messages that were read before shrink to one blank row, which keeps their partition in the report.
-    unread = [F.when(committed.isNull() | (offset >= committed), F.col(name)).alias(name) for name in _MESSAGE_CONTENT]
+    offset, columns = F.col("msg_offset"), StructType.fromDDL(_PROGRESS_COLUMNS)
 
     def handle(batch: DataFrame, load: str) -> None:
-        placed = lookup_join(batch, offsets.positions(), ["msg_partition"], "left")
-        with cached(placed.select("msg_partition", committed, *unread).distinct()) as messages:
-            stored.append(messages.where(payload_bytes() > 0).drop("committed_offset"), load)
+        unread = batch.where(from_offsets(offsets.starts())).select("msg_partition", *_MESSAGE_CONTENT)
+        with cached(unread.distinct()) as messages:
+            stored.append(messages.where(payload_bytes() > 0), load)
             summary = messages.groupBy("msg_partition").agg(
                 F.min(offset).alias("first_offset"),
-                F.count(offset).alias("messages_read"),
-                F.count_if(offset.isNotNull() & (payload_bytes() == 0)).alias("empty_messages"),
-                F.coalesce(F.max(offset) + 1, F.max(committed)).alias("next_offset"),
+                F.count("*").alias("messages_read"),
+                F.count_if(payload_bytes() == 0).alias("empty_messages"),
+                (F.max(offset) + 1).alias("next_offset"),
             )
             report = progress.append(summary, load)
-        offsets.commit(report.where(F.col("messages_read") > 0), load)
+        offsets.commit(dict(report.select("msg_partition", "next_offset").collect()), load)
 
-    run.for_each_batch(topic.stream(spark), handle)
-    reports = progress.read(StructType.fromDDL(_PROGRESS_COLUMNS))
+    run.for_each_batch(topic.stream(spark, offsets.starts()), handle)
+    starts = offsets.starts()
+    idle = [dict(zip(columns.names, (number, None, 0, 0, starts.get(number)))) for number in topic.partition_numbers(spark)]
+    reports = progress.read(columns).union(spark.createDataFrame(pa.Table.from_pylist(idle, to_arrow_schema(columns))))
     return reports.groupBy("msg_partition").agg(
         F.min("first_offset").alias("first_offset"),
         F.sum("messages_read").alias("messages_read"),

@@ -15,7 +15,7 @@ from wickwork.operators.ticks import valid_ticks
 from wickwork.operators.validation import with_reasons
 from wickwork.schemas import LOG_ORDER, SYMBOL_DAY
 from wickwork.sources.files import no_rows
-from wickwork.sources.tables import AppendTable, VersionedTable
+from wickwork.sources.tables import AppendTable, BronzeTable, VersionedTable
 from wickwork.sources.topics import Topic
 from wickwork.streaming.runner import StreamRun
 
@@ -29,7 +29,7 @@ def run_flow(spark: SparkSession, topic: Topic, listed: DataFrame, output: str,
     the same tables. If the new silver ticks fail a check, gold is left as it was and `QualityGateError`
     is raised.
     """
-    bronze, quarantine = AppendTable(spark, f"{output}/bronze"), AppendTable(spark, f"{output}/quarantine")
+    bronze, quarantine = BronzeTable(spark, f"{output}/bronze"), AppendTable(spark, f"{output}/quarantine")
     silver = EventHistory(spark, f"{output}/silver")
     gold = VersionedTable(spark, f"{output}/gold", partition_by="trade_date")
 

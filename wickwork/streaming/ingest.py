@@ -1,17 +1,18 @@
 """The stream from the tick topic into bronze, and bronze as a stream for those who follow it."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.rules import value_violations
-from wickwork.operators.joins import lookup_join
+from wickwork.jobs.bronze import next_offsets
 from wickwork.operators.payloads import to_bronze
 from wickwork.schemas import BRONZE_SCHEMA
-from wickwork.sources.files import stream_parquet
-from wickwork.sources.scratch import materialize
-from wickwork.sources.tables import AppendTable, is_delta, read_table
+from wickwork.sources.files import Location, read_folders, stream_parquet
+from wickwork.sources.tables import BronzeTable, is_delta, linked_base, read_table
 from wickwork.sources.topics import Topic
-from wickwork.streaming.runner import StreamRun
+from wickwork.streaming.runner import BatchHandler, StreamRun
 
 
 def ingest_bronze(
@@ -31,26 +32,45 @@ def ingest_bronze(
     With `delta` the table is a Delta table, which needs the Delta package on the class path.
     `after_stored` goes on behind the table's highest offsets, for when its checkpoint was lost.
     """
-    messages = topic.stream(spark)
-    if after_stored:
-        messages = _beyond(messages, read_table(spark, path))
+    messages = topic.stream(spark, next_offsets(read_table(spark, path)) if after_stored else None)
     counts = [F.count_if(broken).alias(rule) for rule, broken in value_violations().items()]
     rows = to_bronze(messages, keep_record_time).observe("violations", *counts)
     if delta:
         return run.append(rows, path, "delta")
-    bronze = AppendTable(spark, path)
+    bronze = BronzeTable(spark, path)
     run.for_each_batch(rows, bronze.append)
     return bronze.read(rows.schema)
 
 
-def _beyond(messages: DataFrame, bronze: DataFrame) -> DataFrame:
-    ends = bronze.groupBy(F.col("kafka_partition").alias("msg_partition")).agg(F.max("kafka_offset").alias("end"))
-    placed = lookup_join(messages, materialize(ends, "ends"), ["msg_partition"], "left")
-    return placed.where(F.col("end").isNull() | (F.col("msg_offset") > F.col("end"))).drop("end")
-
+def follow_bronze(spark: SparkSession, path: str, run: StreamRun, handle: BatchHandler, last_load: str | None) -> None:
+    """Pass `handle` the rows that a bronze table has, and then those that are appended.
 
-def follow_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a bronze table as a stream: first those that it has, and then those that are appended."""
+    Spark's file stream would list every load ever made on each trigger. So where ingestion has numbered the
+    loads, a stream of clock ticks only looks for each date's next numbers, and names its loads after the numbers
+    reached. `last_load` is the latest one that `handle` has stored.
+    """
     if is_delta(spark, path):
-        return spark.readStream.load(path, "delta")
-    return stream_parquet(spark, path, BRONZE_SCHEMA)
+        run.for_each_batch(spark.readStream.load(path, "delta"), handle)
+        return
+    numbered = Location(spark, path).last_name("ingestion_date=*/part=1") is not None
+    if not (numbered and BronzeTable(spark, path).is_all_dated() and (last_load or "{").startswith("{")):
+        run.for_each_batch(_stream_files(spark, path), handle)
+        return
+    log, lengths = BronzeTable(spark, path).log, json.loads(last_load or "{}")
+
+    def look(*_: object) -> None:
+        parts, now = log.since(lengths)
+        if parts:
+            handle(read_folders(spark, parts, BRONZE_SCHEMA, recursiveFileLookup=True), json.dumps(now))
+            lengths.update(now)
+
+    if run.continuous:
+        run.for_each_batch(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), look)
+    else:
+        look()
+
+
+def _stream_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a bronze table as a stream, with those of the table that it is a copy of."""
+    own, base = stream_parquet(spark, path, BRONZE_SCHEMA), linked_base(Location(spark, path))
+    return own if base is None else own.union(_stream_files(spark, base))

@@ -14,7 +14,7 @@ from wickwork.functions.times import utc_date
 from wickwork.operators.candles import OHLCV, merge_revisable, revisable_candles
 from wickwork.operators.ticks import is_priced, message_ticks, with_calendar, with_event_time
 from wickwork.operators.validation import RULE_METRICS, minute_metrics
-from wickwork.schemas import MESSAGE_TIME_ORDER, SYMBOL_DAY, TIME_ORDER
+from wickwork.schemas import BRONZE_SCHEMA, MESSAGE_TIME_ORDER, SYMBOL_DAY
 from wickwork.sources.files import no_rows
 from wickwork.sources.tables import VersionedTable
 from wickwork.sources.topics import Topic
@@ -59,12 +59,15 @@ def run_quality_metrics(spark: SparkSession, topic: Topic, listed: DataFrame, ou
 
 def run_daily_candles(spark: SparkSession, bronze_path: str, output: str, run: StreamRun) -> DataFrame:
     """Follow the bronze table and keep each symbol's daily candles current, the unfinished one included."""
-    traded = follow_bronze(spark, bronze_path).where(is_priced() & in_range("volume", VOLUME_RANGE))
-    candles = _keep_current(
-        VersionedTable(spark, output, partition_by="trade_date"),
-        with_calendar(with_event_time(traded)).select(*SYMBOL_DAY, *TIME_ORDER, "price", "volume"),
-        run,
-        lambda ticks: revisable_candles(ticks, SYMBOL_DAY),
-        lambda parts: merge_revisable(parts, SYMBOL_DAY),
-    )
+    table = VersionedTable(spark, output, partition_by="trade_date")
+
+    def summarise(bronze: DataFrame) -> DataFrame:
+        traded = bronze.where(is_priced() & in_range("volume", VOLUME_RANGE))
+        return revisable_candles(with_calendar(with_event_time(traded)), SYMBOL_DAY)
+
+    def upsert(bronze: DataFrame, load: str) -> None:
+        table.upsert(summarise(bronze), lambda parts: merge_revisable(parts, SYMBOL_DAY), load)
+
+    follow_bronze(spark, bronze_path, run, upsert, table.last_load)
+    candles = table.read() if table.exists() else summarise(no_rows(spark, BRONZE_SCHEMA))
     return candles.select(*SYMBOL_DAY, *OHLCV, F.col("last_tick.event_time").alias("last_tick_time"))

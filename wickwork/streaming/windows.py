@@ -8,15 +8,11 @@ State is held by aggregates, which reduce rows before the shuffle, so a hot symb
 doesn't end up in one task.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.prices import ALERT_THRESHOLD_PCT
-from wickwork.functions.times import MICROS_PER_SECOND, MINUTE, plus_seconds, window_label
+from wickwork.functions.times import DAY, MICROS_PER_SECOND, MINUTE, plus_seconds, window_label
 from wickwork.operators.candles import OHLC, OHLCV, avg_price, merged_ohlcv, ohlcv, price_range, tick_count, with_alert
 from wickwork.operators.lateness import WATERMARK_SECONDS
 from wickwork.operators.sessions import SESSION_GAP_SECONDS
@@ -26,12 +22,24 @@ from wickwork.schemas import MESSAGE_POSITION, MESSAGE_TIME_ORDER
 SILENCE_SECONDS = 5 * MINUTE
 SLIDE_SECONDS = 10
 
+# Spark's watermark starts at 1970. So event times run this far ahead inside a stream, which puts year 1 behind that.
+_CLOCK_SHIFT = 720_000 * DAY
+# The years 1900 to 2170 in epoch microseconds: as many as 64 bits can hold at a thousand times the length.
+_FINE_ERA = (-25_567 * DAY * MICROS_PER_SECOND, 73_049 * DAY * MICROS_PER_SECOND)
+
 
 def _watermarked(messages: DataFrame, condition: Column, delay_seconds: int, by_record_time: bool = False) -> DataFrame:
     ticks = message_ticks(messages, condition)
-    if by_record_time:
-        ticks = ticks.withColumn("event_time", F.col("msg_timestamp"))
-    return ticks.withWatermark("event_time", f"{delay_seconds} seconds")
+    return _on_shifted_clock(ticks, "msg_timestamp" if by_record_time else "event_time", delay_seconds)
+
+
+def _on_shifted_clock(ticks: DataFrame, time: str, delay_seconds: int) -> DataFrame:
+    shifted = ticks.withColumn("event_time", plus_seconds(time, _CLOCK_SHIFT))
+    return shifted.withWatermark("event_time", f"{delay_seconds} seconds")
+
+
+def _unshifted(time: str) -> Column:
+    return plus_seconds(time, -_CLOCK_SHIFT)
 
 
 def _minute() -> Column:
@@ -39,7 +47,7 @@ def _minute() -> Column:
 
 
 def _window_start(name: str = "window_start") -> Column:
-    return F.col("window.start").alias(name)
+    return _unshifted("window.start").alias(name)
 
 
 def alert_candles(
@@ -88,22 +96,20 @@ def hourly_candles(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS)
     return hours.select("symbol", _window_start("hour_start"), *OHLCV, "minute_count", "alert_minutes")
 
 
-def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch["event_id"].dictionary_encode().indices.to_numpy()
-        yield batch.take(np.unique(ids, return_index=True)[1])
+def identified_ticks(messages: DataFrame) -> DataFrame:
+    """The usable ticks that have an event id."""
+    ticks = message_ticks(messages, is_usable() & F.col("event_id").isNotNull())
+    return ticks.select("event_id", "symbol", "price", "volume", "event_time")
 
 
 def unique_ticks(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """One tick per event id, remembering an id for the length of the delay. Ticks without an id are left out."""
-    ticks = message_ticks(messages, is_usable() & F.col("event_id").isNotNull())
-    ticks = ticks.select("event_id", "symbol", "price", "volume", "event_time")
-    return (
-        # Spark's deduplication has no step before its shuffle, so a flood of one id is thinned out here.
-        ticks.mapInArrow(_first_of_each_id, ticks.schema)
-        .withWatermark("event_time", f"{delay_seconds} seconds")
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
+    """One tick per event id, remembering an id for the length of the delay. Ticks without an id are left out.
+
+    This is the one operator here that sends all copies of a row to one task. Against floods, use the job
+    `wickwork.streaming.dedup.run_unique_ticks`.
+    """
+    ticks = _on_shifted_clock(identified_ticks(messages), "event_time", delay_seconds)
+    return ticks.dropDuplicatesWithinWatermark(["event_id"]).withColumn("event_time", _unshifted("event_time"))
 
 
 def deduplicated_candles(messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
@@ -134,7 +140,7 @@ def session_candles(
     messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """A candle for each burst of trading, once the symbol has paused for more than the gap."""
-    edges = (F.col(f"session_window.{edge}").alias(f"session_{edge}") for edge in ("start", "end"))
+    edges = (_unshifted(f"session_window.{edge}").alias(f"session_{edge}") for edge in ("start", "end"))
     return (
         _watermarked(messages, is_usable(), delay_seconds)
         .groupBy("symbol", F.session_window("event_time", f"{gap_seconds} seconds"))
@@ -149,16 +155,26 @@ def silences(
     """An alert whenever a symbol has had no tick for longer than `silence_seconds`, even if it never resumes.
 
     A silence is the end of a session, and is due once other ticks are more than the delay past it.
-    Watermarks count whole milliseconds, so the sessions run on a clock that gives each microsecond a
-    millisecond of its own. That clock reaches from 1970 to 2255; times beyond are taken as its ends.
+    Watermarks count whole milliseconds, so the sessions run on a clock that gives each microsecond from 1900
+    to 2170 a millisecond of its own. Silences outside those years are found just the same, but while the
+    latest tick lies outside too, they wait for a thousand times the delay.
     """
-    micros = F.greatest(F.lit(0), F.least(F.unix_micros("event_time"), F.lit(2**53)))
+
+    def fine_clock(time: Column | str) -> Column:
+        micros = F.unix_micros(time)
+        in_era = F.least(F.greatest(micros, F.lit(_FINE_ERA[0])), F.lit(_FINE_ERA[1])) - _FINE_ERA[0]
+        return micros + _CLOCK_SHIFT * MICROS_PER_SECOND + 999 * in_era
+
+    gap = fine_clock(plus_seconds("event_time", silence_seconds)) - fine_clock("event_time")
     last_tick = F.max("event_time")
     return (
         message_ticks(messages, F.col("symbol").isNotNull())
-        .withColumn("fine_clock", F.timestamp_millis(micros))
+        .withColumns({
+            "fine_clock": F.timestamp_micros(fine_clock("event_time")),
+            "gap_seconds": gap.cast("decimal(18,0)") / MICROS_PER_SECOND,
+        })
         .withWatermark("fine_clock", f"{delay_seconds * MICROS_PER_SECOND + 1} milliseconds")
-        .groupBy("symbol", F.session_window("fine_clock", f"{silence_seconds * MICROS_PER_SECOND} milliseconds"))
+        .groupBy("symbol", F.session_window("fine_clock", F.make_interval(secs=F.col("gap_seconds"))))
         .agg(last_tick.alias("last_tick_time"), plus_seconds(last_tick, silence_seconds).alias("alert_time"))
         .drop("session_window")
     )
