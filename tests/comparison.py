@@ -13,9 +13,9 @@ from wickwork.plans.plain_sql import plain_sql, with_tick_selections
 
 # Unrounded results, which may differ in their last bits with the order of summation. All else is exact.
 UNROUNDED = {
-    "alpha", "avg_ms", "avg_spread_pct", "beta", "clean_avg", "correlation", "ema_12", "ema_26", "kept_avg_price",
-    "load_ratio", "lower_band", "max_abs_return", "moving_avg", "r_squared", "raw_avg_price", "twap",
-    "upper_band", "volatility", "vwap", "window_avg",
+    "alpha", "avg_ms", "avg_spread_pct", "beta", "clean_avg", "correlation", "distance", "ema_12", "ema_26",
+    "index_level", "kept_avg_price", "load_ratio", "lower_band", "max_abs_return", "moving_avg", "r_squared",
+    "raw_avg_price", "twap", "upper_band", "volatility", "vwap", "window_avg",
 }
 
 

@@ -79,6 +79,10 @@ SYMBOLS = "--symbols DATA/listed_symbols.parquet"
     [
         (f"consume {TOPIC} {STREAM}", "out/processed"),
         (f"resume {TOPIC} --commits ~/commits {STREAM}", "commits"),
+        (f"guarded-alerts {TOPIC} {STREAM} --lead 60", "out/candles"),
+        (f"dedup {TOPIC} {STREAM} --future ~/future", "future"),
+        (f"replay {TOPIC} --target ~/ticks --output ~/out", "out/replayed"),
+        (f"start-offsets {TOPIC} --commits DATA/consumer_commits.parquet --output ~/out", "out"),
         (f"spikes {TOPIC} {STREAM}", "out"),
         (f"stream --operator session-candles {TOPIC} {STREAM}", "out"),
         (f"live-prices {TOPIC} {STREAM} --batch-limit 2", "out"),

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import bronze_of, tick
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows, values_of
-from wickwork.operators import consumer_groups, drawdown, duplicates, lateness, returns, tick_series
+from wickwork.operators import consumer_groups, drawdown, duplicates, lateness, returns, shifts, tick_series
 from wickwork.operators.components import connected_components
 from wickwork.operators.correlations import correlations
-from wickwork.operators.joins import lookup_join, narrowed
+from wickwork.operators.joins import lookup_join, narrowed, salted_join
 from wickwork.operators.ordering import ROWS_PER_SLICE, Slices
 from wickwork.operators.range_bars import range_bars
 from wickwork.operators.ticks import clean_ticks, priced_ticks, usable_ticks
@@ -28,6 +28,10 @@ def priced(data: Dataset):
 
 
 IN_PIECES = {
+    "feed_distribution_shift": lambda data: shifts.distribution_shifts(data.bronze, data.listed, **SMALL),
+    "consumer_commit_delay": lambda data: consumer_groups.commit_delays(
+        data.table("consumer_commits"), data.messages, **SMALL
+    ),
     "running_vwap": lambda data: tick_series.running_vwap(clean_ticks(data.bronze, data.listed), **SMALL),
     "volume_bars": lambda data: tick_series.volume_bars(clean_ticks(data.bronze, data.listed), **SMALL),
     "realized_volatility": lambda data: tick_series.realized_volatility(priced(data), **SMALL),
@@ -105,6 +109,15 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, awkward_dir, how):
     assert rows_of(salted) == rows_of(rows.join(data.listed, "symbol", how))
 
 
+def test_a_busy_key_is_salted_over_all_tasks(spark):
+    rows = spark.range(18_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    loads = rows.groupBy("key").count().where("key < 100")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "6", "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, loads, ["key"], "count", "id", "left")
+        assert rows_of(joined) == rows_of(rows.join(loads, "key", "left"))
+        assert max(values_of(joined.where("key = -1").groupBy(F.spark_partition_id()).count(), "count")) < 2_400
+
+
 def test_a_stored_table_is_narrowed_only_for_few_keys(spark):
     stored, wanted = spark.range(1_000), spark.range(3)
     assert values_of(narrowed(stored, wanted, "id", wanted_rows=3), "id") == [0, 1, 2]

@@ -1,19 +1,21 @@
 """Batch jobs: what they store, and that they can be stopped and run again."""
 
 import json
+import logging
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, at, bronze_of, lines_in, messages_of, symbols, tick
+from tests.builders import DAY, at, bronze_of, bronze_row, frame, lines_in, messages_of, symbols, tick
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows, values_of
 from wickwork.jobs import bronze, event_counts, exports, gold, silver
-from wickwork.jobs.history import EventHistory
+from wickwork.jobs.history import EventHistory, id_shard
 from wickwork.operators.drift import SchemaDrift, schema_drift
+from wickwork.operators.incidents import unlisted_symbols
 from wickwork.operators.ticks import usable_ticks
 from wickwork.plans import ingestion, layers
-from wickwork.schemas import BRONZE_COLUMNS
+from wickwork.schemas import BRONZE_COLUMNS, LOG_ORDER
 from wickwork.sources import tables
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.tables import AppendTable, VersionedTable, read_table
@@ -64,7 +66,7 @@ def test_a_backfill_is_merged_once_and_its_misfits_are_kept(spark, data, tmp_pat
     assert schema_drift(backfill.schema) == drift
 
     copy = AppendTable(spark, f"{tmp_path}/bronze", base=data.path("bronze_ticks"))
-    quarantine = VersionedTable(spark, f"{tmp_path}/quarantine")
+    quarantine = AppendTable(spark, f"{tmp_path}/quarantine")
     first, second = (bronze.merge_backfill(backfill, copy, quarantine).count() for _ in range(2))
     assert first > 0 and second == 0
     assert copy.read().count() == data.bronze.count() + first
@@ -170,3 +172,75 @@ def test_dead_letters_are_stored_once(spark, tmp_path):
     exports.store_dead_letters(messages_of(spark, b"\xff", tick(0)), table)
     stored = exports.store_dead_letters(messages_of(spark, b"\xff", tick(0), b""), table)
     assert rows_of(stored, "msg_offset", "msg_value", "reason") == [(0, b"\xff", "not_object"), (2, b"", "empty")]
+
+
+def test_schema_and_drift_are_reported_and_each_deliverys_rejects_kept(spark, data, tmp_path, caplog):
+    table = AppendTable(spark, f"{tmp_path}/bronze", base=data.path("bronze_ticks"))
+    quarantine, unreadable = AppendTable(spark, f"{tmp_path}/rejected"), data.table("drifted_ticks").where("price = '$4'")
+    with caplog.at_level(logging.INFO, "wickwork"):
+        bronze.inspect(data.bronze)
+        for delivery in (unreadable, unreadable.withColumn("price", F.lit("n/a")), unreadable):
+            bronze.merge_backfill(delivery, table, quarantine)
+    assert rows_of(quarantine.read().groupBy("price").count()) == [("$4", unreadable.count()), ("n/a", unreadable.count())]
+
+    reported = caplog.records[0].getMessage().splitlines()[1:]
+    assert all(name in line and kind in line for (name, kind), line in zip(data.bronze.dtypes, reported, strict=True))
+    drift = "missing ['kafka_partition', 'kafka_offset'], extra ['loader_note'], retyped {'price': 'string', 'volume'"
+    assert drift in caplog.text
+
+
+def test_a_backdated_backfill_reaches_candles_and_sketches(spark, tmp_path):
+    def build(rows: list[dict], name: str) -> list:
+        candles = gold.load_minute_candles(frame(spark, rows), f"{tmp_path}/{name}/candles")
+        sketches = event_counts.update_event_sketches(frame(spark, rows), VersionedTable(spark, f"{tmp_path}/{name}/ids"))
+        return [rows_of(candles), rows_of(event_counts.distinct_event_counts(sketches))]
+
+    def row(second: int, ingested: int) -> dict:
+        return bronze_row(second, tick(second, 100.0 + second), ingested=ingested)
+
+    first = [row(5, 10), row(6, 2 * DAY), row(2 * DAY, 2 * DAY)]
+    added = [row(1, 5), row(2, DAY), row(-DAY, -DAY), row(7, 2 * DAY), row(8, 2 * DAY + 1)]
+    build(first, "stepwise")
+    assert build(first + added, "stepwise") == build(first + added, "at-once")
+
+
+def test_a_lookup_opens_few_folders_after_many_loads(spark, tmp_path, crash):
+    history = EventHistory(spark, str(tmp_path), parts_per_merge=3)
+
+    def insert(number: int):
+        return history.insert(bronze_of(spark, tick(number), tick(number // 2)), LOG_ORDER, f"load-{number}")
+
+    for number in range(10):
+        if number == 2:
+            with crash(before="_merged"):
+                insert(number)
+        assert values_of(insert(number), "event_id") == [tick(number)["event_id"]]
+    (shard,) = (folder.name.partition("=")[2] for folder in tmp_path.glob("id_shard=*"))
+    assert len(EventHistory(spark, str(tmp_path), parts_per_merge=3).folders(shard)) == 2
+    assert history.read().count() == read_table(spark, str(tmp_path)).count() == 10
+
+
+def test_ids_without_a_time_are_spread_over_shards(spark):
+    ids = spark.range(100).select(F.format_string("odd %d id", "id").alias("event_id"))
+    assert values_of(ids.select(id_shard()).distinct(), "id_shard") == [-4, -3, -2, -1]
+
+
+def test_gold_is_refreshed_on_just_the_dates_that_change(spark, tmp_path, crash):
+    history, listed, path = EventHistory(spark, f"{tmp_path}/silver"), symbols(spark, "AAA"), f"{tmp_path}/gold"
+    silver.start_history(bronze_of(spark, *[tick(day * DAY, 1.0 + day) for day in range(3)]), listed, history)
+    gold.refresh_daily_candles(history, path)
+    silver.merge_messages(messages_of(spark, tick(1, 9.0)), listed, history)
+    with crash(before="/gold/"):
+        gold.refresh_daily_candles(history, path)
+    for _ in range(2):
+        refreshed = gold.refresh_daily_candles(history, path)
+
+    assert rows_of(refreshed, "close", "prev_close") == [(2, 9), (3, 2), (9, None)]
+    assert sorted(folder.name[-2:] for folder in tmp_path.glob("gold/version=*[2-9]/trade_date=*")) == ["04", "05"]
+    rebuilt = gold.build_daily_candles(read_table(spark, f"{tmp_path}/silver"), f"{tmp_path}/rebuilt")
+    assert rows_of(rebuilt) == rows_of(refreshed)
+
+
+def test_misspelt_symbols_are_matched_through_any_padding(spark):
+    rows = bronze_of(spark, *[tick(0, symbol=symbol) for symbol in ("AAA\t", "\u3000ＡＡＡ", "\xa0aaa\n")])
+    assert values_of(unlisted_symbols(rows, symbols(spark, "AAA")), "listed_symbol") == ["AAA"] * 3

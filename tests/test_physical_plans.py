@@ -3,6 +3,9 @@
 import pytest
 
 from wickwork.plans import all_queries
+from wickwork.sources.dataset import Dataset
+from wickwork.streaming.dedup import unseen_ticks
+from wickwork.streaming.windows import identified_ticks
 
 
 @pytest.fixture
@@ -40,3 +43,15 @@ def test_deduplication_is_reduced_before_its_only_shuffle(plan_of):
 )
 def test_branches_share_one_scan(plan_of, name, column):
     assert sum("FileScan" in line and column in line for line in plan_of(name).splitlines()) == 1
+
+
+def test_id_conflicts_take_two_reduced_shuffles_and_no_join(plan_of):
+    plan = plan_of("event_id_conflicts")
+    assert plan.count("Exchange") == 2 and plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_a_batch_of_the_stream_is_deduplicated_in_the_jvm_before_its_shuffle(spark, sample_dir, capsys):
+    known = spark.createDataFrame([("x",)], "event_id string")
+    unseen_ticks(identified_ticks(Dataset(spark, sample_dir).messages), known).explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and "Arrow" not in plan and "Python" not in plan

@@ -5,14 +5,18 @@ import logging
 
 import pytest
 
-from tests.builders import DAY, Feed, at, bronze_of, lines_in, message, symbols, tick
+from tests.builders import DAY, Feed, at, bronze_of, bronze_row, frame, lines_in, message, symbols, tick
 from tests.comparison import rows_of, sql_rows, values_of
 from wickwork.jobs.gates import QualityGateError
+from wickwork.jobs.gold import build_daily_candles
 from wickwork.operators.suite import Between
 from wickwork.plans import live
-from wickwork.sources.tables import AppendTable, read_table
-from wickwork.streaming import alerts, flow, live_tables, windows
-from wickwork.streaming.ingest import ingest_bronze
+from wickwork.sources.files import Location
+from wickwork.sources.tables import AppendTable, BronzeTable, read_table
+from wickwork.streaming import alerts, dedup, flow, live_tables, windows
+from wickwork.streaming.guarded import GuardedAlerts, diverting_future_ticks
+from wickwork.streaming.ingest import follow_bronze, ingest_bronze
+from wickwork.streaming.recovery import recover_bronze
 from wickwork.streaming.runner import StreamRun
 
 
@@ -49,7 +53,7 @@ def clock(seconds: float) -> dict:
 
 def test_ingestion_neither_loses_nor_doubles_a_row(spark, feed, run, output, crash, caplog):
     feed.send(tick(0), b"not json")
-    with crash(after="/output/load="):
+    with crash(after="/output/ingestion_date="):
         ingest_bronze(spark, feed.topic, output, run)
     feed.deliver([message(50, tick(1, 0.5)), message(50, tick(1, 0.5))])
     with caplog.at_level(logging.INFO, "wickwork"):
@@ -183,6 +187,7 @@ def test_the_flow_gives_the_same_tables_after_a_stop_at_any_stage(spark, feed, r
     assert rows_of(gold(), "open", "close", "tick_count", "avg_price") == [(103.01, 101, 2, 102.01)]
     sizes = {name: read_table(spark, f"{output}/{name}").count() for name in ("bronze", "quarantine", "silver")}
     assert sizes == {"bronze": 6, "quarantine": 2, "silver": 2}
+    assert values_of(build_daily_candles(read_table(spark, f"{output}/silver"), f"{output}/rebuilt"), "close") == [101]
 
 
 def test_the_flow_stops_before_gold_if_silver_fails_a_check(spark, feed, run, tmp_path, monkeypatch):
@@ -205,3 +210,77 @@ def test_a_continuous_run_finishes_its_batch_before_it_stops(spark, feed, tmp_pa
     run.for_each_batch(feed.topic.stream(spark), handle)
     StreamRun(run.checkpoint).for_each_batch(feed.topic.stream(spark), handle)
     assert handled == [2]
+
+
+@pytest.mark.parametrize(
+    "operator, column",
+    [(windows.alert_candles, "window_start"), (windows.unique_ticks, "event_time"), (windows.silences, "last_tick_time")],
+)
+def test_ticks_of_any_century_pass_the_first_watermark(advance, operator, column):
+    times = [years * 365 * DAY + hours * 3_600 for years in (-300, -56, 400) for hours in (0, 2)]
+    emitted = advance(operator, *map(tick, times), clock(times[-1] + DAY))
+    assert values_of(emitted.where("symbol = 'AAA'"), column) == list(map(at, times))
+
+
+def test_the_dedup_job_remembers_ids_for_the_delay_and_drops_late_ticks(spark, feed, run, output, crash):
+    feed.send(tick(0, event_id="x"), tick(0, event_id="x"), tick(1, event_id=None))
+    feed.send(tick(9, event_id="x"), tick(100, event_id="y"))
+    with crash(before="/recent/", skip=1):
+        dedup.run_unique_ticks(spark, feed.topic, output, run)
+    feed.send(tick(101, event_id="x"), tick(102, event_id="y"), tick(50, event_id="late"))
+    passed = dedup.run_unique_ticks(spark, feed.topic, output, run)
+    assert rows_of(passed, "event_id", "event_time") == [("x", at(0)), ("x", at(101)), ("y", at(100))]
+
+
+def test_a_diverted_future_tick_makes_no_other_tick_late(spark, feed, run, output, tmp_path):
+    for minute in range(5):
+        ahead = [message(99, tick(DAY), sent=60)] * (minute == 1)
+        feed.deliver([message(minute, tick(60 * minute), sent=60 * minute), *ahead])
+    with diverting_future_ticks(spark, feed.topic, run, f"{tmp_path}/future") as topic:
+        passed = run.append(windows.unique_ticks(topic.stream(spark)), output)
+    assert values_of(passed, "event_time") == [at(60 * minute) for minute in range(5)]
+    assert values_of(read_table(spark, f"{tmp_path}/future"), "msg_offset") == [99]
+
+
+def test_guarded_alerts_account_for_every_tick_across_stops(spark, feed, run, output, crash):
+    feed.deliver([message(0, tick(10, 100.0)), message(1, tick(10.000001)), message(2, tick(DAY))])
+    feed.deliver([message(3, tick(5, 104.0), sent=70), message(4, tick(70), sent=70)])
+    feed.deliver([message(5, tick(6, 1.0), sent=130), message(6, tick(130), sent=130)])
+    for stage, skip in (("future", 0), ("open", 1), ("late", 0)):
+        with crash(after=f"/output/{stage}/", skip=skip):
+            GuardedAlerts(spark, output).run(feed.topic, run)
+    candles = GuardedAlerts(spark, output).run(feed.topic, run)
+    assert rows_of(candles, "window_start", "close", "tick_count", "alert") == [(at(0), 104, 2, True), (at(60), 100, 1, False)]
+    assert [values_of(read_table(spark, f"{output}/{side}"), "msg_offset") for side in ("future", "late")] == [[1, 2], [5]]
+
+
+def test_a_follower_finds_new_loads_of_any_date_without_listing_the_old(spark, tmp_path, monkeypatch):
+    table, seen = BronzeTable(spark, f"{tmp_path}/bronze"), []
+    run = StreamRun(f"{tmp_path}/checkpoint", continuous=True, interval="0 seconds")
+    for offset in range(3):
+        table.append(frame(spark, [bronze_row(offset, tick(0))]))
+
+    def handle(rows, load: str) -> None:
+        seen.append(values_of(rows, "kafka_offset"))
+        if len(seen) == 1:
+            table.append(frame(spark, [bronze_row(3, tick(0)), bronze_row(4, tick(0), ingested=-DAY)]))
+        else:
+            run.stop.set()
+
+    find, listed = Location.find, []
+    monkeypatch.setattr(Location, "find", lambda *pattern: listed.extend(find(*pattern)) or find(*pattern))
+    follow_bronze(spark, f"{tmp_path}/bronze", run, handle, None)
+    assert seen == [[0, 1, 2], [3, 4]] and not any("part=" in path for path in listed)
+
+
+def test_recovery_stores_each_position_and_event_once_whenever_it_stops(spark, feed, run, output, tmp_path, crash):
+    BronzeTable(spark, output).append(frame(spark, [bronze_row(0, tick(0)), bronze_row(2, tick(2))]))
+    feed.send(*map(tick, range(4)))
+    feed.deliver([message(3, tick(3)), message(4, None), message(4, None)])
+    backfill, rejected = bronze_of(spark, tick(3), tick(9), tick(8, None)), AppendTable(spark, f"{tmp_path}/rejected")
+    with crash(after="/output/", skip=1):
+        recover_bronze(spark, feed.topic, output, run, backfill, rejected)
+    for _ in range(2):
+        recover_bronze(spark, feed.topic, output, run, backfill, rejected)
+    assert values_of(read_table(spark, output), "kafka_offset") == [None, 0, 1, 2, 3, 4]
+    assert rejected.read().count() == 1

@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tests.builders import DAY, bronze_row, frame, tick
 from tests.comparison import rows_of, values_of
-from wickwork.session import session_settings
+from wickwork.session import session_settings, start_settings
 from wickwork.sources import scratch
 from wickwork.sources.files import write_parquet
-from wickwork.sources.tables import AppendTable, VersionedTable, read_table
+from wickwork.sources.tables import AppendTable, BronzeTable, DeltaTable, VersionedTable, open_bronze, read_table
 
 
 def counts(spark, **by_day: int):
@@ -38,7 +39,7 @@ def test_a_copy_leaves_its_source_alone(spark, tmp_path):
     spark.range(2).write.parquet(f"{tmp_path}/source")
     copy = AppendTable(spark, f"{tmp_path}/copy", base=f"{tmp_path}/source")
     copy.append(spark.range(2, 3))
-    assert values_of(copy.read(), "id") == [0, 1, 2]
+    assert values_of(copy.read(), "id") == values_of(read_table(spark, f"{tmp_path}/copy"), "id") == [0, 1, 2]
     assert values_of(read_table(spark, f"{tmp_path}/source"), "id") == [0, 1]
 
 
@@ -112,3 +113,31 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.shared_folder(spark)
+
+
+def test_a_workspace_is_gone_after_its_block(spark):
+    with scratch.workspace(spark, "steps") as store:
+        assert store(spark.range(3)).count() == 3
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("wickwork-steps-*"))
+
+
+def test_a_bronze_load_is_stored_once_by_date_and_a_date_filter_prunes(spark, tmp_path, crash, capsys):
+    rows = frame(spark, [bronze_row(day, tick(0), ingested=day * DAY) for day in range(3)])
+    with crash(after="ingestion_date="):
+        BronzeTable(spark, str(tmp_path)).append(rows, "first")
+    BronzeTable(spark, str(tmp_path)).append(rows.limit(0))
+    assert values_of(BronzeTable(spark, str(tmp_path)).append(rows, "first"), "kafka_offset") == [0, 1, 2]
+
+    stored = read_table(spark, str(tmp_path))
+    assert stored.columns == [*rows.columns, "ingestion_date"] and stored.count() == 3
+    stored.where("ingestion_date = '2025-03-05'").explain("formatted")
+    assert "PartitionFilters: [isnotnull(ingestion_date" in capsys.readouterr().out
+
+
+def test_a_delta_bronze_is_recognised_and_its_session_is_set_up(spark, tmp_path):
+    (tmp_path / "_delta_log").mkdir()
+    assert isinstance(open_bronze(spark, str(tmp_path)), DeltaTable)
+    assert start_settings(delta=True).items() - start_settings().items() == {
+        ("spark.sql.extensions", "io.delta.sql.DeltaSparkSessionExtension"),
+        ("spark.sql.catalog.spark_catalog", "org.apache.spark.sql.delta.catalog.DeltaCatalog"),
+    }

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY, Feed, at, frame, lines_in, message, messages_of, tick
 from tests.comparison import rows_of, values_of
+from wickwork.jobs.exports import replay_dead_letters
+from wickwork.jobs.group_starts import store_start_offsets, stream_for_group
 from wickwork.jobs.publish import DeliveryError, publish_quotes
 from wickwork.operators.consumer_groups import committed_offsets
+from wickwork.operators.payloads import dead_letters
 from wickwork.plans import ingestion
 from wickwork.schemas import COMMIT_SCHEMA
 from wickwork.sources.dataset import Dataset
-from wickwork.sources.tables import AppendTable, read_table
+from wickwork.sources.tables import AppendTable, VersionedTable, read_table
 from wickwork.sources.topics import KAFKA_COLUMNS, FolderTopic, from_kafka_columns, open_topic
 from wickwork.streaming.consumers import consume_events, resume_group
 from wickwork.streaming.runner import StreamRun
@@ -105,3 +108,73 @@ def test_a_group_resumes_and_commits_only_after_writing(spark, tmp_path, crash):
     feed.deliver([message(3, tick(4)), message(4, tick(5))])
     assert rows_of(resume("second"))[0] == (0, 3, 2, 0, 5)
     assert rows_of(log.read(), "commit_id", "next_offset")[-2:] == [(5, 4), (6, 5)]
+
+
+def test_a_send_to_a_used_topic_stores_every_quote_behind_the_others(spark, awkward_dir, tmp_path):
+    quotes, feed = Dataset(spark, awkward_dir).table("feed_quotes"), Feed(tmp_path / "ticks")
+    feed.send(*[tick(second) for second in range(100)])
+    another_feed = quotes.withColumn("volume", F.when(F.col("volume").isNotNull(), 7))
+    reports = [publish_quotes(rows, feed.topic) for rows in (quotes, quotes, another_feed)]
+    published, messages = reports[0].published, feed.topic.read(spark)
+    assert [report.stored for report in reports] == [published, 0, published]
+    assert messages.count() == messages.select("msg_offset").distinct().count() == 100 + 2 * published
+
+
+def test_a_send_reads_no_delivery_of_other_numbers(spark, awkward_dir, tmp_path):
+    quotes, topic = Dataset(spark, awkward_dir).table("feed_quotes"), FolderTopic(str(tmp_path))
+    publish_quotes(quotes.where("quote_id < 300"), topic)
+    for file in tmp_path.rglob("*.parquet"):
+        file.write_bytes(b"deliberately unreadable")
+    assert publish_quotes(quotes.where("quote_id >= 300"), topic).stored > 0
+
+
+def test_a_redelivery_changes_neither_the_commit_nor_the_duplicates(spark, tmp_path):
+    feed, output = Feed(tmp_path / "topic"), f"{tmp_path}/out"
+    feed.send(*[tick(second) for second in range(9)], tick(0))
+    for redelivered in ([message(2, tick(2))], [message(9, tick(0)), message(3, tick(3))]):
+        feed.deliver(redelivered)
+        assert consume_events(spark, feed.topic, output, StreamRun(f"{tmp_path}/checkpoint")).count() == 9
+        assert values_of(read_table(spark, f"{output}/offsets"), "next_offset") == [10]
+        assert values_of(read_table(spark, f"{output}/duplicates"), "msg_offset") == [9]
+
+
+def test_kafka_starts_at_the_given_offsets_and_elsewhere_at_the_earliest():
+    options = open_topic("kafka://one:9092/ticks").read_options({0: 2**33, 2: 0, 9: 5}, partitions=range(3))
+    assert json.loads(options["startingOffsets"]) == {"ticks": {"0": 2**33, "1": -2, "2": 0}}
+
+
+def test_a_groups_stream_begins_at_its_stored_start_offsets(spark, tmp_path):
+    feed, starts = Feed(tmp_path / "topic"), VersionedTable(spark, f"{tmp_path}/starts")
+    feed.deliver(message(offset, None, partition) for partition in range(4) for offset in (5, 6, 8))
+    commits = [
+        {"commit_id": number, "consumer_group": "g", "msg_partition": partition, "next_offset": offset, "committed_at": at(0)}
+        for number, (partition, offset) in enumerate([(0, 9), (0, 7), (1, 9), (2, 4)])
+    ]
+    assert rows_of(store_start_offsets(frame(spark, commits, COMMIT_SCHEMA), feed.topic.read(spark), starts)) == [
+        ("g", 0, 7, "committed", 2, 1),
+        ("g", 1, 9, "committed", 3, 0),
+        ("g", 2, 5, "out_of_range", 0, 0),
+        ("g", 3, 5, "no_commit", 0, 0),
+    ]
+    assert rows_of(starts.read()) == [("g", '{"ticks":{"0":7,"1":9,"2":5,"3":5}}')]
+    streamed = StreamRun(f"{tmp_path}/checkpoint").append(stream_for_group(feed.topic, starts, "g"), f"{tmp_path}/out")
+    assert values_of(streamed, "msg_partition") == [0, 2, 2, 2, 3, 3, 3]
+
+
+def test_repairable_messages_are_replayed_once_and_the_others_kept(spark, tmp_path, crash):
+    capitalised = {name.capitalize(): value for name, value in tick(1.5, "1e2", volume="7", symbol=7).items()}
+    repairable = [capitalised, tick(2, timestamp=1_741_100_402), tick(3, timestamp="04/03/2025 15:00:03")]
+    hopeless = [tick(4, " 1.5"), tick(5, "NaN"), tick(6, timestamp="30/02/2025 00:00:00"), tick(7, None, Price=1), b"\xff"]
+    messages, topic = messages_of(spark, *repairable, *hopeless, tick(8)), FolderTopic(f"{tmp_path}/ticks")
+    tables = AppendTable(spark, f"{tmp_path}/replayed"), AppendTable(spark, f"{tmp_path}/hopeless")
+    with crash(after="/ticks/"):
+        replay_dead_letters(messages, topic, *tables)
+    replayed = replay_dead_letters(messages, topic, *tables)
+
+    assert rows_of(replayed, "symbol", "price", "volume", "event_time", "repairs") == [
+        ("7", 100, 7, at(1.5), "names,price,volume"),
+        ("AAA", 100, 100, at(2), "timestamp"),
+        ("AAA", 100, 100, at(3), "timestamp"),
+    ]
+    assert values_of(topic.read(spark), "msg_key") == [b"7", b"AAA", b"AAA"] and dead_letters(topic.read(spark)).isEmpty()
+    assert values_of(tables[1].read(), "msg_offset") == [3, 4, 5, 6, 7]
