@@ -176,12 +176,13 @@ def test_dead_letters_are_stored_once(spark, tmp_path):
 
 def test_schema_and_drift_are_reported_and_each_deliverys_rejects_kept(spark, data, tmp_path, caplog):
     table = AppendTable(spark, f"{tmp_path}/bronze", base=data.path("bronze_ticks"))
-    quarantine, unreadable = AppendTable(spark, f"{tmp_path}/rejected"), data.table("drifted_ticks").where("price = '$4'")
+    quarantine = AppendTable(spark, f"{tmp_path}/rejected")
+    unreadable = data.table("drifted_ticks").where("price = '$4'")
     with caplog.at_level(logging.INFO, "wickwork"):
         bronze.inspect(data.bronze)
         for delivery in (unreadable, unreadable.withColumn("price", F.lit("n/a")), unreadable):
             bronze.merge_backfill(delivery, table, quarantine)
-    assert rows_of(quarantine.read().groupBy("price").count()) == [("$4", unreadable.count()), ("n/a", unreadable.count())]
+    assert dict(rows_of(quarantine.read().groupBy("price").count())) == dict.fromkeys(["$4", "n/a"], unreadable.count())
 
     reported = caplog.records[0].getMessage().splitlines()[1:]
     assert all(name in line and kind in line for (name, kind), line in zip(data.bronze.dtypes, reported, strict=True))
@@ -192,7 +193,8 @@ def test_schema_and_drift_are_reported_and_each_deliverys_rejects_kept(spark, da
 def test_a_backdated_backfill_reaches_candles_and_sketches(spark, tmp_path):
     def build(rows: list[dict], name: str) -> list:
         candles = gold.load_minute_candles(frame(spark, rows), f"{tmp_path}/{name}/candles")
-        sketches = event_counts.update_event_sketches(frame(spark, rows), VersionedTable(spark, f"{tmp_path}/{name}/ids"))
+        table = VersionedTable(spark, f"{tmp_path}/{name}/sketches")
+        sketches = event_counts.update_event_sketches(frame(spark, rows), table)
         return [rows_of(candles), rows_of(event_counts.distinct_event_counts(sketches))]
 
     def row(second: int, ingested: int) -> dict:

@@ -214,7 +214,11 @@ def test_a_continuous_run_finishes_its_batch_before_it_stops(spark, feed, tmp_pa
 
 @pytest.mark.parametrize(
     "operator, column",
-    [(windows.alert_candles, "window_start"), (windows.unique_ticks, "event_time"), (windows.silences, "last_tick_time")],
+    [
+        (windows.alert_candles, "window_start"),
+        (windows.unique_ticks, "event_time"),
+        (windows.silences, "last_tick_time"),
+    ],
 )
 def test_ticks_of_any_century_pass_the_first_watermark(advance, operator, column):
     times = [years * 365 * DAY + hours * 3_600 for years in (-300, -56, 400) for hours in (0, 2)]
@@ -250,8 +254,10 @@ def test_guarded_alerts_account_for_every_tick_across_stops(spark, feed, run, ou
         with crash(after=f"/output/{stage}/", skip=skip):
             GuardedAlerts(spark, output).run(feed.topic, run)
     candles = GuardedAlerts(spark, output).run(feed.topic, run)
-    assert rows_of(candles, "window_start", "close", "tick_count", "alert") == [(at(0), 104, 2, True), (at(60), 100, 1, False)]
-    assert [values_of(read_table(spark, f"{output}/{side}"), "msg_offset") for side in ("future", "late")] == [[1, 2], [5]]
+    assert rows_of(candles, "window_start", "close", "tick_count") == [(at(0), 104, 2), (at(60), 100, 1)]
+    assert values_of(read_table(spark, f"{output}/future"), "msg_offset") == [1, 2]
+    assert values_of(read_table(spark, f"{output}/late"), "msg_offset") == [5]
+    assert values_of(candles.where("alert"), "window_start") == [at(0)]
 
 
 def test_a_follower_finds_new_loads_of_any_date_without_listing_the_old(spark, tmp_path, monkeypatch):

@@ -147,7 +147,7 @@ def test_a_groups_stream_begins_at_its_stored_start_offsets(spark, tmp_path):
     feed, starts = Feed(tmp_path / "topic"), VersionedTable(spark, f"{tmp_path}/starts")
     feed.deliver(message(offset, None, partition) for partition in range(4) for offset in (5, 6, 8))
     commits = [
-        {"commit_id": number, "consumer_group": "g", "msg_partition": partition, "next_offset": offset, "committed_at": at(0)}
+        dict(zip(COMMIT_SCHEMA.names, (number, "g", partition, offset, at(0))))
         for number, (partition, offset) in enumerate([(0, 9), (0, 7), (1, 9), (2, 4)])
     ]
     assert rows_of(store_start_offsets(frame(spark, commits, COMMIT_SCHEMA), feed.topic.read(spark), starts)) == [
@@ -164,7 +164,8 @@ def test_a_groups_stream_begins_at_its_stored_start_offsets(spark, tmp_path):
 def test_repairable_messages_are_replayed_once_and_the_others_kept(spark, tmp_path, crash):
     capitalised = {name.capitalize(): value for name, value in tick(1.5, "1e2", volume="7", symbol=7).items()}
     repairable = [capitalised, tick(2, timestamp=1_741_100_402), tick(3, timestamp="04/03/2025 15:00:03")]
-    hopeless = [tick(4, " 1.5"), tick(5, "NaN"), tick(6, timestamp="30/02/2025 00:00:00"), tick(7, None, Price=1), b"\xff"]
+    impossible = tick(6, timestamp="30/02/2025 00:00:00")
+    hopeless = [tick(4, " 1.5"), tick(5, "NaN"), impossible, tick(7, None, Price=1), b"\xff"]
     messages, topic = messages_of(spark, *repairable, *hopeless, tick(8)), FolderTopic(f"{tmp_path}/ticks")
     tables = AppendTable(spark, f"{tmp_path}/replayed"), AppendTable(spark, f"{tmp_path}/hopeless")
     with crash(after="/ticks/"):
@@ -176,5 +177,6 @@ def test_repairable_messages_are_replayed_once_and_the_others_kept(spark, tmp_pa
         ("AAA", 100, 100, at(2), "timestamp"),
         ("AAA", 100, 100, at(3), "timestamp"),
     ]
-    assert values_of(topic.read(spark), "msg_key") == [b"7", b"AAA", b"AAA"] and dead_letters(topic.read(spark)).isEmpty()
+    assert values_of(topic.read(spark), "msg_key") == [b"7", b"AAA", b"AAA"]
+    assert dead_letters(topic.read(spark)).isEmpty()
     assert values_of(tables[1].read(), "msg_offset") == [3, 4, 5, 6, 7]

@@ -187,7 +187,7 @@ def dead_letters(spark: SparkSession, topic: Topic, output: str) -> None:
 
 
 def replay(spark: SparkSession, topic: Topic, target: Topic, output: str) -> None:
-    """Publish the repairable malformed messages anew; keep the tables `replayed` and `dead-letters` under the output."""
+    """Publish repairable malformed messages anew; keep the tables `replayed` and `dead-letters` under the output."""
     tables = AppendTable(spark, f"{output}/replayed"), AppendTable(spark, f"{output}/dead-letters")
     replay_dead_letters(topic.read(spark), target, *tables)
 

@@ -37,7 +37,9 @@ def next_offsets(bronze: DataFrame) -> dict[int, int]:
     return dict(from_topic.groupBy("kafka_partition").agg(F.max("kafka_offset") + 1).collect())
 
 
-def catch_up(messages: DataFrame, bronze: AppendTable | DeltaTable, starts: Mapping[int, int] | None = None) -> DataFrame:
+def catch_up(
+    messages: DataFrame, bronze: AppendTable | DeltaTable, starts: Mapping[int, int] | None = None
+) -> DataFrame:
     """Append the messages whose positions bronze lacks, as after a lost checkpoint, and return them.
 
     If no message lies before its partition's offset in `starts`, the rows of bronze that do are skipped.

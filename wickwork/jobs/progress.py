@@ -42,7 +42,9 @@ class BronzeProgress:
 
     def is_new(self) -> Column:
         """Whether a bronze row was ingested after all that were taken in."""
-        return F.lit(True) if self.reach is None else F.col("ingestion_timestamp") > F.timestamp_micros(F.lit(self.reach))
+        if self.reach is None:
+            return F.lit(True)
+        return F.col("ingestion_timestamp") > F.timestamp_micros(F.lit(self.reach))
 
     def compare(self, bronze: DataFrame) -> tuple[dict[date, int], list[Arrival]]:
         """The dates that have gained rows that aren't new, with their count of such rows, and the new rows by date.

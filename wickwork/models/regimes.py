@@ -58,7 +58,8 @@ def label_regimes(
         .repartition(shuffle_partitions(ticks.sparkSession), "symbol", "quarter")
         .groupBy("symbol", "quarter")
         .applyInArrow(
-            lambda quarter: _fit_quarter(quarter, wild_range_pct, max_iterations), f"{minutes.schema.toDDL()}, {_FITTED}"
+            lambda quarter: _fit_quarter(quarter, wild_range_pct, max_iterations),
+            f"{minutes.schema.toDDL()}, {_FITTED}",
         )
     )
     return fitted.select(

@@ -77,17 +77,19 @@ def _latest(weights: Mapping[date, float]) -> date | None:
 
 def _medians(weighted: DataFrame, key: str) -> DataFrame:
     """Per key, the weighted medians of its daily `volume` and `ticks`, where dates without rows count as 0."""
-    daily = weighted.groupBy(key, "trade_date", "weight").agg(*[F.sum(name).alias(name) for name in ("volume", "ticks")])
+    names, dates = ("volume", "ticks"), Window.partitionBy(key)
+    daily = weighted.groupBy(key, "trade_date", "weight").agg(*[F.sum(name).alias(name) for name in names])
     halves = {
-        name: F.when(F.sum("weight").over(Window.partitionBy(key).orderBy(F.desc(name), "trade_date")) >= 0.5, F.col(name))
-        for name in ("volume", "ticks")
+        name: F.when(F.sum("weight").over(dates.orderBy(F.desc(name), "trade_date")) >= 0.5, F.col(name))
+        for name in names
     }
     return daily.withColumns(halves).groupBy(key).agg(*[F.zeroifnull(F.max(name)).alias(name) for name in halves])
 
 
 def _predictors(hourly: DataFrame, listed: DataFrame, day: date | None, weights: Mapping[date, float]) -> DataFrame:
     """Per listed symbol and hour, the `actual` volume of a day and its `typical` and `latest` one before it."""
-    dates = pa.table([pa.array(list(weights), pa.date32()), pa.array(weights.values(), pa.float64())], ["trade_date", "weight"])
+    columns = pa.schema({"trade_date": pa.date32(), "weight": pa.float64()})
+    dates = pa.table([list(weights), list(weights.values())], schema=columns)
     weighted = lookup_join(hourly, hourly.sparkSession.createDataFrame(dates), ["trade_date"])
     pattern = dict(_medians(weighted, "hour").select("hour", "volume").collect())
     shares = [pattern.get(hour, 0) / max(sum(pattern.values()), 1) for hour in range(_HOURS)]
@@ -100,7 +102,9 @@ def _predictors(hourly: DataFrame, listed: DataFrame, day: date | None, weights:
         listed.select("symbol", F.posexplode(F.lit(shares)).alias("hour", "share"))
         .join(hourly.where(F.col("trade_date").isin(day, latest)), ["symbol", "hour"], "left")
         .groupBy("symbol", "hour", "share")
-        .agg(on(day, "volume").alias("actual"), on(latest, "volume").alias("latest"), on(latest, "ticks").alias("recent"))
+        .agg(
+            on(day, "volume").alias("actual"), on(latest, "volume").alias("latest"), on(latest, "ticks").alias("recent")
+        )
         .join(_medians(weighted, "symbol"), "symbol", "left")
         .fillna(0, ["volume", "ticks"])
     )

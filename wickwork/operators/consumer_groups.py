@@ -127,4 +127,5 @@ def commit_delays(commits: DataFrame, messages: DataFrame, rows_per_slice: int =
         F.max(delay).alias("max_ms"),
     )
     tails = exact_percentiles(histogram.where(delay.isNotNull()), "period", "delay", {"p95_ms": 95})
-    return totals.join(tails, "period", "left").select("period.*", "acknowledged", "pending", "avg_ms", "p95_ms", "max_ms")
+    hours = totals.join(tails, "period", "left")
+    return hours.select("period.*", "acknowledged", "pending", "avg_ms", "p95_ms", "max_ms")

@@ -155,7 +155,9 @@ def reconcile(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     return count_positions(compared.union(pending).union(expired), ["kafka_partition", "status"], "kafka_offset")
 
 
-def _with_known_flag(rows: DataFrame, position: Sequence[str], known: DataFrame, known_position: Sequence[str]) -> DataFrame:
+def _with_known_flag(
+    rows: DataFrame, position: Sequence[str], known: DataFrame, known_position: Sequence[str]
+) -> DataFrame:
     """Add `known`: whether a row's partition and offset are those of a known row. Those are joined as bits."""
     (partition, offset), (known_partition, known_offset) = position, known_position
     words = known.groupBy(F.col(known_partition).alias(partition), offset_word(known_offset).alias("word"))
@@ -184,8 +186,10 @@ def recovery_report(before: DataFrame, after: DataFrame) -> DataFrame:
     ends = before.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("end"))
     rows = after.select(*BRONZE_POSITION, "event_id")
     from_topic = F.col("kafka_partition").isNotNull()
-    flagged = _with_known_flag(rows.where(from_topic).groupBy(rows.columns).count(), BRONZE_POSITION, before, BRONZE_POSITION)
-    origin = F.when(F.col("known"), "stored").when(F.col("kafka_offset") < F.col("end"), "refilled").otherwise("resumed")
+    counted = rows.where(from_topic).groupBy(rows.columns).count()
+    flagged = _with_known_flag(counted, BRONZE_POSITION, before, BRONZE_POSITION)
+    in_hole = F.col("kafka_offset") < F.col("end")
+    origin = F.when(F.col("known"), "stored").when(in_hole, "refilled").otherwise("resumed")
     return (
         lookup_join(flagged, materialize(ends, "ends"), ["kafka_partition"], "left")
         .select(origin.alias("origin"), *rows.columns, "count")

@@ -21,7 +21,8 @@ def distribution_shifts(bronze: DataFrame, listed: DataFrame, rows_per_slice: in
     """
     volume = F.when(in_range("volume", VOLUME_RANGE), F.col("volume")).cast("long").alias("volume")
     day = utc_date("ingestion_timestamp").alias("ingestion_date")
-    rows = with_latency(lookup_join(bronze, listed, ["symbol"], "left_semi")).select("symbol", day, volume, "latency_ms")
+    of_listed = lookup_join(bronze, listed, ["symbol"], "left_semi")
+    rows = with_latency(of_listed).select("symbol", day, volume, "latency_ms")
     values = rows.unpivot(["symbol", "ingestion_date"], None, "measure", "value")
     counted = values.groupBy(*_DAY, "value").agg(F.count("value").alias("weight"))
     histogram = materialize(counted.where(F.col("weight") > 0), "values")

@@ -169,7 +169,8 @@ class FolderTopic:
             return messages
         overlapping = [f"{self.path}/{name}" for name, (_, low, high) in sent.items() if low <= last and first <= high]
         earlier = read_folders(messages.sparkSession, overlapping, _SENT_SCHEMA).alias("earlier")
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"earlier.{name}")) for name in ("sequence_no", "msg_key", "msg_value")]
+        identity = ("sequence_no", "msg_key", "msg_value")
+        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"earlier.{name}")) for name in identity]
         return messages.alias("new").join(earlier.where(F.col("sequence_no").between(first, last)), same, "left_anti")
 
     def _next_offset(self, folder: Location, entries: list[str], sent: Mapping[str, list[int]]) -> int:

@@ -138,7 +138,8 @@ def resume_group(
 
     run.for_each_batch(topic.stream(spark, offsets.starts()), handle)
     starts = offsets.starts()
-    idle = [dict(zip(columns.names, (number, None, 0, 0, starts.get(number)))) for number in topic.partition_numbers(spark)]
+    partitions = topic.partition_numbers(spark)
+    idle = [dict(zip(columns.names, (number, None, 0, 0, starts.get(number)))) for number in partitions]
     reports = progress.read(columns).union(spark.createDataFrame(pa.Table.from_pylist(idle, to_arrow_schema(columns))))
     return reports.groupBy("msg_partition").agg(
         F.min("first_offset").alias("first_offset"),

@@ -100,7 +100,9 @@ class GuardedAlerts:
 
     def _candles(self) -> DataFrame:
         table = self._tables["candles"]
-        return table.read() if table.exists() else self._finished(_open_candles(_ticks(no_rows(self._spark, MESSAGE_SCHEMA))))
+        if table.exists():
+            return table.read()
+        return self._finished(_open_candles(_ticks(no_rows(self._spark, MESSAGE_SCHEMA))))
 
 
 def _ticks(messages: DataFrame) -> DataFrame:
