@@ -114,7 +114,8 @@ def test_a_busy_key_is_salted_over_all_tasks(spark):
     loads = rows.groupBy("key").count().where("key < 100")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "6", "spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(rows, loads, ["key"], "count", "id", "left")
-        assert rows_of(joined) == rows_of(rows.join(loads, "key", "left"))
+        too_large = lookup_join(rows, loads, ["key"], "left", limit_bytes=0, load="count")
+        assert rows_of(joined) == rows_of(too_large) == rows_of(rows.join(loads, "key", "left"))
         assert max(values_of(joined.where("key = -1").groupBy(F.spark_partition_id()).count(), "count")) < 2_400
 
 

@@ -23,16 +23,27 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A lookup for a join without hot keys: marked for broadcast if it is small, and otherwise as it is."""
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    load: str | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that broadcasts a small lookup and salts against a large one."""
+    """An inner, left, semi or anti join that broadcasts a small lookup and salts against a large one.
+
+    If the lookup's column `load` counts the rows of each key, only busy keys are salted, as by `salted_join`.
+    """
     if estimated_bytes(lookup) <= limit_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if load is not None:
+        return salted_join(rows, lookup, keys, load, F.spark_partition_id(), how)
     # The task number spreads identical rows too, and is the same when a task is run again.
     salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

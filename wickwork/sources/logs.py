@@ -60,15 +60,14 @@ class PartitionedLog:
 
     def append(self, rows: DataFrame, load: str, once: bool = True) -> dict[str, str]:
         """Store a load and return its part by partition. With `once`, a partition keeps a part that it has of it."""
-        draft, parts = self._folder / f"_drafts/{uuid4().hex}", {}
+        draft = self._folder / f"_drafts/{uuid4().hex}"
         with draft.temporary_folder():
             write_parquet(rows, (draft / "rows").path, self._column)
-            for name in (draft / "rows").names(f"{self._column}=*"):
-                value = name.partition("=")[2]
-                stored = self.stored_parts(load, [value]) if once else []
-                parts[value] = stored[0] if stored else self.part(value, self.length(value) + 1)
-                if not stored:
-                    (draft / f"rows/{name}/_{load}").write_text("")
-                    (draft / f"rows/{name}").publish_as(Location(rows.sparkSession, parts[value]))
-        self._last_load = load
+            written = {name.partition("=")[2]: draft / f"rows/{name}" for name in draft.names(f"rows/{self._column}=*")}
+            parts = {value: part for value in written if once for part in self.stored_parts(load, [value])}
+            self._last_load = load
+            for value in sorted(written.keys() - parts):
+                parts[value] = self.part(value, self.length(value) + 1)
+                (written[value] / f"_{load}").write_text("")
+                written[value].publish_as(Location(rows.sparkSession, parts[value]))
         return parts

@@ -81,7 +81,7 @@ class BronzeTable(AppendTable):
         return self.base is None and all(name.startswith("ingestion_date=") for name in self._folder.names("[^_.]*"))
 
     def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
-        """Add rows as one load, date by date, but to no date that has a load of that name. Return it as stored."""
+        """Add rows as one load, date by date, and return it as stored. A retried load adds only the dates it lacks."""
         rows = rows.drop("ingestion_date")
         dated = rows.withColumn("ingestion_date", utc_date("ingestion_timestamp"))
         parts = self.log.append(dated, load or uuid4().hex, once=load is not None)
