@@ -86,8 +86,10 @@ class TrigramModel:
         Trigrams are joined with the shard of their first two words. A shard that is asked about more than
         `task_words` of them is copied to as many lanes as that takes, so a common word pair overloads no task.
         """
-        asked = store(texts.select("row_key", "text").mapInArrow(partial(_ask, self.vocabulary, self.shards), _QUESTIONS))
-        lanes = F.broadcast(store(asked.groupBy("shard").agg(F.ceil(F.sum("entries") / task_words).alias("lanes"))))
+        texts = texts.select("row_key", "text")
+        loads = texts.mapInArrow(partial(_count_questions, self.vocabulary, self.shards), "shard int, entries long")
+        lanes = F.broadcast(store(loads.groupBy("shard").agg(F.ceil(F.sum("entries") / task_words).alias("lanes"))))
+        asked = texts.mapInArrow(partial(_ask, self.vocabulary, self.shards), _QUESTIONS)
 
         def by_lane(blocks: DataFrame, lane: Column) -> GroupedData:
             return blocks.join(lanes, "shard").withColumn("lane", lane).drop("lanes").groupBy("shard", "lane")
@@ -135,9 +137,13 @@ def _trigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.nda
     return trigrams[stream[:-2] != END], np.repeat(np.arange(len(counts)), counts + 2)
 
 
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return (scramble(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+
+
 def _by_shard(keys: np.ndarray, shards: int) -> dict[int, np.ndarray]:
     """The places of the keys that hash to each shard, in order."""
-    shard_of = (scramble(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+    shard_of = _shard_of(keys, shards)
     order = np.argsort(shard_of, kind="stable")
     starts = np.flatnonzero(np.diff(shard_of[order], prepend=-1))
     return dict(zip(shard_of[order[starts]].tolist(), np.split(order, starts[1:])))
@@ -247,6 +253,15 @@ def _discounted(counts: np.ndarray, taken: np.ndarray) -> np.ndarray:
     return counts - taken[np.minimum(counts, 3)]
 
 
+def _count_questions(
+    vocabulary: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    index = pd.Index(vocabulary)
+    for batch in slices(batches):
+        entries = np.bincount(_shard_of(_trigrams(batch["text"], index)[0] >> WORD_BITS, shards))
+        yield pa.record_batch({"shard": np.flatnonzero(entries).astype(np.int32), "entries": entries[entries > 0]})
+
+
 def _ask(vocabulary: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index = pd.Index(vocabulary)
     for batch in slices(batches, _SLICE_BYTES):

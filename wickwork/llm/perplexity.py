@@ -33,7 +33,7 @@ class PerplexitySettings:
     steady_words: int = 50
     vocabulary_size: int = 250_000
     shard_words: int = 1_000_000
-    passes: int = 3
+    passes: int = 4
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, settings: PerplexitySettings = PerplexitySettings()) -> DataFrame:
@@ -56,11 +56,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame, settings: PerplexitySetti
 
     with workspace(spark, "language-model") as store:
         model = TrigramModel.fit(trusted.where(~held_out), store, settings.vocabulary_size, settings.shard_words)
-        parts = []
-        for number in range(settings.passes):
-            with workspace(spark, "perplexity") as store_for_pass:
-                part = texts.where(F.pmod("row_key", F.lit(settings.passes)) == number)
-                parts.append(store(model.log_perplexities(part, store_for_pass, 3 * settings.shard_words // 2)))
+        parts = [texts.where(F.pmod("row_key", F.lit(settings.passes)) == number) for number in range(settings.passes)]
+        parts = [store(model.log_perplexities(part, store, 2 * settings.shard_words)) for part in parts]
         scores = reduce(DataFrame.union, parts).hint("shuffle_hash")
         quantiles = store(_quantiles(yardstick.select("row_key", "lang").distinct().join(scores, "row_key"), settings))
         return materialize(_judged(corpus.drop("text").join(scores, "row_key"), quantiles, settings), "perplexities")
