@@ -20,7 +20,7 @@ from wickwork.llm.perplexity import keep_fluent, trusted_documents
 from wickwork.llm.queries import MAX_COPIES, MIX_BUDGET, SOURCE_WEIGHTS
 from wickwork.session import build_session
 from wickwork.sources.dataset import Dataset
-from wickwork.sources.scratch import materialize, workspace
+from wickwork.sources.scratch import Store, materialize, workspace
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -36,7 +36,8 @@ def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     shortened = drop_template_lines(docs.select(DOCUMENT_COLUMNS))
     changed = F.col("n_lines_dropped") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    return shortened.where(~changed | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+    kept = shortened.where(~changed | F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,12 +66,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet for the next stage to read."""
-    docs = Dataset(spark, sf_dir).table("documents")
-    *filters, (_, last) = STAGES
-    with workspace(spark, "corpus-stages") as store:
-        for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), "corpus")
+
+    def result_of(stages: list, store: Store) -> DataFrame:
+        *earlier, (_, stage) = stages
+        # A stage's input is kept only until its result is stored.
+        with workspace(spark, "corpus-stage") as store_input:
+            docs = result_of(earlier, store_input) if earlier else Dataset(spark, sf_dir).table("documents")
+            return store(stage(spark, docs, sf_dir))
+
+    return result_of(STAGES, lambda mixed: materialize(mixed, "corpus"))
 
 
 def main() -> None:

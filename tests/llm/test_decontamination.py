@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparison import rows_of, values_of
 from tests.llm.corpus import documents, odd_documents, prose, table, words_of
-from wickwork.llm import queries
+from wickwork.llm import decontamination, queries
 from wickwork.llm.decontamination import decontaminate, find_contamination
 from wickwork.sources.dataset import Dataset
 
@@ -56,7 +56,16 @@ def test_the_query_finds_the_documents_that_share_thirteen_words_with_an_item(sp
     data = Dataset(spark, sample_dir)
     known = set().union(*map(windows, values_of(data.table("benchmark"), "text")))
     expected = [doc_id for doc_id, text in rows_of(data.table("documents"), "doc_id", "text") if windows(text) & known]
-    assert values_of(queries.benchmark_contamination(spark, sample_dir).where("contaminated"), "doc_id") == expected != []
+    contaminated = queries.benchmark_contamination(spark, sample_dir).where("contaminated")
+    assert values_of(contaminated, "doc_id") == expected != []
+
+
+@pytest.mark.parametrize("hashes", [0, 1_000])
+def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, monkeypatch, hashes):
+    monkeypatch.setattr(decontamination, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", hashes)
+    docs = documents(spark, [TEMPLATE.format(**CHANGED), prose(1)])
+    assert values_of(decontaminate(docs, table(spark, ITEMS, ITEM_SCHEMA)), "doc_id") == [1]
 
 
 def test_odd_rows_are_judged_one_by_one(spark):

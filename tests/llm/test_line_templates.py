@@ -51,8 +51,9 @@ def test_the_query_leaves_no_line_that_many_documents_have_and_every_unique_one(
 
 
 def test_odd_rows_keep_their_columns_and_lose_only_the_template(spark):
-    stamped = [(doc_id, f"{text}\nsent at noon" if words_of(text) else text, *rest) for doc_id, text, *rest in odd_rows()]
-    assert_rows(drop_template_lines(table(spark, stamped, DOCUMENT_SCHEMA)).drop("n_lines_dropped", "templates"), odd_rows())
+    stamped = [(key, f"{text}\nsent at noon" if words_of(text) else text, *rest) for key, text, *rest in odd_rows()]
+    cleaned = drop_template_lines(table(spark, stamped, DOCUMENT_SCHEMA))
+    assert_rows(cleaned.drop("n_lines_dropped", "templates"), odd_rows())
 
     docs = odd_documents(spark)
     result = drop_template_lines(docs, min_documents=2)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.comparison import rows_of
-from tests.llm.corpus import DOCUMENT_SCHEMA, documents, odd_documents, table
+from tests.llm.corpus import documents, odd_documents, table
 from wickwork.llm import queries
 from wickwork.llm.mixing import cyclic_weights, mix_sources, plan_mix
 
@@ -37,7 +37,7 @@ def test_rates_are_tilted_by_size_and_a_hot_source_is_rounded_in_lots(spark):
     random = Random(0)
     sizes = {"hot": [20] * 2_000 + [5] * 1_000, "up": [random.randint(1, 300) for _ in range(200)], "unweighted": [9]}
     texts = [(source, "word " * size) for source, of_source in sizes.items() for size in of_source]
-    docs = table(spark, [(number, text, "en", source, 0) for number, (source, text) in enumerate(texts)], DOCUMENT_SCHEMA)
+    docs = table(spark, [(number, *row) for number, row in enumerate(texts)], "doc_id long, source string, text string")
     weights = table(spark, [("hot", 1.0), ("up", 2.0), ("up", 1.0), ("absent", 9.0)], WEIGHT_SCHEMA)
     planned = plan_mix(docs, weights, budget=1.4, max_copies=3)
 

@@ -82,8 +82,12 @@ def test_the_classifiers_gradients_are_those_of_its_loss():
     tokens, labels = Tokens.of(pa.array([prose(seed, 9) for seed in range(4)])), np.array([0, 1, 0, 1])
     model = TextCnn({name: value.astype(float) for name, value in TextCnn.fit(tokens, 1 - labels, 9).weights.items()})
     gradients, rows = model.gradients(*tokens.padded(), labels)
+
+    def loss() -> float:
+        return -np.log(np.abs(1 - labels - model.scores(tokens))).sum()
+
     for name, gradient in gradients.items():
         for at in steepest(gradient):
             place = (rows[at[0]], at[1]) if name == "embeddings" else at
-            expected = slope(lambda: -np.log(np.abs(1 - labels - model.scores(tokens))).sum(), model.weights[name], place)
+            expected = slope(loss, model.weights[name], place)
             assert gradient[at] == pytest.approx(expected, rel=1e-3)

@@ -40,7 +40,8 @@ class TextbookModel:
         return [(word, place) for word, run in groupby(words_of(text)) for place, _ in enumerate(run)]
 
     def trigrams(self, text: str) -> list[tuple]:
-        padded = ["start", "start", *(token if token in self.known else "unknown" for token in self.tokens(text)), "end"]
+        words = [token if token in self.known else "unknown" for token in self.tokens(text)]
+        padded = ["start", "start", *words, "end"]
         return list(zip(padded, padded[1:], padded[2:]))
 
     def chance(self, gram: tuple) -> float:
@@ -80,7 +81,7 @@ def test_each_language_has_its_own_limit(spark):
     unseen = [("plain", prose(900, 100)), (None, inflected(901)), ("plain", inflected(902)), ("rare", inflected(903))]
     unseen += [("plain", junk(seed)) for seed in range(4)]
     docs = table(spark, [(number, text, lang, "web", 0) for number, (lang, text) in enumerate(unseen)], DOCUMENT_SCHEMA)
-    assert by_id(score_quality(docs, trusted, ONE_PASS), "kept") == [True, True, False, True, False, False, False, False]
+    assert by_id(score_quality(docs, trusted, ONE_PASS), "kept") == [True, True, False, True] + [False] * 4
 
 
 def test_the_query_agrees_with_labels_and_keeps_unlabelled_documents_as_often(spark, sample_dir):

@@ -31,7 +31,9 @@ def plain_spans(text: str) -> list[tuple]:
         luhn = sum(digits[0::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
         if kind == "ip":
             return all(int(part) <= 255 for part in value.split("."))
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text))
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
@@ -93,7 +95,8 @@ def test_other_kinds_are_learnt_from_labelled_spans(spark):
         return f"{prose(number, 9)[:30]:30} KX/{number * 7919 % 10**5:05} {prose(-number, 6)}", [("badge", 31, 39)]
 
     odd = [(None, None), ("short", [None, ("badge", 2, 99), (None, 0, 1)])]
-    rows = table(spark, [*map(labelled, range(200)), *odd], "text string, spans array<struct<kind string, start int, end int>>")
+    schema = "text string, spans array<struct<kind string, start int, end int>>"
+    rows = table(spark, [*map(labelled, range(200)), *odd], schema)
     texts, spans = zip(*map(labelled, range(200, 220)))
     assert fit_tagger(rows, steps=80).spans(texts) == list(spans)
 

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.comparison import rows_of
-from tests.llm.corpus import DOCUMENT_SCHEMA, LABEL_SCHEMA, junk, odd_rows, prose, table, with_clashing_columns, words_of
+from tests.llm.corpus import DOCUMENT_SCHEMA, LABEL_SCHEMA, junk, odd_rows, prose, table, with_clashing_columns
 
 CLEAN = {doc_id: prose(doc_id, 120) for doc_id in range(100, 400)}
 FOOTER = "\nbaba deba page {} of 9"
@@ -28,7 +28,8 @@ def write_tables(spark, folder, rows: list[tuple], labels: list[tuple], items: l
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     rows = [(doc_id, text, "en", f"source{doc_id % 3}", len(text)) for doc_id, text in (CLEAN | PLANTED).items()]
-    folder = write_tables(spark, tmp_path, rows + odd_rows(), [(doc_id, 1, 0) for doc_id in range(100, 300)], [(0, prose(0, 25))])
+    labels = [(doc_id, 1, 0) for doc_id in range(100, 300)]
+    folder = write_tables(spark, tmp_path, rows + odd_rows(), labels, [(0, prose(0, 25))])
     inputs = []
 
     def watched(stage):
@@ -46,9 +47,10 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert [set(before - after) for before, after in zip(ids, ids[1:])] == [
         {None, 1, 2, 3, 400, 401, 402, 403}, set(), {5, 6, 600, 601}, {700},
     ]
-    assert set(inputs[2]) - set(inputs[1]) == {(doc_id, prose(doc_id, 120), len(prose(doc_id, 120))) for doc_id in range(500, 506)}
+    bodies = {doc_id: prose(doc_id, 120) for doc_id in range(500, 506)}
+    assert set(inputs[2]) - set(inputs[1]) == {(doc_id, body, len(body)) for doc_id, body in bodies.items()}
     assert set(mixed) <= set(inputs[-1]) and max(Counter(mixed).values()) == 2
-    words_before, words_after = (sum(len(words_of(text)) for _, text, _ in docs) for docs in (inputs[-1], mixed))
+    words_before, words_after = (sum(len(text.split()) for _, text, _ in docs) for docs in (inputs[-1], mixed))
     assert words_after == pytest.approx(1.5 * words_before, abs=20_000)
 
 

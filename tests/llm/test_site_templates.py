@@ -13,12 +13,12 @@ from wickwork.sources.dataset import Dataset
 
 PAGES = {
     "<p>a &amp;lt; b&nbsp;&#233;\n c<br>d<p>e<b>f</b> <i>g": "a &lt; b é c d\n\nef g",
-    "<title>t</title><script>'</p>'</script><STYLE>p{}</STYLE><!-- <p>x --><p title='a>b'>1 < 2</p></span></div>": "1 < 2",
+    "<title>t</title><script>'</p>'</script><STYLE>p{}</STYLE><!-- <p>x --><p title='a>b'>1 < 2</b></div>": "1 < 2",
     "<ul><li>one<li class=ad>buy<li>two</ul><table><tr><td>x<td>y<tr><td>z</table>": "one\n\ntwo\n\nx\n\ny\n\nz",
     "<p class='cookie-notice'>ok?<p class=shadow>text<div hidden>no</div><form><p>mail</form>": "text",
     "<div><a href=/>Home</a> | <a href=/>News</a></div><p>See <a>this</a> for much more": "See this for much more",
     "<header><h1>Site</h1></header><aside><article>tease</article></aside><article><p>text</article>end": "text",
-    "<form><div class=sidebar><article><header><h1>Title</h1></header><a>text</a><footer>tags</footer>": "Title\n\ntext",
+    "<form><div class=sidebar><article><header><h1>Title</h1></header><a>text</a><footer>tags": "Title\n\ntext",
     "<main class=has-sidebar>text<section id=readerComments><article>first!</article></section></main>": "text",
     "<h1>Title</h1><p>teaser<article>text</article>": "Title\n\ntext",
     "Sale<div><div><h1>Title</h1>by me</div><p>a long text</div><div>first!</div>": "Title\n\nby me\n\na long text",
@@ -30,7 +30,8 @@ PAGES = {
 
 def unmarked(body: str, advert: str = "") -> str:
     """A page whose markup says nothing about what is template."""
-    return f"<div><div>Welcome to our site</div><div>{advert}</div><div>{body}</div><div><b>We</b> own this.</div></div>"
+    parts = ("Welcome to our site", advert, body, "<b>We</b> own this.")
+    return "<div>" + "".join(f"<div>{part}</div>" for part in parts) + "</div>"
 
 
 @pytest.mark.parametrize("page, text", PAGES.items(), ids=range(len(PAGES)))
@@ -40,12 +41,13 @@ def test_markup_alone_gives_the_text_of_a_single_page(page, text):
 
 def test_subtrees_go_where_they_recur_on_their_own_host(spark):
     cases = [
-        ("http://BIG.org/" if seed % 2 else "https://big.org/", unmarked(prose(seed, 20), f"Offer {seed % 4}"), prose(seed, 20))
-        for seed in range(80)
+        (("http://BIG.org/", "https://big.org/")[seed % 2], unmarked(body, f"Offer {seed % 4}"), body)
+        for seed, body in enumerate(prose(seed, 20) for seed in range(80))
     ]
     cases += [("http://small.org/", unmarked(f"<b>We</b> say {seed}"), f"We say {seed}") for seed in range(3)]
     whole = "Welcome to our site\n\ntext\n\nWe own this."
-    cases += [(url, unmarked("text"), whole) for url in ["http://single.org/", *[None, "no host", "http://copies.org/"] * 3]]
+    without_templates = ["http://single.org/", *[None, "no host", "http://copies.org/"] * 3]
+    cases += [(url, unmarked("text"), whole) for url in without_templates]
     for seed in range(10):
         quote = "<p>A famous quote" * (seed < 6)
         page = f"<article><h1>News {seed}</h1>{quote}<p>Tell your friends</article>"
@@ -67,5 +69,6 @@ def test_odd_rows_each_get_a_result_and_an_empty_table_none(spark):
     long_text = prose(1, 60_000).replace("\n", "\n\n")
     rows = [(None, None, None), (1, "", "😀"), (1, "", "😀"), (2, "http://a.org", long_text.replace("\n\n", "<p><b>"))]
     result = extract_main_text(with_clashing_columns(table(spark, rows, PAGE_SCHEMA)))
-    assert rows_of(result, "page_id", "text", "n_chars") == [(None, "", 0), *[(1, "😀", 1)] * 2, (2, long_text, len(long_text))]
+    expected = [(None, "", 0), *[(1, "😀", 1)] * 2, (2, long_text, len(long_text))]
+    assert rows_of(result, "page_id", "text", "n_chars") == expected
     assert extract_main_text(table(spark, [], PAGE_SCHEMA)).collect() == []

@@ -48,14 +48,16 @@ def test_wide_filters_learn_a_phrase_of_harmless_words():
 
 def test_an_insult_is_found_at_the_end_of_a_long_text_in_any_case(spark, model):
     long_text = prose(1, 40_000)
-    scores = by_id(score_toxicity(documents(spark, [long_text, f"{long_text} “GRUMBLEWORM”!", "", None]), model), "score")
+    docs = documents(spark, [long_text, f"{long_text} “GRUMBLEWORM”!", "", None])
+    scores = by_id(score_toxicity(docs, model), "score")
     assert [score >= 0.5 for score in scores] == [False, True, False, False] and scores[2] == scores[3]
 
 
 def test_thresholds_follow_each_languages_scores(spark):
     levels = {"low": (0.05, 0.205), None: (0.705, 0.9), "plain": (0.1, 0.9)}
     rows = [(lang, toxic, level[toxic]) for lang, level in levels.items() for toxic in (0, 1)] * 5 + [("few", 1, 0.1)]
-    numbered = table(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id long, lang string, toxic int, score double")
+    schema = "doc_id long, lang string, toxic int, score double"
+    numbered = table(spark, [(number, *row) for number, row in enumerate(rows)], schema)
     thresholds = language_thresholds(numbered.drop("toxic"), numbered.select("doc_id", "toxic"))
     assert dict(rows_of(thresholds)) == {"=low": 0.2, "": 0.71, "=plain": 0.5}
 

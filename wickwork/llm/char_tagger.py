@@ -60,7 +60,8 @@ class CharTagger:
                 middles.append(offset + (start + end) // 2)
         optimiser, middles, half = Adam(tagger.weights), np.array(middles), TRAINING_WINDOW // 2
         for step in range(steps if kinds else 0):
-            firsts = random.choice(middles, batch_windows) - half + random.integers(-half // 2, half // 2, batch_windows)
+            firsts = random.choice(middles, batch_windows) - half
+            firsts += random.integers(-half // 2, half // 2, batch_windows)
             firsts[::4] = random.integers(len(symbols) - TRAINING_WINDOW, size=len(firsts[::4]))
             at = firsts + np.arange(TRAINING_WINDOW)[:, None]
             _, gradients = tagger.gradients(symbols[at], tags[at])

@@ -9,7 +9,7 @@ from wickwork.sources.scratch import Store
 def component_roots(links: DataFrame, store: Store) -> DataFrame:
     """Give each `node` of a two-column table of links its `root`, the least node of its component.
 
-    A root has no row of its own, and links with a null end are ignored. Rounds go on until every component
+    A root has no row of its own, and links with a null end are ignored. Passes go on until every component
     is a star, which takes about the logarithm of its longest path. No step lists a node's neighbours: their
     least is a partial aggregate, and joining it back is a plain join that adaptive execution splits at a hub.
     """

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.columns import row_key, without_rows
-from wickwork.operators.joins import lookup_join
+from wickwork.operators.joins import BROADCAST_LIMIT_BYTES, estimated_bytes, lookup_join
 from wickwork.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+MAX_BROADCAST_HASHES = 8_000_000
 
 # Numbers that questions spell out.
 NUMBER_WORDS = """
@@ -89,13 +90,16 @@ def _templated(rows: DataFrame) -> DataFrame:
 
 
 def _windows(templated: DataFrame) -> DataFrame:
-    """One row per run of `width` tokens: its `start`, the hash of its template and its slots' `values`."""
+    """One row per run of `width` tokens: its `start`, its slots' `values` and the hash of its template.
+
+    A window that is mostly slots has their values in its hash, or every row of numbers would meet every other.
+    """
     last = F.size("template") - F.col("width") + 1
     starts = templated.withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
-    return starts.withColumns({
-        "window_hash": F.xxhash64(_window_of("template")),
-        "values": F.array_join(_window_of("slots"), " "),
-    })
+    valued = starts.withColumn("values", F.array_join(_window_of("slots"), " "))
+    slots = F.octet_length("values") - F.octet_length(F.replace("values", F.lit("<")))
+    fixed_values = F.when(2 * slots > F.col("width"), F.col("values"))
+    return valued.withColumn("window_hash", F.xxhash64(_window_of("template"), fixed_values))
 
 
 def _window_of(tokens: str) -> Column:
@@ -110,25 +114,33 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     sized = _templated(items).withColumn("item_tokens", F.size("template"))
     long_enough = sized.where(F.col("item_tokens") >= max(min_item_tokens, 1))
     windows = _windows(long_enough.withColumn("width", F.least("item_tokens", F.lit(window))))
-    telling = 2 * F.size(F.array_compact(_window_of("slots"))) <= F.col("width")
     return windows.select(
         "window_hash", "width", "item_id", "item_key", "item_tokens",
-        F.col("start").alias("item_start"), F.col("values").alias("item_values"), telling.alias("telling"),
+        F.col("start").alias("item_start"), F.col("values").alias("item_values"),
     ).distinct()
 
 
-def _items_found(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int, min_item_tokens: int) -> DataFrame:
+def _matched(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Join windows by hash. Where the items are too many to broadcast, their hashes alone spare most of a shuffle."""
+    if estimated_bytes(items) > BROADCAST_LIMIT_BYTES and items.count() <= MAX_BROADCAST_HASHES:
+        windows = windows.join(F.broadcast(items.select("window_hash").distinct()), "window_hash", "left_semi")
+    return lookup_join(windows, items, ["window_hash"], limit_bytes=BROADCAST_LIMIT_BYTES)
+
+
+def _items_found(
+    docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int, min_item_tokens: int
+) -> DataFrame:
     """One row per document and item found in it."""
     items = materialize(_item_windows(benchmark, window, min_item_tokens), "benchmark-windows")
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window]
     windows = _windows(_templated(docs.select(row_key(), "text")).withColumn("width", F.explode(F.lit(widths))))
-    hits = lookup_join(windows.select("row_key", "start", "window_hash", "values"), items, ["window_hash"])
+    hits = _matched(windows.select("row_key", "start", "window_hash", "values"), items)
 
     item = ["row_key", "item_id", "item_key", "item_tokens", "width"]
     verbatim = F.col("values") == F.col("item_values")
     pairs = F.arrays_zip(F.split("item_values", " ").alias("old"), F.split("values", " ").alias("new"))
     shift = F.col("start") - F.col("item_start")
-    occurrences = hits.where(verbatim | F.col("telling")).groupBy(*item, shift).agg(
+    occurrences = hits.groupBy(*item, shift).agg(
         F.collect_set("item_start").alias("starts"),
         F.collect_set(F.when(verbatim, F.col("item_start"))).alias("verbatim_starts"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),

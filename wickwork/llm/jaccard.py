@@ -125,7 +125,9 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("root", "doc_id").alias("component_id"))
 
 
-def _link_pools(members: DataFrame, sets: DataFrame, similarity: Similarity, block_size: Column, store: Store) -> DataFrame:
+def _link_pools(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, block_size: Column, store: Store
+) -> DataFrame:
     """Links that connect all that is similar within the pools.
 
     Every block first meets itself and the pivot. That connects most of a large group of near copies in linear

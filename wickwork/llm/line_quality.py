@@ -52,8 +52,9 @@ class LineModel:
         chains, lengths = features[at], np.minimum(len(features) - firsts, TRAINING_LINES)
         optimiser = Adam(model.weights)
         for _ in range(steps if len(features) else 0):
+            emissions = model.weights["emissions"] @ chains.swapaxes(1, 2)
             _, by_emissions, by_transitions = crf.likelihood_gradients(
-                model.weights["emissions"] @ chains.swapaxes(1, 2), model.weights["transitions"], lengths, boilerplate[at]
+                emissions, model.weights["transitions"], lengths, boilerplate[at]
             )
             gradients = {"emissions": (by_emissions @ chains).sum(0), "transitions": by_transitions}
             optimiser.step({name: value + 0.05 * model.weights[name] for name, value in gradients.items()}, 0.15)
@@ -82,7 +83,9 @@ def fit_line_model(labelled: DataFrame, max_texts: int = 3000, max_bytes: int =
     return LineModel.fit(lines.features, np.array(boilerplate, int))
 
 
-def bootstrap_line_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000, max_bytes: int = 8 << 20) -> LineModel:
+def bootstrap_line_model(
+    docs: DataFrame, labels: DataFrame, per_class: int = 1000, max_bytes: int = 8 << 20
+) -> LineModel:
     """Train without labelled lines, on at most `per_class` documents of each `quality` and `max_bytes` in all.
 
     Lines take the label of their document. Short runs of them are shuffled together, so that the chains
@@ -140,7 +143,8 @@ def measure(column: pa.Array) -> tuple[dict[str, np.ndarray], Lines]:
         return np.diff(np.searchsorted(np.flatnonzero(marked), line_bounds))
 
     def characters_per_line(wanted: str) -> np.ndarray:
-        return bytes_per_line(np.frombuffer(data.tobytes().translate(bytes(chr(b) in wanted for b in range(256))), bool))
+        marks = bytes(chr(byte) in wanted for byte in range(256))
+        return bytes_per_line(np.frombuffer(data.tobytes().translate(marks), bool))
 
     line_words = np.diff(first_words)
     characters = run_sums(words.ends - words.starts, first_words) - bytes_per_line(data & 0xC0 == 0x80)

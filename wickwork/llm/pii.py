@@ -18,7 +18,7 @@ from wickwork.llm.training import text_sample
 
 SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
-_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}))
+_ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 _SPELLED_ADDRESS = re.compile(r"(?i)(@|[\[(]at[\])]) ?[\w-]++ ?(\.|[\[(]dot[\])] ?)\w")
 
 
@@ -83,5 +83,5 @@ def _find(tagger: CharTagger, redact: bool, batches: Iterator[pa.RecordBatch]) -
             spans = [(*span, True) for span in base] + [(*span, False) for span in added]
             found.append(sorted(spans, key=lambda span: (order.index(span[0]), span[1])))
             masked += [redacted(text, base + added)] if redact else []
-        result = pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(found, _ARROW_SPANS)})
+        result = pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(found, pa.list_(_ARROW_SPAN))})
         yield result.append_column("text", pa.array(masked, pa.string())) if redact else result

@@ -14,7 +14,9 @@ from wickwork.llm.pii_patterns import KINDS, pattern_spans
 # Layouts in which # is a digit, N a number up to 255 and X a run of hexadecimal digits.
 LAYOUTS = {
     "ip": ["N.N.N.N", "N.N.N.N", "N[.]N[.]N[.]N", "N.N.N[.]N", "N(.)N(.)N(.)N"],
-    "card": ["################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"],
+    "card": [
+        "################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####",
+    ],
     "phone": [
         "+# (###) ###-####", "+## ## #### ####", "+###########", "(###) ###-####", "###-###-####", "###.###.####",
         "0## #### ####", "0# ## ## ## ##", "00## ### #######",

@@ -45,7 +45,7 @@ def site_templates(pages: DataFrame, recurrence: Sequence[tuple[int, float]] = (
     with workspace(pages.sparkSession, "site-templates") as store:
         hosts = store(hosted.groupBy("host").agg(F.count("*").alias("host_pages")))
         repeated = counts.where(F.col("count") >= min(least for least, _ in recurrence))
-        shares = lookup_join(repeated, hosts, ["host"]).select(
+        shares = lookup_join(repeated, hosts, ["host"], load="host_pages").select(
             "host", "subtree", F.col("count").alias("pages"), (F.col("count") / F.col("host_pages")).alias("share")
         )
         recurs = reduce(or_, ((F.col("pages") >= least) & (F.col("share") >= share) for least, share in recurrence))
@@ -72,10 +72,12 @@ def extract_main_text(
     templates = site_templates(pages) if templates is None else templates
     everywhere = (F.col("pages") >= article_pages) & (F.col("share") >= article_share)
     by_host = templates.groupBy("host").agg(
-        F.collect_list("subtree").alias("common"), F.collect_list(F.when(everywhere, F.col("subtree"))).alias("constant")
+        F.collect_list("subtree").alias("common"),
+        F.collect_list(F.when(everywhere, F.col("subtree"))).alias("constant"),
+        F.max(F.col("pages") / F.col("share")).alias("host_pages"),
     )
     hosted = pages.select("page_id", "url", url_host("url").alias("host"), whole_text("html"))
-    joined = lookup_join(hosted, materialize(by_host, "host-templates"), ["host"], "left")
+    joined = lookup_join(hosted, materialize(by_host, "host-templates"), ["host"], "left", load="host_pages")
     schema = hosted.select("page_id", "url", F.lit("").alias("text"), F.lit(0).cast("long").alias("deleted")).schema
     return joined.mapInArrow(_extract, schema).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"),

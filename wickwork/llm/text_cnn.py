@@ -145,7 +145,7 @@ def _initial_weights(random: np.random.Generator) -> Weights:
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
-def _trigger_chances(tokens: Tokens, labels: np.ndarray, rounds: int = 12) -> np.ndarray:
+def _trigger_chances(tokens: Tokens, labels: np.ndarray, iterations: int = 12) -> np.ndarray:
     """Per bucket, the chance that it makes a text's label 1, by expectation-maximisation of a noisy-or model.
 
     Max pooling trains one window per filter and text, so from a random start the network memorises rare words
@@ -158,7 +158,7 @@ def _trigger_chances(tokens: Tokens, labels: np.ndarray, rounds: int = 12) -> np
     texts, buckets = texts[labels[texts] == 1], buckets[labels[texts] == 1]
     suspects, which = np.unique_inverse(buckets)
     chances = (np.bincount(which) / (holders[suspects] + 2.0)) ** 4
-    for _ in range(rounds):
+    for _ in range(iterations):
         explained = 1 - (1 - LABEL_NOISE) * np.exp(np.bincount(texts, np.log1p(-chances)[which], len(labels)))
         chances *= np.bincount(which, 1 / explained[texts]) / (holders[suspects] + 1)
     return np.bincount(suspects, chances, BUCKETS)

@@ -16,7 +16,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     that isn't in the sample.
     """
     known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
-    zeros, ones = (known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(per_class) for value in (0, 1))
+    classes = (known.where(F.col("label") == value) for value in (0, 1))
+    zeros, ones = (rows.orderBy(F.xxhash64("doc_id")).limit(per_class) for rows in classes)
     picked = docs.select("doc_id", whole_text()).join(F.broadcast(zeros.union(ones)), "doc_id")
     return _within_bytes(picked.select("text", "label").distinct(), max_bytes)
 

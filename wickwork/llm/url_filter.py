@@ -40,7 +40,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         links = store(links.select("url", _resolved(F.col("url"), F.col("target")).alias("target")))
 
         urls = located.select("url").union(links.select(F.explode(F.array("url", "target"))))
-        addresses = store(_with_rules(urls, rules))
+        addresses = store(_with_rules(urls, store(rules.select("host", "path", "action")), store))
         roots = component_roots(links.select(_alias_key("url"), _alias_key("target")), store)
         verdicts = store(_verdicts(addresses, roots, store))
 
@@ -74,7 +74,7 @@ def _alias_key(url: str) -> Column:
 
 
 def _targets(html: Column) -> Column:
-    """The references in a page's canonical links and refresh tags, as they are written."""
+    """The targets of a page's canonical links and refresh tags, as they are written."""
 
     def attribute(tag: Column, name: str) -> Column:
         value = F.regexp_extract(tag, rf"""(?i)\s{name}\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", 1)
@@ -84,23 +84,23 @@ def _targets(html: Column) -> Column:
         canonical = attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
         refresh = F.lower(attribute(tag, "http-equiv")) == "refresh"
         refreshed = F.regexp_extract(attribute(tag, "content"), r"""(?i)[;,]\s*(?:url\s*=\s*)?["']?(.*)""", 1)
-        reference = F.when(canonical, attribute(tag, "href")).when(refresh, refreshed)
-        return F.replace(reference, F.lit("&amp;"), F.lit("&"))
+        href = F.when(canonical, attribute(tag, "href")).when(refresh, refreshed)
+        return F.replace(href, F.lit("&amp;"), F.lit("&"))
 
     tags = F.regexp_extract_all(F.regexp_replace(html, _INERT_MARKUP, ""), F.lit(_POINTER_TAG), 0)
-    return F.filter(F.transform(tags, target), lambda reference: reference != "")
+    return F.filter(F.transform(tags, target), lambda href: href != "")
 
 
-def _resolved(base: Column, reference: Column) -> Column:
-    """A reference as an absolute URL without dot segments. The scheme is left out, as aliases ignore it."""
+def _resolved(base: Column, href: Column) -> Column:
+    """A link's target as an absolute URL without dot segments. The scheme is left out, as aliases ignore it."""
     site, path = F.concat(F.lit("://"), _part(base, 1)), _part(base, 2)
     url = (
-        F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(F.lit(":"), reference))
-        .when(reference.startswith("/"), F.concat(site, reference))
-        .when(reference.startswith("?"), F.concat(site, path, reference))
-        .when(reference.startswith("#") | (reference == ""), base)
-        .otherwise(F.concat(site, F.regexp_replace(path, "/[^/]*$", ""), F.lit("/"), reference))
+        F.when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+        .when(href.startswith("//"), F.concat(F.lit(":"), href))
+        .when(href.startswith("/"), F.concat(site, href))
+        .when(href.startswith("?"), F.concat(site, path, href))
+        .when(href.startswith("#") | (href == ""), base)
+        .otherwise(F.concat(site, F.regexp_replace(path, "/[^/]*$", ""), F.lit("/"), href))
     )
 
     def step(walked: Column, segment: Column) -> Column:
@@ -111,21 +111,24 @@ def _resolved(base: Column, reference: Column) -> Column:
     return F.concat(F.lit("://"), _part(url, 1), plain_path, F.lit("?"), _part(url, 3))
 
 
-def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct address with its `uses`, and the `rule` that decides it and its `action`, if any fits."""
+def _with_rules(urls: DataFrame, rules: DataFrame, store: Store) -> DataFrame:
+    """Each distinct address with its `uses`, and the `rule` that decides it and its `action`, if any fits.
+
+    An address is looked up once per length that the paths of a domain's rules have, however many rules those are.
+    """
     domain = F.translate("host", string.ascii_uppercase, string.ascii_lowercase)
     prefix = F.coalesce("path", F.lit(""))
     by_domain = rules.where(F.col("action").isin("allow", "block")).select(
         domain.alias("domain"), prefix.alias("prefix"), F.concat(domain, prefix).alias("rule"), "action"
     )
-    labels = F.size(F.split("host", r"\."))
-    domains = F.transform(F.sequence(F.lit(1), labels), lambda n: F.call_function(
-        "substring_index", F.col("host"), F.lit("."), -n
-    ))
-    addresses = urls.groupBy(*_address("url")).agg(F.count("*").alias("uses"))
-    candidates = lookup_join(addresses.withColumn("domain", F.explode(domains)), by_domain, ["domain"], "left")
-    rank = F.struct(F.length("rule"), F.col("action") == "allow", "rule", "action")
-    best = F.max(F.when(F.col("path").startswith(F.col("prefix")), rank))
+    lengths = store(by_domain.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+    labels = F.split("host", r"\.")
+    domains = F.transform(labels, lambda _, place: F.array_join(F.slice(labels, place + 1, F.size(labels)), "."))
+    addresses = urls.groupBy(*_address("url")).agg(F.count("*").alias("uses")).withColumn("domain", F.explode(domains))
+    cut = lookup_join(addresses, lengths, ["domain"], "left").withColumn("length", F.explode_outer("lengths"))
+    prefixes = cut.withColumn("prefix", F.left("path", "length"))
+    candidates = lookup_join(prefixes, by_domain, ["domain", "prefix"], "left")
+    best = F.max(F.struct(F.length("rule"), F.col("action") == "allow", "rule", "action"))
     decided = candidates.groupBy("host", "path", "node", "uses").agg(best.alias("best"))
     return decided.select("host", "path", "node", "uses", "best.rule", "best.action")
 
