@@ -27,6 +27,13 @@ def test_variable_fields_are_generalised_and_other_lines_stay_as_they_are(spark)
     }
 
 
+def test_variants_that_differ_in_other_places_share_a_template(spark):
+    words = "share this page with your friends by mail or by post".split()
+    variants = [" ".join([*words[:place], NAMES[place], *words[place + 1 :]]) for place in range(3, 9)]
+    result = drop_template_lines(documents(spark, [f"{prose(seed)}\n{line}" for seed, line in enumerate(variants)]))
+    assert by_id(result, "text") == [prose(seed) for seed in range(6)]
+
+
 def test_documents_count_and_not_lines_and_rows_of_numbers_stay(spark):
     often_in_few = "\n".join(["all rights reserved here"] * 9)
     texts = [f"{prose(number)}\n{often_in_few * (number < 4)}\n{number} 2.5 17" for number in range(8)]
@@ -40,14 +47,17 @@ def test_copied_content_stays_once(spark):
     assert by_id(drop_template_lines(documents(spark, texts)), "text") == expected
 
 
-def test_the_query_leaves_no_line_that_many_documents_have_and_every_unique_one(spark, sample_dir):
+def test_the_query_cuts_all_lines_that_many_documents_have_and_none_without_likes(spark, sample_dir):
     def holders(texts) -> Counter:
         return Counter(line for _, text in texts for line in set(text.split("\n")) if len(words_of(line)) >= 3)
 
     before = holders(rows_of(Dataset(spark, sample_dir).table("documents"), "doc_id", "text"))
     after = holders(rows_of(queries.template_free_texts(spark, sample_dir), "doc_id", "text"))
     assert max(before.values()) >= 5
-    assert all(after[line] <= 1 if count >= 5 else count > 1 or after[line] == 1 for line, count in before.items())
+    assert all(after[line] <= 1 for line, count in before.items() if count >= 5)
+    for cut in map(words_of, before - after):
+        same_length = ((words_of(line), count) for line, count in before.items() if line.count(" ") == len(cut) - 1)
+        assert sum(count for words, count in same_length if sum(map(str.__eq__, words, cut)) >= 0.6 * len(cut)) >= 5
 
 
 def test_odd_rows_keep_their_columns_and_lose_only_the_template(spark):

@@ -26,7 +26,8 @@ def drop_template_lines(
     A line's tokens are its words, with `<*>` for those that hold a digit, `@` or `://`. The tree sorts lines into
     leaves by their token count and first `depth` tokens. Within a leaf, a line keeps the `similarity` share of its
     tokens that most lines have in the same place, and any at least half as common; the rest are variable fields.
-    A line goes if `min_documents` documents have its template, and the template has a word left.
+    A line that has that share in common with the leaf's commonest template joins it. A line goes if
+    `min_documents` documents have its template, and the template has a word left.
 
     Lines of fewer than `min_tokens` tokens stay, as they coincide by chance. Copied content stays once: the
     document of least id among those with a template keeps its lines of that kind, if they add up to
@@ -44,8 +45,8 @@ def drop_template_lines(
         busy = store(leaves.where(F.col("leaf_lines") >= min_documents))
         masked = salted_join(lines, busy, ["leaf"], "leaf_lines", "row_key").withColumn("line", _masked("line"))
         candidates = store(masked.withColumn("form", F.xxhash64("line")))
-        recurring = _recurring(candidates, _templates(candidates, similarity, store), min_documents, store)
-        cuts = materialize(_cuts(recurring), "line-cuts")
+        templates = _merged(_templates(candidates, similarity, store), similarity, store)
+        cuts = materialize(_cuts(_recurring(candidates, templates, min_documents, store)), "line-cuts")
     marked = carry(docs, row_key(), "text").join(cuts.hint("shuffle_hash"), "row_key", "left")
     return restore(_without_cuts(marked, min_tokens, passage_tokens), "text", "n_lines_dropped", "templates")
 
@@ -92,14 +93,26 @@ def _templates(candidates: DataFrame, similarity: float, store: Store) -> DataFr
         lambda token, support: F.when(2 * support >= F.col("backbone"), token).otherwise(WILDCARD),
     )
     generalised = forms.join(backbone.hint("merge"), "form")
-    return store(generalised.select("form", "uses", F.array_join(fields, " ").alias("template")))
+    return store(generalised.select(*forms.columns, F.array_join(fields, " ").alias("template")))
+
+
+def _merged(templates: DataFrame, similarity: float, store: Store) -> DataFrame:
+    """Add `template_id`. A line that is similar to its leaf's commonest template counts as a variant of that."""
+    sizes = templates.groupBy("leaf", "template").agg(F.sum("uses").alias("uses"), F.count("*").alias("forms"))
+    commonest = F.max(F.struct("uses", "template"))["template"].alias("leader")
+    leaders = store(sizes.groupBy("leaf").agg(commonest, F.sum("forms").alias("forms")))
+    agreed = F.zip_with(F.split("line", " "), F.split("leader", " "), lambda own, other: F.when(own == other, own))
+    compared = salted_join(templates, leaders, ["leaf"], "forms", "form").withColumn("agreed", agreed)
+    similar = F.size(F.array_compact("agreed")) >= F.size("agreed") * similarity
+    template_id = F.xxhash64(F.when(similar, F.col("leader")).otherwise(F.col("template")))
+    template = F.when(similar, F.array_join("agreed", " ", WILDCARD)).otherwise(F.col("template"))
+    return store(compared.select("form", "uses", template_id.alias("template_id"), template.alias("template")))
 
 
 def _recurring(candidates: DataFrame, templates: DataFrame, min_documents: int, store: Store) -> DataFrame:
     """The lines whose template enough documents have, each with the `first` of those documents."""
     worded = templates.where(F.btrim("template", F.lit(f"{WILDCARD} ")) != "")
-    lines = salted_join(candidates.drop("line"), worded, ["form"], "uses", "row_key")
-    lines = store(lines.withColumn("template_id", F.xxhash64("template")))
+    lines = store(salted_join(candidates.drop("line"), worded, ["form"], "uses", "row_key"))
     holders = lines.groupBy("template_id", "doc_id", "row_key").agg(F.count("*").alias("lines"))
     counts = holders.groupBy("template_id").agg(
         F.count("*").alias("documents"),
@@ -111,7 +124,7 @@ def _recurring(candidates: DataFrame, templates: DataFrame, min_documents: int,
 
 
 def _cuts(recurring: DataFrame) -> DataFrame:
-    """Per document, its recurring lines and the tokens in those that it is the first to have."""
+    """Per document, its recurring lines in order. One is its `own` if it is the first to have the template."""
     is_first = F.col("first") == F.col("row_key")
     return recurring.groupBy("row_key").agg(
         F.sort_array(F.collect_set(F.struct("line_no", "n_tokens", is_first.alias("own"), "template"))).alias("cuts")
