@@ -35,9 +35,13 @@ def fit_tagger(labelled: DataFrame, max_texts: int = 20_000, max_bytes: int = 16
 
 
 def bootstrap_tagger(docs: DataFrame, max_texts: int = 500, max_bytes: int = 2 << 20, **training: int) -> CharTagger:
-    """Train without annotations, on invented values in the sentences of at most `max_texts` and `max_bytes`."""
-    sample = text_sample(docs.select(whole_text()), max_texts, max_bytes)
-    return CharTagger.fit(invented_examples(sorted(row.text for row in sample.collect())), **training)
+    """Train without annotations, on at most `max_texts` and `max_bytes` of the documents.
+
+    The labelled spans are those that the patterns find in them, and invented values put into their sentences.
+    """
+    texts = sorted(row.text for row in text_sample(docs.select(whole_text()), max_texts, max_bytes).collect())
+    found = [(text, spans) for text in texts if (spans := pattern_spans(text))]
+    return CharTagger.fit(found + invented_examples(texts), **training)
 
 
 def find_pii(docs: DataFrame, tagger: CharTagger, redact: bool = False) -> DataFrame:
