@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import micros_between
+from wickwork.operators.candles import tick_count
 from wickwork.operators.joins import lookup_join
 from wickwork.schemas import LOG_ORDER, SYMBOL_DAY, SYMBOL_MINUTE
 from wickwork.sources.scratch import materialize
@@ -31,7 +32,7 @@ def score_ticks(ticks: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame
     `anomaly_score` is the largest of the three distances and `strongest_signal` names it. A tick whose
     own time is unreadable has no latency to judge.
     """
-    normed = lookup_join(ticks, materialize(_price_norms(ticks), "norms"), SYMBOL_MINUTE, "left")
+    normed = lookup_join(ticks, materialize(_price_norms(ticks), "norms"), SYMBOL_MINUTE, "left", load="tick_count")
     normed = lookup_join(normed, _symbol_norms(ticks), ["symbol"], "left")
     scores = {
         f"{name}_score": (value - F.col(f"{name}_centre")) / F.greatest(f"{name}_spread", F.lit(_LEAST_SPREAD[name]))
@@ -75,13 +76,14 @@ def _price_norms(ticks: DataFrame) -> DataFrame:
     The spread is local, so that a turbulent spell is not mistaken for a run of faults.
     """
     quantiles = F.percentile_approx(_measures()["price"], _QUANTILES, _ACCURACY)
-    minutes = ticks.groupBy("window_start", *SYMBOL_DAY).agg(*_centre_and_spread("price", quantiles))
+    minutes = ticks.groupBy("window_start", *SYMBOL_DAY).agg(*_centre_and_spread("price", quantiles), tick_count())
     day = Window.partitionBy(*SYMBOL_DAY)
     nearby = day.orderBy("window_start").rowsBetween(-_NEIGHBOURING_MINUTES, _NEIGHBOURING_MINUTES)
     centres = F.sort_array(F.collect_list("price_centre").over(nearby))
     usual_move = F.percentile_approx(F.abs(F.col("price_centre") - F.col("going")), 0.5, _ACCURACY)
     return minutes.withColumn("going", F.get(centres, F.shiftright(F.size(centres), 1))).select(
         *SYMBOL_MINUTE,
+        "tick_count",
         F.col("going").alias("price_centre"),
         F.greatest(F.max("price_spread").over(nearby), usual_move.over(day)).alias("price_spread"),
     )
