@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, words_of
 from wickwork.llm import crf
+from wickwork.llm.blocks import deal, gather, shard_of
 from wickwork.llm.char_tagger import CharTagger, Span
 from wickwork.llm.text_cnn import TextCnn, Tokens
 from wickwork.llm.texts import Texts, slices
@@ -91,3 +92,12 @@ def test_the_classifiers_gradients_are_those_of_its_loss():
             place = (rows[at[0]], at[1]) if name == "embeddings" else at
             expected = slope(loss, model.weights[name], place)
             assert gradient[at] == pytest.approx(expected, rel=1e-3)
+
+
+@pytest.mark.parametrize("shards", [1, 3, 70_000])
+def test_blocks_of_any_size_give_their_entries_back(shards):
+    keys = np.random.default_rng(0).integers(-(2**63), 2**63, 2_000)
+    blocks = pa.concat_tables([deal(some, shards, some, some // 7) for some in (keys[:9], keys[9:], keys[:0])])
+    found, sevenths = gather(blocks, 2)
+    assert sorted(found) == sorted(keys) and (sevenths == found // 7).all()
+    assert (np.repeat(blocks["shard"].to_numpy(), blocks["entries"].to_numpy()) == shard_of(found, shards)).all()

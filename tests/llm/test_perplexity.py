@@ -11,12 +11,10 @@ from tests.comparison import rows_of, values_of
 from tests.llm.corpus import DOCUMENT_SCHEMA, by_id, documents, junk, odd_documents, prose, table, words_of
 from wickwork.llm import queries
 from wickwork.llm.kneser_ney import UNKNOWN_WORDS, TrigramModel
-from wickwork.llm.perplexity import PerplexitySettings, keep_fluent, score_quality
+from wickwork.llm.perplexity import keep_fluent, score_quality
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import workspace
 
-ONE_PASS = PerplexitySettings(passes=1)
-
 
 class TextbookModel:
     """Interpolated modified Kneser-Ney by its recursive definition."""
@@ -65,7 +63,7 @@ def test_shards_and_lanes_give_the_textbook_perplexity(spark):
     scored = documents(spark, texts).select(F.col("doc_id").alias("row_key"), "text")
     with workspace(spark, "test") as store:
         model = TrigramModel.fit(documents(spark, trusted), store, vocabulary_size=10_000, shard_words=900)
-        found = rows_of(model.log_perplexities(scored.union(scored).repartition(4), store, task_words=50))
+        found = rows_of(model.log_perplexities(scored.union(scored).repartition(4), store, task_words=50, passes=3))
     textbook = TextbookModel(trusted)
     assert model.shards > 5
     assert [words for _, words, _ in found] == [len(words_of(text)) for text in texts]
@@ -81,7 +79,7 @@ def test_each_language_has_its_own_limit(spark):
     unseen = [("plain", prose(900, 100)), (None, inflected(901)), ("plain", inflected(902)), ("rare", inflected(903))]
     unseen += [("plain", junk(seed)) for seed in range(4)]
     docs = table(spark, [(number, text, lang, "web", 0) for number, (lang, text) in enumerate(unseen)], DOCUMENT_SCHEMA)
-    assert by_id(score_quality(docs, trusted, ONE_PASS), "kept") == [True, True, False, True] + [False] * 4
+    assert by_id(score_quality(docs, trusted), "kept") == [True, True, False, True] + [False] * 4
 
 
 def test_the_query_agrees_with_labels_and_keeps_unlabelled_documents_as_often(spark, sample_dir):
@@ -94,10 +92,10 @@ def test_the_query_agrees_with_labels_and_keeps_unlabelled_documents_as_often(sp
 
 def test_without_trusted_text_all_odd_rows_with_words_are_kept(spark):
     docs = odd_documents(spark)
-    kept = keep_fluent(docs, documents(spark, []), ONE_PASS)
+    kept = keep_fluent(docs, documents(spark, []))
     assert kept.columns == docs.columns
     assert values_of(kept, "doc_id") == [None, None, 4, 5, 5, 6, 6, 7]
 
 
 def test_odd_rows_can_be_trusted_and_an_empty_table_scored(spark):
-    assert score_quality(documents(spark, []), odd_documents(spark), ONE_PASS).collect() == []
+    assert score_quality(documents(spark, []), odd_documents(spark)).collect() == []

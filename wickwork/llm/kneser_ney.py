@@ -6,18 +6,21 @@ shard, at a few bytes each. Only arrays with one entry per word of the bounded v
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wickwork.llm.texts import Texts, bounds_of, places, scramble, slices
+from wickwork.llm.blocks import BLOCKS, deal, gather, shard_of, to_blocks
+from wickwork.llm.texts import Texts, bounds_of, places, slices
+from wickwork.operators.joins import broadcast_if_small
 from wickwork.sources.scratch import Store
 
 START, END, UNKNOWN, FIRST_WORD = range(4)
@@ -25,8 +28,8 @@ WORD_BITS = 21
 # A word outside the vocabulary is taken as one of this many equally likely ones.
 UNKNOWN_WORDS = 2**24
 
-_BLOCKS = "shard int, entries long, block binary"
-_QUESTIONS = f"{_BLOCKS}, row_keys array<long>, per_row array<int>"
+_QUESTIONS = f"{BLOCKS}, asker long, row_key array<long>, trigrams array<long>"
+_SUMS = ("log_likelihood", "events", "ends")
 _SLICE_BYTES = 4 << 20
 # Logarithms are added as whole numbers, so that a sum doesn't depend on its order.
 _FIXED_POINT = 2**20
@@ -70,41 +73,54 @@ class TrigramModel:
         if not 0 < vocabulary_size <= 2**WORD_BITS - FIRST_WORD:
             raise ValueError(f"vocabulary_size must be from 1 to {2**WORD_BITS - FIRST_WORD}")
         texts = texts.select("text")
-        words = store(texts.mapInArrow(_count_words, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses")))
+        partial_counts = texts.mapInArrow(_count_words, "word long, uses long")
+        words = store(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
         commonest = words.where(F.col("uses") > 1).orderBy(F.desc("uses"), "word").limit(vocabulary_size)
         vocabulary = commonest.toArrow()["word"].to_numpy()
         shards = (words.agg(F.sum("uses")).first()[0] or 0) // shard_words + 1
 
-        counted = texts.mapInArrow(partial(_count_trigrams, vocabulary, shards), _BLOCKS)
-        merged = counted.groupBy("shard").applyInArrow(lambda blocks: _merge_counts(blocks, shards), _BLOCKS)
-        counts = store(merged.groupBy("shard").applyInArrow(lambda blocks: _add_bigrams(blocks, shards), _BLOCKS))
+        counted = texts.mapInArrow(partial(_count_trigrams, vocabulary, shards), BLOCKS)
+        merged = counted.groupBy("shard").applyInArrow(lambda blocks: _merge_counts(blocks, shards), BLOCKS)
+        counts = store(merged.groupBy("shard").applyInArrow(lambda blocks: _add_bigrams(blocks, shards), BLOCKS))
         return cls(vocabulary, _lower_orders(counts, FIRST_WORD + len(vocabulary)), counts, shards)
 
-    def log_perplexities(self, texts: DataFrame, store: Store, task_words: int) -> DataFrame:
+    def log_perplexities(self, texts: DataFrame, store: Store, task_words: int, passes: int = 1) -> DataFrame:
         """Per `row_key` of a `text`: `n_words`, and the natural `log_perplexity` of its words and its end.
 
         Trigrams are joined with the shard of their first two words. A shard that is asked about more than
         `task_words` of them is copied to as many lanes as that takes, so a common word pair overloads no task.
+        The shards are joined in `passes` turns, so that only a part of the trigrams is on disk at a time.
         """
         texts = texts.select("row_key", "text")
         loads = texts.mapInArrow(partial(_count_questions, self.vocabulary, self.shards), "shard int, entries long")
-        lanes = F.broadcast(store(loads.groupBy("shard").agg(F.ceil(F.sum("entries") / task_words).alias("lanes"))))
-        asked = texts.mapInArrow(partial(_ask, self.vocabulary, self.shards), _QUESTIONS)
+        lanes = store(loads.groupBy("shard").agg(F.ceil(F.sum("entries") / task_words).alias("lanes")))
+        edges = sorted({self.shards * turn // passes for turn in range(passes + 1)})
+        turns = [store(self._sums(texts, lanes, range(first, end))) for first, end in zip(edges, edges[1:])]
+        return reduce(DataFrame.union, turns).groupBy("row_key").agg(
+            (F.sum("events") / F.sum("ends") - 1).cast("long").alias("n_words"),
+            (-F.sum("log_likelihood") / F.sum("events") / _FIXED_POINT).alias("log_perplexity"),
+        )
 
-        def by_lane(blocks: DataFrame, lane: Column) -> GroupedData:
-            return blocks.join(lanes, "shard").withColumn("lane", lane).drop("lanes").groupBy("shard", "lane")
+    def _sums(self, texts: DataFrame, lanes: DataFrame, shards: range) -> DataFrame:
+        """The `_SUMS` of each text over some shards. The answers to one batch of texts are added up together."""
 
-        questions = by_lane(asked, F.pmod(F.xxhash64("row_keys"), F.col("lanes")))
-        counts = by_lane(self.counts, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        lower = self.lower
-        parts = questions.cogroup(counts).applyInArrow(
+        def by_lane(blocks: DataFrame, lane: Column) -> GroupedData:
+            placed = blocks.join(broadcast_if_small(lanes), "shard").withColumn("lane", lane)
+            return placed.drop("lanes").groupBy("shard", "lane")
+
+        asked = texts.mapInArrow(partial(_ask, self.vocabulary, self.shards, shards), _QUESTIONS)
+        questions = by_lane(asked, F.pmod(F.xxhash64("asker"), F.col("lanes")))
+        counts = self.counts.where(F.col("shard").between(shards[0], shards[-1]))
+        counts, lower = by_lane(counts, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))), self.lower
+        answers = questions.cogroup(counts).applyInArrow(
             lambda asking, counted: _answer(lower, asking, counted),
-            "row_key long, log_likelihood long, events long, ends long",
-        )
-        return parts.groupBy("row_key").agg(
-            (F.sum("events") / F.sum("ends") - 1).cast("long").alias("n_words"),
-            (-F.sum("log_likelihood") / F.sum("events") / _FIXED_POINT).alias("log_perplexity"),
+            f"asker long, {_schema(('row_key', *_SUMS), 'array<long>')}",
         )
+        return answers.groupBy("asker").applyInArrow(lambda parts: _add_up(parts), _schema(("row_key", *_SUMS)))
+
+
+def _schema(names: Iterable[str], kind: str = "long") -> str:
+    return ", ".join(f"{name} {kind}" for name in names)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,40 +153,7 @@ def _trigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.nda
     return trigrams[stream[:-2] != END], np.repeat(np.arange(len(counts)), counts + 2)
 
 
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (scramble(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-
-
-def _by_shard(keys: np.ndarray, shards: int) -> dict[int, np.ndarray]:
-    """The places of the keys that hash to each shard, in order."""
-    shard_of = _shard_of(keys, shards)
-    order = np.argsort(shard_of, kind="stable")
-    starts = np.flatnonzero(np.diff(shard_of[order], prepend=-1))
-    return dict(zip(shard_of[order[starts]].tolist(), np.split(order, starts[1:])))
-
-
-def _deal(shards: dict[int, np.ndarray], *columns: np.ndarray) -> pa.Table:
-    """One block per shard with its entries of some integer columns, laid out in planes of bytes to compress well."""
-    planes = (np.stack([column[at] for column in columns], axis=1).view(np.uint8).T for at in shards.values())
-    return pa.table({
-        "shard": pa.array(list(shards), pa.int32()),
-        "entries": pa.array(map(len, shards.values()), pa.int64()),
-        "block": pa.array((pa.compress(np.ravel(block), "zstd", asbytes=True) for block in planes), pa.binary()),
-    })
-
-
-def _gather(blocks: pa.Table | pa.RecordBatch, columns: int) -> np.ndarray:
-    """The columns that `_deal` put into some blocks."""
-    bounds = bounds_of(blocks["entries"].to_numpy())
-    values = np.empty((columns, bounds[-1], 8), np.uint8)
-    for block, start, end in zip(blocks["block"], bounds, bounds[1:]):
-        planes = np.frombuffer(pa.decompress(block.as_buffer(), 8 * columns * (end - start), "zstd"), np.uint8)
-        for byte, plane in enumerate(planes.reshape(columns, 8, -1).swapaxes(0, 1)):
-            values[:, start:end, byte] = plane
-    return values.view(np.int64)[:, :, 0]
-
-
-def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, the sum of the values of each, and which of them each entry has."""
     distinct, which = np.unique_inverse(keys)
     return distinct, np.bincount(which, values, len(distinct)).astype(values.dtype), which
@@ -181,12 +164,12 @@ def _count_trigrams(vocabulary: np.ndarray, shards: int, batches: Iterator[pa.Re
     for batch in slices(batches, _SLICE_BYTES):
         trigrams, _ = _trigrams(batch["text"], index)
         trigrams, counts = np.unique_counts(trigrams[trigrams & _WORD_MASK != START])
-        yield from _deal(_by_shard(trigrams, shards), trigrams, counts).to_batches()
+        yield from deal(trigrams, shards, trigrams, counts).to_batches()
 
 
 def _merge_counts(blocks: pa.Table, shards: int) -> pa.Table:
-    trigrams, counts, _ = _sums(*_gather(blocks, 2))
-    return _deal(_by_shard(trigrams & _PAIR_MASK, shards), trigrams, counts)
+    trigrams, counts, _ = _sum_by(*gather(blocks, 2))
+    return deal(trigrams & _PAIR_MASK, shards, trigrams, counts)
 
 
 def _add_bigrams(blocks: pa.Table, shards: int) -> pa.Table:
@@ -195,36 +178,35 @@ def _add_bigrams(blocks: pa.Table, shards: int) -> pa.Table:
     That count is the number of different words before a bigram, or its plain count if it opens a text.
     A bigram's entry is the trigram that ends in START, with a count of 0.
     """
-    trigrams, counts = _gather(blocks, 2)
+    trigrams, counts = gather(blocks, 2)
     pairs = trigrams & _PAIR_MASK
-    bigrams, continuations, which = _sums(pairs, np.where(pairs >> WORD_BITS == START, counts, 1))
+    bigrams, continuations, which = _sum_by(pairs, np.where(pairs >> WORD_BITS == START, counts, 1))
     keys = np.concatenate([trigrams, bigrams << WORD_BITS | START])
     counts = np.concatenate([counts, np.zeros_like(bigrams)])
     continuations = np.concatenate([continuations[which], continuations])
-    return _deal(_by_shard(keys >> WORD_BITS, shards), keys, counts, continuations)
+    return deal(keys >> WORD_BITS, shards, keys, counts, continuations)
 
 
 def _tally(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`_TALLIES` by word, but for the last two, which say how many bigrams and trigrams have each small count."""
     tallies = np.zeros((len(_TALLIES), size), np.int64)
     predecessors, total, *by_count, bigram_counts, trigram_counts = tallies
-    for batch in batches:
-        for row in range(len(batch)):
-            keys, counts, continuations = _gather(batch.slice(row, 1), 3)
-            bigrams, continuations = keys[counts == 0] >> WORD_BITS, continuations[counts == 0]
-            np.add.at(predecessors, bigrams & _WORD_MASK, 1)
-            np.add.at(total, bigrams >> WORD_BITS, continuations)
-            for count, tally in enumerate(by_count, 1):
-                np.add.at(tally, bigrams[np.minimum(continuations, 3) == count] >> WORD_BITS, 1)
-            np.add.at(bigram_counts, continuations[continuations <= 4], 1)
-            np.add.at(trigram_counts, counts[counts <= 4], 1)
+    for batch in slices(batches, column="block"):
+        keys, counts, continuations = gather(pa.table(batch), 3)
+        bigrams, continuations = keys[counts == 0] >> WORD_BITS, continuations[counts == 0]
+        np.add.at(predecessors, bigrams & _WORD_MASK, 1)
+        np.add.at(total, bigrams >> WORD_BITS, continuations)
+        for count, tally in enumerate(by_count, 1):
+            np.add.at(tally, bigrams[np.minimum(continuations, 3) == count] >> WORD_BITS, 1)
+        np.add.at(bigram_counts, continuations[continuations <= 4], 1)
+        np.add.at(trigram_counts, counts[counts <= 4], 1)
     used = np.flatnonzero(tallies.any(0))
     yield pa.record_batch({"number": used} | {name: tally[used] for name, tally in zip(_TALLIES, tallies)})
 
 
 def _lower_orders(counts: DataFrame, words: int) -> LowerOrders:
     size = max(words, 5)
-    partial_tallies = counts.mapInArrow(partial(_tally, size), ", ".join(f"{name} long" for name in ("number", *_TALLIES)))
+    partial_tallies = counts.mapInArrow(partial(_tally, size), _schema(("number", *_TALLIES)))
     summed = partial_tallies.groupBy("number").agg(*(F.sum(name).alias(name) for name in _TALLIES)).toArrow()
     tallies = np.zeros((len(_TALLIES), size), np.int64)
     tallies[:, summed["number"].to_numpy()] = [summed[name].to_numpy() for name in _TALLIES]
@@ -233,7 +215,8 @@ def _lower_orders(counts: DataFrame, words: int) -> LowerOrders:
 
     own = _discounted(predecessors, discounts(np.bincount(predecessors, minlength=5))) / max(predecessors.sum(), 1)
     backoff = np.where(totals > 0, bigram_discounts[1:] @ by_count / np.maximum(totals, 1), 1)
-    return LowerOrders(own + (1 - own.sum()) / words, np.maximum(totals, 1), backoff, bigram_discounts, trigram_discounts)
+    unigram = own + (1 - own.sum()) / words
+    return LowerOrders(unigram, np.maximum(totals, 1), backoff, bigram_discounts, trigram_discounts)
 
 
 def discounts(with_count: np.ndarray) -> np.ndarray:
@@ -258,44 +241,78 @@ def _count_questions(
 ) -> Iterator[pa.RecordBatch]:
     index = pd.Index(vocabulary)
     for batch in slices(batches):
-        entries = np.bincount(_shard_of(_trigrams(batch["text"], index)[0] >> WORD_BITS, shards))
+        entries = np.bincount(shard_of(_trigrams(batch["text"], index)[0] >> WORD_BITS, shards))
         yield pa.record_batch({"shard": np.flatnonzero(entries).astype(np.int32), "entries": entries[entries > 0]})
 
 
-def _ask(vocabulary: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(
+    vocabulary: np.ndarray, shards: int, wanted: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Blocks of the trigrams for some shards, each with the texts that they are from and their number per text."""
     index = pd.Index(vocabulary)
-    for batch in slices(batches, _SLICE_BYTES):
+    for asker, batch in enumerate(slices(batches, _SLICE_BYTES), TaskContext.get().partitionId() << 32):
         trigrams, owners = _trigrams(batch["text"], index)
-        dealt, row_keys = _by_shard(trigrams >> WORD_BITS, shards), batch["row_key"].to_numpy()
-        askers = [np.unique_counts(owners[at]) for at in dealt.values()]
-        blocks = _deal(dealt, trigrams).append_column("row_keys", [[row_keys[rows] for rows, _ in askers]])
-        yield from blocks.append_column("per_row", [[counts.astype(np.int32) for _, counts in askers]]).to_batches()
-
-
-def _answer(lower: LowerOrders, questions: pa.Table, counted: pa.Table) -> pa.Table:
-    """Sum by text what the shard of (u, v) knows of u v w: log P(v | u) + log P(w | u, v) - log P(w | v).
-
-    Over a whole text the bigram terms cancel out, so one lookup per word gives the interpolated likelihood.
-    """
-    keys, counts, continuations = _gather(counted, 3)
-    contexts, totals, which = _sums(keys >> WORD_BITS, counts)
-    freed = np.bincount(which, lower.trigram_discounts[np.minimum(counts, 3)], len(contexts))
-    backoff = np.where(totals > 0, freed / np.maximum(totals, 1), 1)
-    pair_counts = np.bincount(which, continuations * (counts == 0), len(contexts)).astype(np.int64)
-    own = _discounted(counts, lower.trigram_discounts) / np.maximum(totals, 1)[which]
-    gains = own / lower.bigram(keys >> WORD_BITS & _WORD_MASK, keys & _WORD_MASK, continuations)
-
-    # A miss is found at -1, where the value for an unseen n-gram is appended.
-    asked = _gather(questions, 1)[0]
-    context = pd.Index(contexts).get_indexer(asked >> WORD_BITS)
-    ratio = np.append(backoff, 1)[context] + np.append(gains, 0)[pd.Index(keys).get_indexer(asked)]
-    first, second = asked >> 2 * WORD_BITS, asked >> WORD_BITS & _WORD_MASK
-    bigram = np.where(second == START, 1, lower.bigram(first, second, np.append(pair_counts, 0)[context]))
-    bigram[second == UNKNOWN] /= UNKNOWN_WORDS
-    starts = bounds_of(pc.list_flatten(questions["per_row"]).to_numpy())[:-1]
-    return pa.table({
-        "row_key": pc.list_flatten(questions["row_keys"]).combine_chunks(),
-        "log_likelihood": np.add.reduceat(np.rint(np.log(ratio * bigram) * _FIXED_POINT).astype(np.int64), starts),
-        "events": np.add.reduceat(second != START, starts, dtype=np.int64),
-        "ends": np.add.reduceat(second == END, starts, dtype=np.int64),
-    })
+        targets = shard_of(trigrams >> WORD_BITS, shards)
+        due = np.flatnonzero((targets >= wanted.start) & (targets < wanted.stop))
+        due = due[np.argsort(targets[due], kind="stable")]
+        blocks = to_blocks(targets[due], trigrams[due])
+        runs = np.flatnonzero(np.diff(targets[due], prepend=-1) | np.diff(owners[due], prepend=-1))
+        per_block = np.searchsorted(runs, bounds_of(blocks["entries"].to_numpy()))
+        yield from pa.table({
+            **dict(zip(blocks.column_names, blocks.columns)),
+            "asker": np.full(len(blocks), asker),
+            "row_key": _lists(per_block, batch["row_key"].to_numpy()[owners[due[runs]]]),
+            "trigrams": _lists(per_block, np.diff(runs, append=len(due))),
+        }).to_batches()
+
+
+def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+class _Shard:
+    """One shard's counts, ready for lookups. A miss is found at -1, where the value for an unseen n-gram stands."""
+
+    def __init__(self, lower: LowerOrders, blocks: pa.Table):
+        keys, counts, continuations = gather(blocks, 3)
+        which, contexts = pd.factorize(keys >> WORD_BITS)
+        totals = np.bincount(which, counts)
+        freed = np.bincount(which, lower.trigram_discounts[np.minimum(counts, 3)])
+        own = _discounted(counts, lower.trigram_discounts) / np.maximum(totals, 1)[which]
+        self._lower, self._keys, self._contexts = lower, pd.Index(keys), pd.Index(contexts)
+        self._gains = np.append(own / lower.bigram(keys >> WORD_BITS & _WORD_MASK, keys & _WORD_MASK, continuations), 0)
+        self._backoff = np.append(np.where(totals > 0, freed / np.maximum(totals, 1), 1), 1)
+        self._pair_counts = np.append(np.bincount(which, continuations * (counts == 0)), 0).astype(np.int64)
+
+    def terms(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What each u v w adds to the `_SUMS`. To the likelihood: log P(v | u) + log P(w | u, v) - log P(w | v).
+
+        The shard of (u, v) knows all of that, and over a whole text the bigram terms cancel out. So one lookup
+        per word gives the interpolated likelihood.
+        """
+        first, second = trigrams >> 2 * WORD_BITS, trigrams >> WORD_BITS & _WORD_MASK
+        context = self._contexts.get_indexer(trigrams >> WORD_BITS)
+        ratio = self._backoff[context] + self._gains[self._keys.get_indexer(trigrams)]
+        bigram = np.where(second == START, 1, self._lower.bigram(first, second, self._pair_counts[context]))
+        bigram[second == UNKNOWN] /= UNKNOWN_WORDS
+        return np.rint(np.log(ratio * bigram) * _FIXED_POINT).astype(np.int64), second != START, second == END
+
+
+def _answer(lower: LowerOrders, questions: pa.Table, counts: pa.Table) -> pa.Table:
+    """For each block of questions, the `_SUMS` of each of its texts."""
+    if not len(questions):
+        return pa.table({"asker": questions["asker"], **dict.fromkeys(("row_key", *_SUMS), questions["row_key"])})
+    shard, answers = _Shard(lower, counts), []
+    for batch in slices(questions.to_batches(), column="block"):
+        starts = bounds_of(batch["trigrams"].flatten().to_numpy())[:-1]
+        per_block = bounds_of(batch["row_key"].value_lengths().to_numpy())
+        terms = shard.terms(gather(pa.table(batch), 1)[0])
+        sums = (_lists(per_block, np.add.reduceat(term, starts, dtype=np.int64)) for term in terms)
+        answers.append(pa.table({"asker": batch["asker"], "row_key": batch["row_key"], **dict(zip(_SUMS, sums))}))
+    return pa.concat_tables(answers)
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    parts = pa.table({name: pc.list_flatten(answers[name]) for name in ("row_key", *_SUMS)})
+    sums = parts.group_by("row_key", use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+    return sums.rename_columns(parts.column_names)

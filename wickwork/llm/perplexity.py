@@ -1,28 +1,32 @@
 """A quality filter that rejects documents which a language model of trusted text finds too surprising."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.columns import group_key, row_key, whole_text, without_rows
 from wickwork.llm.kneser_ney import TrigramModel
-from wickwork.operators.joins import lookup_join
+from wickwork.operators.joins import broadcast_if_small, lookup_join
 from wickwork.sources.scratch import materialize, workspace
 
 HELD_OUT_FOLDS = 5
 BINS_PER_NAT = 1000
+# A task looks up this many times the words that its shard has counted, which repays preparing the shard.
+QUESTIONS_PER_COUNT = 5
 
 
 @dataclass(frozen=True)
 class PerplexitySettings:
-    """How the limit on log-perplexity is set, and how the work is cut up, which changes no result.
+    """How the limit on log-perplexity is set, and how large the model's vocabulary and pieces are.
 
     The limit of a language is the `upper` quantile of its held-out trusted documents, plus `margin` times its
     distance from their `middle` quantile, plus `min_margin`. So it follows what good text looks like and rejects no
     fixed share. Languages with fewer than `min_documents` held out take the quantiles of all languages. Documents
-    of fewer than `steady_words` words scatter more: they set no limit, and theirs widens with the root of the shortfall.
+    of fewer than `steady_words` words scatter more: they set no limit, and theirs widens as they get shorter.
+
+    A task holds the counts of `shard_words` trusted words in about 200 bytes each. Larger shards make larger
+    blocks, which compress better, so raise that number for a large model as far as memory allows.
     """
 
     middle: float = 0.5
@@ -36,12 +40,13 @@ class PerplexitySettings:
     passes: int = 4
 
 
-def score_quality(docs: DataFrame, trusted: DataFrame, settings: PerplexitySettings = PerplexitySettings()) -> DataFrame:
+def score_quality(
+    docs: DataFrame, trusted: DataFrame, settings: PerplexitySettings = PerplexitySettings()
+) -> DataFrame:
     """Per document: `doc_id`, `row_key`, `lang`, `n_words`, `perplexity`, its `limit` and whether it is `kept`.
 
     A trigram model is trained on four fifths of `trusted` (`text`, `lang`). The rest is held out by a hash of the
-    text, so that copies stay on one side, and sets the limits. The corpus is scored in `passes` parts, one after
-    another, so that only a part of its trigrams is on disk at a time.
+    text, so that copies stay on one side, and sets the limits.
 
     A null text or one without words has a null perplexity and is rejected. Null is a language like any other.
     If no trusted document is held out, there is no limit and all documents with words are kept. Every row gets
@@ -56,9 +61,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame, settings: PerplexitySetti
 
     with workspace(spark, "language-model") as store:
         model = TrigramModel.fit(trusted.where(~held_out), store, settings.vocabulary_size, settings.shard_words)
-        parts = [texts.where(F.pmod("row_key", F.lit(settings.passes)) == number) for number in range(settings.passes)]
-        parts = [store(model.log_perplexities(part, store, 2 * settings.shard_words)) for part in parts]
-        scores = reduce(DataFrame.union, parts).hint("shuffle_hash")
+        scores = model.log_perplexities(texts, store, QUESTIONS_PER_COUNT * settings.shard_words, settings.passes)
+        scores = store(scores).hint("shuffle_hash")
         quantiles = store(_quantiles(yardstick.select("row_key", "lang").distinct().join(scores, "row_key"), settings))
         return materialize(_judged(corpus.drop("text").join(scores, "row_key"), quantiles, settings), "perplexities")
 
@@ -71,7 +75,7 @@ def keep_fluent(docs: DataFrame, trusted: DataFrame, settings: PerplexitySetting
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The `text` and `lang` of the documents that `labels` gives a `quality` of 1."""
     good = labels.where(F.col("quality") == 1).select("doc_id")
-    return lookup_join(docs.select("doc_id", "text", "lang"), good, ["doc_id"], "left_semi").drop("doc_id")
+    return docs.join(broadcast_if_small(good), "doc_id", "left_semi").select("text", "lang")
 
 
 def _language() -> Column:
@@ -92,7 +96,9 @@ def _quantiles(held_out: DataFrame, settings: PerplexitySettings) -> DataFrame:
         return F.min(F.when(F.col("up_to") >= share * F.col("documents"), F.col("bin"))) / BINS_PER_NAT
 
     enough = counted.where(F.col("language").isNull() | (F.col("documents") >= settings.min_documents))
-    return enough.groupBy("language").agg(quantile(settings.middle).alias("middle"), quantile(settings.upper).alias("upper"))
+    return enough.groupBy("language").agg(
+        quantile(settings.middle).alias("middle"), quantile(settings.upper).alias("upper")
+    )
 
 
 def _judged(scored: DataFrame, quantiles: DataFrame, settings: PerplexitySettings) -> DataFrame:

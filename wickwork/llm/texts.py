@@ -17,10 +17,12 @@ _FIRST_FACTOR, _SECOND_FACTOR = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D04
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into runs of about `max_bytes` of `text`, which bounds a task's working memory."""
+def slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into runs of about `max_bytes` of a column, which bounds a task's working memory."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + 1
+        sizes = pc.binary_length(batch[column]).to_numpy() + 1
         cuts = [*np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1)), len(batch)]
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
