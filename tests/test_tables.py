@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.builders import DAY, bronze_row, frame, tick
 from tests.comparison import rows_of, values_of
 from wickwork.session import session_settings, start_settings
-from wickwork.sources import scratch
-from wickwork.sources.files import write_parquet
+from wickwork.sources import scratch, tables
+from wickwork.sources.files import Location, write_parquet
 from wickwork.sources.tables import AppendTable, BronzeTable, DeltaTable, VersionedTable, open_bronze, read_table
 
 
@@ -88,6 +88,17 @@ def test_an_upsert_rewrites_only_its_partitions_and_only_once(spark, tmp_path):
     assert reopened.obsolete_folders() == [f"{tmp_path}/version=000000000001"]
 
 
+def test_a_table_of_many_versions_is_opened_without_listing_them(spark, tmp_path, monkeypatch, crash):
+    monkeypatch.setattr(tables, "VERSIONS_PER_MARK", 2)
+    table = VersionedTable(spark, str(tmp_path))
+    for number in range(1, 4):
+        table.replace(spark.range(number))
+    with crash(before="version="):
+        table.replace(spark.range(4))
+    monkeypatch.setattr(Location, "_matches", None)
+    assert read_table(spark, str(tmp_path)).count() == 3
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     one, other = VersionedTable(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path))
     one.replace(spark.range(1))

@@ -131,8 +131,9 @@ def test_a_send_reads_no_delivery_of_other_numbers(spark, awkward_dir, tmp_path)
 def test_a_redelivery_changes_neither_the_commit_nor_the_duplicates(spark, tmp_path):
     feed, output = Feed(tmp_path / "topic"), f"{tmp_path}/out"
     feed.send(*[tick(second) for second in range(9)], tick(0))
-    for redelivered in ([message(2, tick(2))], [message(9, tick(0)), message(3, tick(3))]):
-        feed.deliver(redelivered)
+    for _ in range(2):
+        feed.deliver([message(9, tick(0)), message(3, tick(3))])
+        feed.deliver([message(2, tick(2))])
         assert consume_events(spark, feed.topic, output, StreamRun(f"{tmp_path}/checkpoint")).count() == 9
         assert values_of(read_table(spark, f"{output}/offsets"), "next_offset") == [10]
         assert values_of(read_table(spark, f"{output}/duplicates"), "msg_offset") == [9]

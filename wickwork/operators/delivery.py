@@ -167,14 +167,14 @@ def _with_known_flag(
     return placed.select(*rows.columns, is_known.alias("known"))
 
 
-def other_positions(messages: DataFrame, known: DataFrame, position: Sequence[str]) -> DataFrame:
-    """The messages, once each, whose partition and offset no known row has in its `position` columns."""
-    return _with_known_flag(messages.distinct(), MESSAGE_POSITION, known, position).where("NOT known").drop("known")
+def other_positions(messages: DataFrame, known: DataFrame, position: Sequence[str] = MESSAGE_POSITION) -> DataFrame:
+    """The messages whose partition and offset no known row has in its `position` columns."""
+    return _with_known_flag(messages, MESSAGE_POSITION, known, position).where("NOT known").drop("known")
 
 
 def unlanded(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     """The messages, once each, at positions that no bronze row has."""
-    return other_positions(messages, bronze, BRONZE_POSITION)
+    return other_positions(messages.distinct(), bronze, BRONZE_POSITION)
 
 
 def recovery_report(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -50,6 +50,20 @@ class Location:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def last_number(self, prefix: str, known: int = 0) -> int:
+        """The number of the last of the entries `<prefix>1`, `<prefix>2` and so on, which have no gap; 0 without any.
+
+        It is found by doubling and halving a step from one that is `known` to be there, without listing the folder.
+        """
+        step, growing = 1, True
+        while step:
+            if (self / f"{prefix}{known + step}").exists():
+                known += step
+            else:
+                growing = False
+            step = step * 2 if growing else step // 2
+        return known
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -30,16 +30,9 @@ class PartitionedLog:
         return f"{self._folder.path}/{self._column}={value}/part={number}"
 
     def length(self, value: str) -> int:
-        """The number of a partition's last part, found by doubling and halving a step from the last one known."""
-        length, step, growing = self._lengths.get(value, 0), 1, True
-        while step:
-            if Location(self._folder.spark, self.part(value, length + step)).exists():
-                length += step
-            else:
-                growing = False
-            step = step * 2 if growing else step // 2
-        self._lengths[value] = length
-        return length
+        """The number of a partition's last part."""
+        self._lengths[value] = self.partition(value).last_number("part=", self._lengths.get(value, 0))
+        return self._lengths[value]
 
     def since(self, lengths: Mapping[str, int]) -> tuple[list[str], dict[str, int]]:
         """The parts added since the partitions had these lengths, and their lengths now."""

@@ -20,6 +20,9 @@ from wickwork.sources.scratch import cached, materialize
 
 _VERSION_FILE = "_version.json"
 _BASE_LINK = "_base"
+# A versioned table leaves a mark every so many versions, so that its latest is found without listing them all.
+_MARKS = "_marks"
+VERSIONS_PER_MARK = 64
 
 
 class AppendTable:
@@ -133,7 +136,7 @@ class VersionedTable:
         self.spark = spark
         self._folder = Location(spark, path)
         self._current = _Version(0, {}, partition_by, [], None)
-        if latest := self._folder.last_name("version=*"):
+        if latest := self._latest_name():
             self._open(latest)
 
     @property
@@ -166,7 +169,7 @@ class VersionedTable:
         `gather` is that of `write_parquet`.
         """
         number, partition_by = self._current.number + 1, self._current.partition_by
-        name = f"version={number:012d}"
+        name = _version_name(number)
         kept = sorted(set(self._current.folders) - set(self._folders_of(partitions)))
 
         def write(draft: Location) -> None:
@@ -179,6 +182,8 @@ class VersionedTable:
 
         if (self._folder / name).exists():
             raise FileExistsError(f"{self._folder.path} was changed by another job")
+        if number % VERSIONS_PER_MARK == 0:
+            (self._folder / f"{_MARKS}/{number // VERSIONS_PER_MARK}").create_once(lambda draft: draft.write_text(""))
         (self._folder / name).create_once(write)
         self._open(name)
 
@@ -209,9 +214,16 @@ class VersionedTable:
     def obsolete_folders(self) -> list[str]:
         """The earlier versions of which nothing counts any more, for a retention job to clear."""
         needed = {folder.partition("/")[0] for folder in self._current.folders}
-        earlier = [name for name in self._folder.names("version=*") if name < f"version={self._current.number:012d}"]
+        earlier = [name for name in self._folder.names("version=*") if name < _version_name(self._current.number)]
         return [f"{self._folder.path}/{name}" for name in earlier if name not in needed]
 
+    def _latest_name(self) -> str | None:
+        marks = (self._folder / _MARKS).last_number("")
+        if not marks:
+            return self._folder.last_name("version=*")
+        names = map(_version_name, range((marks + 1) * VERSIONS_PER_MARK - 1, 0, -1))
+        return next((name for name in names if (self._folder / name).exists()), None)
+
     def _open(self, name: str) -> None:
         self._current = _Version(**json.loads((self._folder / f"{name}/{_VERSION_FILE}").read_text()))
 
@@ -222,6 +234,10 @@ class VersionedTable:
         return [folder for folder in self._current.folders if folder.endswith(endings)]
 
 
+def _version_name(number: int) -> str:
+    return f"version={number:012d}"
+
+
 def linked_base(table: Location) -> str | None:
     """The table that an `AppendTable` began as a copy of, if any."""
     link = table / f"{_BASE_LINK}/path"
@@ -247,7 +263,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     if folder.is_folder():
         if is_delta(spark, path):
             return spark.read.load(path, "delta")
-        if folder.last_name("version=*"):
+        if (folder / _MARKS).exists() or folder.last_name("version=*"):
             return VersionedTable(spark, path).read()
         if folder.last_name(f"{{load=*,{_BASE_LINK}}}"):
             return AppendTable(spark, path).read(schema)

@@ -80,6 +80,7 @@ def consume_events(
 ) -> DataFrame:
     """Process every event once, however long after it a copy comes, and return the processed messages.
 
+    The stream starts at the group's committed offsets, and at the earliest where it has none.
     Payloads that are no JSON object are passed over, and all messages without an id count as one event.
     Under `output`, `log` gets a line per processed tick, and three tables are kept: `processed`, which
     is also the memory of ids seen, `duplicates` with every skipped message, and `offsets`. A position that is
@@ -88,7 +89,7 @@ def consume_events(
     processed = EventHistory(spark, f"{output}/processed")
     duplicates = AppendTable(spark, f"{output}/duplicates")
     offsets = GroupOffsets(AppendTable(spark, f"{output}/offsets"), group)
-    decoded = decode_payloads(topic.stream(spark)).select(*_PROCESSED_COLUMNS, "is_object")
+    decoded = decode_payloads(topic.stream(spark, offsets.starts())).select(*_PROCESSED_COLUMNS, "is_object")
 
     def handle(batch: DataFrame, load: str) -> None:
         with cached(batch):
@@ -98,11 +99,11 @@ def consume_events(
 
             spans = batch.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
             starts = offsets.starts()
-            skipped = other_positions(ticks.select(*MESSAGE_POSITION, "event_id"), fresh, MESSAGE_POSITION)
+            skipped = other_positions(ticks.select(*MESSAGE_POSITION, "event_id"), fresh).distinct()
             if any(first < starts.get(partition, first) for partition, first, _ in spans):
                 listed = duplicates.read(skipped.schema).where(from_offsets({span[0]: span[1] for span in spans}))
                 known = processed.near(ticks).select(*skipped.columns).union(listed)
-                skipped = other_positions(skipped, known, MESSAGE_POSITION)
+                skipped = other_positions(skipped, known)
             duplicates.append(skipped, load)
             offsets.commit({partition: last + 1 for partition, _, last in spans}, load)
 
