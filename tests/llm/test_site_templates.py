@@ -4,10 +4,13 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.comparison import rows_of
 from tests.llm.corpus import PAGE_SCHEMA, by_id, prose, table, with_clashing_columns
 from wickwork.llm import queries
+from wickwork.llm.html_tree import parse
 from wickwork.llm.site_templates import extract_main_text, main_text
 from wickwork.sources.dataset import Dataset
 
@@ -24,8 +27,13 @@ PAGES = {
     "Sale<div><div><h1>Title</h1>by me</div><p>a long text</div><div>first!</div>": "Title\n\nby me\n\na long text",
     "<p>cut off <a href='x": "cut off",
     "<div>" * 20_000 + "deep" + "<b>" * 20_000 + "</i>" * 20_000: "deep",
+    "&#" + "9" * 5_000 + ";": "\ufffd",
     "": "",
 }
+SCRAPS = [
+    *(f"<{slash}{tag}>" for slash in ("", "/") for tag in "a article b br div h1 li main nav p script td".split()),
+    *["<", ">", "<p class=", "'", "/", "<!--", "-->", "&amp", "word", " ", "\n"],
+]
 
 
 def unmarked(body: str, advert: str = "") -> str:
@@ -72,3 +80,11 @@ def test_odd_rows_each_get_a_result_and_an_empty_table_none(spark):
     expected = [(None, "", 0), *[(1, "😀", 1)] * 2, (2, long_text, len(long_text))]
     assert rows_of(result, "page_id", "text", "n_chars") == expected
     assert extract_main_text(table(spark, [], PAGE_SCHEMA)).collect() == []
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=30).map("".join))
+def test_any_tag_soup_gives_trimmed_blocks(page):
+    digests = [element.digest for element in parse(page)[1]]
+    text, _ = main_text(page, set(digests[::2]), set(digests[::4]))
+    assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))

@@ -5,7 +5,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.llm.corpus import PAGE_SCHEMA, table, with_clashing_columns
 from wickwork.llm import queries
-from wickwork.llm.url_filter import RULE_SCHEMA, judge_urls
+from wickwork.llm.url_filter import RULE_SCHEMA, judge_urls, listed_rules
 from wickwork.sources.dataset import Dataset
 
 BLOCKED = "https://spam.net/es/offer"
@@ -40,7 +40,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def rules(spark):
-    return table(spark, queries.URL_RULES, RULE_SCHEMA)
+    return listed_rules(spark, queries.URL_RULES)
 
 
 @pytest.fixture(scope="module")
@@ -80,4 +80,5 @@ def test_the_query_gives_what_trying_every_rule_does(spark, sample_dir):
 
 def test_empty_tables_block_nothing(spark, rules):
     assert judge_urls(table(spark, [], PAGE_SCHEMA), rules).collect() == []
-    assert judge_urls(table(spark, [(1, BLOCKED, "")], PAGE_SCHEMA), rules.limit(0)).first().verdict == "allow"
+    page = table(spark, [(1, BLOCKED, "")], PAGE_SCHEMA)
+    assert judge_urls(page, listed_rules(spark, [])).first().verdict == "allow"

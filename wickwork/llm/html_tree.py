@@ -25,6 +25,8 @@ _TOKEN = re.compile(
     rf"|<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?|(?P<sign><)",
     re.IGNORECASE | re.DOTALL,
 )
+# No character has such a number, and Python refuses to convert one of thousands of digits.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 
 Pieces = list[str | None]
 
@@ -68,7 +70,7 @@ def parse(html: str) -> tuple[Pieces, list[Element]]:
             if nearest in tags:
                 close(nearest)
 
-    for text, _, closing, tag, attributes, sign in _TOKEN.findall(html):
+    for text, _, closing, tag, attributes, sign in _TOKEN.findall(_ENDLESS_NUMBER.sub("\ufffd", html)):
         if text or sign:
             pieces.append(sign or unescape(text))
             if not pieces[-1].isspace():

@@ -17,7 +17,7 @@ from wickwork.llm.pii import bootstrap_tagger, find_pii
 from wickwork.llm.pii_patterns import KINDS
 from wickwork.llm.site_templates import extract_main_text
 from wickwork.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic
-from wickwork.llm.url_filter import RULE_SCHEMA, judge_urls
+from wickwork.llm.url_filter import judge_urls, listed_rules
 from wickwork.sources.dataset import Dataset
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -112,7 +112,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page allowed or blocked, by the rule for its URL or else by the rules for its aliases."""
-    return judge_urls(Dataset(spark, sf_dir).table("pages"), spark.createDataFrame(URL_RULES, RULE_SCHEMA))
+    return judge_urls(Dataset(spark, sf_dir).table("pages"), listed_rules(spark, URL_RULES))
 
 
 def line_quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Allow and block rules for URLs, with blocks carried along redirects and canonical links to a page's aliases."""
 
 import string
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.llm.components import component_roots
@@ -17,6 +18,12 @@ _INERT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
 _POINTER_TAG = r"(?i)<(?:link|meta)\s[^<>]*+>"
 
 
+def listed_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """Some rules, each a host, a path and an action, as a table."""
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules)).cast(f"array<struct<{RULE_SCHEMA}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """Give each page (`page_id`, `url`, `html`) its `host`, `path`, `rule`, `verdict`, `alias_group` and `blocked_by`.
 
