@@ -11,7 +11,8 @@ from tests.comparison import rows_of
 from tests.llm.corpus import PAGE_SCHEMA, by_id, prose, table, with_clashing_columns
 from wickwork.llm import queries
 from wickwork.llm.html_tree import parse
-from wickwork.llm.site_templates import extract_main_text, main_text
+from wickwork.llm.page_text import main_text
+from wickwork.llm.site_templates import extract_main_text
 from wickwork.sources.dataset import Dataset
 
 PAGES = {
@@ -25,6 +26,8 @@ PAGES = {
     "<main class=has-sidebar>text<section id=readerComments><article>first!</article></section></main>": "text",
     "<h1>Title</h1><p>teaser<article>text</article>": "Title\n\ntext",
     "Sale<div><div><h1>Title</h1>by me</div><p>a long text</div><div>first!</div>": "Title\n\nby me\n\na long text",
+    "<p>text<div><h3>2 Comments</h3><p>far longer than the text</div>": "text",
+    "<div class=content-sidebar><div class=post-header><h1>Title</h1></div>text</div>": "Title\n\ntext",
     "<p>cut off <a href='x": "cut off",
     "<div>" * 20_000 + "deep" + "<b>" * 20_000 + "</i>" * 20_000: "deep",
     "&#" + "9" * 5_000 + ";": "\ufffd",
@@ -59,7 +62,9 @@ def test_subtrees_go_where_they_recur_on_their_own_host(spark):
     for seed in range(10):
         quote = "<p>A famous quote" * (seed < 6)
         page = f"<article><h1>News {seed}</h1>{quote}<p>Tell your friends</article>"
-        cases.append(("http://news.org/", page, f"News {seed}" + "\n\nA famous quote" * (seed < 6)))
+        expected = f"News {seed}" + "\n\nA famous quote" * (seed < 6)
+        cases.append(("http://news.org/", page, expected))
+        cases.append(("http://blog.org/", unmarked(f"<p>News {seed}{quote}"), expected))
     pages = table(spark, [(number, url, page) for number, (url, page, _) in enumerate(cases)], PAGE_SCHEMA)
     assert by_id(extract_main_text(pages), "text") == [text for *_, text in cases]
 

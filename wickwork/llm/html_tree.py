@@ -31,12 +31,13 @@ _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 Pieces = list[str | None]
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """An element that encloses the pieces `start` to `end`. `digest` hashes its tags and text, but no attribute."""
 
     tag: str
     attributes: str
+    parent: "Element | None"
     start: int
     end: int = 0
     digest: int = 0
@@ -49,7 +50,7 @@ def parse(html: str) -> tuple[Pieces, list[Element]]:
     Comments, scripts and styles are skipped. As in a browser, missing end tags are implied and stray ones ignored.
     """
     pieces, elements = [], []
-    stack, open_tags = [Element("", "", 0)], Counter()
+    stack, open_tags = [Element("", "", None, 0)], Counter()
 
     def close(tag: str) -> None:
         while len(stack) > 1:
@@ -86,7 +87,7 @@ def parse(html: str) -> tuple[Pieces, list[Element]]:
             if tag in BLOCKS or tag == "br":
                 pieces.append(" " if tag == "br" else None)
             if not closing and tag not in VOID and (tag in BLOCKS or tag == "a" or not attributes.endswith("/")):
-                stack.append(Element(tag, attributes, len(pieces)))
+                stack.append(Element(tag, attributes, stack[-1], len(pieces)))
                 open_tags[tag] += 1
     close("")
     return pieces, elements

@@ -1,9 +1,7 @@
 """The main text of web pages, by deleting the subtrees that recur across the pages of a host."""
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import accumulate, groupby
 from operator import or_
 
 import pyarrow as pa
@@ -11,25 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.columns import whole_text
-from wickwork.llm.html_tree import BLOCKS, Element, Pieces, parse
+from wickwork.llm.html_tree import BLOCKS, parse
+from wickwork.llm.page_text import main_text
 from wickwork.llm.url_filter import url_host
 from wickwork.operators.joins import lookup_join
 from wickwork.sources.scratch import materialize, workspace
 
-# Tags, ARIA roles, and words in classes and ids, with which pages mark what is not their article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
-FURNITURE_NAMES = frozenset("""
-    ad ads advert adverts advertisement advertising alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu nav navbar navigation newsletter
-    notice pagination popup promo related share sidebar social sponsor sponsored subscribe widget
-""".split())
-
-_NAMING = re.compile(r"""(?i)(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_]")
-_HIDDEN = re.compile(r"""(?i)\shidden(?:\s*=|\s*$|\s+[\w-]+\s*=)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
-_MAIN_ROLE = re.compile(r"""(?i)\srole\s*=\s*["']?main\b""")
-
 
 def site_templates(pages: DataFrame, recurrence: Sequence[tuple[int, float]] = ((3, 0.3), (20, 0.01))) -> DataFrame:
     """The `subtree` hashes that recur on the pages of a `host`, with their number of `pages` and `share` of them.
@@ -57,13 +42,14 @@ def extract_main_text(
 ) -> DataFrame:
     """Per page: `page_id`, `url`, its main `text`, `n_chars`, and the `n_template_subtrees` deleted from it.
 
-    First the `templates` of the page's host are deleted, by default its `site_templates`. Inside the element that
-    a page marks as its article, a subtree must be on `article_pages` and `article_share` of the pages, since
-    articles quote and repeat each other. Then goes what counting can't find, on small hosts or because it is new
-    on every page: elements marked as menus, adverts, comments and the like, and whatever lies outside a marked
-    article. A page that marks none loses its blocks of links, and what lies outside the element with its top
-    heading and most of its text. A page of which nothing would be left is a copy of others, and keeps its
-    recurring subtrees.
+    First the `templates` of the page's host are deleted, by default its `site_templates`. Articles quote and
+    repeat each other, so inside a marked article or among a page's own paragraphs a subtree must be on
+    `article_pages` and `article_share` of the pages. A page of which nothing would be left is a copy of others,
+    and keeps its recurring subtrees.
+
+    Then goes what counting can't find, on small hosts or because it is new on every page: elements marked as
+    menus, adverts, comments and the like, and whatever lies outside a marked article. A page that marks none loses
+    its blocks of links, and what lies outside the element with its top heading and most of its text.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by an empty
     line. Null html gives an empty text. A page without a host has no templates. Every row counts as a page and
@@ -85,108 +71,6 @@ def extract_main_text(
     )
 
 
-def main_text(html: str, common: set[int], constant: set[int]) -> tuple[str, int]:
-    """A page's text without its host's subtrees and its marked furniture, and how many subtrees were deleted."""
-    pieces, elements = parse(html)
-    furniture = _furniture(elements)
-    unwanted = _covered(furniture, len(pieces))
-    articles = _articles([element for element in elements if unwanted.find(0, element.start, element.end) >= 0])
-    in_article = _covered(articles, len(pieces))
-    recurring = [
-        element
-        for element in elements
-        if element.digest in constant or element.digest in common and in_article.find(1, element.start, element.end) < 0
-    ]
-
-    def text_without(subtrees: list[Element]) -> str:
-        left = _blanked(pieces, _covered(subtrees + furniture, len(pieces)))
-        if articles:
-            return _joined(_blanked(left, (not inside for inside in in_article)))
-        return _joined(_around_title(_without_menus(left, elements), elements))
-
-    text = text_without(recurring)
-    return (text, len(recurring)) if text else (text_without([]), 0)
-
-
-def _blanked(pieces: Pieces, marks: Iterable[int]) -> Pieces:
-    """The pieces without the text of the marked ones. Blocks end where they did."""
-    return [piece and "" if marked else piece for piece, marked in zip(pieces, marks)]
-
-
-def _joined(pieces: Pieces) -> str:
-    blocks = ("".join(run).split() for is_break, run in groupby(pieces, lambda piece: piece is None) if not is_break)
-    return "\n\n".join(" ".join(words) for words in blocks if words)
-
-
-def _without_menus(pieces: Pieces, elements: list[Element]) -> Pieces:
-    """The pieces without the blocks of which half or more is links."""
-    linked, marks = _covered((element for element in elements if element.tag == "a"), len(pieces)), []
-    for _, block in groupby(zip(pieces, linked), lambda pair: pair[0] is None):
-        balance = [len((piece or "").strip()) * (1 if is_link else -1) for piece, is_link in block]
-        marks += [sum(balance) >= 0] * len(balance)
-    return _blanked(pieces, marks)
-
-
-def _around_title(pieces: Pieces, elements: list[Element]) -> Pieces:
-    """The smallest element with the top heading and most of the other text, or else the whole page."""
-    sizes = [0, *accumulate(len((piece or "").strip()) for piece in pieces)]
-
-    def size(element: Element) -> int:
-        return sizes[element.end] - sizes[element.start]
-
-    titles = [element for element in elements if element.tag == "h1" and size(element)]
-    if len(titles) == 1:
-        for element in elements:
-            if _holds(element, titles) and 2 * size(element) > sizes[-1] + size(titles[0]):
-                return pieces[element.start : element.end]
-    return pieces
-
-
-def _covered(elements: Iterable[Element], size: int) -> bytearray:
-    """1 for each piece of text inside any of the elements."""
-    marks, done = bytearray(size), 0
-    for start, end in sorted((element.start, element.end) for element in elements):
-        if end > done:
-            start, done = max(start, done), end
-            marks[start:end] = b"\1" * (end - start)
-    return marks
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or bool(element.attributes and _MAIN_ROLE.search(element.attributes))
-
-
-def _holds(outer: Element, inner: list[Element]) -> bool:
-    return any(outer.start <= element.start and element.end <= outer.end for element in inner)
-
-
-def _articles(elements: list[Element]) -> list[Element]:
-    """The articles with a top heading, or else the main element, or else all articles and the top headings."""
-    titles = [element for element in elements if element.tag == "h1"]
-    articles = [element for element in elements if element.tag == "article"]
-    titled = [article for article in articles if _holds(article, titles)]
-    return titled or [element for element in elements if _is_main(element)] or articles + (titles if articles else [])
-
-
-def _furniture(elements: list[Element]) -> list[Element]:
-    """The elements marked as no part of the article, but for those that wrap it or are the header with its title."""
-    titles = [element for element in elements if element.tag == "h1"]
-    landmarks = [e for e in elements if _is_main(e) or e.tag == "article" and _holds(e, titles)]
-    headlines = [title for title in titles if any(_holds(landmark, [title]) for landmark in landmarks)]
-    return [element for element in elements if _is_marked(element) and not _holds(element, landmarks + headlines)]
-
-
-def _is_marked(element: Element) -> bool:
-    if element.tag in FURNITURE_TAGS:
-        return True
-    if not element.attributes or element.tag in ("html", "body"):
-        return False
-    names = " ".join(_NAMING.findall(element.attributes)).split()
-    # A class such as `has-sidebar` describes the layout around the element.
-    words = {w.lower() for name in names if not _LAYOUT.search(name) for w in _NAME_WORD.findall(name)}
-    return not FURNITURE_NAMES.isdisjoint(words) or bool(_HIDDEN.search(element.attributes))
-
-
 def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes = [list({e.digest for e in parse(html.as_py())[1] if e.tag in BLOCKS}) for html in batch["html"]]
