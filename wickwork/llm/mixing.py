@@ -60,7 +60,9 @@ def _planned(sized: DataFrame, weights: DataFrame, budget: float, max_copies: in
     with workspace(sized.sparkSession, "mixing") as store:
         sizes = store(sized.groupBy("source_key", "size").agg(F.count("*").alias("documents")))
         sources = _solve_tilts(sizes, _targets(sizes, weights, budget, max_copies, store), max_copies, store)
-        sources = materialize(sources.select("source_key", "source_size", "target", "tilt"), "mix-sources")
+        # The last digits of a tilt depend on the order of summation, and shouldn't reach the rates.
+        tilt = F.col("tilt").cast("float").cast("double")
+        sources = materialize(sources.select("source_key", "source_size", "target", tilt), "mix-sources")
         classes = materialize(_extra_copies(_rated(sizes, sources, max_copies)), "mix-classes")
     return _rounded(lookup_join(_rated(sized, sources, max_copies), classes, _CLASS, "left"))
 
