@@ -160,13 +160,13 @@ def _open_tiles(members: DataFrame, block_size: Column, store: Store) -> DataFra
     pools = members.groupBy(*_POOL, "component_id").count().groupBy(*_POOL).agg(
         F.sum("count").alias("members"), F.max(F.struct("count", "component_id")).alias("main")
     )
-    unsettled = store(pools.where(F.col("members") > F.col("main.count")))
+    placed = salted_join(members, store(pools), _POOL, "members", "doc_id")
     loose_blocks = F.ceil((F.col("members") - F.col("main.count")) / block_size)
     main_blocks = F.ceil(F.col("main.count") / block_size)
     loose = F.col("component_id") != F.col("main.component_id")
     block = F.when(loose, _dealt(loose_blocks)).otherwise(loose_blocks + _dealt(main_blocks))
     partners = F.sequence(F.lit(0), loose_blocks + F.when(loose, main_blocks).otherwise(0) - 1)
-    paired = salted_join(members, unsettled, _POOL, "members", "doc_id").withColumn("partner", F.explode(partners))
+    paired = placed.where(loose_blocks > 0).withColumn("partner", F.explode(partners))
     tile = [F.least(block, "partner").alias("row"), F.greatest(block, "partner").alias("column")]
     return paired.select(*_POOL, "doc_id", "component_id", *tile)
 

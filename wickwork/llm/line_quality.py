@@ -136,8 +136,8 @@ def measure(column: pa.Array) -> tuple[dict[str, np.ndarray], Lines]:
     texts = Texts.of(column)
     words, lines, data = texts.words(), texts.lines(), texts.data
     hashes = words.hashes()
-    first_words = np.searchsorted(words.starts, np.append(lines.starts, len(data)))
     line_bounds = np.append(lines.starts, len(data))
+    first_words = np.searchsorted(words.starts, line_bounds)
 
     def bytes_per_line(marked: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(marked), line_bounds))

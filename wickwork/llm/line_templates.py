@@ -111,8 +111,8 @@ def _merged(templates: DataFrame, similarity: float, store: Store) -> DataFrame:
 
 def _recurring(candidates: DataFrame, templates: DataFrame, min_documents: int, store: Store) -> DataFrame:
     """The lines whose template enough documents have, each with the `first` of those documents."""
-    worded = templates.where(F.btrim("template", F.lit(f"{WILDCARD} ")) != "")
-    lines = store(salted_join(candidates.drop("line"), worded, ["form"], "uses", "row_key"))
+    worded = F.btrim("template", F.lit(f"{WILDCARD} ")) != ""
+    lines = store(salted_join(candidates.drop("line"), templates, ["form"], "uses", "row_key").where(worded))
     holders = lines.groupBy("template_id", "doc_id", "row_key").agg(F.count("*").alias("lines"))
     counts = holders.groupBy("template_id").agg(
         F.count("*").alias("documents"),

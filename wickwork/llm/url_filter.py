@@ -141,12 +141,13 @@ def _with_rules(urls: DataFrame, rules: DataFrame, store: Store) -> DataFrame:
 
 
 def _verdicts(addresses: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
+    """Add each address's `alias_group`, the rule that it is `blocked_by`, be it an alias's, and its `verdict`."""
     group = F.coalesce("root", F.nullif("node", F.lit("")))
     grouped = store(addresses.join(roots, "node", "left").withColumn("alias_group", group))
     own_block = F.when(F.col("action") == "block", F.col("rule"))
     groups = grouped.groupBy("alias_group").agg(F.min(own_block).alias("inherited"), F.count("*").alias("members"))
-    blocked = store(groups.where(F.col("inherited").isNotNull()))
+    shared = store(groups.where(F.col("members") > 1))
     blocked_by = F.when(F.col("action").isNull(), F.col("inherited")).otherwise(own_block)
-    return salted_join(grouped, blocked, ["alias_group"], "members", "node", "left").withColumns(
+    return salted_join(grouped, shared, ["alias_group"], "members", "node", "left").withColumns(
         {"blocked_by": blocked_by, "verdict": F.when(blocked_by.isNull(), "allow").otherwise("block")}
     )
