@@ -260,6 +260,14 @@ def test_guarded_alerts_account_for_every_tick_across_stops(spark, feed, run, ou
     assert values_of(candles.where("alert"), "window_start") == [at(0)]
 
 
+def test_a_stopped_replay_goes_on_with_the_hour_that_it_was_in(spark, feed, output, crash):
+    feed.deliver(message(hour, tick(3_600 * hour), sent=3_600 * hour) for hour in range(4))
+    with crash(before="/output/candles/", skip=2):
+        GuardedAlerts(spark, output).replay(feed.topic.read(spark))
+    candles = GuardedAlerts(spark, output).replay(feed.topic.read(spark))
+    assert rows_of(candles, "window_start", "tick_count") == [(at(3_600 * hour), 1) for hour in range(3)]
+
+
 def test_a_follower_finds_new_loads_of_any_date_without_listing_the_old(spark, tmp_path, monkeypatch):
     table, seen = BronzeTable(spark, f"{tmp_path}/bronze"), []
     run = StreamRun(f"{tmp_path}/checkpoint", continuous=True, interval="0 seconds")
