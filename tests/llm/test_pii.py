@@ -85,6 +85,7 @@ def test_the_tagger_adds_spellings_that_patterns_miss(spark, tagger):
         "4111.1111.1111.1111": "<CARD>",
         "4111 1111 1111 1112": "4111 1111 1111 1112",
         "2025-03-04": "2025-03-04",
+        "e3002025550147f1": "e3002025550147f1",
     }
     result = find_pii(documents(spark, [f"😀 bade fiba {value} gole kaba" for value in values]), tagger, redact=True)
     assert by_id(result, "text") == [f"😀 bade fiba {mark} gole kaba" for mark in values.values()]

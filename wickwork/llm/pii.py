@@ -19,6 +19,7 @@ from wickwork.llm.training import text_sample
 SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
 _ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
+_INSIDE_WORD = re.compile("(?<=[A-Za-z0-9])[A-Za-z0-9]")
 _SPELLED_ADDRESS = re.compile(r"(?i)(@|[\[(]at[\])]) ?[\w-]++ ?(\.|[\[(]dot[\])] ?)\w")
 
 
@@ -48,7 +49,7 @@ def find_pii(docs: DataFrame, tagger: CharTagger, redact: bool = False) -> DataF
     """Per row: `doc_id` and the `spans` of its whole text, by kind and start; with `redact`, the masked `text` too.
 
     Positions are code points, with the end excluded. Spans found `by_pattern` always stay. One of the tagger's is
-    added if it passes its kind's check, such as that of a card's last digit, and overlaps none of them.
+    added if it passes its kind's check, such as a card's last digit, and cuts no word and none of those spans.
     A null text counts as empty and has no spans. Ids may be null or repeated, and other columns are ignored.
     """
     texts = docs.select("doc_id", whole_text())
@@ -67,13 +68,15 @@ def redacted(text: str, spans: Sequence[Span]) -> str:
 
 
 def _added(text: str, base: Sequence[Span], tagged: Sequence[Span]) -> list[Span]:
-    def plausible(kind: str, value: str) -> bool:
-        return bool(_SPELLED_ADDRESS.search(value)) if kind == "email" else is_valid(kind, value)
+    def plausible(kind: str, start: int, end: int) -> bool:
+        if _INSIDE_WORD.match(text, start) or _INSIDE_WORD.match(text, end):
+            return False
+        return bool(_SPELLED_ADDRESS.search(text[start:end])) if kind == "email" else is_valid(kind, text[start:end])
 
     taken = np.zeros(len(text), bool)
     for _, start, end in base:
         taken[start:end] = True
-    return [s for s in tagged if not taken[s.start : s.end].any() and plausible(s.kind, text[s.start : s.end])]
+    return [span for span in tagged if not taken[span.start : span.end].any() and plausible(*span)]
 
 
 def _find(tagger: CharTagger, redact: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
