@@ -6,7 +6,7 @@ shard, at a few bytes each. Only arrays with one entry per word of the bounded v
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -28,9 +28,15 @@ WORD_BITS = 21
 # A word outside the vocabulary is taken as one of this many equally likely ones.
 UNKNOWN_WORDS = 2**24
 
-_QUESTIONS = f"{BLOCKS}, asker long, row_key array<long>, trigrams array<long>"
+# An asker is a batch of texts. Its blocks name the texts by their `rows` in it, and only the first has their keys.
+_NUMBERED = f"{BLOCKS}, asker long, row_keys array<long>"
+_QUESTIONS = f"{_NUMBERED}, rows array<int>, trigrams array<int>"
+_ANSWERS = (
+    "asker long, row_keys array<long>, rows array<int>, log_likelihood array<long>, events array<int>, ends array<int>"
+)
+_LEAST_SHARDS_PER_TURN = 4
 _SUMS = ("log_likelihood", "events", "ends")
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 # Logarithms are added as whole numbers, so that a sum doesn't depend on its order.
 _FIXED_POINT = 2**20
 _WORD_MASK = (1 << WORD_BITS) - 1
@@ -56,10 +62,10 @@ class LowerOrders:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The hashes of the words in `vocabulary`, the lower orders, and the `counts` in blocks by shard."""
+    """The hashes of the words in `vocabulary`, the fields of the `LowerOrders`, and the `counts` in blocks by shard."""
 
-    vocabulary: np.ndarray
-    lower: LowerOrders
+    vocabulary: Broadcast[np.ndarray]
+    lower: Broadcast[dict[str, np.ndarray]]
     counts: DataFrame
     shards: int
 
@@ -76,51 +82,53 @@ class TrigramModel:
         partial_counts = texts.mapInArrow(_count_words, "word long, uses long")
         words = store(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
         commonest = words.where(F.col("uses") > 1).orderBy(F.desc("uses"), "word").limit(vocabulary_size)
-        vocabulary = commonest.toArrow()["word"].to_numpy()
+        broadcast = texts.sparkSession.sparkContext.broadcast
+        vocabulary = broadcast(commonest.toArrow()["word"].to_numpy())
         shards = (words.agg(F.sum("uses")).first()[0] or 0) // shard_words + 1
 
         counted = texts.mapInArrow(partial(_count_trigrams, vocabulary, shards), BLOCKS)
         merged = counted.groupBy("shard").applyInArrow(lambda blocks: _merge_counts(blocks, shards), BLOCKS)
         counts = store(merged.groupBy("shard").applyInArrow(lambda blocks: _add_bigrams(blocks, shards), BLOCKS))
-        return cls(vocabulary, _lower_orders(counts, FIRST_WORD + len(vocabulary)), counts, shards)
+        lower = _lower_orders(counts, FIRST_WORD + len(vocabulary.value))
+        return cls(vocabulary, broadcast(vars(lower)), counts, shards)
 
     def log_perplexities(self, texts: DataFrame, store: Store, task_words: int, passes: int = 1) -> DataFrame:
         """Per `row_key` of a `text`: `n_words`, and the natural `log_perplexity` of its words and its end.
 
         Trigrams are joined with the shard of their first two words. A shard that is asked about more than
         `task_words` of them is copied to as many lanes as that takes, so a common word pair overloads no task.
-        The shards are joined in `passes` turns, so that only a part of the trigrams is on disk at a time.
+        The texts are stored as word numbers, and joined with the shards in up to `passes` turns, so that only a
+        part of their trigrams is on disk at a time.
         """
-        texts = texts.select("row_key", "text")
-        loads = texts.mapInArrow(partial(_count_questions, self.vocabulary, self.shards), "shard int, entries long")
+        numbered = store(texts.select("row_key", "text").mapInArrow(partial(_number, self.vocabulary), _NUMBERED))
+        loads = numbered.mapInArrow(partial(_count_questions, self.shards), "shard int, entries long")
         lanes = store(loads.groupBy("shard").agg(F.ceil(F.sum("entries") / task_words).alias("lanes")))
-        edges = sorted({self.shards * turn // passes for turn in range(passes + 1)})
-        turns = [store(self._sums(texts, lanes, range(first, end))) for first, end in zip(edges, edges[1:])]
+        step = max(-(-self.shards // passes), _LEAST_SHARDS_PER_TURN)
+        turns = [store(self._sums(numbered, lanes, range(at, at + step))) for at in range(0, self.shards, step)]
         return reduce(DataFrame.union, turns).groupBy("row_key").agg(
             (F.sum("events") / F.sum("ends") - 1).cast("long").alias("n_words"),
             (-F.sum("log_likelihood") / F.sum("events") / _FIXED_POINT).alias("log_perplexity"),
         )
 
-    def _sums(self, texts: DataFrame, lanes: DataFrame, shards: range) -> DataFrame:
+    def _sums(self, numbered: DataFrame, lanes: DataFrame, shards: range) -> DataFrame:
         """The `_SUMS` of each text over some shards. The answers to one batch of texts are added up together."""
 
         def by_lane(blocks: DataFrame, lane: Column) -> GroupedData:
             placed = blocks.join(broadcast_if_small(lanes), "shard").withColumn("lane", lane)
             return placed.drop("lanes").groupBy("shard", "lane")
 
-        asked = texts.mapInArrow(partial(_ask, self.vocabulary, self.shards, shards), _QUESTIONS)
+        asked = numbered.mapInArrow(partial(_ask, self.shards, shards), _QUESTIONS)
         questions = by_lane(asked, F.pmod(F.xxhash64("asker"), F.col("lanes")))
         counts = self.counts.where(F.col("shard").between(shards[0], shards[-1]))
         counts, lower = by_lane(counts, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))), self.lower
         answers = questions.cogroup(counts).applyInArrow(
-            lambda asking, counted: _answer(lower, asking, counted),
-            f"asker long, {_schema(('row_key', *_SUMS), 'array<long>')}",
+            lambda asking, counted: _answer(LowerOrders(**lower.value), asking, counted), _ANSWERS
         )
-        return answers.groupBy("asker").applyInArrow(lambda parts: _add_up(parts), _schema(("row_key", *_SUMS)))
+        return answers.groupBy("asker").applyInArrow(lambda parts: _add_up(parts), _longs("row_key", *_SUMS))
 
 
-def _schema(names: Iterable[str], kind: str = "long") -> str:
-    return ", ".join(f"{name} {kind}" for name in names)
+def _longs(*names: str) -> str:
+    return ", ".join(f"{name} long" for name in names)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,15 +150,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique_counts(_tokens(batch["text"])[0])), ["word", "uses"])
 
 
-def _trigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The trigrams of each text written as START START words END START, and the text that each is from."""
+def _stream(texts: pa.Array, vocabulary: pd.Index) -> np.ndarray:
+    """The word numbers of some texts end to end, each written as START START words END."""
     hashes, counts = _tokens(texts)
     bounds = bounds_of(counts + 3)
     stream = np.full(bounds[-1] + 2, START)
     stream[np.repeat(bounds[:-1] + 2, counts) + places(counts)] = vocabulary.get_indexer(hashes) + FIRST_WORD
     stream[bounds[1:] - 1] = END
-    trigrams = (stream[:-2] << WORD_BITS | stream[1:-1]) << WORD_BITS | stream[2:]
-    return trigrams[stream[:-2] != END], np.repeat(np.arange(len(counts)), counts + 2)
+    return stream
+
+
+def _trigrams(stream: np.ndarray) -> np.ndarray:
+    """A stream's trigrams. Those of a text go from START START and its first word to its last word, END START."""
+    return ((stream[:-2] << WORD_BITS | stream[1:-1]) << WORD_BITS | stream[2:])[stream[:-2] != END]
 
 
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,10 +171,10 @@ def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(which, values, len(distinct)).astype(values.dtype), which
 
 
-def _count_trigrams(vocabulary: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(vocabulary)
+def _count_trigrams(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    index = pd.Index(vocabulary.value)
     for batch in slices(batches, _SLICE_BYTES):
-        trigrams, _ = _trigrams(batch["text"], index)
+        trigrams = _trigrams(_stream(batch["text"], index))
         trigrams, counts = np.unique_counts(trigrams[trigrams & _WORD_MASK != START])
         yield from deal(trigrams, shards, trigrams, counts).to_batches()
 
@@ -206,7 +218,7 @@ def _tally(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _lower_orders(counts: DataFrame, words: int) -> LowerOrders:
     size = max(words, 5)
-    partial_tallies = counts.mapInArrow(partial(_tally, size), _schema(("number", *_TALLIES)))
+    partial_tallies = counts.mapInArrow(partial(_tally, size), _longs("number", *_TALLIES))
     summed = partial_tallies.groupBy("number").agg(*(F.sum(name).alias(name) for name in _TALLIES)).toArrow()
     tallies = np.zeros((len(_TALLIES), size), np.int64)
     tallies[:, summed["number"].to_numpy()] = [summed[name].to_numpy() for name in _TALLIES]
@@ -236,33 +248,45 @@ def _discounted(counts: np.ndarray, taken: np.ndarray) -> np.ndarray:
     return counts - taken[np.minimum(counts, 3)]
 
 
-def _count_questions(
-    vocabulary: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(vocabulary)
-    for batch in slices(batches):
-        entries = np.bincount(shard_of(_trigrams(batch["text"], index)[0] >> WORD_BITS, shards))
+def _number(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per asker, with the keys of its texts and a block of their stream."""
+    index = pd.Index(vocabulary.value)
+    for asker, batch in enumerate(slices(batches, _SLICE_BYTES), TaskContext.get().partitionId() << 32):
+        stream = _stream(batch["text"], index)
+        block = to_blocks(np.zeros(len(stream), np.uint8), stream).append_column("asker", [[asker]])
+        yield from block.append_column("row_keys", [[batch["row_key"].to_numpy()]]).to_batches()
+
+
+def _askers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each row that `_number` made, with its trigrams."""
+    for batch in batches:
+        for row in (batch.slice(at, 1) for at in range(len(batch))):
+            yield row, _trigrams(gather(pa.table(row), 1)[0])
+
+
+def _count_questions(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, trigrams in _askers(batches):
+        entries = np.bincount(shard_of(trigrams >> WORD_BITS, shards))
         yield pa.record_batch({"shard": np.flatnonzero(entries).astype(np.int32), "entries": entries[entries > 0]})
 
 
-def _ask(
-    vocabulary: np.ndarray, shards: int, wanted: range, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _ask(shards: int, wanted: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of the trigrams for some shards, each with the texts that they are from and their number per text."""
-    index = pd.Index(vocabulary)
-    for asker, batch in enumerate(slices(batches, _SLICE_BYTES), TaskContext.get().partitionId() << 32):
-        trigrams, owners = _trigrams(batch["text"], index)
+    for row, trigrams in _askers(batches):
         targets = shard_of(trigrams >> WORD_BITS, shards)
         due = np.flatnonzero((targets >= wanted.start) & (targets < wanted.stop))
-        due = due[np.argsort(targets[due], kind="stable")]
-        blocks = to_blocks(targets[due], trigrams[due])
-        runs = np.flatnonzero(np.diff(targets[due], prepend=-1) | np.diff(owners[due], prepend=-1))
+        openings = np.flatnonzero(trigrams >> WORD_BITS == START)
+        owners, order = np.searchsorted(openings, due, "right") - 1, np.argsort(targets[due], kind="stable")
+        targets, owners = targets[due[order]], owners[order]
+        blocks = to_blocks(targets, trigrams[due[order]])
+        runs = np.flatnonzero(np.diff(targets, prepend=-1) | np.diff(owners, prepend=-1))
         per_block = np.searchsorted(runs, bounds_of(blocks["entries"].to_numpy()))
         yield from pa.table({
             **dict(zip(blocks.column_names, blocks.columns)),
-            "asker": np.full(len(blocks), asker),
-            "row_key": _lists(per_block, batch["row_key"].to_numpy()[owners[due[runs]]]),
-            "trigrams": _lists(per_block, np.diff(runs, append=len(due))),
+            "asker": np.repeat(row["asker"].to_numpy(), len(blocks)),
+            "row_keys": _lists(np.sign(per_block) * len(openings), row["row_keys"].flatten()),
+            "rows": _lists(per_block, owners[runs].astype(np.int32)),
+            "trigrams": _lists(per_block, np.diff(runs, append=len(due)).astype(np.int32)),
         }).to_batches()
 
 
@@ -295,24 +319,25 @@ class _Shard:
         ratio = self._backoff[context] + self._gains[self._keys.get_indexer(trigrams)]
         bigram = np.where(second == START, 1, self._lower.bigram(first, second, self._pair_counts[context]))
         bigram[second == UNKNOWN] /= UNKNOWN_WORDS
-        return np.rint(np.log(ratio * bigram) * _FIXED_POINT).astype(np.int64), second != START, second == END
+        likelihood = np.rint(np.log(ratio * bigram) * _FIXED_POINT).astype(np.int64)
+        return likelihood, (second != START).astype(np.int32), (second == END).astype(np.int32)
 
 
 def _answer(lower: LowerOrders, questions: pa.Table, counts: pa.Table) -> pa.Table:
     """For each block of questions, the `_SUMS` of each of its texts."""
-    if not len(questions):
-        return pa.table({"asker": questions["asker"], **dict.fromkeys(("row_key", *_SUMS), questions["row_key"])})
     shard, answers = _Shard(lower, counts), []
-    for batch in slices(questions.to_batches(), column="block"):
-        starts = bounds_of(batch["trigrams"].flatten().to_numpy())[:-1]
-        per_block = bounds_of(batch["row_key"].value_lengths().to_numpy())
-        terms = shard.terms(gather(pa.table(batch), 1)[0])
-        sums = (_lists(per_block, np.add.reduceat(term, starts, dtype=np.int64)) for term in terms)
-        answers.append(pa.table({"asker": batch["asker"], "row_key": batch["row_key"], **dict(zip(_SUMS, sums))}))
+    for blocks in [pa.table(batch) for batch in slices(questions.to_batches(), column="block")] or [questions]:
+        starts = bounds_of(pc.list_flatten(blocks["trigrams"]).to_numpy())[:-1]
+        per_block = bounds_of(pc.list_value_length(blocks["rows"]).to_numpy())
+        answer = blocks.select(["asker", "row_keys", "rows"])
+        for name, term in zip(_SUMS, shard.terms(gather(blocks, 1)[0])):
+            answer = answer.append_column(name, _lists(per_block, np.add.reduceat(term, starts, dtype=term.dtype)))
+        answers.append(answer)
     return pa.concat_tables(answers)
 
 
 def _add_up(answers: pa.Table) -> pa.Table:
-    parts = pa.table({name: pc.list_flatten(answers[name]) for name in ("row_key", *_SUMS)})
-    sums = parts.group_by("row_key", use_threads=False).aggregate([(name, "sum") for name in _SUMS])
-    return sums.rename_columns(parts.column_names)
+    parts = pa.table({name: pc.list_flatten(answers[name]) for name in ("rows", *_SUMS)})
+    sums = parts.group_by("rows", use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+    row_keys = pc.list_flatten(answers["row_keys"]).take(sums["rows"])
+    return pa.table({"row_key": row_keys, **{name: sums[f"{name}_sum"] for name in _SUMS}})

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wickwork.llm.columns import group_key, row_key, whole_text, without_rows
 from wickwork.llm.kneser_ney import TrigramModel
-from wickwork.operators.joins import broadcast_if_small, lookup_join
+from wickwork.llm.texts import SMALL_BATCHES
+from wickwork.operators.joins import BROADCAST_LIMIT_BYTES, estimated_bytes, lookup_join
+from wickwork.session import session_settings
 from wickwork.sources.scratch import materialize, workspace
 
 HELD_OUT_FOLDS = 5
@@ -36,8 +38,8 @@ class PerplexitySettings:
     min_documents: int = 20
     steady_words: int = 50
     vocabulary_size: int = 250_000
-    shard_words: int = 1_000_000
-    passes: int = 4
+    shard_words: int = 500_000
+    passes: int = 9
 
 
 def score_quality(
@@ -59,7 +61,7 @@ def score_quality(
     yardstick = trusted.where(held_out).withColumn("row_key", F.xxhash64(F.lit("held out"), "lang", "text"))
     texts = corpus.select("row_key", "text").union(yardstick.select("row_key", "text"))
 
-    with workspace(spark, "language-model") as store:
+    with workspace(spark, "language-model") as store, session_settings(spark, SMALL_BATCHES):
         model = TrigramModel.fit(trusted.where(~held_out), store, settings.vocabulary_size, settings.shard_words)
         scores = model.log_perplexities(texts, store, QUESTIONS_PER_COUNT * settings.shard_words, settings.passes)
         scores = store(scores).hint("shuffle_hash")
@@ -75,7 +77,10 @@ def keep_fluent(docs: DataFrame, trusted: DataFrame, settings: PerplexitySetting
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The `text` and `lang` of the documents that `labels` gives a `quality` of 1."""
     good = labels.where(F.col("quality") == 1).select("doc_id")
-    return docs.join(broadcast_if_small(good), "doc_id", "left_semi").select("text", "lang")
+    if estimated_bytes(good) <= BROADCAST_LIMIT_BYTES:
+        return docs.join(F.broadcast(good), "doc_id", "left_semi").select("text", "lang")
+    # The result is read several times, and shouldn't shuffle the corpus each time.
+    return materialize(docs.join(good, "doc_id", "left_semi").select("text", "lang"), "trusted")
 
 
 def _language() -> Column:

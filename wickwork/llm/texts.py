@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+# Session settings for jobs that need their workers' memory for more than the batch that Spark hands them.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2000000"}
 
 # The increment and the multipliers of SplitMix64.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
