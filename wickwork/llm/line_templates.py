@@ -52,8 +52,10 @@ def drop_template_lines(
 
 
 def _spaced_lines(text: str) -> Column:
-    """A text's lines with single spaces between their tokens."""
-    return F.split(F.regexp_replace(text, r"[\t\x0B\f\r ]{2,}|[\t\x0B\f\r]", " "), "\n")
+    """A text's lines with single spaces between their tokens. Most texts need no regular expression for that."""
+    uneven = F.greatest(*(F.col(text).contains(gap) for gap in ("  ", *"\t\v\f\r")))
+    evened = F.regexp_replace(text, r"[\t\x0B\f\r ]{2,}|[\t\x0B\f\r]", " ")
+    return F.split(F.when(uneven, evened).otherwise(F.col(text)), "\n")
 
 
 def _token_count(line: Column) -> Column:
