@@ -12,6 +12,8 @@ SALTS = 16
 # No key beyond the busiest HOT_KEYS can hold more than one part in HOT_KEYS of the rows.
 HOT_KEYS = 50_000
 ROWS_PER_SALT = 200
+# Salts are hashed to tasks, so it takes many of them per task to load the tasks evenly.
+SALTS_PER_TASK = 16
 
 _HASH_BYTES = 8
 # Narrowing pays off once the stored side is this many times the size of what is broadcast.
@@ -58,7 +60,8 @@ def salted_join(
     Only busy keys are salted, by `spread_by` and over as many tasks as their load needs, so the lookup
     hardly grows. The lookup is read more than once and should be stored.
     """
-    salts = F.least(F.ceil(F.col(load) / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    most_salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salts = F.least(F.ceil(F.col(load) / ROWS_PER_SALT), F.lit(most_salts))
     busiest = lookup.where(F.col(load) > ROWS_PER_SALT).orderBy(F.desc(load), *keys).limit(HOT_KEYS)
     hot = F.broadcast(busiest.groupBy(F.xxhash64(*keys).alias("hot_key")).agg(F.max(salts).alias("salts")))
 
