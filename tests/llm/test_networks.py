@@ -69,6 +69,16 @@ def test_the_crf_agrees_with_trying_every_path():
             assert gradient[at] == pytest.approx(slope(lambda: likelihood()[0], weight, at), abs=1e-6)
 
 
+def test_no_sequence_with_a_better_path_than_all_zeros_is_passed_over():
+    random = np.random.default_rng(0)
+    for _ in range(20):
+        emissions, transitions = random.normal(size=(6, 4, 500)), random.normal(size=(4, 4))
+        emissions[:, 0] += 4
+        tagged = crf.viterbi(emissions, transitions, np.full(500, 6)).any(0)
+        unsure = crf.may_leave_zero(emissions, transitions)
+        assert unsure[tagged].all() and not unsure.all()
+
+
 def test_the_taggers_gradients_are_those_of_its_loss():
     random, trained = np.random.default_rng(0), CharTagger.fit([("some text", [Span("kind", 2, 6)])], steps=2)
     tagger = CharTagger(trained.kinds, {name: value.astype(float) for name, value in trained.weights.items()})

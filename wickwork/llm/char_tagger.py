@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from wickwork.llm import crf
 from wickwork.llm.texts import bounds_of, places
@@ -20,7 +21,8 @@ TRAINING_WINDOW = 72
 
 # ASCII characters are symbols of their own, and all others share the last one.
 _SYMBOLS = 129
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_TO_RUN = 512
+_WINDOWS_TO_DECODE = 6 * _WINDOWS_TO_RUN
 
 
 class Span(NamedTuple):
@@ -82,10 +84,10 @@ class CharTagger:
         windows = -(-lengths // stride)
         firsts = np.repeat(starts - MARGIN, windows) + stride * places(windows)
         tags = np.zeros(len(symbols), np.int8)
-        for first in range(0, len(firsts), _WINDOWS_AT_ONCE):
-            at = firsts[first : first + _WINDOWS_AT_ONCE] + np.arange(WINDOW)[:, None]
-            paths = crf.viterbi(self.emissions(symbols[at]), self.weights["transitions"], np.full(at.shape[1], WINDOW))
-            tags[at[MARGIN:-MARGIN]] = paths[MARGIN:-MARGIN]
+        for some in _batches(firsts, _WINDOWS_TO_DECODE):
+            some, emissions = (np.concatenate(parts, axis=-1) for parts in zip(*self._doubtful(symbols, some)))
+            paths = crf.viterbi(emissions, self.weights["transitions"], np.full(len(some), WINDOW))
+            tags[some + np.arange(MARGIN, WINDOW - MARGIN)[:, None]] = paths[MARGIN:-MARGIN]
         return [self._read(tags[start : start + length]) for start, length in zip(starts, lengths)]
 
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
@@ -157,6 +159,13 @@ class CharTagger:
     def _emit(self, states: np.ndarray) -> np.ndarray:
         return self.weights["output"] @ states
 
+    def _doubtful(self, symbols: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Run the network on windows. Give those whose best path may have a span, and their emissions."""
+        for some in _batches(firsts, _WINDOWS_TO_RUN):
+            emissions = self.emissions(sliding_window_view(symbols, WINDOW)[some].T)
+            doubtful = crf.may_leave_zero(emissions, self.weights["transitions"])
+            yield some[doubtful], emissions[:, :, doubtful]
+
     def _read(self, tags: np.ndarray) -> list[Span]:
         if not tags.any():
             return []
@@ -165,6 +174,10 @@ class CharTagger:
         return [Span(self.kinds[kinds[start]], start, end) for start, end in zip(cuts, cuts[1:]) if tags[start]]
 
 
+def _batches(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return [values[at : at + size] for at in range(0, len(values), size)]
+
+
 def _both_ways(symbols: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.stack([symbols, symbols[::-1]], axis=1))
 

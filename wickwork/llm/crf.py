@@ -22,6 +22,21 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray)
     return path[:-1]
 
 
+def may_leave_zero(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False for those sequences without padding whose best path is sure to be all tag 0, at a fraction of its cost.
+
+    Any other path has a run of other tags that gains on staying at 0. This bounds the gain of the best run from
+    above, by letting it take the best of those tags and the best move between them at every step.
+    """
+    if len(transitions) == 1:
+        return np.zeros(emissions.shape[2], bool)
+    moves, runs = transitions - transitions[0, 0], emissions[:, 1:].max(1) - emissions[:, 0]
+    opening, going_on = moves[0, 1:].max(), moves[1:, 1:].max()
+    for earlier, run in zip(runs, runs[1:]):
+        run += np.maximum(earlier + going_on, opening)
+    return (runs.max(0) + moves[1:, 0].max() > 0) | (runs[-1] > 0)
+
+
 def likelihood_gradients(
     emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, truth: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
