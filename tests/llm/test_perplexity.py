@@ -70,6 +70,19 @@ def test_shards_and_lanes_give_the_textbook_perplexity(spark):
     assert [value for *_, value in found] == pytest.approx([textbook.log_perplexity(text) for text in texts], abs=1e-5)
 
 
+def test_words_beyond_the_broadcast_ones_keep_their_own_counts(spark):
+    copies = [4] * 3 + [3] * 6 + [2] * 15 + [1] * 80
+    trusted = [prose(seed, 40) for seed, count in enumerate(copies) for _ in range(count)]
+    texts = [prose(0, 40), prose(500, 300), junk(3), "never-seen", ""]
+    scored = documents(spark, texts).select(F.col("doc_id").alias("row_key"), "text")
+    with workspace(spark, "test") as store:
+        model = TrigramModel.fit(documents(spark, trusted), store, vocabulary_size=5, shard_words=2_000)
+        found = rows_of(model.log_perplexities(scored, store, task_words=1_000))
+    textbook = TextbookModel(trusted)
+    assert len(textbook.known) > 500
+    assert [value for *_, value in found] == pytest.approx([textbook.log_perplexity(text) for text in texts], abs=1e-5)
+
+
 def test_each_language_has_its_own_limit(spark):
     def inflected(seed: int) -> str:
         return " ".join(f"{word}{seed}" if place % 3 else word for place, word in enumerate(words_of(prose(seed, 100))))

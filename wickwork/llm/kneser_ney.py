@@ -1,7 +1,7 @@
 """A trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman 1998), sharded over a cluster.
 
-A trigram is one integer made of three word numbers. Trigrams travel between tasks in compressed blocks, one per
-shard, at a few bytes each. Only arrays with one entry per word of the bounded vocabulary are ever in one place.
+A trigram is three word numbers, and is looked up by their 64-bit hash. Trigrams travel between tasks in compressed
+blocks, one per shard, at a few bytes each. The vocabulary is a table too, so no part of the model is in one place.
 """
 
 from __future__ import annotations
@@ -19,78 +19,107 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wickwork.llm.blocks import BLOCKS, deal, gather, shard_of, to_blocks
-from wickwork.llm.texts import Texts, bounds_of, places, slices
+from wickwork.llm.texts import Texts, bounds_of, places, run_sums, scramble, slices
 from wickwork.operators.joins import broadcast_if_small
-from wickwork.sources.scratch import Store
+from wickwork.sources.scratch import Store, workspace
 
 START, END, UNKNOWN, FIRST_WORD = range(4)
-WORD_BITS = 21
 # A word outside the vocabulary is taken as one of this many equally likely ones.
 UNKNOWN_WORDS = 2**24
 
 # An asker is a batch of texts. Its blocks name the texts by their `rows` in it, and only the first has their keys.
-_NUMBERED = f"{BLOCKS}, asker long, row_keys array<long>"
-_QUESTIONS = f"{_NUMBERED}, rows array<int>, trigrams array<int>"
-_ANSWERS = (
-    "asker long, row_keys array<long>, rows array<int>, log_likelihood array<long>, events array<int>, ends array<int>"
-)
+_ASKER = f"{BLOCKS}, asker long, row_keys array<long>"
+_DRAFTS = f"{_ASKER}, missing array<long>"
+_NUMBERED = f"{_ASKER}, log_likelihood array<long>, events array<long>"
+_QUESTIONS = f"{_ASKER}, rows array<int>, trigrams array<int>"
+_ANSWERS = "asker long, row_keys array<long>, rows array<int>, log_likelihood array<long>"
 _LEAST_SHARDS_PER_TURN = 4
-_SUMS = ("log_likelihood", "events", "ends")
+# Texts being numbered and counts being weighed are on disk three times over, so large jobs do both in parts.
+_PARTS = 3
 _SLICE_BYTES = 2 << 20
 # Logarithms are added as whole numbers, so that a sum doesn't depend on its order.
 _FIXED_POINT = 2**20
-_WORD_MASK = (1 << WORD_BITS) - 1
-_PAIR_MASK = (1 << 2 * WORD_BITS) - 1
 _TALLIES = ("predecessors", "total", "once", "twice", "more", "bigrams", "trigrams")
 
 
 @dataclass(frozen=True)
-class LowerOrders:
-    """The part of a model that has one entry per word, and the discounts for counts of 0, 1, 2 and more."""
+class Vocabulary:
+    """The number and weight of every known word.
 
-    unigram: np.ndarray
-    totals: np.ndarray
-    backoff: np.ndarray
-    bigram_discounts: np.ndarray
-    trigram_discounts: np.ndarray
+    The hashes of the `common` words are broadcast in the order of their numbers, and their `weights` by number.
+    All others are joined from the table `rare` (`word`, `number`, `weight`).
+    """
+
+    common: Broadcast[np.ndarray]
+    weights: Broadcast[np.ndarray]
+    rare: DataFrame
+
+    @classmethod
+    def of(cls, words: DataFrame, store: Store, common_words: int) -> Vocabulary:
+        """Number each `word`, with a weight of 0. Those with the most `uses` are the common ones."""
+        commonest = store(words.orderBy(F.desc("uses"), "word").limit(common_words))
+        common = commonest.toArrow().sort_by([("uses", "descending")])["word"].to_numpy()
+        first_rare = FIRST_WORD + len(common)
+        rare = words.join(F.broadcast(commonest), "word", "left_anti").select(
+            "word", (F.monotonically_increasing_id() + first_rare).alias("number"), F.lit(0).alias("weight")
+        )
+        broadcast = words.sparkSession.sparkContext.broadcast
+        return cls(broadcast(common), broadcast(np.zeros(first_rare, np.int64)), store(rare))
+
+    def numbers(self) -> DataFrame:
+        """Each `number` in use, with START, END and UNKNOWN."""
+        return self.rare.select("number").union(self.rare.sparkSession.range(len(self.weights.value)))
 
-    def bigram(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """P(second | first), given the bigrams' continuation counts."""
-        own = _discounted(counts, self.bigram_discounts) / self.totals[first]
-        return own + self.backoff[first] * self.unigram[second]
+    def weighted(self, weights: DataFrame, store: Store) -> Vocabulary:
+        """The same words with the given `weight` for each `number`."""
+        weights = weights.select("number", "weight")
+        common = weights.where(F.col("number") < len(self.weights.value)).toArrow().sort_by("number")["weight"]
+        rare = store(self.rare.drop("weight").join(weights.hint("shuffle_hash"), "number"))
+        return Vocabulary(self.common, weights.sparkSession.sparkContext.broadcast(common.to_numpy()), rare)
+
+    def numbered(self, texts: DataFrame, store: Store) -> DataFrame:
+        """One row per asker: a block of its stream, and each text's key, sum of weights and number of `events`.
+
+        An asker looks up each word that isn't common once, however often its texts have it.
+        """
+        weights = self.weights
+        with workspace(texts.sparkSession, "word-numbers") as store_draft:
+            drafts = store_draft(texts.select("row_key", "text").mapInArrow(partial(_draft, self.common), _DRAFTS))
+            missing = drafts.select("asker", F.posexplode("missing").alias("place", "word"))
+            found = missing.join(self.rare.hint("shuffle_hash"), "word").drop("word")
+            paired = drafts.drop("missing").groupBy("asker").cogroup(store_draft(found).groupBy("asker"))
+            return store(paired.applyInArrow(lambda draft, rare: _complete(weights.value, draft, rare), _NUMBERED))
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The hashes of the words in `vocabulary`, the fields of the `LowerOrders`, and the `counts` in blocks by shard."""
+    """A text's log-likelihood is the sum of the weights of its words, its word pairs and its trigrams.
+
+    Those of the words are in the `vocabulary`, and the other `weights` in blocks by shard. Unseen n-grams weigh 0.
+    """
 
-    vocabulary: Broadcast[np.ndarray]
-    lower: Broadcast[dict[str, np.ndarray]]
-    counts: DataFrame
+    vocabulary: Vocabulary
+    weights: DataFrame
     shards: int
 
     @classmethod
     def fit(cls, texts: DataFrame, store: Store, vocabulary_size: int, shard_words: int) -> TrigramModel:
         """Count all trigrams of all values of `text`, in one shard per `shard_words` words; none is pruned.
 
-        The vocabulary is the `vocabulary_size` commonest words that occur twice or more. Counts are merged by
-        whole trigram first, so that no later key has more entries than the vocabulary has words.
+        Every word that occurs twice or more is known. The `vocabulary_size` commonest are broadcast, which saves
+        work and changes no result. Counts are merged by whole trigram first, so that no later key has more entries
+        than the vocabulary has words.
         """
-        if not 0 < vocabulary_size <= 2**WORD_BITS - FIRST_WORD:
-            raise ValueError(f"vocabulary_size must be from 1 to {2**WORD_BITS - FIRST_WORD}")
+        if vocabulary_size < 1:
+            raise ValueError("vocabulary_size must be 1 or more")
         texts = texts.select("text")
-        partial_counts = texts.mapInArrow(_count_words, "word long, uses long")
-        words = store(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
-        commonest = words.where(F.col("uses") > 1).orderBy(F.desc("uses"), "word").limit(vocabulary_size)
-        broadcast = texts.sparkSession.sparkContext.broadcast
-        vocabulary = broadcast(commonest.toArrow()["word"].to_numpy())
-        shards = (words.agg(F.sum("uses")).first()[0] or 0) // shard_words + 1
-
-        counted = texts.mapInArrow(partial(_count_trigrams, vocabulary, shards), BLOCKS)
-        merged = counted.groupBy("shard").applyInArrow(lambda blocks: _merge_counts(blocks, shards), BLOCKS)
-        counts = store(merged.groupBy("shard").applyInArrow(lambda blocks: _add_bigrams(blocks, shards), BLOCKS))
-        lower = _lower_orders(counts, FIRST_WORD + len(vocabulary.value))
-        return cls(vocabulary, broadcast(vars(lower)), counts, shards)
+        with workspace(texts.sparkSession, "trigram-counts") as store_step:
+            vocabulary, counts, shards = _counted(texts, store_step, vocabulary_size, shard_words)
+            lower, taken = _lower_orders(counts, vocabulary.numbers(), store_step)
+            step = max(-(-shards // _PARTS), _LEAST_SHARDS_PER_TURN)
+            parts = (counts.where(F.col("shard").between(at, at + step - 1)) for at in range(0, shards, step))
+            weights = reduce(DataFrame.union, (_weights(part, lower, taken, store) for part in parts))
+            return cls(vocabulary.weighted(lower, store), weights, shards)
 
     def log_perplexities(self, texts: DataFrame, store: Store, task_words: int, passes: int = 1) -> DataFrame:
         """Per `row_key` of a `text`: `n_words`, and the natural `log_perplexity` of its words and its end.
@@ -100,31 +129,62 @@ class TrigramModel:
         The texts are stored as word numbers, and joined with the shards in up to `passes` turns, so that only a
         part of their trigrams is on disk at a time.
         """
-        numbered = store(texts.select("row_key", "text").mapInArrow(partial(_number, self.vocabulary), _NUMBERED))
+        step = max(-(-self.shards // passes), _LEAST_SHARDS_PER_TURN)
+        parts = min(-(-self.shards // step), _PARTS)
+
+        def numbered_part(part: int) -> DataFrame:
+            rows = self.vocabulary.numbered(texts.where(F.pmod(F.xxhash64("row_key"), F.lit(parts)) == part), store)
+            return rows.withColumn("asker", F.col("asker") * parts + part)
+
+        numbered = reduce(DataFrame.union, map(numbered_part, range(parts)))
         loads = numbered.mapInArrow(partial(_count_questions, self.shards), "shard int, entries long")
         lanes = store(loads.groupBy("shard").agg(F.ceil(F.sum("entries") / task_words).alias("lanes")))
-        step = max(-(-self.shards // passes), _LEAST_SHARDS_PER_TURN)
         turns = [store(self._sums(numbered, lanes, range(at, at + step))) for at in range(0, self.shards, step)]
-        return reduce(DataFrame.union, turns).groupBy("row_key").agg(
+        per_text = F.arrays_zip(F.col("row_keys").alias("row_key"), "log_likelihood", "events")
+        of_words = numbered.select(F.inline(per_text), F.lit(1).alias("ends"))
+        sums = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), turns, of_words)
+        return sums.groupBy("row_key").agg(
             (F.sum("events") / F.sum("ends") - 1).cast("long").alias("n_words"),
             (-F.sum("log_likelihood") / F.sum("events") / _FIXED_POINT).alias("log_perplexity"),
         )
 
     def _sums(self, numbered: DataFrame, lanes: DataFrame, shards: range) -> DataFrame:
-        """The `_SUMS` of each text over some shards. The answers to one batch of texts are added up together."""
+        """Each text's `log_likelihood` from some shards. The answers to one batch of texts are added up together."""
 
         def by_lane(blocks: DataFrame, lane: Column) -> GroupedData:
             placed = blocks.join(broadcast_if_small(lanes), "shard").withColumn("lane", lane)
             return placed.drop("lanes").groupBy("shard", "lane")
 
-        asked = numbered.mapInArrow(partial(_ask, self.shards, shards), _QUESTIONS)
+        asked = numbered.drop("log_likelihood", "events").mapInArrow(partial(_ask, self.shards, shards), _QUESTIONS)
         questions = by_lane(asked, F.pmod(F.xxhash64("asker"), F.col("lanes")))
-        counts = self.counts.where(F.col("shard").between(shards[0], shards[-1]))
-        counts, lower = by_lane(counts, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))), self.lower
-        answers = questions.cogroup(counts).applyInArrow(
-            lambda asking, counted: _answer(LowerOrders(**lower.value), asking, counted), _ANSWERS
-        )
-        return answers.groupBy("asker").applyInArrow(lambda parts: _add_up(parts), _longs("row_key", *_SUMS))
+        weights = self.weights.where(F.col("shard").between(shards[0], shards[-1]))
+        weights = by_lane(weights, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        answers = questions.cogroup(weights).applyInArrow(lambda asking, known: _answer(asking, known), _ANSWERS)
+        return answers.groupBy("asker").applyInArrow(lambda parts: _add_up(parts), _longs("row_key", "log_likelihood"))
+
+
+def _counted(texts: DataFrame, store: Store, common_words: int, shard_words: int) -> tuple[Vocabulary, DataFrame, int]:
+    """The vocabulary of some texts, the counts of their n-grams in blocks by shard, and the number of shards."""
+    with workspace(texts.sparkSession, "word-counts") as store_words:
+        partial_counts = texts.mapInArrow(_count_words, "word long, uses long")
+        words = store_words(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
+        vocabulary = Vocabulary.of(words.where(F.col("uses") > 1), store, common_words)
+        shards = (words.agg(F.sum("uses")).first()[0] or 0) // shard_words + 1
+
+        numbered = vocabulary.numbered(texts.withColumn("row_key", F.lit(0).cast("long")), store_words)
+        counted = numbered.mapInArrow(partial(_count_trigrams, shards), BLOCKS)
+        merged = counted.groupBy("shard").applyInArrow(lambda blocks: _merge_counts(blocks, shards), BLOCKS)
+        counts = merged.groupBy("shard").applyInArrow(lambda blocks: _add_bigrams(blocks, shards), BLOCKS)
+        return vocabulary, store(counts), shards
+
+
+def _weights(counts: DataFrame, lower: DataFrame, taken: list[np.ndarray], store: Store) -> DataFrame:
+    """The weights for the counts of some shards. Each shard is sent the lower orders of its own words."""
+    with workspace(counts.sparkSession, "shard-words") as store_words:
+        used = counts.groupBy("shard").applyInArrow(lambda blocks: _words_of(blocks), "shard int, number long")
+        needed = store_words(used.join(lower.drop("weight").hint("shuffle_hash"), "number"))
+        paired = counts.groupBy("shard").cogroup(needed.groupBy("shard"))
+        return store(paired.applyInArrow(lambda blocks, known: _weigh(*taken, blocks, known), BLOCKS))
 
 
 def _longs(*names: str) -> str:
@@ -150,38 +210,84 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique_counts(_tokens(batch["text"])[0])), ["word", "uses"])
 
 
-def _stream(texts: pa.Array, vocabulary: pd.Index) -> np.ndarray:
-    """The word numbers of some texts end to end, each written as START START words END."""
-    hashes, counts = _tokens(texts)
-    bounds = bounds_of(counts + 3)
-    stream = np.full(bounds[-1] + 2, START)
-    stream[np.repeat(bounds[:-1] + 2, counts) + places(counts)] = vocabulary.get_indexer(hashes) + FIRST_WORD
-    stream[bounds[1:] - 1] = END
-    return stream
+def _draft(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per asker, with its stream: the word numbers of its texts, each written as START START words END.
 
+    Words that aren't common are listed as `missing`, and numbered on from the common ones by their place there.
+    """
+    index = pd.Index(common.value)
+    for asker, batch in enumerate(slices(batches, _SLICE_BYTES), TaskContext.get().partitionId() << 32):
+        hashes, counts = _tokens(batch["text"])
+        numbers = index.get_indexer(hashes)
+        which, missing = pd.factorize(hashes[numbers < 0])
+        numbers[numbers < 0] = len(index) + which
+        bounds = bounds_of(counts + 3)
+        stream = np.full(bounds[-1] + 2, START)
+        stream[np.repeat(bounds[:-1] + 2, counts) + places(counts)] = numbers + FIRST_WORD
+        stream[bounds[1:] - 1] = END
+        yield from _asker_row(asker, stream, row_keys=batch["row_key"].to_numpy(), missing=missing).to_batches()
+
+
+def _complete(common_weights: np.ndarray, draft: pa.Table, rare: pa.Table) -> pa.Table:
+    """Give a draft's missing words the numbers found for them, or else UNKNOWN, and add up each text's weights."""
+    (stream,) = gather(draft, 1)
+    numbers = np.arange(max(stream.max() + 1, len(common_weights)))
+    numbers[len(common_weights) :] = UNKNOWN
+    weights, found = common_weights[numbers], len(common_weights) + rare["place"].to_numpy()
+    numbers[found], weights[found] = rare["number"].to_numpy(), rare["weight"].to_numpy()
+    bounds = np.append(0, np.flatnonzero(stream == END) + 1)
+    return _asker_row(
+        draft["asker"][0].as_py(),
+        numbers[stream],
+        row_keys=pc.list_flatten(draft["row_keys"]).to_numpy(),
+        log_likelihood=run_sums(weights[stream], bounds) - weights[START],
+        events=np.diff(bounds) - 2,
+    )
+
+
+def _asker_row(asker: int, stream: np.ndarray, **lists: np.ndarray) -> pa.Table:
+    row = to_blocks(np.zeros(len(stream), np.uint8), stream).append_column("asker", [[asker]])
+    for name, values in lists.items():
+        row = row.append_column(name, _lists(np.array([0, len(values)]), values))
+    return row
 
-def _trigrams(stream: np.ndarray) -> np.ndarray:
-    """A stream's trigrams. Those of a text go from START START and its first word to its last word, END START."""
-    return ((stream[:-2] << WORD_BITS | stream[1:-1]) << WORD_BITS | stream[2:])[stream[:-2] != END]
 
+def _askers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each asker's row, with its stream."""
+    for batch in batches:
+        for row in (batch.slice(at, 1) for at in range(len(batch))):
+            yield row, gather(pa.table(row), 1)[0]
 
-def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, the sum of the values of each, and which of them each entry has."""
-    distinct, which = np.unique_inverse(keys)
-    return distinct, np.bincount(which, values, len(distinct)).astype(values.dtype), which
 
+def _trigrams(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The first, second and third words of the trigrams that begin at some places of a stream."""
+    return np.stack([stream[shift:][starts] for shift in range(3)])
+
+
+def _keys(*words: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams, given their first words, their second words and so on."""
+    return reduce(lambda keys, following: scramble(keys.view(np.uint64)).view(np.int64) + following, words)
 
-def _count_trigrams(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(vocabulary.value)
-    for batch in slices(batches, _SLICE_BYTES):
-        trigrams = _trigrams(_stream(batch["text"], index))
-        trigrams, counts = np.unique_counts(trigrams[trigrams & _WORD_MASK != START])
-        yield from deal(trigrams, shards, trigrams, counts).to_batches()
+
+def _sum_by(grams: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams, the sum of the values of each, and which of them each entry has."""
+    keys, which = np.unique_inverse(_keys(*grams))
+    examples = np.empty(len(keys), np.int64)
+    examples[which] = np.arange(len(which))
+    return grams.take(examples, axis=1), np.bincount(which, values, len(keys)).astype(values.dtype), which
+
+
+def _count_trigrams(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, stream in _askers(batches):
+        starts = np.flatnonzero(stream[2:] != START)
+        trigrams, counts, _ = _sum_by(_trigrams(stream, starts), np.ones_like(starts))
+        yield from deal(_keys(*trigrams), shards, *trigrams, counts).to_batches()
 
 
 def _merge_counts(blocks: pa.Table, shards: int) -> pa.Table:
-    trigrams, counts, _ = _sum_by(*gather(blocks, 2))
-    return deal(trigrams & _PAIR_MASK, shards, trigrams, counts)
+    entries = gather(blocks, 4)
+    trigrams, counts, _ = _sum_by(entries[:3], entries[3])
+    return deal(_keys(*trigrams[1:]), shards, *trigrams, counts)
 
 
 def _add_bigrams(blocks: pa.Table, shards: int) -> pa.Table:
@@ -190,45 +296,61 @@ def _add_bigrams(blocks: pa.Table, shards: int) -> pa.Table:
     That count is the number of different words before a bigram, or its plain count if it opens a text.
     A bigram's entry is the trigram that ends in START, with a count of 0.
     """
-    trigrams, counts = gather(blocks, 2)
-    pairs = trigrams & _PAIR_MASK
-    bigrams, continuations, which = _sum_by(pairs, np.where(pairs >> WORD_BITS == START, counts, 1))
-    keys = np.concatenate([trigrams, bigrams << WORD_BITS | START])
-    counts = np.concatenate([counts, np.zeros_like(bigrams)])
-    continuations = np.concatenate([continuations[which], continuations])
-    return deal(keys >> WORD_BITS, shards, keys, counts, continuations)
+    entries = gather(blocks, 4)
+    bigrams, continuations, which = _sum_by(entries[1:3], np.where(entries[1] == START, entries[3], 1))
+    zeros = np.zeros_like(continuations)
+    return pa.concat_tables([
+        deal(_keys(*entries[:2]), shards, *entries, continuations[which]),
+        deal(_keys(*bigrams), shards, *bigrams, zeros + START, zeros, continuations),
+    ])
 
 
-def _tally(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`_TALLIES` by word, but for the last two, which say how many bigrams and trigrams have each small count."""
-    tallies = np.zeros((len(_TALLIES), size), np.int64)
-    predecessors, total, *by_count, bigram_counts, trigram_counts = tallies
     for batch in slices(batches, column="block"):
-        keys, counts, continuations = gather(pa.table(batch), 3)
-        bigrams, continuations = keys[counts == 0] >> WORD_BITS, continuations[counts == 0]
-        np.add.at(predecessors, bigrams & _WORD_MASK, 1)
-        np.add.at(total, bigrams >> WORD_BITS, continuations)
-        for count, tally in enumerate(by_count, 1):
-            np.add.at(tally, bigrams[np.minimum(continuations, 3) == count] >> WORD_BITS, 1)
-        np.add.at(bigram_counts, continuations[continuations <= 4], 1)
-        np.add.at(trigram_counts, counts[counts <= 4], 1)
-    used = np.flatnonzero(tallies.any(0))
-    yield pa.record_batch({"number": used} | {name: tally[used] for name, tally in zip(_TALLIES, tallies)})
-
-
-def _lower_orders(counts: DataFrame, words: int) -> LowerOrders:
-    size = max(words, 5)
-    partial_tallies = counts.mapInArrow(partial(_tally, size), _longs("number", *_TALLIES))
-    summed = partial_tallies.groupBy("number").agg(*(F.sum(name).alias(name) for name in _TALLIES)).toArrow()
-    tallies = np.zeros((len(_TALLIES), size), np.int64)
-    tallies[:, summed["number"].to_numpy()] = [summed[name].to_numpy() for name in _TALLIES]
-    predecessors, totals, by_count = tallies[0, :words], tallies[1], tallies[2:5]
-    bigram_discounts, trigram_discounts = discounts(tallies[5]), discounts(tallies[6])
-
-    own = _discounted(predecessors, discounts(np.bincount(predecessors, minlength=5))) / max(predecessors.sum(), 1)
-    backoff = np.where(totals > 0, bigram_discounts[1:] @ by_count / np.maximum(totals, 1), 1)
-    unigram = own + (1 - own.sum()) / words
-    return LowerOrders(unigram, np.maximum(totals, 1), backoff, bigram_discounts, trigram_discounts)
+        entries = gather(pa.table(batch), 5)
+        counts = entries[3]
+        first, second, _, _, continuations = entries[:, counts == 0]
+        which, numbers = pd.factorize(np.concatenate([np.arange(5), first, second]))
+        first, second = np.split(which[5:], 2)
+        tally = partial(np.bincount, minlength=len(numbers))
+        yield pa.record_batch([
+            numbers,
+            tally(second),
+            tally(first, continuations).astype(np.int64),
+            *(tally(first[np.minimum(continuations, 3) == count]) for count in (1, 2, 3)),
+            tally(continuations[continuations <= 4]),
+            tally(counts[counts <= 4]),
+        ], ["number", *_TALLIES])
+
+
+def _lower_orders(counts: DataFrame, numbers: DataFrame, store: Store) -> tuple[DataFrame, list[np.ndarray]]:
+    """Each word's `unigram` chance, its bigrams' `total` and `backoff`, and its `weight`; and the higher discounts.
+
+    The weight is what a word adds to the log-likelihood between two words that it was never seen with.
+    """
+    partial_tallies = counts.mapInArrow(_tally, _longs("number", *_TALLIES))
+    tallies = store(partial_tallies.groupBy("number").agg(*(F.sum(name).alias(name) for name in _TALLIES)))
+    number, predecessors = F.col("number"), F.col("predecessors")
+    bigrams, preceded, *small = (value or 0 for value in tallies.agg(
+        F.sum(predecessors),
+        F.count_if(predecessors > 0),
+        *(F.count_if(predecessors == count) for count in range(5)),
+        *(F.sum(F.when(number == count, F.col(name))) for name in _TALLIES[-2:] for count in range(5)),
+    ).first())
+    unigram_discounts, *higher = map(discounts, np.reshape(small, (3, 5)))
+
+    freed = unigram_discounts[1:] @ [small[1], small[2], preceded - small[1] - small[2]] / bigrams if bigrams else 1
+    taken = F.get(F.lit(unigram_discounts.tolist()), F.least(predecessors, F.lit(3)).cast("int"))
+    unigram = (predecessors - taken) / max(bigrams, 1) + float(freed) / numbers.count()
+    spared = sum(F.col(name) * discount for name, discount in zip(_TALLIES[2:5], higher[0][1:].tolist()))
+    backoff = F.coalesce(F.try_divide(spared, "total"), F.lit(1.0))
+    chance = F.when(number == START, 1.0).when(number == UNKNOWN, unigram / UNKNOWN_WORDS).otherwise(unigram)
+    weight = F.rint(F.log(chance * backoff) * _FIXED_POINT).cast("long")
+    lower = numbers.join(tallies.hint("shuffle_hash"), "number", "left").fillna(0).select(
+        "number", unigram.alias("unigram"), "total", backoff.alias("backoff"), weight.alias("weight")
+    )
+    return store(lower), higher
 
 
 def discounts(with_count: np.ndarray) -> np.ndarray:
@@ -248,43 +370,74 @@ def _discounted(counts: np.ndarray, taken: np.ndarray) -> np.ndarray:
     return counts - taken[np.minimum(counts, 3)]
 
 
-def _number(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per asker, with the keys of its texts and a block of their stream."""
-    index = pd.Index(vocabulary.value)
-    for asker, batch in enumerate(slices(batches, _SLICE_BYTES), TaskContext.get().partitionId() << 32):
-        stream = _stream(batch["text"], index)
-        block = to_blocks(np.zeros(len(stream), np.uint8), stream).append_column("asker", [[asker]])
-        yield from block.append_column("row_keys", [[batch["row_key"].to_numpy()]]).to_batches()
+def _words_of(blocks: pa.Table) -> pa.Table:
+    """The distinct words in a shard's counts."""
+    numbers = pd.unique(gather(blocks, 5)[:3].ravel())
+    return pa.table({"shard": pa.repeat(blocks["shard"][0], len(numbers)), "number": numbers})
 
 
-def _askers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each row that `_number` made, with its trigrams."""
-    for batch in batches:
-        for row in (batch.slice(at, 1) for at in range(len(batch))):
-            yield row, _trigrams(gather(pa.table(row), 1)[0])
+def _weigh(bigram_discounts: np.ndarray, trigram_discounts: np.ndarray, blocks: pa.Table, lower: pa.Table) -> pa.Table:
+    """Turn a shard's counts into weights, given the `_lower_orders` of its words.
+
+    A seen n-gram weighs the logarithm of how much likelier it is than backing off would make it. A pair, written
+    as the trigram that ends in START, also bears the cost of backing off from it.
+    """
+    entries, words = gather(blocks, 5), pd.Index(lower["number"].to_numpy())
+    unigram, total, backoff = (lower[name].to_numpy() for name in ("unigram", "total", "backoff"))
+
+    def bigram(first: np.ndarray, second: np.ndarray, continuations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """P(second | first) in two parts: the bigram's own, and that from backing off."""
+        first, second = words.get_indexer(first), words.get_indexer(second)
+        own = _discounted(continuations, bigram_discounts) / np.maximum(total[first], 1)
+        return own, backoff[first] * unigram[second]
+
+    def block(grams: np.ndarray, factors: np.ndarray) -> pa.Table:
+        weights = np.rint(np.log(factors) * _FIXED_POINT).astype(np.int64)
+        return to_blocks(np.full(len(weights), blocks["shard"][0].as_py()), *grams, weights)
+
+    counts, continuations = entries[3:]
+    pairs, totals, which = _sum_by(entries[:2], counts)
+    freed = np.bincount(which, trigram_discounts[np.minimum(counts, 3)])
+    own, backed_off = bigram(*pairs, np.bincount(which, continuations * (counts == 0)).astype(np.int64))
+    factors = (1 + own / backed_off) * np.where(totals > 0, freed / np.maximum(totals, 1), 1)
+    of_pairs = block(np.vstack([pairs, np.full_like(totals, START)]), factors)
+
+    # Trigrams of one pair compress better side by side.
+    seen = np.flatnonzero(counts)
+    seen = seen[np.argsort(which[seen])]
+    trigrams = entries[:3].take(seen, axis=1)
+    backed_off = freed[which[seen]] * sum(bigram(*trigrams[1:], continuations[seen]))
+    of_trigrams = block(trigrams, 1 + _discounted(counts[seen], trigram_discounts) / backed_off)
+    return pa.concat_tables([of_pairs, of_trigrams])
+
+
+def _targets(stream: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of the trigram at each place, and whether it is a text's: from START START to its last word, END."""
+    return shard_of(_keys(stream[:-2], stream[1:-1]), shards), stream[:-2] != END
 
 
 def _count_questions(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, trigrams in _askers(batches):
-        entries = np.bincount(shard_of(trigrams >> WORD_BITS, shards))
+    for _, stream in _askers(batches):
+        targets, in_text = _targets(stream, shards)
+        entries = np.bincount(targets[in_text])
         yield pa.record_batch({"shard": np.flatnonzero(entries).astype(np.int32), "entries": entries[entries > 0]})
 
 
 def _ask(shards: int, wanted: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of the trigrams for some shards, each with the texts that they are from and their number per text."""
-    for row, trigrams in _askers(batches):
-        targets = shard_of(trigrams >> WORD_BITS, shards)
-        due = np.flatnonzero((targets >= wanted.start) & (targets < wanted.stop))
-        openings = np.flatnonzero(trigrams >> WORD_BITS == START)
-        owners, order = np.searchsorted(openings, due, "right") - 1, np.argsort(targets[due], kind="stable")
+    for row, stream in _askers(batches):
+        targets, in_text = _targets(stream, shards)
+        due = np.flatnonzero(in_text & (targets >= wanted.start) & (targets < wanted.stop))
+        ends = np.flatnonzero(~in_text)
+        owners, order = np.searchsorted(ends, due), np.argsort(targets[due], kind="stable")
         targets, owners = targets[due[order]], owners[order]
-        blocks = to_blocks(targets, trigrams[due[order]])
+        blocks = to_blocks(targets, *_trigrams(stream, due[order]))
         runs = np.flatnonzero(np.diff(targets, prepend=-1) | np.diff(owners, prepend=-1))
         per_block = np.searchsorted(runs, bounds_of(blocks["entries"].to_numpy()))
         yield from pa.table({
             **dict(zip(blocks.column_names, blocks.columns)),
             "asker": np.repeat(row["asker"].to_numpy(), len(blocks)),
-            "row_keys": _lists(np.sign(per_block) * len(openings), row["row_keys"].flatten()),
+            "row_keys": _lists(np.sign(per_block) * len(ends), row["row_keys"].flatten()),
             "rows": _lists(per_block, owners[runs].astype(np.int32)),
             "trigrams": _lists(per_block, np.diff(runs, append=len(due)).astype(np.int32)),
         }).to_batches()
@@ -295,49 +448,34 @@ def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
 
 
 class _Shard:
-    """One shard's counts, ready for lookups. A miss is found at -1, where the value for an unseen n-gram stands."""
-
-    def __init__(self, lower: LowerOrders, blocks: pa.Table):
-        keys, counts, continuations = gather(blocks, 3)
-        which, contexts = pd.factorize(keys >> WORD_BITS)
-        totals = np.bincount(which, counts)
-        freed = np.bincount(which, lower.trigram_discounts[np.minimum(counts, 3)])
-        own = _discounted(counts, lower.trigram_discounts) / np.maximum(totals, 1)[which]
-        self._lower, self._keys, self._contexts = lower, pd.Index(keys), pd.Index(contexts)
-        self._gains = np.append(own / lower.bigram(keys >> WORD_BITS & _WORD_MASK, keys & _WORD_MASK, continuations), 0)
-        self._backoff = np.append(np.where(totals > 0, freed / np.maximum(totals, 1), 1), 1)
-        self._pair_counts = np.append(np.bincount(which, continuations * (counts == 0)), 0).astype(np.int64)
-
-    def terms(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What each u v w adds to the `_SUMS`. To the likelihood: log P(v | u) + log P(w | u, v) - log P(w | v).
-
-        The shard of (u, v) knows all of that, and over a whole text the bigram terms cancel out. So one lookup
-        per word gives the interpolated likelihood.
-        """
-        first, second = trigrams >> 2 * WORD_BITS, trigrams >> WORD_BITS & _WORD_MASK
-        context = self._contexts.get_indexer(trigrams >> WORD_BITS)
-        ratio = self._backoff[context] + self._gains[self._keys.get_indexer(trigrams)]
-        bigram = np.where(second == START, 1, self._lower.bigram(first, second, self._pair_counts[context]))
-        bigram[second == UNKNOWN] /= UNKNOWN_WORDS
-        likelihood = np.rint(np.log(ratio * bigram) * _FIXED_POINT).astype(np.int64)
-        return likelihood, (second != START).astype(np.int32), (second == END).astype(np.int32)
-
-
-def _answer(lower: LowerOrders, questions: pa.Table, counts: pa.Table) -> pa.Table:
-    """For each block of questions, the `_SUMS` of each of its texts."""
-    shard, answers = _Shard(lower, counts), []
+    """One shard's weights, ready for lookups. A miss is found at -1, where the weight of an unseen n-gram stands."""
+
+    def __init__(self, blocks: pa.Table):
+        first, second, third, weights = gather(blocks, 4)
+        pairs, is_pair = _keys(first, second), third == START
+        self._pairs, self._pair_weights = pd.Index(pairs[is_pair]), np.append(weights[is_pair], 0)
+        self._trigrams, self._weights = pd.Index(_keys(pairs, third)[~is_pair]), np.append(weights[~is_pair], 0)
+
+    def terms(self, trigrams: np.ndarray) -> np.ndarray:
+        """What each trigram and its first two words add to the log-likelihood."""
+        pairs = _keys(*trigrams[:2])
+        of_pairs = self._pair_weights[self._pairs.get_indexer(pairs)]
+        return of_pairs + self._weights[self._trigrams.get_indexer(_keys(pairs, trigrams[2]))]
+
+
+def _answer(questions: pa.Table, weights: pa.Table) -> pa.Table:
+    """For each block of questions, what it adds to the `log_likelihood` of each of its texts."""
+    shard, answers = _Shard(weights), []
     for blocks in [pa.table(batch) for batch in slices(questions.to_batches(), column="block")] or [questions]:
-        starts = bounds_of(pc.list_flatten(blocks["trigrams"]).to_numpy())[:-1]
+        sums = run_sums(shard.terms(gather(blocks, 3)), bounds_of(pc.list_flatten(blocks["trigrams"]).to_numpy()))
         per_block = bounds_of(pc.list_value_length(blocks["rows"]).to_numpy())
         answer = blocks.select(["asker", "row_keys", "rows"])
-        for name, term in zip(_SUMS, shard.terms(gather(blocks, 1)[0])):
-            answer = answer.append_column(name, _lists(per_block, np.add.reduceat(term, starts, dtype=term.dtype)))
-        answers.append(answer)
+        answers.append(answer.append_column("log_likelihood", _lists(per_block, sums)))
     return pa.concat_tables(answers)
 
 
 def _add_up(answers: pa.Table) -> pa.Table:
-    parts = pa.table({name: pc.list_flatten(answers[name]) for name in ("rows", *_SUMS)})
-    sums = parts.group_by("rows", use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+    parts = pa.table({name: pc.list_flatten(answers[name]) for name in ("rows", "log_likelihood")})
+    sums = parts.group_by("rows", use_threads=False).aggregate([("log_likelihood", "sum")])
     row_keys = pc.list_flatten(answers["row_keys"]).take(sums["rows"])
-    return pa.table({"row_key": row_keys, **{name: sums[f"{name}_sum"] for name in _SUMS}})
+    return pa.table({"row_key": row_keys, "log_likelihood": sums["log_likelihood_sum"]})

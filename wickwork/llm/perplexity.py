@@ -20,7 +20,7 @@ QUESTIONS_PER_COUNT = 5
 
 @dataclass(frozen=True)
 class PerplexitySettings:
-    """How the limit on log-perplexity is set, and how large the model's vocabulary and pieces are.
+    """How the limit on log-perplexity is set, and how large the model's pieces are.
 
     The limit of a language is the `upper` quantile of its held-out trusted documents, plus `margin` times its
     distance from their `middle` quantile, plus `min_margin`. So it follows what good text looks like and rejects no
@@ -29,6 +29,7 @@ class PerplexitySettings:
 
     A task holds the counts of `shard_words` trusted words in about 200 bytes each. Larger shards make larger
     blocks, which compress better, so raise that number for a large model as far as memory allows.
+    The `vocabulary_size` commonest words are broadcast and all others joined, so that number changes no result.
     """
 
     middle: float = 0.5
