@@ -21,9 +21,9 @@ def test_variable_fields_are_generalised_and_other_lines_stay_as_they_are(spark)
         for number, body in enumerate(bodies)
     ]
     result = drop_template_lines(documents(spark, texts))
-    assert by_id(result, "text") == bodies
+    assert by_id(result, "text") == [body.replace("Yes.\n", "") for body in bodies]
     assert set(map(tuple, by_id(result, "templates"))) == {
-        ("<*> page <*> of <*>", "This was posted by <*> on <*> in the forum")
+        ("<*> page <*> of <*>", "Yes.", "This was posted by <*> on <*> in the forum")
     }
 
 
@@ -43,10 +43,19 @@ def test_documents_count_and_not_lines_and_rows_of_numbers_stay(spark):
 def test_copied_content_stays_once(spark):
     passage, short = prose(0, 70, 70), "a short text\nok\nthat many have"
     texts = [f"{prose(number)}\n{passage}" for number in range(1, 6)] + [short] * 5
-    expected = [texts[0], *(prose(number) for number in range(2, 6)), short, *["ok"] * 4]
+    expected = [texts[0], *(prose(number) for number in range(2, 6)), short, *[""] * 4]
     assert by_id(drop_template_lines(documents(spark, texts)), "text") == expected
 
 
+def test_short_lines_go_if_many_documents_have_them(spark):
+    bodies = [prose(number, 12) + "\nYes." * (number < 19) + f"\n{number}\n}}" for number in range(20)]
+    bodies = [f"{body}\n{prose(-number - 1, 12)}" for number, body in enumerate(bodies)]
+    texts = [f"Advertisement\n{body}\nPage {number}\n{number}\n版权所有" for number, body in enumerate(bodies)]
+    copied = f"Advertisement\n{prose(99, 12)}\nThe end."
+    expected = [*(f"{body}\n{number}" for number, body in enumerate(bodies)), f"{prose(99, 12)}\nThe end.", *[""] * 24]
+    assert by_id(drop_template_lines(documents(spark, texts + [copied] * 25)), "text") == expected
+
+
 def test_the_query_cuts_all_lines_that_many_documents_have_and_none_without_likes(spark, sample_dir):
     def holders(texts) -> Counter:
         return Counter(line for _, text in texts for line in set(text.split("\n")) if len(words_of(line)) >= 3)

@@ -1,6 +1,6 @@
 """Removing lines whose template recurs across documents, found with a fixed-depth parse tree (He et al. 2017)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.columns import carry, restore, row_key
@@ -11,6 +11,7 @@ WILDCARD = "<*>"
 
 # Tokens that are variable whatever their neighbours: numbers, dates, ids, mail addresses and URLs.
 _VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*"
+_LETTER = r"\p{L}"
 
 
 def drop_template_lines(
@@ -20,18 +21,23 @@ def drop_template_lines(
     similarity: float = 0.6,
     min_tokens: int = 3,
     passage_tokens: int = 50,
+    short_documents: int = 20,
 ) -> DataFrame:
     """The documents with recurring lines cut from `text`, with `n_lines_dropped` and those lines' `templates`.
 
     A line's tokens are its words, with `<*>` for those that hold a digit, `@` or `://`. The tree sorts lines into
     leaves by their token count and first `depth` tokens. Within a leaf, a line keeps the `similarity` share of its
     tokens that most lines have in the same place, and any at least half as common; the rest are variable fields.
-    A line that has that share in common with the leaf's commonest template joins it. A line goes if
-    `min_documents` documents have its template, and the template has a word left.
+    A line that has that share in common with the leaf's commonest template joins it. A template without a word
+    stands only for lines that are exactly alike.
 
-    Lines of fewer than `min_tokens` tokens stay, as they coincide by chance. Copied content stays once: the
-    document of least id among those with a template keeps its lines of that kind, if they add up to
-    `passage_tokens` tokens or are all it has. Line breaks are `\\n`, and lines that stay are unchanged.
+    A line, or a run of lines, goes if enough documents have its templates in that order. That is `min_documents`,
+    but at least `short_documents` under `min_tokens` tokens, which coincide by chance more often. Rows of bare
+    numbers, and short lines without a letter, go only as part of such a run. Blank lines stay and break no run.
+
+    Copied content stays once: the document of least id among those with a template keeps its lines of that kind, if
+    they add up to `passage_tokens` tokens or it would be left without a letter. Line breaks are `\\n`, and lines
+    that stay are unchanged.
 
     A null text stays null, and a text that loses all its lines is empty. Null ids come last. Repeats of a row
     count as one document, and each gets the same result. Other columns are kept, unless they have the name of
@@ -39,16 +45,26 @@ def drop_template_lines(
     """
     if not 0 < similarity <= 1 or depth < 1:
         raise ValueError("similarity must be above 0 and at most 1, and depth must be 1 or more")
-    lines = _lines(docs, depth, min_tokens)
+    tokens = F.col("tokens")
+    needed = (
+        F.when(F.col("worded") & (tokens >= min_tokens), min_documents)
+        .when(F.col("worded"), max(min_documents, short_documents))
+    )
+    fewest, run_tokens = min_documents, [min_tokens]
+    lines = _lines(docs, depth)
     with workspace(docs.sparkSession, "line-templates") as store:
         leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_lines"))
-        busy = store(leaves.where(F.col("leaf_lines") >= min_documents))
-        masked = salted_join(lines, busy, ["leaf"], "leaf_lines", "row_key").withColumn("line", _masked("line"))
+        busy = store(leaves.where(F.col("leaf_lines") >= fewest))
+        masked = salted_join(lines, busy, ["leaf"], "leaf_lines", "row_key").withColumns(
+            {"verbatim": F.xxhash64("line"), "lettered": F.col("line").rlike(_LETTER), "line": _masked("line")}
+        )
         candidates = store(masked.withColumn("form", F.xxhash64("line")))
         templates = _merged(_templates(candidates, similarity, store), similarity, store)
-        cuts = materialize(_cuts(_recurring(candidates, templates, min_documents, store)), "line-cuts")
+        shared = store(_shared(candidates, templates, fewest, min_tokens, store))
+        spans = store(_spans(shared, run_tokens).withColumn("needed", needed).dropna(subset="needed"))
+        cuts = materialize(_cuts(shared, _recurring(spans, store), min_documents), "line-cuts")
     marked = carry(docs, row_key(), "text").join(cuts.hint("shuffle_hash"), "row_key", "left")
-    return restore(_without_cuts(marked, min_tokens, passage_tokens), "text", "n_lines_dropped", "templates")
+    return restore(_without_cuts(marked, passage_tokens), "text", "n_lines_dropped", "templates")
 
 
 def _spaced_lines(text: str) -> Column:
@@ -67,14 +83,16 @@ def _masked(tokens: Column | str) -> Column:
     return F.regexp_replace(tokens, _VARIABLE_TOKEN, WILDCARD)
 
 
-def _lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
-    """One row per line, with the `leaf` that its way down the tree ends in."""
-    lines = docs.select(row_key(), "doc_id", "text").select(
-        "row_key", "doc_id", F.posexplode(_spaced_lines("text")).alias("line_no", "line")
+def _lines(docs: DataFrame, depth: int) -> DataFrame:
+    """One row per line that isn't blank, with its `rank` among those and the `leaf` that its way down ends in."""
+    numbered = F.transform(_spaced_lines("text"), lambda line, at: F.struct(at.alias("no"), F.trim(line).alias("line")))
+    filled = F.filter(numbered, lambda entry: entry["line"] != "")
+    entries = docs.select(row_key(), "doc_id", "text").select(
+        "row_key", "doc_id", F.posexplode(filled).alias("rank", "entry")
     )
-    counted = lines.withColumn("line", F.trim("line")).withColumn("n_tokens", _token_count(F.col("line")))
+    lines = entries.select("row_key", "doc_id", "rank", F.col("entry.no").alias("line_no"), "entry.line")
     leaf = F.xxhash64("n_tokens", _masked(F.substring_index("line", " ", depth)))
-    return counted.where(F.col("n_tokens") >= max(min_tokens, 1)).withColumn("leaf", leaf)
+    return lines.withColumn("n_tokens", _token_count(F.col("line"))).withColumn("leaf", leaf)
 
 
 def _templates(candidates: DataFrame, similarity: float, store: Store) -> DataFrame:
@@ -111,37 +129,79 @@ def _merged(templates: DataFrame, similarity: float, store: Store) -> DataFrame:
     return store(compared.select("form", "uses", template_id.alias("template_id"), template.alias("template")))
 
 
-def _recurring(candidates: DataFrame, templates: DataFrame, min_documents: int, store: Store) -> DataFrame:
-    """The lines whose template enough documents have, each with the `first` of those documents."""
-    worded = F.btrim("template", F.lit(f"{WILDCARD} ")) != ""
-    lines = store(salted_join(candidates.drop("line"), templates, ["form"], "uses", "row_key").where(worded))
-    holders = lines.groupBy("template_id", "doc_id", "row_key").agg(F.count("*").alias("lines"))
-    counts = holders.groupBy("template_id").agg(
+def _shared(candidates: DataFrame, templates: DataFrame, fewest: int, min_tokens: int, store: Store) -> DataFrame:
+    """The lines whose template at least `fewest` lines have. Those that are `worded` can recur on their own."""
+    sizes = templates.groupBy("template_id").agg(F.sum("uses").alias("lines"), F.count("*").alias("forms"))
+    repeated = store(sizes.where(F.col("lines") >= fewest))
+    wanted = store(salted_join(templates, repeated, ["template_id"], "forms", "form", "left_semi"))
+    has_fixed = F.btrim("template", F.lit(f"{WILDCARD} ")) != ""
+    return salted_join(candidates.drop("line"), wanted, ["form"], "uses", "row_key").select(
+        "row_key", "doc_id", "rank", "line_no", "n_tokens", "template",
+        F.when(has_fixed, F.col("template_id")).otherwise(F.col("verbatim")).alias("template_id"),
+        (F.col("lettered") | (has_fixed & (F.col("n_tokens") >= min_tokens))).alias("worded"),
+    ).distinct()
+
+
+def _spans(shared: DataFrame, run_tokens: list[int]) -> DataFrame:
+    """Each line alone, and the shortest runs that begin or end with it and reach each length in `run_tokens`.
+
+    Any longer run that two documents share is wholly covered by such runs, which they share as well.
+    """
+    in_order = Window.partitionBy("row_key").orderBy("rank")
+    end = F.sum("n_tokens").over(in_order)
+    placed = shared.withColumns(
+        {"run": F.col("rank") - F.row_number().over(in_order), "start": end - F.col("n_tokens"), "end": end}
+    )
+    run, line = Window.partitionBy("row_key", "run"), F.struct("line_no", "n_tokens", "template_id", "worded")
+
+    def tokens_of(lines: Column) -> Column:
+        return F.aggregate(lines["n_tokens"], F.lit(0), lambda total, tokens: total + tokens)
+
+    runs = [F.array(line)]
+    for length in (length for length in run_tokens if length > 1):
+        for frame in run.orderBy("start").rangeBetween(0, length - 1), run.orderBy("end").rangeBetween(1 - length, 0):
+            runs.append(F.when(F.sum("n_tokens").over(frame) >= length, F.collect_list(line).over(frame)))
+    listed = placed.select("row_key", "doc_id", F.array(*runs).alias("runs"))
+    return listed.withColumn("lines", F.explode(F.array_distinct(F.array_compact("runs")))).select(
+        "row_key", "doc_id", F.xxhash64("lines.template_id").alias("span"), F.col("lines.line_no").alias("line_nos"),
+        tokens_of(F.col("lines")).alias("tokens"), F.array_max("lines.worded").alias("worded"),
+    )
+
+
+def _recurring(spans: DataFrame, store: Store) -> DataFrame:
+    """The spans that as many `documents` have as `needed`, each with the `first` of those documents."""
+    holders = spans.groupBy("span", "doc_id", "row_key").agg(F.count("*").alias("uses"), F.min("needed").alias("least"))
+    counts = holders.groupBy("span").agg(
         F.count("*").alias("documents"),
-        F.sum("lines").alias("lines"),
+        F.sum("uses").alias("uses"),
+        F.min("least").alias("least"),
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("first"),
     )
-    frequent = store(counts.where(F.col("documents") >= min_documents))
-    return salted_join(lines, frequent, ["template_id"], "lines", "row_key")
+    frequent = store(counts.where(F.col("documents") >= F.col("least")))
+    return salted_join(spans, frequent, ["span"], "uses", "row_key")
 
 
-def _cuts(recurring: DataFrame) -> DataFrame:
-    """Per document, its recurring lines in order. One is its `own` if it is the first to have the template."""
-    is_first = F.col("first") == F.col("row_key")
-    return recurring.groupBy("row_key").agg(
-        F.sort_array(F.collect_set(F.struct("line_no", "n_tokens", is_first.alias("own"), "template"))).alias("cuts")
+def _cuts(shared: DataFrame, recurring: DataFrame, min_documents: int) -> DataFrame:
+    """Per document, its recurring lines in order. One is its `own` if it is the first to have all its spans."""
+    covered = recurring.withColumn("line_no", F.explode("line_nos")).groupBy("row_key", "line_no").agg(
+        F.bool_and(F.col("first") == F.col("row_key")).alias("own"), F.max("documents").alias("documents")
+    )
+    # A line that recurs only within a passage stays in its first holder, whatever becomes of the lines around it.
+    covered = covered.where(~F.col("own") | (F.col("documents") >= min_documents))
+    return shared.join(covered.hint("shuffle_hash"), ["row_key", "line_no"]).groupBy("row_key").agg(
+        F.sort_array(F.collect_set(F.struct("line_no", "n_tokens", "own", "template"))).alias("cuts")
     )
 
 
-def _without_cuts(marked: DataFrame, min_tokens: int, passage_tokens: int) -> DataFrame:
-    own = F.filter("cuts", lambda cut: cut["own"])
-    own_tokens = F.aggregate(own, F.lit(0), lambda total, cut: total + cut["n_tokens"])
-    eligible = F.filter(_spaced_lines("text"), lambda line: _token_count(F.trim(line)) >= max(min_tokens, 1))
-    keeps_own = (own_tokens > 0) & ((own_tokens >= passage_tokens) | (F.size(own) == F.size(eligible)))
+def _without_cuts(marked: DataFrame, passage_tokens: int) -> DataFrame:
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("cuts.line_no"))
+    own_tokens = F.aggregate("cuts", F.lit(0), lambda total, cut: total + cut["n_tokens"] * cut["own"].cast("int"))
+    has_more = F.exists(staying, lambda line_no: F.get("lines", line_no).rlike(_LETTER))
+    keeps_own = (own_tokens > 0) & ((own_tokens >= passage_tokens) | ~has_more)
     cuts = F.when(keeps_own, F.filter("cuts", lambda cut: ~cut["own"])).otherwise(F.col("cuts"))
-    split = marked.withColumns({"cuts": F.when(F.col("cuts").isNotNull(), cuts), "lines": F.split("text", "\n")})
+    split = marked.withColumn("lines", F.split("text", "\n"))
+    split = split.withColumn("cuts", F.when(F.col("cuts").isNotNull(), cuts))
 
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("cuts.line_no"))
     shortened = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
     return split.withColumns({
         "text": F.coalesce(shortened, "text"),
