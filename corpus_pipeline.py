@@ -32,8 +32,13 @@ def filter_by_perplexity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut the lines that five documents have. Passages that fewer share are cut once the near copies are gone."""
+    return _shortened(docs, passage_documents=5)
+
+
+def _shortened(docs: DataFrame, **settings: int) -> DataFrame:
     """Cut recurring lines, count `n_chars` anew, and drop the documents that had no other words."""
-    shortened = drop_template_lines(docs.select(DOCUMENT_COLUMNS))
+    shortened = drop_template_lines(docs.select(DOCUMENT_COLUMNS), **settings)
     changed = F.col("n_lines_dropped") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     kept = shortened.where(~changed | F.col("text").rlike(r"\S"))
@@ -41,8 +46,12 @@ def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id of each group whose 5-word shingles are 80% alike."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), Similarity(words=5, percent=80))
+    """Keep the document of least id of each group whose 5-word shingles are 80% alike, then each passage once.
+
+    In the other order, a near copy would shrink to its changed lines and no longer match its original.
+    """
+    distinct = drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), Similarity(words=5, percent=80))
+    return _shortened(materialize(distinct, "distinct-documents"))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Lines go if their template recurs across documents, and content stays. The log lines are made up for the tests."""
 
 from collections import Counter
+from itertools import combinations, takewhile
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import DOCUMENT_SCHEMA, by_id, documents, odd_documents, odd_rows, prose, table, words_of
@@ -56,17 +57,37 @@ def test_short_lines_go_if_many_documents_have_them(spark):
     assert by_id(drop_template_lines(documents(spark, texts + [copied] * 25)), "text") == expected
 
 
+def test_a_passage_that_two_documents_share_stays_only_in_the_first(spark):
+    line, run = prose(100, 50, 50), f"Title\n{prose(101, 45, 15)}\n1 2 3\n{prose(102, 60, 60)}\nThe end."
+    too_short, apart = prose(103, 49, 20), prose(104, 60, 30)
+    parts = [line, line, run, run, run, too_short, too_short, apart, apart.replace("\n", "\nnot so fast\n")]
+    texts = [f"{prose(seed, 12)}\n{part}\n{prose(seed + 20, 12)}" for seed, part in enumerate(parts)]
+    expected = [text.replace(f"{parts[at]}\n", "") if at in (1, 3, 4) else text for at, text in enumerate(texts)]
+    assert by_id(drop_template_lines(documents(spark, texts)), "text") == expected
+
+
 def test_the_query_cuts_all_lines_that_many_documents_have_and_none_without_likes(spark, sample_dir):
     def holders(texts) -> Counter:
         return Counter(line for _, text in texts for line in set(text.split("\n")) if len(words_of(line)) >= 3)
 
-    before = holders(rows_of(Dataset(spark, sample_dir).table("documents"), "doc_id", "text"))
-    after = holders(rows_of(queries.template_free_texts(spark, sample_dir), "doc_id", "text"))
+    def alike(one: list[str], other: list[str]) -> bool:
+        return len(one) == len(other) and sum(map(str.__eq__, one, other)) >= 0.6 * len(one)
+
+    def shared_tokens(one: list, other: list) -> int:
+        return sum(len(words) for words, _ in takewhile(lambda pair: alike(*pair), zip(one, other)))
+
+    texts = rows_of(Dataset(spark, sample_dir).table("documents"), "doc_id", "text")
+    before, after = holders(texts), holders(rows_of(queries.template_free_texts(spark, sample_dir), "doc_id", "text"))
     assert max(before.values()) >= 5
-    assert all(after[line] <= 1 for line, count in before.items() if count >= 5)
+    assert all(after[line] <= 1 for line, count in before.items() if count >= 5 or len(words_of(line)) >= 50)
+    split = [list(filter(None, map(words_of, text.split("\n")))) for _, text in texts]
     for cut in map(words_of, before - after):
-        same_length = ((words_of(line), count) for line, count in before.items() if line.count(" ") == len(cut) - 1)
-        assert sum(count for words, count in same_length if sum(map(str.__eq__, words, cut)) >= 0.6 * len(cut)) >= 5
+        likes = [(lines, at) for lines in split for at, words in enumerate(lines) if alike(words, cut)]
+        assert len({(id(lines), *lines[at]) for lines, at in likes}) >= 5 or any(
+            shared_tokens(one[at:], other[to:]) + shared_tokens(one[:at][::-1], other[:to][::-1]) >= 50
+            for (one, at), (other, to) in combinations(likes, 2)
+            if one is not other
+        )
 
 
 def test_odd_rows_keep_their_columns_and_lose_only_the_template(spark):

@@ -22,6 +22,7 @@ def drop_template_lines(
     min_tokens: int = 3,
     passage_tokens: int = 50,
     short_documents: int = 20,
+    passage_documents: int = 2,
 ) -> DataFrame:
     """The documents with recurring lines cut from `text`, with `n_lines_dropped` and those lines' `templates`.
 
@@ -34,6 +35,7 @@ def drop_template_lines(
     A line, or a run of lines, goes if enough documents have its templates in that order. That is `min_documents`,
     but at least `short_documents` under `min_tokens` tokens, which coincide by chance more often. Rows of bare
     numbers, and short lines without a letter, go only as part of such a run. Blank lines stay and break no run.
+    A passage, any line or run of `passage_tokens` tokens, needs only `passage_documents`, and stays in the first.
 
     Copied content stays once: the document of least id among those with a template keeps its lines of that kind, if
     they add up to `passage_tokens` tokens or it would be left without a letter. Line breaks are `\\n`, and lines
@@ -45,12 +47,13 @@ def drop_template_lines(
     """
     if not 0 < similarity <= 1 or depth < 1:
         raise ValueError("similarity must be above 0 and at most 1, and depth must be 1 or more")
+    fewest, run_tokens = min(min_documents, passage_documents), [min_tokens, passage_tokens]
     tokens = F.col("tokens")
     needed = (
-        F.when(F.col("worded") & (tokens >= min_tokens), min_documents)
+        F.when(tokens >= passage_tokens, fewest)
+        .when(F.col("worded") & (tokens >= min_tokens), min_documents)
         .when(F.col("worded"), max(min_documents, short_documents))
     )
-    fewest, run_tokens = min_documents, [min_tokens]
     lines = _lines(docs, depth)
     with workspace(docs.sparkSession, "line-templates") as store:
         leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_lines"))
