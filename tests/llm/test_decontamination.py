@@ -48,6 +48,18 @@ def test_what_counts_as_contamination(found, case):
     assert found[case][1:] == (bool(items), items, changed)
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    dense = "Tom has {} dollars, Ann has {} dollars and Bob has {} dollars. Who has the most?"
+    sparse, listing = "{} plus {} 4 times {} 9", "what is the mean of {} 21 22 23 24 {} 25 26 27 28 29 {}"
+    forms = [dense, sparse, listing]
+    items = table(spark, [(number, form.format(5, 7, 5)) for number, form in enumerate(forms)], ITEM_SCHEMA)
+    copies = [form.format(*values) for values in ((6, 8, 6), (6, 8, 3)) for form in forms]
+    texts = [f"{prose(seed)} 1 2 {copy} 3 4 {prose(-seed)}" for seed, copy in enumerate(copies)] + copies[:3]
+    found = rows_of(find_contamination(documents(spark, texts), items), "doc_id", "item_ids", "coverage")
+    whole = [([number], 1.0) for number in range(3)]
+    assert [row[1:] for row in found] == [*whole, *[([], 0.0)] * 3, *whole]
+
+
 def test_the_query_finds_the_documents_that_share_thirteen_words_with_an_item(spark, sample_dir):
     def windows(text: str) -> set[tuple]:
         words = words_of(text)

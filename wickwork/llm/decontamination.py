@@ -1,5 +1,7 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +39,10 @@ def find_contamination(
 
     Documents and items (`item_id`, `text`) become templates: lower-case words without punctuation, with typed
     placeholders for numbers, capitalised names and units. Every run of `window` template tokens in a document is
-    joined by its hash with those of the items; a shorter item is one window. Windows with other values in their
-    slots count only if at least half of their tokens are words, and if all windows of that occurrence agree:
-    a value of the item always becomes the same value, and two names never become one.
+    joined by its hash with those of the items; a shorter item is one window. Where a window is mostly slots,
+    it is also widened until it has half a window of fixed words, or is the whole item. So only an item without any
+    fixed word must be verbatim. Windows with other values in their slots count if all windows of that occurrence
+    agree: a value of the item always becomes the same value, and two names never become one.
 
     An item is found if its counted windows cover `min_tokens` of its tokens, or four fifths of a shorter one.
     `coverage` is the greatest share covered of an item found, and `reparameterised` says that slots of one were
@@ -89,19 +92,74 @@ def _templated(rows: DataFrame) -> DataFrame:
     return templated.withColumn("slots", slots).drop("text", "tokens", "folded")
 
 
-def _windows(templated: DataFrame) -> DataFrame:
-    """One row per run of `width` tokens: its `start`, its slots' `values` and the hash of its template.
+def _windows(templated: DataFrame, widths: Column, widened: Column) -> DataFrame:
+    """One row per run of each of the `widths` and per `widened` window: `start`, `width`, slots' `values` and hash.
 
-    A window that is mostly slots has their values in its hash, or every row of numbers would meet every other.
+    A run that is mostly slots has their values in its hash, or every row of numbers would meet every other.
+    All other runs, and the `wide` windows, are hashed by their template alone.
     """
+    runs = F.transform(widths, lambda width: _span(F.lit(None).cast("int"), width))
+    shaped = templated.select("*", F.inline(F.concat(runs, widened))).withColumn("wide", F.col("start").isNotNull())
     last = F.size("template") - F.col("width") + 1
-    starts = templated.withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
-    valued = starts.withColumn("values", F.array_join(_window_of("slots"), " "))
+    starts = F.when(F.col("wide"), F.array("start")).when(last > 0, F.sequence(F.lit(1), last))
+    valued = shaped.withColumn("start", F.explode(starts)).withColumn("values", F.array_join(_window_of("slots"), " "))
     slots = F.octet_length("values") - F.octet_length(F.replace("values", F.lit("<")))
-    fixed_values = F.when(2 * slots > F.col("width"), F.col("values"))
+    fixed_values = F.when(~F.col("wide") & (2 * slots > F.col("width")), F.col("values"))
     return valued.withColumn("window_hash", F.xxhash64(_window_of("template"), fixed_values))
 
 
+def _span(start: Column, width: Column) -> Column:
+    return F.struct(start.alias("start"), width.alias("width"))
+
+
+def _with_fixed(templated: DataFrame) -> DataFrame:
+    """Add `fixed`: the places of the tokens that are no slots, between 0 and the place after the last token."""
+    places = F.array_compact(F.transform("slots", lambda slot, at: F.when(slot.isNull(), at + 1)))
+    return templated.withColumn("fixed", F.concat(F.array(F.lit(0)), places, F.array(F.size("slots") + 1)))
+
+
+def _stretches(words: int, min_slots: int, spans: Callable[..., Column]) -> Column:
+    """The `spans` of all stretches of that many fixed `words` with `min_slots` or more among and around them.
+
+    `spans` gets the places of a stretch's first token, first fixed word, last fixed word and last token.
+    """
+
+    def bounds(at: Column) -> list[Column]:
+        before, first, last, after = (F.get("fixed", at + step) for step in (0, 1, words, words + 1))
+        return [before + 1, first, last, after - 1]
+
+    final = F.size("fixed") - words - 2
+    heavy = F.filter(F.sequence(F.lit(0), final), lambda at: bounds(at)[3] - bounds(at)[0] + 1 >= words + min_slots)
+    return F.when(final >= 0, F.flatten(F.transform(heavy, lambda at: spans(*bounds(at))))).otherwise(F.array())
+
+
+def _widened(window: int, widest: Column) -> Column:
+    """Windows that are mostly slots, widened to the right and to the left until they have enough fixed words."""
+
+    def spans(opening: Column, first: Column, last: Column, closing: Column) -> Column:
+        rightwards = F.transform(F.sequence(opening, first), lambda start: _span(start, last - start + 1))
+        leftwards = F.transform(F.sequence(last, closing), lambda end: _span(first, end - first + 1))
+        return F.filter(F.concat(rightwards, leftwards), lambda span: span["width"].between(window + 1, widest))
+
+    return _stretches(_enough_words(window), window + 1 - _enough_words(window), spans)
+
+
+def _shaped_like(words: int, shapes: list[list[int]]) -> Column:
+    """Windows like whole items of that many fixed `words`. A shape is the slots before the first word, and a width."""
+
+    def spans(opening: Column, first: Column, last: Column, closing: Column) -> Column:
+        placed = F.transform(F.lit(shapes), lambda shape: _span(first - shape[0], shape[1]))
+        return F.filter(
+            placed, lambda span: (span["start"] >= opening) & (span["start"] + span["width"] - 1).between(last, closing)
+        )
+
+    return _stretches(words, min(width for _, width in shapes) - words, spans)
+
+
+def _enough_words(window: int) -> int:
+    return (window + 1) // 2
+
+
 def _window_of(tokens: str) -> Column:
     return F.slice(tokens, F.col("start"), F.col("width"))
 
@@ -111,15 +169,33 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     items = benchmark.select("item_id", "text").distinct().select(
         "item_id", F.xxhash64("text").alias("item_key"), F.explode(F.array("text", F.lower("text"))).alias("text")
     )
-    sized = _templated(items).withColumn("item_tokens", F.size("template"))
-    long_enough = sized.where(F.col("item_tokens") >= max(min_item_tokens, 1))
-    windows = _windows(long_enough.withColumn("width", F.least("item_tokens", F.lit(window))))
+    sized = _with_fixed(_templated(items)).withColumn("item_tokens", F.size("template"))
+    tokens, words = F.col("item_tokens"), F.size("fixed") - 2
+    sparse = words.between(1, _enough_words(window) - 1) & (2 * words < tokens)
+    widened = F.when(sparse, F.array(_span(F.lit(1), tokens))).otherwise(_widened(window, tokens))
+    windows = _windows(sized.where(tokens >= max(min_item_tokens, 1)), F.array(F.least(tokens, F.lit(window))), widened)
     return windows.select(
-        "window_hash", "width", "item_id", "item_key", "item_tokens",
+        "window_hash", "width", "item_id", "item_key", "item_tokens", "wide",
+        F.when(sparse, words).alias("words"), F.when(sparse, F.get("fixed", 1) - 1).alias("lead"),
         F.col("start").alias("item_start"), F.col("values").alias("item_values"),
     ).distinct()
 
 
+def _document_windows(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The windows of all documents, in the shapes that the items' windows have."""
+    shapes = items.select("wide", "words", "lead", "width").distinct().collect()
+    widths = sorted({shape.width for shape in shapes if not shape.wide}) or [window]
+    wide = [shape for shape in shapes if shape.wide]
+    widened = [
+        _shaped_like(words, sorted([shape.lead, shape.width] for shape in wide if shape.words == words))
+        for words in sorted({shape.words for shape in wide if shape.words})
+    ]
+    if widest := max((shape.width for shape in wide if not shape.words), default=0):
+        widened.append(_widened(window, F.lit(widest)))
+    templated = _with_fixed(_templated(docs.select(row_key(), "text")))
+    return _windows(templated, F.lit(widths), F.concat(F.array(), *widened))
+
+
 def _matched(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Join windows by hash. Where the items are too many to broadcast, their hashes alone spare most of a shuffle."""
     if estimated_bytes(items) > BROADCAST_LIMIT_BYTES and items.count() <= MAX_BROADCAST_HASHES:
@@ -132,26 +208,26 @@ def _items_found(
 ) -> DataFrame:
     """One row per document and item found in it."""
     items = materialize(_item_windows(benchmark, window, min_item_tokens), "benchmark-windows")
-    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window]
-    windows = _windows(_templated(docs.select(row_key(), "text")).withColumn("width", F.explode(F.lit(widths))))
+    windows = _document_windows(docs, items, window)
     hits = _matched(windows.select("row_key", "start", "window_hash", "values"), items)
 
-    item = ["row_key", "item_id", "item_key", "item_tokens", "width"]
+    item = ["row_key", "item_id", "item_key", "item_tokens"]
+    span = _span(F.col("item_start"), F.col("width"))
     verbatim = F.col("values") == F.col("item_values")
     pairs = F.arrays_zip(F.split("item_values", " ").alias("old"), F.split("values", " ").alias("new"))
     shift = F.col("start") - F.col("item_start")
     occurrences = hits.groupBy(*item, shift).agg(
-        F.collect_set("item_start").alias("starts"),
-        F.collect_set(F.when(verbatim, F.col("item_start"))).alias("verbatim_starts"),
+        F.collect_set(span).alias("spans"),
+        F.collect_set(F.when(verbatim, span)).alias("verbatim_spans"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
-    counted = F.when(_consistent(F.col("pairs")), F.col("starts")).otherwise(F.col("verbatim_starts"))
-    starts = occurrences.select(*item, "verbatim_starts", F.explode(counted).alias("item_start"))
-    by_item = starts.groupBy(*item).agg(
-        F.collect_set("item_start").alias("starts"),
-        F.max(~F.array_contains("verbatim_starts", F.col("item_start"))).alias("changed"),
+    counted = F.when(_consistent(F.col("pairs")), F.col("spans")).otherwise(F.col("verbatim_spans"))
+    spans = occurrences.select(*item, "verbatim_spans", F.explode(counted).alias("span"))
+    by_item = spans.groupBy(*item).agg(
+        F.collect_set("span").alias("spans"),
+        F.max(~F.array_contains("verbatim_spans", F.col("span"))).alias("changed"),
     )
-    places = F.transform("starts", lambda start: F.sequence(start, start + F.col("width") - 1))
+    places = F.transform("spans", lambda span: F.sequence(span["start"], span["start"] + span["width"] - 1))
     covered = F.size(F.array_distinct(F.flatten(places)))
     enough = (covered >= min_tokens) | (5 * covered >= 4 * F.col("item_tokens"))
     return by_item.where(enough).withColumn("coverage", covered / F.col("item_tokens"))
