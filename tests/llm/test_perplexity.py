@@ -12,6 +12,7 @@ from tests.llm.corpus import DOCUMENT_SCHEMA, by_id, documents, junk, odd_docume
 from wickwork.llm import queries
 from wickwork.llm.kneser_ney import UNKNOWN_WORDS, TrigramModel
 from wickwork.llm.perplexity import keep_fluent, score_quality
+from wickwork.sources import scratch
 from wickwork.sources.dataset import Dataset
 from wickwork.sources.scratch import workspace
 
@@ -83,6 +84,26 @@ def test_words_beyond_the_broadcast_ones_keep_their_own_counts(spark):
     assert [value for *_, value in found] == pytest.approx([textbook.log_perplexity(text) for text in texts], abs=1e-5)
 
 
+def test_rare_words_are_looked_up_without_a_row_for_each_word(spark, monkeypatch):
+    copies = [4] * 3 + [3] * 6 + [2] * 15 + [1] * 80
+    trusted = [prose(seed, 40) for seed, count in enumerate(copies) for _ in range(count)]
+    texts = [" ".join(trusted[start::2]) for start in range(4)] + ["never-seen", ""]
+    scored = documents(spark, texts).select(F.col("doc_id").alias("row_key"), "text").repartition(4)
+    write, row_counts = scratch.write_parquet, []
+
+    def write_and_count(rows, path, partition_by):
+        write(rows, path, partition_by)
+        row_counts.append(spark.read.parquet(path).count())
+
+    with workspace(spark, "test") as store:
+        model = TrigramModel.fit(documents(spark, trusted), store, vocabulary_size=5, shard_words=10_000)
+        monkeypatch.setattr(scratch, "write_parquet", write_and_count)
+        found = rows_of(model.log_perplexities(scored, store, task_words=1_000))
+    textbook = TextbookModel(trusted)
+    assert max(row_counts) < len(textbook.known) / 10
+    assert [value for *_, value in found] == pytest.approx([textbook.log_perplexity(text) for text in texts], abs=1e-5)
+
+
 def test_each_language_has_its_own_limit(spark):
     def inflected(seed: int) -> str:
         return " ".join(f"{word}{seed}" if place % 3 else word for place, word in enumerate(words_of(prose(seed, 100))))

@@ -30,6 +30,7 @@ UNKNOWN_WORDS = 2**24
 # An asker is a batch of texts. Its blocks name the texts by their `rows` in it, and only the first has their keys.
 _ASKER = f"{BLOCKS}, asker long, row_keys array<long>"
 _DRAFTS = f"{_ASKER}, missing array<long>"
+_LOOKUPS = f"{BLOCKS}, asker long"
 _NUMBERED = f"{_ASKER}, log_likelihood array<long>, events array<long>"
 _QUESTIONS = f"{_ASKER}, rows array<int>, trigrams array<int>"
 _ANSWERS = "asker long, row_keys array<long>, rows array<int>, log_likelihood array<long>"
@@ -77,7 +78,7 @@ class Vocabulary:
         rare = store(self.rare.drop("weight").join(weights.hint("shuffle_hash"), "number"))
         return Vocabulary(self.common, weights.sparkSession.sparkContext.broadcast(common.to_numpy()), rare)
 
-    def numbered(self, texts: DataFrame, store: Store) -> DataFrame:
+    def numbered(self, texts: DataFrame, store: Store, task_words: int) -> DataFrame:
         """One row per asker: a block of its stream, and each text's key, sum of weights and number of `events`.
 
         An asker looks up each word that isn't common once, however often its texts have it.
@@ -85,11 +86,23 @@ class Vocabulary:
         weights = self.weights
         with workspace(texts.sparkSession, "word-numbers") as store_draft:
             drafts = store_draft(texts.select("row_key", "text").mapInArrow(partial(_draft, self.common), _DRAFTS))
-            missing = drafts.select("asker", F.posexplode("missing").alias("place", "word"))
-            found = missing.join(self.rare.hint("shuffle_hash"), "word").drop("word")
-            paired = drafts.drop("missing").groupBy("asker").cogroup(store_draft(found).groupBy("asker"))
+            found = store_draft(self._found(drafts.select("asker", "missing"), task_words))
+            paired = drafts.drop("missing").groupBy("asker").cogroup(found.groupBy("asker"))
             return store(paired.applyInArrow(lambda draft, rare: _complete(weights.value, draft, rare), _NUMBERED))
 
+    def _found(self, askers: DataFrame, task_words: int) -> DataFrame:
+        """Blocks of the place, number and weight of each asker's `missing` words that are known.
+
+        The missing and the rare words meet in shards of about `task_words` of both, so the shards grow in number
+        with the texts as well as with the vocabulary. An asker sends a shard one block, not a row for each word.
+        """
+        sizes = askers.select(F.size("missing").alias("words")).union(self.rare.select(F.lit(1)))
+        shards = (sizes.agg(F.sum("words")).first()[0] or 0) // task_words + 1
+        asked = askers.mapInArrow(partial(_ask_words, shards), _LOOKUPS)
+        known = self.rare.mapInArrow(partial(_deal_words, shards), BLOCKS)
+        paired = asked.groupBy("shard").cogroup(known.groupBy("shard"))
+        return paired.applyInArrow(lambda questions, words: _look_up(questions, words), _LOOKUPS)
+
 
 @dataclass(frozen=True)
 class TrigramModel:
@@ -133,7 +146,8 @@ class TrigramModel:
         parts = min(-(-self.shards // step), _PARTS)
 
         def numbered_part(part: int) -> DataFrame:
-            rows = self.vocabulary.numbered(texts.where(F.pmod(F.xxhash64("row_key"), F.lit(parts)) == part), store)
+            rows = texts.where(F.pmod(F.xxhash64("row_key"), F.lit(parts)) == part)
+            rows = self.vocabulary.numbered(rows, store, task_words)
             return rows.withColumn("asker", F.col("asker") * parts + part)
 
         numbered = reduce(DataFrame.union, map(numbered_part, range(parts)))
@@ -171,7 +185,7 @@ def _counted(texts: DataFrame, store: Store, common_words: int, shard_words: int
         vocabulary = Vocabulary.of(words.where(F.col("uses") > 1), store, common_words)
         shards = (words.agg(F.sum("uses")).first()[0] or 0) // shard_words + 1
 
-        numbered = vocabulary.numbered(texts.withColumn("row_key", F.lit(0).cast("long")), store_words)
+        numbered = vocabulary.numbered(texts.withColumn("row_key", F.lit(0).cast("long")), store_words, shard_words)
         counted = numbered.mapInArrow(partial(_count_trigrams, shards), BLOCKS)
         merged = counted.groupBy("shard").applyInArrow(lambda blocks: _merge_counts(blocks, shards), BLOCKS)
         counts = merged.groupBy("shard").applyInArrow(lambda blocks: _add_bigrams(blocks, shards), BLOCKS)
@@ -228,13 +242,42 @@ def _draft(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield from _asker_row(asker, stream, row_keys=batch["row_key"].to_numpy(), missing=missing).to_batches()
 
 
+def _ask_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of each asker's missing words, with their places in its list."""
+    for batch in batches:
+        for asker, missing in zip(batch["asker"], batch["missing"]):
+            words = missing.values.to_numpy()
+            blocks = deal(words, shards, words, np.arange(len(words)))
+            yield from blocks.append_column("asker", pa.repeat(asker, len(blocks))).to_batches()
+
+
+def _deal_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, numbers, weights = (batch[name].to_numpy().astype(np.int64) for name in ("word", "number", "weight"))
+        yield from deal(words, shards, words, numbers, weights).to_batches()
+
+
+def _look_up(questions: pa.Table, known: pa.Table) -> pa.Table:
+    """For each block of missing words, a block of the place, number and weight of those that the shard knows."""
+    words, numbers, weights = gather(known, 3)
+    index, answers = pd.Index(words), [questions.slice(0, 0)]
+    for blocks in map(pa.table, slices(questions.to_batches(), column="block")):
+        asked, place = gather(blocks, 2)
+        at, owners = index.get_indexer(asked), np.repeat(np.arange(len(blocks)), blocks["entries"].to_numpy())
+        hits = at >= 0
+        answer = to_blocks(owners[hits], place[hits], numbers[at[hits]], weights[at[hits]])
+        answers.append(answer.append_column("asker", blocks["asker"].take(answer["shard"])))
+    return pa.concat_tables(answers)
+
+
 def _complete(common_weights: np.ndarray, draft: pa.Table, rare: pa.Table) -> pa.Table:
     """Give a draft's missing words the numbers found for them, or else UNKNOWN, and add up each text's weights."""
     (stream,) = gather(draft, 1)
     numbers = np.arange(max(stream.max() + 1, len(common_weights)))
     numbers[len(common_weights) :] = UNKNOWN
-    weights, found = common_weights[numbers], len(common_weights) + rare["place"].to_numpy()
-    numbers[found], weights[found] = rare["number"].to_numpy(), rare["weight"].to_numpy()
+    place, rare_numbers, rare_weights = gather(rare, 3)
+    weights, found = common_weights[numbers], len(common_weights) + place
+    numbers[found], weights[found] = rare_numbers, rare_weights
     bounds = np.append(0, np.flatnonzero(stream == END) + 1)
     return _asker_row(
         draft["asker"][0].as_py(),
