@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,32 @@ def test_rare_words_are_looked_up_without_a_row_for_each_word(spark, monkeypatch
     assert [value for *_, value in found] == pytest.approx([textbook.log_perplexity(text) for text in texts], abs=1e-5)
 
 
+def test_counts_and_numbered_texts_leave_the_disk_part_by_part(spark, tmp_path, monkeypatch):
+    copies = [4] * 3 + [3] * 6 + [2] * 15 + [1] * 80
+    trusted = [prose(seed, 40) for seed, count in enumerate(copies) for _ in range(count)]
+    texts = [prose(seed, 200) for seed in range(90)]
+    scored = documents(spark, texts).select(F.col("doc_id").alias("row_key"), "text")
+    on_disk = []
+
+    def store_and_count(rows):
+        stored = store(rows)
+        tables = map(pq.read_table, tmp_path.rglob("*.parquet"))
+        on_disk.append(sum(sum(blocks["entries"].to_pylist()) for blocks in tables if "block" in blocks.column_names))
+        return stored
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    with workspace(spark, "test") as store:
+        model = TrigramModel.fit(documents(spark, trusted), store_and_count, vocabulary_size=100, shard_words=400)
+        fitted = len(on_disk)
+        found = rows_of(model.log_perplexities(scored, store_and_count, task_words=2_000, passes=9))
+        weights = model.weights.agg(F.sum("entries")).first()[0]
+    textbook = TextbookModel(trusted)
+    assert model.shards > 12
+    assert max(on_disk[:fitted]) < 1.5 * weights
+    assert max(on_disk[fitted:]) < weights + sum(len(words_of(text)) for text in texts) / 2
+    assert [value for *_, value in found] == pytest.approx([textbook.log_perplexity(text) for text in texts], abs=1e-5)
+
+
 def test_each_language_has_its_own_limit(spark):
     def inflected(seed: int) -> str:
         return " ".join(f"{word}{seed}" if place % 3 else word for place, word in enumerate(words_of(prose(seed, 100))))

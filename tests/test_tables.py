@@ -132,6 +132,17 @@ def test_a_workspace_is_gone_after_its_block(spark):
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("wickwork-steps-*"))
 
 
+def test_a_shelf_discards_only_its_own_tables_and_the_rest_after_its_block(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with scratch.Shelf("shelved") as shelf:
+        first, second = shelf.store(spark.range(2)), shelf.store(spark.range(3))
+        shelf.discard(first)
+        with pytest.raises(KeyError):
+            shelf.discard(spark.read.parquet(*second.inputFiles()))
+        assert len(list(shared.glob("wickwork-shelved-*"))) == 1 and second.count() == 3
+    assert not list(shared.glob("wickwork-shelved-*"))
+
+
 def test_a_bronze_load_is_stored_once_by_date_and_a_date_filter_prunes(spark, tmp_path, crash, capsys):
     rows = frame(spark, [bronze_row(day, tick(0), ingested=day * DAY) for day in range(3)])
     with crash(after="ingestion_date="):

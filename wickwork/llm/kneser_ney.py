@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wickwork.llm.blocks import BLOCKS, deal, gather, shard_of, to_blocks
 from wickwork.llm.texts import Texts, bounds_of, places, run_sums, scramble, slices
 from wickwork.operators.joins import broadcast_if_small
-from wickwork.sources.scratch import Store, workspace
+from wickwork.sources.scratch import Shelf, Store, workspace
 
 START, END, UNKNOWN, FIRST_WORD = range(4)
 # A word outside the vocabulary is taken as one of this many equally likely ones.
@@ -126,31 +126,33 @@ class TrigramModel:
         if vocabulary_size < 1:
             raise ValueError("vocabulary_size must be 1 or more")
         texts = texts.select("text")
-        with workspace(texts.sparkSession, "trigram-counts") as store_step:
-            vocabulary, counts, shards = _counted(texts, store_step, vocabulary_size, shard_words)
-            lower, taken = _lower_orders(counts, vocabulary.numbers(), store_step)
-            step = max(-(-shards // _PARTS), _LEAST_SHARDS_PER_TURN)
-            parts = (counts.where(F.col("shard").between(at, at + step - 1)) for at in range(0, shards, step))
-            weights = reduce(DataFrame.union, (_weights(part, lower, taken, store) for part in parts))
-            return cls(vocabulary.weighted(lower, store), weights, shards)
+        with Shelf("trigram-counts") as shelf:
+            vocabulary, counts, shards = _counted(texts, shelf, vocabulary_size, shard_words)
+            lower, taken = _lower_orders(counts, vocabulary.numbers(), shelf.store)
+            weights = [_weights(part, lower, taken, store) for part in _used_up(counts, shards, shelf)]
+            return cls(vocabulary.weighted(lower, store), reduce(DataFrame.union, weights), shards)
 
     def log_perplexities(self, texts: DataFrame, store: Store, task_words: int, passes: int = 1) -> DataFrame:
         """Per `row_key` of a `text`: `n_words`, and the natural `log_perplexity` of its words and its end.
 
         Trigrams are joined with the shard of their first two words. A shard that is asked about more than
         `task_words` of them is copied to as many lanes as that takes, so a common word pair overloads no task.
-        The texts are stored as word numbers, and joined with the shards in up to `passes` turns, so that only a
-        part of their trigrams is on disk at a time.
+        The texts are stored as word numbers and scored one part after the other, in about `passes` turns in all,
+        so that only a part of their words and a smaller part of their trigrams is on disk at a time.
         """
         step = max(-(-self.shards // passes), _LEAST_SHARDS_PER_TURN)
         parts = min(-(-self.shards // step), _PARTS)
 
-        def numbered_part(part: int) -> DataFrame:
+        def scored_part(part: int) -> DataFrame:
             rows = texts.where(F.pmod(F.xxhash64("row_key"), F.lit(parts)) == part)
-            rows = self.vocabulary.numbered(rows, store, task_words)
-            return rows.withColumn("asker", F.col("asker") * parts + part)
+            with workspace(texts.sparkSession, "numbered-texts") as store_part:
+                numbered = self.vocabulary.numbered(rows, store_part, task_words)
+                return store(self._scores(numbered, store_part, task_words, step * parts))
 
-        numbered = reduce(DataFrame.union, map(numbered_part, range(parts)))
+        return reduce(DataFrame.union, map(scored_part, range(parts)))
+
+    def _scores(self, numbered: DataFrame, store: Store, task_words: int, step: int) -> DataFrame:
+        """The `log_perplexities` of some numbered texts, which ask `step` shards in each turn."""
         loads = numbered.mapInArrow(partial(_count_questions, self.shards), "shard int, entries long")
         lanes = store(loads.groupBy("shard").agg(F.ceil(F.sum("entries") / task_words).alias("lanes")))
         turns = [store(self._sums(numbered, lanes, range(at, at + step))) for at in range(0, self.shards, step)]
@@ -177,19 +179,31 @@ class TrigramModel:
         return answers.groupBy("asker").applyInArrow(lambda parts: _add_up(parts), _longs("row_key", "log_likelihood"))
 
 
-def _counted(texts: DataFrame, store: Store, common_words: int, shard_words: int) -> tuple[Vocabulary, DataFrame, int]:
+def _counted(texts: DataFrame, shelf: Shelf, common_words: int, shard_words: int) -> tuple[Vocabulary, DataFrame, int]:
     """The vocabulary of some texts, the counts of their n-grams in blocks by shard, and the number of shards."""
     with workspace(texts.sparkSession, "word-counts") as store_words:
         partial_counts = texts.mapInArrow(_count_words, "word long, uses long")
         words = store_words(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
-        vocabulary = Vocabulary.of(words.where(F.col("uses") > 1), store, common_words)
+        vocabulary = Vocabulary.of(words.where(F.col("uses") > 1), shelf.store, common_words)
         shards = (words.agg(F.sum("uses")).first()[0] or 0) // shard_words + 1
 
         numbered = vocabulary.numbered(texts.withColumn("row_key", F.lit(0).cast("long")), store_words, shard_words)
-        counted = numbered.mapInArrow(partial(_count_trigrams, shards), BLOCKS)
-        merged = counted.groupBy("shard").applyInArrow(lambda blocks: _merge_counts(blocks, shards), BLOCKS)
-        counts = merged.groupBy("shard").applyInArrow(lambda blocks: _add_bigrams(blocks, shards), BLOCKS)
-        return vocabulary, store(counts), shards
+        counted = numbered.mapInArrow(partial(_count_trigrams, shards), BLOCKS).groupBy("shard")
+        merged = shelf.store(counted.applyInArrow(lambda blocks: _merge_counts(blocks, shards), BLOCKS))
+    counts = shelf.store(merged.groupBy("shard").applyInArrow(lambda blocks: _add_bigrams(blocks, shards), BLOCKS))
+    shelf.discard(merged)
+    return vocabulary, counts, shards
+
+
+def _used_up(counts: DataFrame, shards: int, shelf: Shelf) -> Iterator[DataFrame]:
+    """The counts in parts of whole shards. Each is discarded after its turn, which makes room for the weights."""
+    parts, step = [counts], max(-(-shards // _PARTS), _LEAST_SHARDS_PER_TURN)
+    if shards > step:
+        parts = [shelf.store(counts.where(F.col("shard").between(at, at + step - 1))) for at in range(0, shards, step)]
+        shelf.discard(counts)
+    for part in parts:
+        yield part
+        shelf.discard(part)
 
 
 def _weights(counts: DataFrame, lower: DataFrame, taken: list[np.ndarray], store: Store) -> DataFrame:

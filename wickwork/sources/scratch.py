@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,28 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda rows: _round_trip(rows, (folder / uuid4().hex).path)
 
 
+class Shelf(ExitStack):
+    """Like a `workspace`, but each stored table can be discarded before the end of the block, in any order."""
+
+    def __init__(self, purpose: str):
+        super().__init__()
+        self._purpose = purpose
+        self._lifetimes: dict[DataFrame, ExitStack] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows in a new folder of their own."""
+        folder, lifetime = _unused_folder(rows.sparkSession, self._purpose), self.enter_context(ExitStack())
+        lifetime.enter_context(folder.temporary_folder())
+        with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            stored = _round_trip(rows, (folder / "rows").path)
+        self._lifetimes[stored] = lifetime
+        return stored
+
+    def discard(self, stored: DataFrame) -> None:
+        """Remove the files of a table that `store` returned."""
+        self._lifetimes.pop(stored).close()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. They keep their lineage, so lost parts are computed again."""
