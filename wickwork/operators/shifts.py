@@ -44,7 +44,8 @@ def distribution_shifts(bronze: DataFrame, listed: DataFrame, rows_per_slice: in
     )
     steps = lookup_join(histogram, days, _DAY).select("symbol", "measure", "value", F.inline(roles))
     steps = steps.where(F.col("step").isNotNull()).groupBy(*_DAY, "value").agg(F.sum("step").alias("step"))
-    gaps = Slices(materialize(steps, "steps"), _DAY, ["value"], rows_per_slice).with_earlier(gap=sum_of(F.col("step")))
+    steps = materialize(steps, "share-steps")
+    gaps = Slices(steps, _DAY, ["value"], rows_per_slice).with_earlier(gap=sum_of(F.col("step")))
     widest = gaps.groupBy(*_DAY).agg(F.max(F.abs("gap")).cast("double").alias("gap"))
     distance = F.col("gap") / (F.col("value_count").cast("double") * F.col("baseline_count"))
     return days.join(widest, _DAY, "left").select(
